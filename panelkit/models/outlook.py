@@ -71,7 +71,7 @@ def _earlier_rate_moves(rate_facts: DataFrame, series_id: str | None) -> DataFra
     """Per quarter ``number``: how the closing rate moved between each of the quarters before it."""
     closing = rates.closing_rates(rates.Benchmark(series_id, 0).rows_of(rate_facts))
     lagged = closing.withColumn("lag", F.explode(F.lit(list(_LAGS))))
-    number = (quarter_number(period_start("quarter")) + F.col("lag")).alias("number")
+    number = (F.col("number") + F.col("lag")).alias("number")
     rate = {lag: F.max(F.when(F.col("lag") == lag, F.col("policy_rate_end"))) for lag in _LAGS}
     moves = [clip(rate[lag] - rate[lag + 1], _RATE_MOVE_LIMIT) for lag in _LAGS[:-1]]
     return lagged.groupBy(number).agg(F.array(*moves).alias("rate_moves"))

@@ -21,10 +21,11 @@ def spread(scan: DataFrame) -> DataFrame:
 
 
 def evaluate_once(df: DataFrame, **columns: Column) -> DataFrame:
-    """Add costly columns in such a way that later filters read them and do not recompute them.
+    """Add or replace costly columns so that later filters read them and do not recompute them.
 
     The optimizer copies an ordinary column's expression into every filter that it pushes down,
     but it stops at a generator.
     """
     values = F.struct(*[column.alias(name) for name, column in columns.items()])
-    return df.select("*", F.inline(F.array(values)))
+    kept = f"* EXCEPT ({', '.join(replaced)})" if (replaced := columns.keys() & df.columns) else "*"
+    return df.select(F.expr(kept), F.inline(F.array(values)))

@@ -19,7 +19,7 @@ from panelkit.operators.reshape import CELLS, PeriodColumn, text_array
 from panelkit.operators.snapshots import FIRST_TAG, TAG, current_cells, current_values, merge_current
 from panelkit.plans import house_prices, rates
 from panelkit.plans.house_prices import SEGMENT
-from panelkit.plans.rates import IS_KEYED, SERIES_DAY
+from panelkit.plans.rates import SERIES_DAY
 from panelkit.sources.commits import COMMIT, CommitTable, KeyedTable, Scope, among
 from panelkit.sources.tables import read_dataset
 from panelkit.sources.workspace import Workspace
@@ -89,7 +89,7 @@ class RateStore:
     def merge(self, facts: DataFrame, number: int | None = None) -> int:
         """Merge typed facts as commit ``number``, by default the next, and return the number."""
         number = self.table.commits.next_number() if number is None else number
-        keyed = facts.where(IS_KEYED)
+        keyed = rates.keyed(facts)
         known = self.table.read(within_spans(day_spans(keyed), "date"))
         incoming = current_values(keyed, SERIES_DAY, "rate")
         self.table.upsert(number, merge_current(incoming, known, SERIES_DAY, "rate"))

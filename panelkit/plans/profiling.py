@@ -13,7 +13,7 @@ from panelkit.operators import quality
 from panelkit.operators.snapshots import TAG
 from panelkit.operators.windows import along
 from panelkit.plans import consumer_prices, house_prices, rates
-from panelkit.plans.rates import IS_KEYED, SERIES, SERIES_DAY, read_rate_facts
+from panelkit.plans.rates import SERIES, SERIES_DAY, read_rate_facts
 from panelkit.sources.scratch import materialize
 from panelkit.sources.tables import read_dataset
 
@@ -62,7 +62,7 @@ def feed_cardinality(facts: DataFrame) -> DataFrame:
     """
     counted = {"approx_series": F.col("series_id"), "approx_observations": F.xxhash64(*SERIES_DAY)}
     years = (
-        facts.where(IS_KEYED)
+        rates.keyed(facts)
         .groupBy(F.year("date").alias("year"))
         .agg(
             F.count("*").alias("row_count"),

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from panelkit.concurrency import run_together
 from panelkit.functions.measures import correlation, fitted_line, pair_count
-from panelkit.functions.periods import period_start, quarter_number
+from panelkit.functions.periods import quarter_number
 from panelkit.plans import rates
 from panelkit.plans.house_prices import SEGMENT, hpi_growth
 from panelkit.plans.panel import read_measures
@@ -44,11 +44,10 @@ def lagged_correlations(closing: DataFrame, growth: DataFrame, max_lag: int = 8)
         .withColumn("lag_quarters", F.explode(F.sequence(F.lit(0), F.lit(max_lag))))
         .withColumn("number", F.col("later") - F.col("lag_quarters"))
     )
-    known = closing.where("policy_rate_end IS NOT NULL")
     pair = "policy_rate_end", "market_pct"
     # The market has one row per lag and quarter, which the calendar bounds.
     return (
-        known.withColumn("number", quarter_number(period_start("quarter")))
+        closing.where("policy_rate_end IS NOT NULL")
         .join(F.broadcast(market), "number")
         .groupBy("series_id", "lag_quarters")
         .agg(F.count("*").alias("pairs"), correlation(*pair).alias("correlation"))

@@ -13,6 +13,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from panelkit.functions.parsing import composite_key, to_day, to_integer, to_number
+from panelkit.functions.periods import quarter_number
+from panelkit.operators.execution import evaluate_once
 from panelkit.operators.joins import attach_by_quarter, attach_value_in_force
 from panelkit.operators.resample import by_quarter, distinct_days
 from panelkit.operators.reshape import text_columns
@@ -74,9 +76,14 @@ def read_rate_facts(spark: SparkSession, data_dir: str) -> DataFrame:
     return rate_facts(read_dataset(spark, data_dir, "policy_rate"))
 
 
+def keyed(facts: DataFrame) -> DataFrame:
+    """The facts that have both a series and a day."""
+    return evaluate_once(facts, **{name: F.col(name) for name in SERIES_DAY}).where(IS_KEYED)
+
+
 def current_observations(facts: DataFrame) -> DataFrame:
     """The current rate, possibly null, of every series and day."""
-    return facts.where(IS_KEYED).groupBy(*SERIES_DAY).agg(current("rate").alias("rate"))
+    return keyed(facts).groupBy(*SERIES_DAY).agg(current("rate").alias("rate"))
 
 
 def rate_changes(observations: DataFrame) -> DataFrame:
@@ -121,9 +128,9 @@ def quarterly_summary(observations: DataFrame) -> DataFrame:
 
 
 def closing_rates(facts: DataFrame) -> DataFrame:
-    """Only the closing rate per series and quarter, which needs no shuffle of daily rows."""
-    closing = current("rate", "date").alias("policy_rate_end")
-    return by_quarter(facts.where(IS_KEYED), SERIES, "date", closing)
+    """Only the closing rate per series and quarter ``number``, which shuffles no daily rows."""
+    quarters = keyed(facts).groupBy("series_id", quarter_number("date").alias("number"))
+    return quarters.agg(current("rate", "date").alias("policy_rate_end"))
 
 
 @dataclass(frozen=True)
@@ -234,5 +241,5 @@ def rate_spreads(spark: SparkSession, data_dir: str, series_id: str | None = Non
 
 def rate_version_history(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Store every version of each daily rate with the tags it held for, for point-in-time lookups."""
-    history = version_history(read_rate_facts(spark, data_dir).where(IS_KEYED), SERIES_DAY, "rate")
+    history = version_history(keyed(read_rate_facts(spark, data_dir)), SERIES_DAY, "rate")
     return Workspace(spark, output_dir).tables.write("rate_version_history", history)

@@ -29,7 +29,7 @@ def _split_feed(feed: DataFrame) -> dict[str, DataFrame]:
     status = F.when(F.isnull("series_id"), "no_series").otherwise("bad_date")
     unkeyed = feed.withColumns(rates.parsed_columns()).where(f"NOT ({IS_KEYED})")
     return {
-        "fact_policy_rate": rates.rate_facts(feed).where(IS_KEYED),
+        "fact_policy_rate": rates.keyed(rates.rate_facts(feed)),
         "quarantine": unkeyed.withColumn("status", status),
     }
 
