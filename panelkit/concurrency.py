@@ -9,12 +9,14 @@ from typing import Any
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
+_MAX_AT_ONCE = 16
+
 
 def run_together(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
     """Run the actions side by side, so that one job's tail does not leave the cluster idle.
 
     Results come back in the order given. A failure is raised once every action has ended.
     """
-    with ThreadPoolExecutor(max_workers=max(len(actions), 1)) as pool:
+    with ThreadPoolExecutor(_MAX_AT_ONCE) as pool:
         futures = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
     return [future.result() for future in futures]

@@ -5,9 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from panelkit.functions.measures import clip
-from panelkit.operators.windows import along, periods_ago
-from panelkit.plans.consumer_prices import ITEM, current_prices
+from panelkit.functions.measures import clip, deflate
+from panelkit.operators.joins import attach_by_quarter
+from panelkit.operators.windows import along, periods_ago, with_growth
+from panelkit.plans.consumer_prices import ITEM, collapse_to_deflator, current_prices
+from panelkit.plans.house_prices import SEGMENT, hpi_levels
 from panelkit.sources.tables import read_dataset
 
 _RECENT_YEARS = 3
@@ -39,6 +41,30 @@ def price_forecasts(prices: DataFrame, first_year: int = 2015) -> DataFrame:
     return forecasts.where((F.col("year") >= first_year) & (F.col("previous_value") > 0))
 
 
+def extended_deflator(prices: DataFrame) -> DataFrame:
+    """The quarterly deflator, from forecasts in a year without figures that follows one with them."""
+    forecasts = price_forecasts(prices, first_year=0).selectExpr("year", "predicted_value AS value")
+    predicted = collapse_to_deflator(forecasts).selectExpr("quarter", "cpi_index AS predicted")
+    return (
+        collapse_to_deflator(prices)
+        .join(predicted, "quarter", "left")
+        .selectExpr(
+            "quarter",
+            "coalesce(cpi_index, predicted) AS cpi_index",
+            "cpi_index IS NULL AND predicted IS NOT NULL AS cpi_is_forecast",
+        )
+    )
+
+
+def real_prices_to_date(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Real house prices and their growth up to the latest quarter, marked where CPI is a forecast."""
+    deflator = extended_deflator(current_prices(read_dataset(spark, data_dir, "cpi")))
+    levels = hpi_levels(spark, data_dir).select(*SEGMENT, "quarter", "hpi_index")
+    priced = attach_by_quarter(levels, deflator, "cpi_index double, cpi_is_forecast boolean")
+    real = priced.withColumn("real_hpi_proxy", deflate("hpi_index", "cpi_index"))
+    return with_growth(real, SEGMENT, "quarter", {"real_hpi_proxy_yoy_pct": ("real_hpi_proxy", 4)})
+
+
 def forecast_missing_cpi(spark: SparkSession, data_dir: str) -> DataFrame:
     """Consumer price forecasts for the unpublished year, and for past years to judge them by."""
     return price_forecasts(current_prices(read_dataset(spark, data_dir, "cpi")))

@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -20,6 +23,15 @@ def spread(scan: DataFrame) -> DataFrame:
     return scan.repartition(cores) if scan.select().rdd.getNumPartitions() < cores else scan
 
 
+@contextmanager
+def cached(df: DataFrame) -> Iterator[DataFrame]:
+    """Keep ``df`` for several actions. Its lineage stays, so a lost partition is recomputed."""
+    try:
+        yield df.persist()
+    finally:
+        df.unpersist()
+
+
 def evaluate_once(df: DataFrame, **columns: Column) -> DataFrame:
     """Add or replace costly columns so that later filters read them and do not recompute them.
 

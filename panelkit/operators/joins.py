@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from panelkit.operators.execution import shuffle_partitions
+from panelkit.operators.execution import cached, shuffle_partitions
 
 # A key that is not among this many largest holds less than a ten-thousandth of the rows.
 MAX_HOT_KEYS = 10_000
@@ -36,13 +36,13 @@ def attach_by_quarter(df: DataFrame, quarterly: DataFrame | None, schema: str) -
     return df.join(F.broadcast(quarterly.select("quarter", *fields.names)), "quarter", "left")
 
 
-def attach_value_in_force(df: DataFrame, steps: DataFrame, day: str, value: str) -> DataFrame:
+def attach_value_in_force(df: DataFrame, steps: DataFrame, series: str, day: str, value: str) -> DataFrame:
     """As-of join: add the ``value`` of the latest step on or before each row's ``day``.
 
-    ``steps`` is a single series with one row per day at most, and rows before its first step are
+    ``steps`` holds a single ``series`` with one row per day at most, and rows before its first step are
     dropped. It is filled out to every day of its span, which the calendar bounds, and broadcast.
     """
-    by_day = Window.orderBy(day)
+    by_day = Window.partitionBy(series).orderBy(day)
     last_day = F.coalesce(F.date_sub(F.lead(day).over(by_day), 1), F.col(day))
     spans = steps.select(value, F.sequence(day, last_day).alias("_days"))
     daily = spans.select(value, F.explode_outer("_days").alias("_day"))
@@ -58,11 +58,8 @@ def broadcast_if_small(df: DataFrame, max_rows: int = 500_000) -> Iterator[DataF
     The planner cannot estimate the size of a join or an aggregate, and would start shuffling the
     other side of a join before it learned that this one is small.
     """
-    cached = df.persist()
-    try:
-        yield F.broadcast(cached) if cached.count() <= max_rows else cached
-    finally:
-        cached.unpersist()
+    with cached(df) as kept:
+        yield F.broadcast(kept) if kept.count() <= max_rows else kept
 
 
 def hot_keys(df: DataFrame, keys: Sequence[str], rows_per_share: int = _ROWS_PER_SHARE) -> DataFrame:

@@ -24,11 +24,17 @@ FROM (SELECT * FROM ({ANNUAL_FACTS})
       QUALIFY snapshot_tag = max(snapshot_tag) OVER (PARTITION BY group_code, maaned_code))
 GROUP BY ALL"""
 
-DEFLATOR = f"""
-SELECT {_QUARTER}, cpi_index, {_METHOD} AS cpi_method, value_count
-FROM (SELECT *, unnest([1, 2, 3, 4]) AS q
-      FROM (SELECT year, avg(value) AS cpi_index, count(value) AS value_count
-            FROM ({CURRENT_PRICES}) GROUP BY year))"""
+
+def deflator_of(prices: str) -> str:
+    """The quarterly deflator of a table of current prices."""
+    return f"""
+    SELECT {_QUARTER}, cpi_index, {_METHOD} AS cpi_method, value_count
+    FROM (SELECT *, unnest([1, 2, 3, 4]) AS q
+          FROM (SELECT year, avg(value) AS cpi_index, count(value) AS value_count
+                FROM ({prices}) GROUP BY year))"""
+
+
+DEFLATOR = deflator_of(CURRENT_PRICES)
 
 MONTHS_TO_QUARTERS = f"""
 WITH quarters AS (

@@ -99,12 +99,12 @@ def _with_value_headers(headed: DataFrame) -> DataFrame:
     return wide.withColumn("headers", F.transform("column_names", describe))
 
 
-def wide_cells(headed: DataFrame) -> DataFrame:
-    """One row per good line and value column of the index downloads."""
+def wide_cells(headed: DataFrame, *carried: str) -> DataFrame:
+    """One row per good line and value column of the index downloads, with any ``carried`` columns."""
     lines = _good_records(_with_value_headers(headed), ID_HEADERS)
     cell = F.posexplode(F.arrays_zip("headers", "fields")).alias("position", "cell")
-    cells = lines.select(*_DOWNLOAD, "line_no", *ID_HEADERS, cell).where("cell.headers IS NOT NULL")
-    return cells.select(
+    cells = lines.select(*_DOWNLOAD, "line_no", *ID_HEADERS, *carried, cell)
+    return cells.where("cell.headers IS NOT NULL").select(
         "download_id",
         "line_no",
         (F.col("position") + 1).alias("column_no"),
@@ -113,6 +113,7 @@ def wide_cells(headed: DataFrame) -> DataFrame:
         "cell.headers.*",
         to_number("cell.fields").alias("value"),
         TAG,
+        *carried,
     )
 
 

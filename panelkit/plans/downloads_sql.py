@@ -26,7 +26,7 @@ SELECT download_id, dataset, line_no, separator,
                           raw)) END AS fields
 FROM patterned"""
 
-_TABLES = f"""
+DOWNLOAD_TABLES = f"""
 lines AS ({_LINES}),
 headers AS (
     SELECT download_id, dataset, separator, fields AS names FROM lines
@@ -40,12 +40,12 @@ def _place(*headers: str) -> str:
     return "coalesce(" + ", ".join(f"list_position(names, '{header}')" for header in headers) + ")"
 
 
-def _field(*headers: str) -> str:
+def field(*headers: str) -> str:
     return f"nullif(fields[{_place(*headers)}], '')"
 
 
 MANIFEST = f"""
-WITH {_TABLES}
+WITH {DOWNLOAD_TABLES}
 SELECT download_id, d.dataset, snapshot_tag,
        CASE WHEN names IS NOT NULL THEN 'landed'
             WHEN http_status = 200 AND body IS NOT NULL THEN 'empty' ELSE 'failed' END AS status,
@@ -57,38 +57,38 @@ FROM feed_downloads d LEFT JOIN headers USING (download_id) LEFT JOIN (
     FROM records GROUP BY download_id) USING (download_id)"""
 
 WIDE_CELLS = f"""
-WITH {_TABLES}
+WITH {DOWNLOAD_TABLES}
 SELECT download_id, line_no, column_no, dataset, region_code, boligtype_code, group_code, maaned_code,
        regexp_replace(header, ' [^ ]*$', '') AS series, split(header, ' ')[-1] AS time_period,
        make_date(time_period[:4]::INT, 3 * coalesce(TRY_CAST(time_period[6] AS INT), 1) - 2, 1)
            AS period_start,
        {number("cell")} AS value
-FROM (SELECT download_id, line_no, dataset, {_field("Region")} AS region_code,
-             {_field("Boligtype")} AS boligtype_code, {_field("Konsumgrp")} AS group_code,
-             {_field("Maaned")} AS maaned_code, unnest(names) AS header, unnest(fields) AS cell,
+FROM (SELECT download_id, line_no, dataset, {field("Region")} AS region_code,
+             {field("Boligtype")} AS boligtype_code, {field("Konsumgrp")} AS group_code,
+             {field("Maaned")} AS maaned_code, unnest(names) AS header, unnest(fields) AS cell,
              unnest(generate_series(1, len(names)))::INT AS column_no
       FROM records WHERE good)
 WHERE dataset = 'hpi' AND regexp_full_match(header, '.+ [0-9]{{4}}K[1-4]')
    OR dataset = 'cpi' AND regexp_full_match(header, '.+ [0-9]{{4}}')"""
 
 RATE_RECORDS = f"""
-WITH {_TABLES}
+WITH {DOWNLOAD_TABLES}
 SELECT download_id, line_no,
-       {_field("INSTRUMENT_TYPE")} || '.' || {_field("TENOR")} || '.' || {_field("UNIT_MEASURE")}
-           || '.' || {_field("COLLECTION")} AS series_id,
-       {_field("Instrument Type")} AS instrument_type_label, {_field("TENOR")} AS tenor_code,
-       {_field("Tenor")} AS tenor_label, {_field("Unit of Measure")} AS unit_label,
-       {_field("Collection Indicator")} AS collection_label,
-       {day(_field("TIME_PERIOD", "Date", "date"))} AS date, {number(_field("OBS_VALUE"))} AS rate
+       {field("INSTRUMENT_TYPE")} || '.' || {field("TENOR")} || '.' || {field("UNIT_MEASURE")}
+           || '.' || {field("COLLECTION")} AS series_id,
+       {field("Instrument Type")} AS instrument_type_label, {field("TENOR")} AS tenor_code,
+       {field("Tenor")} AS tenor_label, {field("Unit of Measure")} AS unit_label,
+       {field("Collection Indicator")} AS collection_label,
+       {day(field("TIME_PERIOD", "Date", "date"))} AS date, {number(field("OBS_VALUE"))} AS rate
 FROM records WHERE good AND dataset = 'policy_rate'"""
 
 _TIME_HEADERS = "Tid", "TIME_PERIOD", "Date", "date"
 
 PROFILES = f"""
-WITH {_TABLES},
+WITH {DOWNLOAD_TABLES},
 timed AS (
     SELECT download_id, line_no, names[{_place(*_TIME_HEADERS)}] AS time_column,
-           {_field(*_TIME_HEADERS)} AS code, {_field("Region")} AS region,
+           {field(*_TIME_HEADERS)} AS code, {field("Region")} AS region,
            list_contains(names, 'Region') AS has_regions,
            dataset = 'policy_rate' AND time_column IS NOT NULL AS daily,
            if(daily, {day("code")}, NULL) AS date

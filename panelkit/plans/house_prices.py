@@ -30,7 +30,7 @@ INDEX_GROWTH = {
     "hpi_sa_yoy_pct": ("hpi_sa_index", 4),
 }
 
-_HAS_INDEX = "hpi_index IS NOT NULL OR hpi_sa_index IS NOT NULL"
+HAS_INDEX = "hpi_index IS NOT NULL OR hpi_sa_index IS NOT NULL"
 
 
 def has_segment() -> Column:
@@ -65,13 +65,13 @@ def index_levels(extract: DataFrame) -> DataFrame:
     """The current plain and adjusted index of each segment and quarter that has either."""
     packed, columns = pack_segments(extract)
     segments = current_cells(packed, SEGMENT).drop(TAG)
-    return reshape.unpack_by_period(segments, columns, INDEX_COLUMNS).where(_HAS_INDEX)
+    return reshape.unpack_by_period(segments, columns, INDEX_COLUMNS).where(HAS_INDEX)
 
 
 def pivot_levels(figures: DataFrame, names: Mapping[str, str] = INDEX_COLUMNS) -> DataFrame:
     """:func:`index_levels`, with the ``snapshot_tag``, from long figures that have a segment."""
     by_snapshot = reshape.pivot_series(figures, [*SEGMENT_QUARTER, TAG], names)
-    return newest_rows(by_snapshot, SEGMENT).where(_HAS_INDEX)
+    return newest_rows(by_snapshot, SEGMENT).where(HAS_INDEX)
 
 
 def levels_from_facts(facts: DataFrame) -> DataFrame:

@@ -6,6 +6,11 @@ from panelkit.plans.panel_sql import MART, mart_where
 
 _COMPARABLE = "FILTER (hpi_qoq_pct IS NOT NULL AND hpi_index_qoq_pct_part2 IS NOT NULL)"
 
+MART_SUMMARY = f"""
+SELECT count(*) AS row_count, count(DISTINCT row({SEGMENT})) AS segment_count,
+       min(quarter_start) AS min_quarter_start, max(quarter_start) AS max_quarter_start
+FROM ({MART})"""
+
 MART_CHECKS = f"""
 SELECT count(*) AS row_count, count(DISTINCT row({SEGMENT})) AS segment_count,
        count(DISTINCT quarter) AS quarter_count,

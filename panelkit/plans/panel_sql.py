@@ -5,32 +5,42 @@ from panelkit.plans.consumer_prices_sql import DEFLATOR
 from panelkit.plans.house_prices_sql import BY_SEGMENT, GROWTH_COLUMNS, INDEX_LEVELS, SEGMENT
 from panelkit.plans.rates_sql import RATE_CONTEXT
 
-PANEL = f"""
-WITH filled AS (
-    SELECT levels.*, cpi_index, cpi_method, COLUMNS('^policy_'),
-           last_value(hpi_index IGNORE NULLS) OVER w AS plain,
-           last_value(hpi_sa_index IGNORE NULLS) OVER w AS adjusted,
-           last_value(cpi_index IGNORE NULLS) OVER w AS prices
-    FROM ({INDEX_LEVELS}) levels
-    LEFT JOIN ({DEFLATOR}) USING (quarter) LEFT JOIN ({RATE_CONTEXT}) USING (quarter)
-    WINDOW w AS {BY_SEGMENT})
-SELECT {SEGMENT}, quarter, hpi_index, hpi_sa_index, quarter_start, cpi_index, cpi_method,
-       COLUMNS('^policy_'),
-       {growth("plain", "lag(plain) OVER w")} AS hpi_index_qoq_pct,
-       {growth("plain", "lag(plain, 4) OVER w")} AS hpi_index_yoy_pct,
-       {growth("adjusted", "lag(adjusted) OVER w")} AS hpi_sa_index_qoq_pct,
-       {growth("adjusted", "lag(adjusted, 4) OVER w")} AS hpi_sa_index_yoy_pct,
-       {growth("prices", "lag(prices, 4) OVER w")} AS cpi_yoy_pct,
-       hpi_index / nullif(cpi_index, 0) AS real_hpi_proxy,
-       hpi_sa_index / nullif(cpi_index, 0) AS real_hpi_sa_proxy
-FROM filled WINDOW w AS {BY_SEGMENT}"""
-
-MART = rf"""
-SELECT {SEGMENT}, quarter, quarter_start, hpi_index, hpi_sa_index, cpi_index, cpi_method,
-       COLUMNS('^policy_'), COLUMNS('^(.*_pct|.*_proxy)$') AS '\1_part2', {GROWTH_COLUMNS},
-       real_hpi_proxy, real_hpi_sa_proxy,
-       {growth("real_hpi_proxy", "lag(real_hpi_proxy, 4) OVER w")} AS real_hpi_proxy_yoy_pct
-FROM ({PANEL}) WINDOW w AS {BY_SEGMENT}"""
+
+def panel_of(levels: str, deflator: str) -> str:
+    """The panel of the given index levels and deflator, with the rates in ``rate_feed``."""
+    return f"""
+    WITH filled AS (
+        SELECT levels.*, cpi_index, cpi_method, COLUMNS('^policy_'),
+               last_value(hpi_index IGNORE NULLS) OVER w AS plain,
+               last_value(hpi_sa_index IGNORE NULLS) OVER w AS adjusted,
+               last_value(cpi_index IGNORE NULLS) OVER w AS prices
+        FROM ({levels}) levels
+        LEFT JOIN ({deflator}) USING (quarter) LEFT JOIN ({RATE_CONTEXT}) USING (quarter)
+        WINDOW w AS {BY_SEGMENT})
+    SELECT {SEGMENT}, quarter, hpi_index, hpi_sa_index, quarter_start, cpi_index, cpi_method,
+           COLUMNS('^policy_'),
+           {growth("plain", "lag(plain) OVER w")} AS hpi_index_qoq_pct,
+           {growth("plain", "lag(plain, 4) OVER w")} AS hpi_index_yoy_pct,
+           {growth("adjusted", "lag(adjusted) OVER w")} AS hpi_sa_index_qoq_pct,
+           {growth("adjusted", "lag(adjusted, 4) OVER w")} AS hpi_sa_index_yoy_pct,
+           {growth("prices", "lag(prices, 4) OVER w")} AS cpi_yoy_pct,
+           hpi_index / nullif(cpi_index, 0) AS real_hpi_proxy,
+           hpi_sa_index / nullif(cpi_index, 0) AS real_hpi_sa_proxy
+    FROM filled WINDOW w AS {BY_SEGMENT}"""
+
+
+def mart_of(panel: str) -> str:
+    """The mart of a panel."""
+    return rf"""
+    SELECT {SEGMENT}, quarter, quarter_start, hpi_index, hpi_sa_index, cpi_index, cpi_method,
+           COLUMNS('^policy_'), COLUMNS('^(.*_pct|.*_proxy)$') AS '\1_part2', {GROWTH_COLUMNS},
+           real_hpi_proxy, real_hpi_sa_proxy,
+           {growth("real_hpi_proxy", "lag(real_hpi_proxy, 4) OVER w")} AS real_hpi_proxy_yoy_pct
+    FROM ({panel}) WINDOW w AS {BY_SEGMENT}"""
+
+
+PANEL = panel_of(INDEX_LEVELS, DEFLATOR)
+MART = mart_of(PANEL)
 
 
 def mart_where(condition: str) -> str:

@@ -197,11 +197,11 @@ def spreads(facts: DataFrame, benchmark: Benchmark) -> DataFrame:
     def known_rates(rows: DataFrame) -> DataFrame:
         return current_observations(rows).where("rate IS NOT NULL")
 
-    steps = materialize(known_rates(benchmark.rows_of(facts)).selectExpr("date", "rate AS base"))
+    steps = materialize(known_rates(benchmark.rows_of(facts)).withColumnRenamed("rate", "base"))
     others = known_rates(facts.where(F.col("series_id") != F.lit(benchmark.series_id)))
     spread = F.col("rate") - F.col("base")
     return by_quarter(
-        attach_value_in_force(others, steps, "date", "base"),
+        attach_value_in_force(others, steps, "series_id", "date", "base"),
         SERIES,
         "date",
         F.count("*").alias("days"),

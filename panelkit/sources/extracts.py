@@ -3,12 +3,16 @@
 from __future__ import annotations
 
 import re
+from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from panelkit.operators.reshape import text_columns
 from panelkit.operators.snapshots import TAG
+from panelkit.sources import files
 from panelkit.sources.csv_files import distinct_names, read_header, read_source_csv
+from panelkit.sources.landing import FORMATS, LandingArea, MissingSnapshotError
 
 # For each raw column, the publishers' headers for it, most preferred first. Case matters.
 DAY_HEADERS = ("TIME_PERIOD", "Date", "date")
@@ -40,6 +44,8 @@ RATE_HEADERS = {
 WHOLE_COUNTRY = "0"
 
 _VALUE_HEADER = re.compile(r"(.+) ([0-9]{4}(?:K[1-4])?)")
+_TAG_GLOB = "[0-9]" * 8 + "_" + "[0-9]" * 4
+_TAG_LENGTH = len("YYYYMMDD_HHMM")
 
 
 def raw_names(headers: list[str]) -> list[str]:
@@ -57,10 +63,38 @@ def raw_names(headers: list[str]) -> list[str]:
 
 
 def read_extract(spark: SparkSession, path: str, tag: str) -> DataFrame:
-    """A publisher's CSV file as rows of its dataset's raw table, fetched at ``tag``."""
-    headers, separator = read_header(spark, path, separator=None)
-    rows = read_source_csv(spark, path, separator).toDF(*raw_names(headers))
+    """A publisher's CSV file, or a Parquet copy of it, as text rows of its dataset's raw table."""
+    if path.lower().endswith(".parquet"):
+        # Headers that differ only by case need a setting that the caller's session should not get.
+        session = spark.newSession()
+        session.conf.set("spark.sql.caseSensitive", "true")
+        source = session.read.parquet(path)
+        headers = source.columns
+    else:
+        headers, separator = read_header(spark, path, separator=None)
+        source = read_source_csv(spark, path, separator)
+    rows = source.toDF(*raw_names(headers))
     added = {TAG: F.lit(tag)}
     if "boligtype_code" in rows.columns and "region_code" not in rows.columns:
         added["region_code"] = F.lit(WHOLE_COUNTRY)
-    return rows.withColumns(added)
+    return rows.select(*text_columns(rows, rows.columns)).withColumns(added)
+
+
+def import_folder(area: LandingArea, folder: str, prefixes: Mapping[str, str]) -> list[str]:
+    """Land the files named ``<prefix>_<tag>.parquet`` or else ``.csv``, and return their paths.
+
+    ``prefixes`` gives the start of the file names for each dataset.
+    """
+    imported = []
+    for dataset, prefix in prefixes.items():
+        by_tag = {
+            path.removesuffix(f".{file_format}")[-_TAG_LENGTH:]: path
+            for file_format in reversed(FORMATS)
+            for path in files.matching(area.spark, f"{folder}/{prefix}_{_TAG_GLOB}.{file_format}")
+        }
+        for tag, path in sorted(by_tag.items()):
+            area.land(dataset, read_extract(area.spark, path, tag))
+            imported.append(path)
+    if not imported:
+        raise MissingSnapshotError(f"{folder} has no file named <prefix>_YYYYMMDD_HHMM.csv or .parquet")
+    return imported

@@ -33,6 +33,10 @@ class Snapshot:
     path: str
 
 
+def _preferred_by_tag(snapshots: Sequence[Snapshot]) -> dict[str, Snapshot]:
+    return {s.tag: s for wanted in reversed(FORMATS) for s in snapshots if s.file_format == wanted}
+
+
 class LandingArea:
     """Keeps each snapshot in ``<root>/<dataset>/<format>/snapshot_tag=<tag>``, all as text."""
 
@@ -73,34 +77,37 @@ class LandingArea:
         An older snapshot never stands in for a missing one.
         """
         tag = tag or self.latest_tag()
-        candidates = [snapshot for snapshot in self.snapshots(dataset) if snapshot.tag == tag]
-        if not candidates:
-            raise MissingSnapshotError(f"Dataset {dataset} has no snapshot {tag} in {self.root}")
-        return min(candidates, key=lambda snapshot: FORMATS.index(snapshot.file_format))
+        if snapshot := _preferred_by_tag(self.snapshots(dataset)).get(tag):
+            return snapshot
+        raise MissingSnapshotError(f"Dataset {dataset} has no snapshot {tag} in {self.root}")
 
     def read(self, snapshot: Snapshot) -> DataFrame:
         """The rows of one snapshot. No other snapshot is listed or opened."""
-        return self._read(snapshot.dataset, snapshot.file_format, [snapshot.path])
+        return self._read(snapshot.dataset, [snapshot])
 
-    def read_history(self, dataset: str, file_format: str) -> DataFrame:
+    def read_history(self, dataset: str, file_format: str = "*") -> DataFrame:
         """All snapshots of a dataset, matched by column name since later ones add periods."""
-        paths = [snapshot.path for snapshot in self.snapshots(dataset, file_format)]
-        if not paths:
-            raise MissingSnapshotError(f"Dataset {dataset} has no {file_format} in {self.root}")
-        return self._read(dataset, file_format, paths)
+        snapshots = _preferred_by_tag(self.snapshots(dataset, file_format))
+        if not snapshots:
+            raise MissingSnapshotError(f"Dataset {dataset} has not been landed in {self.root}")
+        return self._read(dataset, list(snapshots.values()))
 
     def _folder(self, dataset: str, file_format: str) -> str:
         return f"{self.root}/{dataset}/{file_format}"
 
-    def _read(self, dataset: str, file_format: str, paths: list[str]) -> DataFrame:
-        base = self._folder(dataset, file_format)
-        if file_format == "parquet":
-            return self.spark.read.options(basePath=base, mergeSchema=True).parquet(*paths)
+    def _read(self, dataset: str, snapshots: Sequence[Snapshot]) -> DataFrame:
+        parquet, csv = ([s.path for s in snapshots if s.file_format == wanted] for wanted in FORMATS)
+        headers = run_together(self.spark, *[partial(read_header, self.spark, path) for path in csv])
         by_header = defaultdict(list)
-        for path in paths:
-            by_header[tuple(read_header(self.spark, path)[0])].append(path)
+        for path, (names, _) in zip(csv, headers):
+            by_header[tuple(names)].append(path)
         parts = [
-            csv_reader(self.spark, text_schema([*header, TAG])).load(folders, basePath=base)
-            for header, folders in by_header.items()
+            csv_reader(self.spark, text_schema([*names, TAG])).load(
+                paths, basePath=self._folder(dataset, "csv")
+            )
+            for names, paths in by_header.items()
         ]
+        if parquet:
+            base = self._folder(dataset, "parquet")
+            parts.append(self.spark.read.options(basePath=base, mergeSchema=True).parquet(*parquet))
         return reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), parts)

@@ -37,11 +37,6 @@ def new_folder(spark: SparkSession, purpose: str) -> str:
     return f"{shared_folder(spark)}/{purpose}-{uuid.uuid4().hex}"
 
 
-def output_folder(spark: SparkSession, output_dir: str | None, purpose: str) -> str:
-    """``output_dir`` if the caller named one, else a new scratch folder."""
-    return output_dir.rstrip("/") if output_dir else new_folder(spark, purpose)
-
-
 def materialize(df: DataFrame) -> DataFrame:
     """Compute ``df`` once into a scratch table and read it from there.
 

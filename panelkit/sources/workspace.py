@@ -4,9 +4,10 @@ from __future__ import annotations
 
 from pyspark.sql import SparkSession
 
+from panelkit.sources import files
 from panelkit.sources.landing import LandingArea
 from panelkit.sources.logs import AuditLog, RunHistory
-from panelkit.sources.scratch import output_folder
+from panelkit.sources.scratch import new_folder
 from panelkit.sources.warehouse import Warehouse
 
 
@@ -15,11 +16,16 @@ class Workspace:
 
     def __init__(self, spark: SparkSession, root: str | None = None, workspace_id: int = 0):
         self.spark = spark
-        self.root = output_folder(spark, root, "workspace")
+        self.root = files.qualified(spark, root) if root else new_folder(spark, "workspace")
         self.raw = LandingArea(spark, f"{self.root}/raw")
         self.tables = Warehouse(spark, f"{self.root}/processed")
         self.reports = Warehouse(spark, f"{self.root}/reports")
         self.exports = Warehouse(spark, f"{self.root}/exports")
+        self.results = Warehouse(spark, f"{self.root}/results")
         self.models = Warehouse(spark, f"{self.root}/models")
         self.audit = AuditLog(spark, f"{self.root}/audit_log", workspace_id)
         self.history = RunHistory(spark, f"{self.root}/run_history")
+
+    def stream_folder(self, name: str) -> str:
+        """The folder for a streaming job's inbox, checkpoints and tables."""
+        return f"{self.root}/streams/{name}"

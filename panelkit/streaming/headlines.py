@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
+from panelkit.operators.execution import cached
 from panelkit.operators.reshape import PeriodColumn
 from panelkit.operators.snapshots import TAG
 from panelkit.operators.windows import along
@@ -16,8 +17,8 @@ from panelkit.plans.house_prices import SEGMENT
 from panelkit.plans.merge import ExtractStore
 from panelkit.sources.commits import KeyedTable, among
 from panelkit.sources.csv_files import text_schema
-from panelkit.sources.scratch import output_folder
 from panelkit.sources.tables import read_dataset
+from panelkit.sources.workspace import Workspace
 from panelkit.streaming.inbox import backfill
 
 _HEADLINE_SCHEMA = """region_code string, boligtype_code int, snapshot_tag string, quarter string,
@@ -40,11 +41,8 @@ class HeadlineTracker:
 
     def apply(self, packed: DataFrame, columns: Sequence[PeriodColumn], number: int) -> None:
         """Merge a packed batch, then redo the headlines of the segments that it changed."""
-        packed.persist()
-        try:
-            self._figures.merge(packed, columns, number)
-        finally:
-            packed.unpersist()
+        with cached(packed) as batch:
+            self._figures.merge(batch, columns, number)
         changed = self._figures.table.changes([number])
         growth = house_prices.with_index_growth(house_prices.pivot_levels(self._figures.cells(changed)))
         is_latest = F.lead("quarter").over(along(SEGMENT, "quarter")).isNull()
@@ -56,7 +54,7 @@ def stream_segment_headlines(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Stream the house price extracts into the table of headlines, and return that table."""
-    job = HeadlineTracker(spark, output_folder(spark, output_dir, "headlines"))
+    job = HeadlineTracker(spark, Workspace(spark, output_dir).stream_folder("headlines"))
     extract = read_dataset(spark, data_dir, "hpi")
     backfill(job, extract, text_schema(extract.columns), [TAG, *SEGMENT])
     return job.headlines.read()

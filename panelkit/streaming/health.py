@@ -9,8 +9,8 @@ from pyspark.sql.streaming import DataStreamWriter
 from panelkit.plans.audit import parquet_written, warning_count
 from panelkit.sources.commits import KeyedTable
 from panelkit.sources.logs import AUDIT_SCHEMA
-from panelkit.sources.scratch import output_folder
 from panelkit.sources.tables import read_table
+from panelkit.sources.workspace import Workspace
 from panelkit.streaming.inbox import backfill
 
 _DAY = ["log_date", "stage"]
@@ -66,6 +66,6 @@ class HealthMonitor:
 
 def stream_run_health(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Stream the audit log into the table of daily health figures, and return that table."""
-    job = HealthMonitor(spark, output_folder(spark, output_dir, "run-health"))
+    job = HealthMonitor(spark, Workspace(spark, output_dir).stream_folder("run_health"))
     backfill(job, read_table(spark, data_dir, "run_log"), AUDIT_SCHEMA, ["entry_id"])
     return job.days.read()

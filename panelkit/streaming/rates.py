@@ -17,8 +17,8 @@ from panelkit.plans import rates
 from panelkit.plans.merge import RateStore, day_spans, within_spans
 from panelkit.plans.rates import FEED_SCHEMA, IS_KEYED, LEVEL_SCHEMA, SERIES_DAY
 from panelkit.sources.commits import KeyedTable
-from panelkit.sources.scratch import output_folder
 from panelkit.sources.tables import literal_table, read_dataset
+from panelkit.sources.workspace import Workspace
 from panelkit.streaming.inbox import StreamJob, backfill
 
 _EVENT_SCHEMA = """series_id string, change_date date, previous_rate double, new_rate double,
@@ -29,7 +29,7 @@ def _split_feed(feed: DataFrame) -> dict[str, DataFrame]:
     status = F.when(F.isnull("series_id"), "no_series").otherwise("bad_date")
     unkeyed = feed.withColumns(rates.parsed_columns()).where(f"NOT ({IS_KEYED})")
     return {
-        "fact_policy_rate": rates.keyed(rates.rate_facts(feed)),
+        "fact_policy_rate": rates.rate_facts(feed).where(IS_KEYED),
         "quarantine": unkeyed.withColumn("status", status),
     }
 
@@ -138,20 +138,20 @@ def _backfill_feed(job: StreamJob, spark: SparkSession, data_dir: str) -> None:
 
 def stream_rate_ingest(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Stream the feed into the fact table and quarantine, and return what each received."""
-    job = RateIngest(spark, output_folder(spark, output_dir, "rate-ingest"))
+    job = RateIngest(spark, Workspace(spark, output_dir).stream_folder("rate_ingest"))
     _backfill_feed(job, spark, data_dir)
     return job.totals()
 
 
 def stream_rate_changes(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Stream the feed into the table of change events, and return that table."""
-    job = RateChangeTracker(spark, output_folder(spark, output_dir, "rate-changes"))
+    job = RateChangeTracker(spark, Workspace(spark, output_dir).stream_folder("rate_changes"))
     _backfill_feed(job, spark, data_dir)
     return job.events.read()
 
 
 def stream_quarterly_rates(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Stream the feed into the table of quarterly rates, and return that table."""
-    job = QuarterlyRateTracker(spark, output_folder(spark, output_dir, "quarterly-rates"))
+    job = QuarterlyRateTracker(spark, Workspace(spark, output_dir).stream_folder("quarterly_rates"))
     _backfill_feed(job, spark, data_dir)
     return job.quarters.read()
