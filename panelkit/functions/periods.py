@@ -40,9 +40,13 @@ def period_kind(month_code: ColumnOrName) -> Column:
     return F.when(annual, "annual_assumed_from_code").otherwise("unknown")
 
 
+def _label(year: Column, quarter: Column) -> Column:
+    return F.concat(F.lpad(year, 4, "0"), F.lit("Q"), quarter)
+
+
 def quarter_label(day: ColumnOrName) -> Column:
     """The quarter that holds ``day``, such as ``1992Q1``."""
-    return F.concat(F.lpad(F.year(day), 4, "0"), F.lit("Q"), F.quarter(day))
+    return _label(F.year(day), F.quarter(day))
 
 
 def quarter_number(day: ColumnOrName) -> Column:
@@ -50,10 +54,10 @@ def quarter_number(day: ColumnOrName) -> Column:
     return F.year(day) * 4 + F.quarter(day) - 1
 
 
-def quarter_number_start(number: ColumnOrName) -> Column:
-    """The first day of the quarter that :func:`quarter_number` gave ``number``."""
+def quarter_number_label(number: ColumnOrName) -> Column:
+    """The label of the quarter that :func:`quarter_number` gave ``number``."""
     number = as_column(number)
-    return F.make_date((number / 4).cast("int"), number % 4 * 3 + 1, F.lit(1))
+    return _label(F.floor(number / 4), number % 4 + 1)
 
 
 def decade(day: ColumnOrName) -> Column:

@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-import math
-
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.ml.stat import Summarizer
@@ -19,6 +17,7 @@ from panelkit.sources.workspace import Workspace
 
 # Yearly growth is limited to this many percent, so that one wrong figure does not make a cluster.
 GROWTH_LIMIT = 30.0
+_MIN_TASKS = 8
 _SEGMENTS_PER_TASK = 20_000
 
 
@@ -30,7 +29,7 @@ def growth_profiles(growth: DataFrame) -> DataFrame:
     histories = aligned_histories(growth, clip("hpi_yoy_pct", GROWTH_LIMIT))
     means = constant(histories.means, "array<double>")
     profile = F.zip_with("history", means, lambda value, mean: F.coalesce(value - mean, F.lit(0.0)))
-    tasks = math.ceil(max(histories.counts, default=1) / _SEGMENTS_PER_TASK)
+    tasks = _MIN_TASKS + max(histories.counts, default=0) // _SEGMENTS_PER_TASK
     arranged = histories.rows.repartition(tasks, *SEGMENT).sortWithinPartitions(*SEGMENT)
     quarters = F.col("observations").cast("bigint").alias("quarters")
     return arranged.select(*SEGMENT, quarters, profile.alias("profile"))
@@ -42,7 +41,8 @@ def cluster(growth: DataFrame, models: Warehouse, k: int = 6, seed: int = 0) ->
     if k == 1 or profiles.isEmpty():
         members = profiles.withColumn("cluster", F.lit(0))
     else:
-        members = KMeans(k=k, seed=seed, maxIter=50, predictionCol="cluster").fit(profiles).transform(profiles)
+        model = KMeans(k=k, seed=seed, maxIter=50, predictionCol="cluster").fit(profiles)
+        members = model.transform(profiles)
     mean = vector_to_array(Summarizer.mean(F.col("features"))).alias("mean_profile")
     centres = models.write(
         "cluster_profiles", members.groupBy("cluster").agg(F.count("*").alias("segments"), mean)

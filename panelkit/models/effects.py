@@ -14,7 +14,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from panelkit.functions.periods import quarter_label, quarter_number_start
+from panelkit.functions.periods import quarter_number_label
 from panelkit.models.batches import to_matrix
 from panelkit.models.histories import aligned_histories
 from panelkit.plans.house_prices import hpi_growth
@@ -72,7 +72,7 @@ def quarter_effects(growth: DataFrame) -> DataFrame:
         if count
     ]
     schema = "number int, segments bigint, mean_qoq_pct double, common_qoq_pct double"
-    quarter = quarter_label(quarter_number_start("number")).alias("quarter")
+    quarter = quarter_number_label("number").alias("quarter")
     return literal_table(growth.sparkSession, rows, schema).select(quarter, "*").drop("number")
 
 

@@ -146,7 +146,7 @@ def growth_forecasts(
         return F.percentile_approx(value, 0.5)
 
     compared = forecasts.withColumn("typical", examples.training.agg(median(actual)).scalar())
-    methods = {"model": "predicted_qoq_pct", "previous_quarter": "previous_qoq_pct", "training_median": "typical"}
+    methods = {"model": "predicted_qoq_pct", "previous": "previous_qoq_pct", "training_median": "typical"}
     errors = [median(F.abs(F.col(guess) - actual)).alias(f"{name}_error") for name, guess in methods.items()]
     run_together(
         workspace.spark,

@@ -12,7 +12,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from panelkit.functions.periods import quarter_label, quarter_number, quarter_number_start
+from panelkit.functions.periods import quarter_number, quarter_number_label
 from panelkit.models.batches import to_histories, to_matrix
 from panelkit.operators.windows import along, dense_histories
 from panelkit.plans.house_prices import SEGMENT, hpi_growth
@@ -98,7 +98,7 @@ def regimes(growth: DataFrame) -> DataFrame:
 
     labelled = quarters.where("col.history IS NOT NULL").select(
         *SEGMENT,
-        quarter_label(quarter_number_start(F.col("first_period") + F.col("pos"))).alias("quarter"),
+        quarter_number_label(F.col("first_period") + F.col("pos")).alias("quarter"),
         F.col("col.history").alias("shock_pct"),
         F.when(turbulent, "turbulent").otherwise("calm").alias("regime"),
         F.col("col.turbulence").alias("turbulent_probability"),

@@ -7,10 +7,11 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from panelkit.functions.periods import quarter_label, quarter_number, quarter_number_start
+from panelkit.functions.periods import quarter_number, quarter_number_label
 from panelkit.models.batches import to_histories, to_matrix
 from panelkit.operators.windows import dense_histories
-from panelkit.plans.house_prices import SEGMENT, hpi_levels
+from panelkit.plans.house_prices import SEGMENT, plain_levels
+from panelkit.sources.tables import read_dataset
 
 # The customary weight of smoothness for quarterly data.
 QUARTERLY_SMOOTHING = 1600.0
@@ -63,7 +64,7 @@ def trend_gap(levels: DataFrame, smoothing: float = QUARTERLY_SMOOTHING) -> Data
     price, trend = F.col("col.history"), F.col("col.trend")
     return quarters.select(
         *SEGMENT,
-        quarter_label(quarter_number_start(F.col("first_period") + F.col("pos"))).alias("quarter"),
+        quarter_number_label(F.col("first_period") + F.col("pos")).alias("quarter"),
         price.alias("hpi_index"),
         F.exp(trend).alias("trend_index"),
         ((F.log(price) - trend) * 100.0).alias("gap_pct"),
@@ -72,4 +73,4 @@ def trend_gap(levels: DataFrame, smoothing: float = QUARTERLY_SMOOTHING) -> Data
 
 def hpi_trend_gap(spark: SparkSession, data_dir: str) -> DataFrame:
     """How far each segment's prices stand above or below their long-run trend."""
-    return trend_gap(hpi_levels(spark, data_dir))
+    return trend_gap(plain_levels(read_dataset(spark, data_dir, "hpi")))

@@ -19,16 +19,3 @@ def by_quarter(df: DataFrame, keys: Sequence[str], day: str, *aggregates: Column
 def by_year(df: DataFrame, day: str, *aggregates: Column) -> DataFrame:
     """Aggregate per calendar year of ``day``, named by its first day ``year_start``."""
     return df.groupBy(F.trunc(day, "year").alias("year_start")).agg(*aggregates)
-
-
-def distinct_days(df: DataFrame, keys: Sequence[str], day: str) -> DataFrame:
-    """The number of distinct non-null ``days`` of each key that has any.
-
-    Tasks fold each span of 64 days into one bit mask, so the shuffle carries a small fraction of
-    what a distinct count would send.
-    """
-    numbered = df.select(*keys, F.unix_date(day).alias("_day"))
-    masks = numbered.groupBy(*keys, F.shiftright("_day", 6)).agg(
-        F.expr("bit_count(bit_or(shiftleft(1L, _day & 63)))").alias("days")
-    )
-    return masks.groupBy(*keys).agg(F.sum("days").alias("days")).where("days > 0")

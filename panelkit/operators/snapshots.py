@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from panelkit.functions.parsing import to_number
 from panelkit.operators.joins import MAX_HOT_KEYS
 from panelkit.operators.reshape import CELLS
-from panelkit.operators.windows import number_runs
+from panelkit.operators.windows import along, starts_run, whole
 
 TAG = "snapshot_tag"
 FIRST_TAG = "first_tag"
@@ -129,19 +129,17 @@ def merge_current(
 
 def version_history(df: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
     """One row per key and run of successive tags with the same value, with its span of tags."""
+    by_tag = along(keys, TAG)
     per_tag = df.groupBy(*keys, TAG).agg(F.min(value).alias(value))
-    runs = (
-        number_runs(per_tag, keys, TAG, value, "version")
-        .groupBy(*keys, "version")
-        .agg(F.min(value).alias(value), F.min(TAG).alias("valid_from_tag"), F.count("*").alias("snapshots"))
-    )
-    replaced_at = F.lead("valid_from_tag").over(Window.partitionBy(*keys).orderBy("version"))
-    return runs.withColumn("valid_to_tag", replaced_at).select(
+    # A run's first row says all about it, since the next run's first row tells where it ends.
+    tags_left = F.count("*").over(whole(by_tag)) - F.row_number().over(by_tag) + 1
+    first_rows = per_tag.withColumns({"_starts": starts_run(value, by_tag), "_tags_left": tags_left})
+    return first_rows.where("_starts").select(
         *keys,
-        "version",
+        F.row_number().over(by_tag).alias("version"),
         value,
-        "valid_from_tag",
-        "valid_to_tag",
-        "snapshots",
-        F.isnull("valid_to_tag").alias("is_current"),
+        F.col(TAG).alias("valid_from_tag"),
+        F.lead(TAG).over(by_tag).alias("valid_to_tag"),
+        (F.col("_tags_left") - F.lead("_tags_left", default=0).over(by_tag)).alias("snapshots"),
+        F.lead(TAG).over(by_tag).isNull().alias("is_current"),
     )

@@ -11,7 +11,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from panelkit.functions.columns import ColumnOrName, as_column
+from panelkit.functions.columns import ColumnOrName
 from panelkit.functions.measures import percent_change
 
 
@@ -25,6 +25,11 @@ def so_far(window: WindowSpec) -> WindowSpec:
     return window.rowsBetween(Window.unboundedPreceding, Window.currentRow)
 
 
+def whole(window: WindowSpec) -> WindowSpec:
+    """All rows of ``window``, in a frame that shares its sort with the ordered calculations."""
+    return window.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+
+
 def with_growth(
     df: DataFrame,
     keys: Sequence[str],
@@ -81,14 +86,15 @@ def with_rolling_std(
     return df.where(F.isnotnull(value)).withColumn(name, F.stddev_samp(value).over(frame))
 
 
-def number_runs(
-    df: DataFrame, keys: Sequence[str], time: str, state: ColumnOrName, name: str
-) -> DataFrame:
+def starts_run(state: str, window: WindowSpec) -> Column:
+    """Whether a row is the first of the window, or its ``state`` is not that of the row before."""
+    return (F.row_number().over(window) == 1) | ~F.lag(state).over(window).eqNullSafe(F.col(state))
+
+
+def number_runs(df: DataFrame, keys: Sequence[str], time: str, state: str, name: str) -> DataFrame:
     """Number each key's runs of successive rows with an equal ``state``, from 1; null equals null."""
     window = along(keys, time)
-    state = as_column(state)
-    starts = (F.row_number().over(window) == 1) | ~state.eqNullSafe(F.lag(state).over(window))
-    marked = df.withColumn(name, starts)
+    marked = df.withColumn(name, starts_run(state, window))
     return marked.withColumn(name, F.count_if(name).over(so_far(window)).cast("int"))
 
 

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from panelkit.functions.measures import percent_change
-from panelkit.functions.periods import period_kind, quarter_label, quarter_number_start
+from panelkit.functions.periods import period_kind, quarter_number_label
 from panelkit.operators import reshape
 from panelkit.operators.reshape import ANNUAL, PeriodColumn
 from panelkit.operators.snapshots import TAG, current_cells, current_values
@@ -94,7 +94,7 @@ def months_to_quarters(extract: DataFrame) -> DataFrame:
     )
     return quarters.select(
         *keys,
-        quarter_label(quarter_number_start("number")).alias("quarter"),
+        quarter_number_label("number").alias("quarter"),
         "months",
         "cpi_index",
         percent_change("cpi_index", periods_ago("cpi_index", keys, "number", 4)).alias("cpi_yoy_pct"),

@@ -128,13 +128,14 @@ def _resolve_requests(requests: DataFrame, cubes: DataFrame) -> DataFrame:
 def _anchor_cells(cells: DataFrame, cubes: DataFrame, resolved: DataFrame) -> DataFrame:
     """Each well-formed cell once per dimension that its cube's requests are anchored on."""
     anchors = resolved.groupBy("cube_id").agg(F.collect_set("anchor").alias("anchors"))
-    shaped = lookup_join(cells, cubes.join(anchors, "cube_id"), _CUBE).where(_same_length("codes"))
+    # A code that is listed twice counts at its last position, so the search runs from the end.
+    backwards = cubes.select("cube_id", F.transform("codes", F.reverse).alias("backwards"))
+    shaped = lookup_join(cells, backwards.join(anchors, "cube_id"), _CUBE).where(_same_length("backwards"))
 
     def last_position(codes: Column, code: Column) -> Column:
-        from_end = F.nullif(F.array_position(F.reverse(codes), code), F.lit(0))
-        return F.array_size(codes) + 1 - from_end
+        return F.array_size(codes) + 1 - F.nullifzero(F.array_position(codes, code))
 
-    placed = evaluate_once(shaped, positions=F.zip_with("codes", "member_codes", last_position))
+    placed = evaluate_once(shaped, positions=F.zip_with("backwards", "member_codes", last_position))
     known = placed.where(F.forall("positions", lambda position: position.isNotNull()))
     copies = known.select("cube_id", "member_codes", "positions", _value(), "anchors")
     code = F.coalesce(F.get("member_codes", F.col("anchor")), F.lit(""))

@@ -6,7 +6,7 @@ fetched it, so a newer snapshot replaces all of the segment's figures.
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -45,9 +45,11 @@ def in_segments(rows: DataFrame) -> DataFrame:
     return rows.where(has_segment()).withColumn("boligtype_code", kind)
 
 
-def pack_segments(extract: DataFrame) -> tuple[DataFrame, list[PeriodColumn]]:
-    """The extract's rows that have a segment, packed, and the columns that the cells stand for."""
-    columns = reshape.period_columns(extract, QUARTERLY)
+def pack_segments(
+    extract: DataFrame, only: Sequence[PeriodColumn] = ()
+) -> tuple[DataFrame, Sequence[PeriodColumn]]:
+    """The rows that have a segment with their value columns, or ``only`` some, packed; and those columns."""
+    columns = only or reshape.period_columns(extract, QUARTERLY)
     ids = reshape.text_columns(extract, [*SEGMENT, TAG])
     return in_segments(reshape.pack(extract, ids, columns)), columns
 
@@ -61,13 +63,20 @@ def index_facts(extract: DataFrame) -> DataFrame:
     return cells.select(F.lit("hpi").alias("dataset"), TAG, *SEGMENT, "series", *period, "value")
 
 
-def index_levels(extract: DataFrame) -> DataFrame:
+def index_levels(extract: DataFrame, only: Sequence[PeriodColumn] = ()) -> DataFrame:
     """The current plain and adjusted index of each segment and quarter that has either."""
-    packed, columns = pack_segments(extract)
+    packed, columns = pack_segments(extract, only)
     segments = current_cells(packed, SEGMENT).drop(TAG)
     return reshape.unpack_by_period(segments, columns, INDEX_COLUMNS).where(HAS_INDEX)
 
 
+def plain_levels(extract: DataFrame) -> DataFrame:
+    """The :func:`index_levels` that have a plain index, without reading any other series' columns."""
+    columns = reshape.period_columns(extract, QUARTERLY)
+    plain = [column for column in columns if INDEX_COLUMNS.get(column.series) == "hpi_index"]
+    return index_levels(extract, plain).drop("hpi_sa_index").where("hpi_index IS NOT NULL")
+
+
 def pivot_levels(figures: DataFrame, names: Mapping[str, str] = INDEX_COLUMNS) -> DataFrame:
     """:func:`index_levels`, with the ``snapshot_tag``, from long figures that have a segment."""
     by_snapshot = reshape.pivot_series(figures, [*SEGMENT_QUARTER, TAG], names)

@@ -14,7 +14,8 @@ from pyspark.sql import functions as F
 
 from panelkit.concurrency import run_together
 from panelkit.functions.columns import constant
-from panelkit.functions.periods import normalize_quarter, period_start, split_header
+from panelkit.functions.periods import quarter_label
+from panelkit.operators.joins import broadcast_if_small
 from panelkit.operators.reshape import CELLS, PeriodColumn, text_array
 from panelkit.operators.snapshots import FIRST_TAG, TAG, current_cells, current_values, merge_current
 from panelkit.plans import house_prices, rates
@@ -28,17 +29,18 @@ from panelkit.sources.workspace import Workspace
 BATCH_STARTS = ("20250101_0000", "20250701_0000")
 
 _TAGS_SCHEMA = f"{TAG} string, {FIRST_TAG} string"
+_FIGURE_SCHEMA = "series string, quarter_start date, value double"
 
 
 class ExtractStore:
     """The current figures of a wide extract, as one stored row per key.
 
-    A snapshot replaces a key's whole history, so the history is the unit of change. Figures are
-    kept under their column names, which lets later snapshots bring new periods.
+    A snapshot replaces a key's whole history, so the history is the unit of change. Each figure names
+    its series and period, which lets later snapshots bring new ones.
     """
 
     def __init__(self, spark: SparkSession, path: str, key_schema: str, keys: Sequence[str]):
-        schema = f"{key_schema}, figures array<struct<key: string, value: double>>, {_TAGS_SCHEMA}"
+        schema = f"{key_schema}, figures array<struct<{_FIGURE_SCHEMA}>>, {_TAGS_SCHEMA}"
         self.table = KeyedTable(spark, path, schema, keys)
 
     @classmethod
@@ -56,27 +58,36 @@ class ExtractStore:
         """Merge a packed batch as commit ``number``, by default the next, and return the number."""
         keys = self.table.keys
         number = self.table.commits.next_number() if number is None else number
-        names = constant([column.name for column in columns], "array<string>")
-        figures = F.arrays_zip(names.alias("key"), F.col(CELLS).alias("value")).alias("figures")
-        first_tags = packed.groupBy(*keys).agg(F.min(TAG).alias(FIRST_TAG))
-        incoming = current_cells(packed, keys).join(first_tags, keys).select(*keys, figures, TAG, FIRST_TAG)
-        known = self.table.read(among(first_tags.select(*keys)))
-        self.table.upsert(number, merge_current(incoming, known, keys, "figures", self._smaller))
+        figures = F.arrays_zip(
+            constant([column.series for column in columns], "array<string>").alias("series"),
+            constant([column.start for column in columns], "array<date>").alias("quarter_start"),
+            F.col(CELLS).alias("value"),
+        ).alias("figures")
+        with broadcast_if_small(packed.groupBy(*keys).agg(F.min(TAG).alias(FIRST_TAG))) as mentioned:
+            incoming = current_cells(packed, keys).select(*keys, figures, TAG).join(mentioned, keys)
+            known = self.table.read(among(mentioned.select(*keys)))
+            self.table.upsert(number, merge_current(incoming, known, keys, "figures", self._smaller))
         return number
 
-    @staticmethod
-    def cells(rows: DataFrame) -> DataFrame:
-        """Stored rows as one row per ``series`` and period, null values included."""
-        series, period = split_header("key", "_")
-        figures = rows.select("*", F.inline_outer("figures")).withColumns(
-            {"series": series, "quarter": normalize_quarter(period), "quarter_start": period_start(period)}
-        )
-        return figures.withColumn("year", F.year("quarter_start")).drop("figures", "key")
+    def cells(self, rows: DataFrame) -> DataFrame:
+        """Stored rows as one row per ``series`` and period, null values included.
+
+        They are partitioned by key while still packed, so that work per key needs no further shuffle.
+        """
+        figures = rows.repartition(*self.table.keys).select("*", F.inline_outer("figures")).drop("figures")
+        period = {"quarter": quarter_label("quarter_start"), "year": F.year("quarter_start")}
+        return figures.withColumns(period)
 
     @staticmethod
     def _smaller(old: Column, new: Column) -> Column:
-        maps = F.map_from_entries(old), F.map_from_entries(new)
-        return F.map_entries(F.map_zip_with(*maps, lambda _, left, right: F.least(left, right)))
+        def by_name(figures: Column) -> Column:
+            names = F.transform(figures, lambda f: F.concat(f["quarter_start"].cast("string"), f["series"]))
+            return F.map_from_arrays(names, figures)
+
+        def lower(_: Column, left: Column, right: Column) -> Column:
+            return F.coalesce(left, right).withField("value", F.least(left["value"], right["value"]))
+
+        return F.map_values(F.map_zip_with(by_name(old), by_name(new), lower))
 
 
 class RateStore:
@@ -90,9 +101,10 @@ class RateStore:
         """Merge typed facts as commit ``number``, by default the next, and return the number."""
         number = self.table.commits.next_number() if number is None else number
         keyed = rates.keyed(facts)
-        known = self.table.read(within_spans(day_spans(keyed), "date"))
         incoming = current_values(keyed, SERIES_DAY, "rate")
-        self.table.upsert(number, merge_current(incoming, known, SERIES_DAY, "rate"))
+        with broadcast_if_small(day_spans(keyed)) as spans:
+            known = self.table.read(within_spans(spans, "date"))
+            self.table.upsert(number, merge_current(incoming, known, SERIES_DAY, "rate"))
         return number
 
 

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from panelkit.concurrency import run_together
 from panelkit.operators import quality
+from panelkit.operators.presence import period_masks, periods_in_mask
 from panelkit.operators.snapshots import TAG
 from panelkit.operators.windows import along
 from panelkit.plans import consumer_prices, house_prices, rates
@@ -24,23 +25,31 @@ _BANDS = {"p10": 0.1, "p50": 0.5, "p90": 0.9}
 
 def feed_coverage(facts: DataFrame) -> DataFrame:
     """Per series, null included: rows, snapshots, missing rates, span and longest outage."""
-    days = facts.groupBy(*SERIES_DAY).agg(
-        F.count("*").alias("rows"), quality.null_count("rate").alias("missing")
+    counts = F.count("*").alias("rows"), quality.null_count("rate").alias("missing")
+    masks = period_masks(facts, [*SERIES, TAG], F.unix_date("date"), *counts)
+    # One grouping has a row per block of days and the other a row per tag, so the feed is read once.
+    by_block = F.grouping("block") == 0
+    parts = masks.groupingSets([[*SERIES, "block"], [*SERIES, TAG]], *SERIES, "block", TAG).agg(
+        F.when(by_block, F.bit_or("mask")).alias("mask"),
+        *[F.when(by_block, F.sum(name)).alias(name) for name in ("rows", "missing")],
     )
-    gap = F.datediff("date", F.lag("date").over(along(SERIES, "date")))
-    # Each series' distinct tags ride along as extra rows, which spares a join on a nullable key.
-    tags = facts.select("series_id", TAG).distinct()
-    stacked = days.withColumn("gap", gap).unionByName(tags, allowMissingColumns=True)
-    dated_rows = F.sum(F.when(F.isnotnull("date"), F.col("rows")).otherwise(0))
-    return stacked.groupBy("series_id").agg(
-        F.sum("rows").alias("row_count"),
-        F.count(TAG).alias("snapshots"),
-        F.sum("missing").alias("missing_rates"),
-        (dated_rows / F.sum("rows")).alias("date_parse_rate"),
-        F.count("date").alias("distinct_dates"),
-        F.min("date").alias("min_date"),
-        F.max("date").alias("max_date"),
-        F.max("gap").alias("longest_gap_days"),
+    day_before = F.lag(F.array_max("days")).over(along(SERIES, "block"))
+    gaps = F.expr("transform(days, (day, place) -> day - coalesce(get(days, place - 1), day_before))")
+    dated_rows = F.sum(F.when(F.isnotnull("block"), F.col("rows")).otherwise(0))
+    return (
+        parts.withColumn("days", periods_in_mask())
+        .withColumn("day_before", day_before)
+        .groupBy(*SERIES)
+        .agg(
+            F.sum("rows").alias("row_count"),
+            F.count(TAG).alias("snapshots"),
+            F.sum("missing").alias("missing_rates"),
+            (dated_rows / F.sum("rows")).alias("date_parse_rate"),
+            F.zeroifnull(F.sum(F.bit_count("mask"))).alias("distinct_dates"),
+            F.date_from_unix_date(F.min(F.array_min("days"))).alias("min_date"),
+            F.date_from_unix_date(F.max(F.array_max("days"))).alias("max_date"),
+            F.max(F.array_max(gaps)).alias("longest_gap_days"),
+        )
     )
 
 

@@ -16,7 +16,8 @@ from panelkit.functions.parsing import composite_key, to_day, to_integer, to_num
 from panelkit.functions.periods import quarter_number
 from panelkit.operators.execution import evaluate_once
 from panelkit.operators.joins import attach_by_quarter, attach_value_in_force
-from panelkit.operators.resample import by_quarter, distinct_days
+from panelkit.operators.presence import distinct_days
+from panelkit.operators.resample import by_quarter
 from panelkit.operators.reshape import text_columns
 from panelkit.operators.snapshots import TAG, current, version_history
 from panelkit.operators.windows import change_events, number_runs, with_steps

@@ -6,13 +6,13 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from panelkit.concurrency import run_together
-from panelkit.operators.joins import attach_by_quarter
+from panelkit.operators.joins import attach_by_quarter, broadcast_if_small
 from panelkit.operators.snapshots import TAG
 from panelkit.plans import consumer_prices, house_prices, rates
 from panelkit.plans.house_prices import SEGMENT, SEGMENT_QUARTER
 from panelkit.plans.merge import ExtractStore, RateStore
 from panelkit.plans.panel import DEFLATOR_SCHEMA, MART_SCHEMA, build_mart, build_panel
-from panelkit.sources.commits import COMMIT, CommitTable, KeyedTable, among
+from panelkit.sources.commits import COMMIT, CommitTable, KeyedTable, Scope, among
 from panelkit.sources.tables import DATASETS, read_dataset
 from panelkit.sources.workspace import Workspace
 
@@ -48,15 +48,14 @@ class IncrementalMart:
         )
         self._contexts.write(number, deflator.join(rate_context, "quarter", "full"))
 
-        scope = None
-        if previous is not None and self._same_context(previous, number):
-            self._contexts.write(number, self._context(previous))
-            # This includes figures that a stopped refresh merged but never passed on to the mart.
-            merged = self._index.table.changes(range(previous + 1, number + 1))
-            scope = among(merged.select(*SEGMENT))
-        levels = house_prices.pivot_levels(self._index.cells(self._index.table.read(scope))).drop(TAG)
-        aligned = attach_by_quarter(levels, self._context(number), _CONTEXT_SCHEMA)
-        self.table.replace(number, build_mart(build_panel(aligned)), scope)
+        if previous is None or not self._same_context(previous, number):
+            self._recompute(number)
+            return number
+        self._contexts.write(number, self._context(previous))
+        # This includes figures that a stopped refresh merged but never passed on to the mart.
+        merged = self._index.table.changes(range(previous + 1, number + 1))
+        with broadcast_if_small(merged.select(*SEGMENT)) as segments:
+            self._recompute(number, among(segments))
         return number
 
     def compared_with(self, number: int) -> DataFrame:
@@ -68,6 +67,11 @@ class IncrementalMart:
         paired = self.table.read().join(earlier, self.table.keys, "left")
         return paired.withColumn("index_change", change).drop("before")
 
+    def _recompute(self, number: int, scope: Scope | None = None) -> None:
+        levels = house_prices.pivot_levels(self._index.cells(self._index.table.read(scope))).drop(TAG)
+        aligned = attach_by_quarter(levels, self._context(number), _CONTEXT_SCHEMA)
+        self.table.replace(number, build_mart(build_panel(aligned)), scope)
+
     def _updated_deflator(self, cpi: DataFrame) -> DataFrame:
         self._prices.merge(*consumer_prices.pack_items(cpi))
         return consumer_prices.collapse_to_deflator(self._prices.cells(self._prices.table.read()))

@@ -10,9 +10,10 @@ from panelkit.functions.periods import quarter_number
 from panelkit.operators import quality
 from panelkit.operators.ordering import number_rows
 from panelkit.operators.windows import along, periods_ago, so_far, with_growth
-from panelkit.plans.house_prices import SEGMENT, hpi_growth, hpi_levels
+from panelkit.plans.house_prices import SEGMENT, hpi_growth, hpi_levels, plain_levels
 from panelkit.plans.panel import read_aligned, read_measures
 from panelkit.sources.extracts import WHOLE_COUNTRY
+from panelkit.sources.tables import read_dataset
 
 ALL_DWELLINGS = 0
 
@@ -217,7 +218,7 @@ def growth_regime_spells(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def price_drawdowns(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each segment's worst fall in prices and its recovery."""
-    return drawdowns(hpi_levels(spark, data_dir))
+    return drawdowns(plain_levels(read_dataset(spark, data_dir, "hpi")))
 
 
 def segment_growth_vs_totals(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -18,6 +18,12 @@ from panelkit.sources.tables import literal_table
 COMMIT = "commit"
 _DELETED = "deleted"
 
+# What a commit relies on, whatever the cluster's defaults are.
+_COMMIT_OPTIONS = {
+    "mapreduce.fileoutputcommitter.marksuccessfuljobs": "true",
+    "partitionOverwriteMode": "static",
+}
+
 # Narrows a table to some of its keys. It may look only at key columns.
 Scope = Callable[[DataFrame], DataFrame]
 
@@ -50,7 +56,8 @@ class CommitTable:
 
     def write(self, number: int, rows: DataFrame, partition_by: Sequence[str] = ()) -> None:
         """Store ``rows`` as that commit, in place of any earlier attempt at it."""
-        rows.write.parquet(self._folder(number), "overwrite", list(partition_by) or None)
+        writer = rows.write.options(**_COMMIT_OPTIONS).mode("overwrite").partitionBy(*partition_by)
+        writer.parquet(self._folder(number))
 
     def read(self, numbers: Sequence[int] | None = None) -> DataFrame:
         """The rows of the given commits, by default all, each with its ``commit`` number."""

@@ -23,7 +23,9 @@ class Warehouse:
         self.root = root
 
     def path(self, name: str, file_format: str = "parquet") -> str:
-        """The folder of one format of a table."""
+        """The folder of one format of a table. No name can lead outside the warehouse."""
+        if not name.isidentifier():
+            raise ValueError(f"{name!r} is no table name")
         return f"{self.root}/{name}.{file_format}"
 
     def has(self, name: str, file_format: str = "parquet") -> bool:

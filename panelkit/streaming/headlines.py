@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from panelkit.operators.execution import cached
+from panelkit.operators.joins import broadcast_if_small
 from panelkit.operators.reshape import PeriodColumn
 from panelkit.operators.snapshots import TAG
 from panelkit.operators.windows import along
@@ -47,7 +48,8 @@ class HeadlineTracker:
         growth = house_prices.with_index_growth(house_prices.pivot_levels(self._figures.cells(changed)))
         is_latest = F.lead("quarter").over(along(SEGMENT, "quarter")).isNull()
         latest = growth.withColumn("is_latest", is_latest).where("is_latest")
-        self.headlines.replace(number, latest, among(changed.select(*SEGMENT)))
+        with broadcast_if_small(changed.select(*SEGMENT)) as segments:
+            self.headlines.replace(number, latest, among(segments))
 
 
 def stream_segment_headlines(

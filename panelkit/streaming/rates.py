@@ -16,7 +16,7 @@ from panelkit.operators.snapshots import TAG
 from panelkit.plans import rates
 from panelkit.plans.merge import RateStore, day_spans, within_spans
 from panelkit.plans.rates import FEED_SCHEMA, IS_KEYED, LEVEL_SCHEMA, SERIES_DAY
-from panelkit.sources.commits import KeyedTable
+from panelkit.sources.commits import KeyedTable, among
 from panelkit.sources.tables import literal_table, read_dataset
 from panelkit.sources.workspace import Workspace
 from panelkit.streaming.inbox import StreamJob, backfill
@@ -123,13 +123,10 @@ class QuarterlyRateTracker:
         """Merge a batch, then summarize again the quarters in which it changed a day."""
         self._rates.merge(facts, number)
         stored = self._rates.table
-        quarter = F.trunc("date", "quarter")
-        changed = stored.changes([number]).select("series_id", quarter.alias("start")).distinct()
-
-        def in_changed_quarters(rows: DataFrame) -> DataFrame:
-            return rows.withColumn("start", quarter).join(changed, changed.columns, "left_semi")
-
-        self.quarters.upsert(number, rates.quarterly_levels(stored.read(in_changed_quarters)))
+        quarter = F.trunc("date", "quarter").alias("start")
+        with broadcast_if_small(stored.changes([number]).select("series_id", quarter).distinct()) as changed:
+            days = stored.read(lambda rows: among(changed)(rows.select("*", quarter)))
+            self.quarters.upsert(number, rates.quarterly_levels(days))
 
 
 def _backfill_feed(job: StreamJob, spark: SparkSession, data_dir: str) -> None:

@@ -37,7 +37,8 @@ def write_tables(
     for name, records in rows.items():
         sample = pq.read_table(f"{sample_dir}/{name}.parquet")
         added = pa.Table.from_pylist(list(records), sample.schema)
-        pq.write_table(pa.concat_tables([sample, added]) if keep_sample else added, folder / f"{name}.parquet")
+        parts = [sample, added] if keep_sample else [added]
+        pq.write_table(pa.concat_tables(parts), folder / f"{name}.parquet")
     return str(folder)
 
 
@@ -59,8 +60,9 @@ def price_row(group, month, tag, values=(), year=2014) -> dict:
 
 def rate_row(instrument, day, value, tag=OLD, **others) -> dict:
     """A feed row of the series ``<instrument>.ON.PA.C``."""
-    codes = {"instrument_type_code": instrument, "tenor_code": "ON", "unit_code": "PA", "collection_code": "C"}
-    return {**codes, "time_period": day, "obs_value": value, "snapshot_tag": tag, **others}
+    codes = {"tenor_code": "ON", "unit_code": "PA", "collection_code": "C"}
+    observation = {"time_period": day, "obs_value": value, "snapshot_tag": tag}
+    return {"instrument_type_code": instrument, **codes, **observation, **others}
 
 
 def download(number, dataset, body, status=200) -> dict:

@@ -40,8 +40,9 @@ _HOUSE_PRICES = [
     index_row("crowded", "00", OLD, [1, 1, 1]),
 ]
 
+_MONTH_CODES = [" 90 ", "089", "100", "9" * 30, "90.0", "+91", "1"]
 _CONSUMER_PRICES = [
-    *[price_row("codes", code, OLD, [90, 92]) for code in (" 90 ", "089", "100", "9" * 30, "90.0", "+91", "1")],
+    *[price_row("codes", code, OLD, [90, 92]) for code in _MONTH_CODES],
     price_row(None, None, OLD, [500, 500]),
     price_row(None, "", OLD, [70, 71]),
     *[price_row(None, None, LATE, [100 + copy % 9, ".."]) for copy in range(80)],
@@ -49,22 +50,18 @@ _CONSUMER_PRICES = [
     price_row("zero", "02", NEWEST, _SPELLINGS[:10]),
 ]
 
+_DAYS = ["2019-02-30", "2019-3-4", "2019-03-04T0", "2019-03-04\n", " 2020-02-29 ", "0000-01-01", "1500-03-01"]
 _RATES = [
     *[rate_row("TEXT", "2020-01-02", "1", tenor_label=text, decimals=text) for text in AWKWARD_TEXT],
     *[rate_row("PLACES", "2020-01-02", "1", decimals=text) for text in ("+2", "-1", "2.0", "9" * 30)],
     *[rate_row("NUMBERS", f"2020-03-{day:02}", text) for day, text in enumerate(_SPELLINGS, 20)],
-    *[
-        rate_row("DAYS", text, str(place))
-        for place, text in enumerate(
-            ["2019-02-30", "2019-3-4", "2019-03-04T0", "2019-03-04\n", " 2020-02-29 ", "0000-01-01", "1500-03-01"]
-        )
-    ],
+    *[rate_row("DAYS", text, str(place)) for place, text in enumerate(_DAYS)],
     rate_row("DAYS", "2999-12-31", "0"),
     rate_row("A.B", "2020-01-02", "1"),
     rate_row("A", "2020-01-03", "2", tenor_code="B.ON"),
     rate_row("", "2020-01-02", "0.0", tenor_code=""),
     rate_row("", "2020-01-03", "-0.0", tenor_code=""),
-    *[rate_row("BACK", "2020-06-30", value, tag) for value, tag in (("1", OLD), ("..", MIDDLE), ("1.0", LATE))],
+    *[rate_row("BACK", "2020-06-30", *version) for version in (("1", OLD), ("..", MIDDLE), ("1.0", LATE))],
     *[rate_row("BACK", "2020-07-01", value, NEWEST) for value in ("3", None, "2")],
     rate_row("BACK", "2020-07-01", "0.5", OLD),
     rate_row("BACK", "2020-09-30", "4", OLD),
@@ -72,12 +69,15 @@ _RATES = [
 ]
 
 _BODIES = [
-    ("hpi", "﻿"),
+    ("hpi", "\ufeff"),
     ("hpi", "\r\n\n"),
     ("hpi", '"Region;Boligindeks 2019K4\n0;1'),
-    ("hpi", "﻿\n\nRegion;Boligindeks 2019K4"),
-    ("hpi", "﻿﻿Region;Boligindeks 2019K4\n0;1\r"),
-    ("hpi", 'Region;Region;A  b 2019K4; 2019K4;A 2019K5;A 2019\n"a;""b""";x;"1.5";2;3;4\n \n"";;;;;\n"open;;;;;'),
+    ("hpi", "\ufeff\n\nRegion;Boligindeks 2019K4"),
+    ("hpi", "\ufeff\ufeffRegion;Boligindeks 2019K4\n0;1\r"),
+    (
+        "hpi",
+        'Region;Region;A  b 2019K4; 2019K4;A 2019K5;A 2019\n"a;""b""";x;"1.5";2;3;4\n \n"";;;;;\n"open;;;;;',
+    ),
     ("hpi", 'Region;Tid;X 2020K1\n5" pipe;2020K2;1\n"a"b;;2\n"a"";b;3\nlone\rreturn; 2019K1;4'),
     ("cpi", "Maaned;KpiIndMnd 2019;KpiIndMnd 2019;region\n90;1;2;x\n90;1;2;x;y"),
     ("policy_rate", "date,TENOR;Tenor\n2020-01-02,a;b"),
@@ -125,7 +125,12 @@ _CUBES = [
 _CELL_CODES = {
     -1: [["L", "1991"], ["L", "1992"], ["L", "1992"], ["L", None], ["L"], ["L", "1993", "x"], [], None],
     -2: [[], [None], None],
-    -3: [["7", "a", "1992a", "0"], ["x", "z", "1993", "x"], ["", "b", " 1992", "0"], ["stray", "a", "1993", "0"]],
+    -3: [
+        ["7", "a", "1992a", "0"],
+        ["x", "z", "1993", "x"],
+        ["", "b", " 1992", "0"],
+        ["stray", "a", "1993", "0"],
+    ],
     -5: [["1940"], ["1992"], ["1999"]],
     -7: [["1992", "x"]],
     -11: [["L", "1992", "x"]],

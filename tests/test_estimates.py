@@ -70,7 +70,8 @@ def test_distinct_counts_are_within_five_percent(spark, odd_dir, tables_of):
         period: (rows, *[pytest.approx(count, rel=0.05, abs=2) for count in distinct])
         for period, rows, *distinct in exact(odd_dir, counts).itertuples(index=False)
     }
-    assert {row[0]: row[1:] for row in profiling.approx_feed_cardinality(spark, odd_dir).collect()} == expected
+    found = profiling.approx_feed_cardinality(spark, odd_dir).collect()
+    assert {row[0]: row[1:] for row in found} == expected
     assert tuples(profiling.approx_feed_cardinality(spark, tables_of())) == [("all", 0, 0, 0)]
 
 
@@ -122,8 +123,8 @@ def test_clusters_are_tight_and_do_not_depend_on_the_layout(spark, odd_dir, tmp_
     np.testing.assert_allclose(found.distance, distances[np.arange(len(found)), found.cluster], atol=1e-9)
     assert (distances.argmin(axis=1) == found.cluster).mean() >= 0.95
     assert (found.distance**2).sum() <= 0.75 * ((profiles - profiles.mean()) ** 2).to_numpy().sum()
-    stored = tuples(Workspace(spark, str(tmp_path)).models.read("cluster_profiles"), "cluster", "mean_profile")
-    assert [len(profile) for _, profile in stored] == [profiles.shape[1]] * 6
+    stored = tuples(Workspace(spark, str(tmp_path)).models.read("cluster_profiles"))
+    np.testing.assert_allclose([profile for _, _, profile in stored], centres, atol=1e-9)
 
     reshuffled = house_prices.hpi_growth(spark, odd_dir).repartition(7)
     assert_same_rows(clusters.cluster(reshuffled, Workspace(spark).models), result)
@@ -173,7 +174,8 @@ def test_price_forecasts_beat_last_year_and_use_only_earlier_years(spark, odd_di
     key = [*consumer_prices.ITEM, "series", "year"]
     known = exact(odd_dir, CURRENT_PRICES).dropna().query("value > 0 and 2014 <= year < 2025")
     found = inflation.forecast_missing_cpi(spark, odd_dir).toPandas()
-    assert keys_of(found, [*key, "previous_value"]) == keys_of(known.assign(year=known.year + 1), [*key, "value"])
+    expected = known.assign(year=known.year + 1)
+    assert keys_of(found, [*key, "previous_value"]) == keys_of(expected, [*key, "value"])
     assert (found.predicted_value > 0).all() and np.isfinite(found.predicted_value).all()
 
     prices = consumer_prices.current_prices(read_dataset(spark, sample_dir, "cpi"))
@@ -201,9 +203,11 @@ def test_growth_forecasts_beat_both_baselines_and_can_be_scored_again(spark, odd
     forecasts = outlook.forecast_next_growth(spark, odd_dir, str(tmp_path))
     found, growth = forecasts.toPandas(), growth_of(odd_dir)
     growth["previous"] = growth.groupby(SEGMENT).hpi_qoq_pct.shift()
-    assert keys_of(found) == keys_of(growth.dropna(subset=["hpi_qoq_pct", "previous"]).query("quarter >= '2020'"))
+    expected = growth.dropna(subset=["hpi_qoq_pct", "previous"]).query("quarter >= '2020'")
+    assert keys_of(found) == keys_of(expected)
 
-    guesses = found.predicted_qoq_pct, found.previous_qoq_pct, growth.query("quarter < '2020'").hpi_qoq_pct.median()
+    typical = growth.query("quarter < '2020'").hpi_qoq_pct.median()
+    guesses = found.predicted_qoq_pct, found.previous_qoq_pct, typical
     errors = [np.median(np.abs(found.actual_qoq_pct - guess)) for guess in guesses]
     assert errors[0] <= 0.9 * min(errors[1:])
     workspace = Workspace(spark, str(tmp_path))

@@ -34,7 +34,7 @@ CASES = {
         **dict.fromkeys(["89", "+90", "90.0", "", None], "unknown"),
     },
     delimited.detect_separator: {"a;b": ";", "a,b": ",", "a;b,c": ",", "a": ","},
-    delimited.text_lines: {"﻿a\r\n\r\nb\rc\n \n": ["a", "b\rc", " "], "﻿": [], None: None},
+    delimited.text_lines: {"\ufeffa\r\n\r\nb\rc\n \n": ["a", "b\rc", " "], "\ufeff": [], None: None},
 }
 
 
@@ -61,9 +61,9 @@ def test_a_series_name_may_contain_the_separator(spark):
 
 def test_calendar_arithmetic(spark):
     day = F.lit(date(1999, 12, 31))
-    next_start = periods.quarter_number_start(periods.quarter_number(day) + 1)
-    row = spark.range(1).select(periods.quarter_label(day), periods.decade(day), next_start).first()
-    assert tuple(row) == ("1999Q4", 1990, date(2000, 1, 1))
+    following = periods.quarter_number_label(periods.quarter_number(day) + 1)
+    row = spark.range(1).select(periods.quarter_label(day), periods.decade(day), following).first()
+    assert tuple(row) == ("1999Q4", 1990, "2000Q1")
 
 
 @pytest.mark.parametrize("separator", [";", ","])
@@ -88,8 +88,11 @@ def test_only_integers_in_complete_objects_count(spark):
         ' {"n": 7} ': 7,
         **dict.fromkeys(['{"n": "7"}', '{"n": 7.5}', '{"n": 7', '{"n": 7} x', '{"n": 7}]', "[7]", None]),
     }
-    found = evaluate(spark, lambda text: documents.integer_at(documents.parse_document(text), "$.n"), expected)
-    assert found == expected
+
+    def read(text):
+        return documents.integer_at(documents.parse_document(text), "$.n")
+
+    assert evaluate(spark, read, expected) == expected
 
 
 def test_correlation_and_line_are_null_where_undefined(spark):
@@ -100,7 +103,8 @@ def test_correlation_and_line_are_null_where_undefined(spark):
         "single": [(1.0, 1.0)],
     }
     rows = table(spark, "name string, x double, y double", [(n, *p) for n in groups for p in groups[n]])
-    fits = rows.repartition(7).groupBy("name").agg(measures.correlation("x", "y"), *measures.fitted_line("x", "y"))
+    aggregates = measures.correlation("x", "y"), *measures.fitted_line("x", "y")
+    fits = rows.repartition(7).groupBy("name").agg(*aggregates)
     assert {name: tuple(figures) for name, *figures in fits.collect()} == {
         "line": pytest.approx((-1.0, -2.0, 7.0)),
         "flat x": (None, None, None),

@@ -51,7 +51,7 @@ def test_merging_combines_rows_of_one_tag_and_accepts_new_periods(spark, tmp_pat
 
 
 def test_a_repeated_batch_stores_nothing_and_unkeyed_rows_are_set_aside(spark, tables_of, tmp_path):
-    feed = [rate_row("A", "2020-01-02", "1"), rate_row("A", "someday", "2"), rate_row(None, "2020-01-02", "3")]
+    feed = [rate_row("A", "2020-01-02", "1"), rate_row("A", "soon", "2"), rate_row(None, "2020-01-02", "3")]
     merge.merge_rate_snapshots(spark, tables_of(rate_feed=feed), str(tmp_path))
     stored = merge.RateStore(spark, str(tmp_path)).table
     assert [stored.changes([number]).count() for number in stored.commits.numbers()] == [1, 0, 0, 0]
@@ -90,7 +90,8 @@ def test_late_and_corrected_days_create_alter_and_remove_events(spark, tmp_path,
         deliver(job, "rate_feed", [rate_row("A", f"2020-01-{d:02}", rate, tag) for d, rate, tag in days])
         return [(day.day, delta) for day, delta in tuples(job.events.read(), "change_date", "delta_rate")]
 
-    assert events_after((1, "0", OLD), (2, "1", MIDDLE), (20, "3", OLD), (21, "4", OLD)) == [(2, 1), (20, 2), (21, 1)]
+    first_days = (1, "0", OLD), (2, "1", MIDDLE), (20, "3", OLD), (21, "4", OLD)
+    assert events_after(*first_days) == [(2, 1), (20, 2), (21, 1)]
     assert events_after((10, "3", OLD), (2, "9", OLD)) == [(2, 1), (10, 2), (21, 1)]
 
     with monkeypatch.context() as patch, pytest.raises(StreamingQueryException):
@@ -104,15 +105,18 @@ def test_a_superseded_rate_leaves_no_trace_in_its_quarter(spark, tmp_path, deliv
     days = {"2020-01-02": "99", "2020-03-31": "2", "2020-04-01": "3"}
     deliver(job, "rate_feed", [rate_row("A", *day) for day in days.items()])
     deliver(job, "rate_feed", [rate_row("A", "2020-01-02", "1", LATE)])
-    assert tuples(job.quarters.read().drop("series_id")) == [("2020Q1", 1.5, 2, 1, 2, 2), ("2020Q2", 3, 3, 3, 3, 1)]
+    assert tuples(job.quarters.read().drop("series_id")) == [
+        ("2020Q1", 1.5, 2, 1, 2, 2),
+        ("2020Q2", 3, 3, 3, 3, 1),
+    ]
     assert tuples(job.quarters.changes([1]), "quarter") == [("2020Q1",)]
 
 
 def test_a_headline_can_move_back_and_disappear(spark, tmp_path, deliver):
     job = HeadlineTracker(spark, str(tmp_path))
     deliver(job, "hpi_wide", [index_row(region, "00", MIDDLE, [1, 2, 3]) for region in "abc"])
-    later = [index_row("a", "00", LATE, [1, 4]), index_row("b", "00", LATE), index_row("c", "00", OLD, [9] * 9)]
-    deliver(job, "hpi_wide", later)
+    newer = [index_row("a", "00", LATE, [1, 4]), index_row("b", "00", LATE)]
+    deliver(job, "hpi_wide", [*newer, index_row("c", "00", OLD, [9] * 9)])
     assert tuples(job.headlines.read(), "region_code", "snapshot_tag", "quarter", "hpi_qoq_pct") == [
         ("a", LATE, "2014Q2", 300),
         ("c", MIDDLE, "2014Q3", 50),

@@ -10,8 +10,8 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from panelkit.operators import joins, ordering, quality, ranking, reshape, snapshots, windows
+from panelkit.operators.presence import distinct_days
 from panelkit.operators.quantiles import exact_quantiles
-from panelkit.operators.resample import distinct_days
 from tests.builders import table, tuples
 from tests.compare import assert_same_rows
 
@@ -46,7 +46,8 @@ def test_rolling_deviation_reaches_across_nulls(spark):
 
 def test_dense_histories_leave_room_for_absent_periods(spark):
     rows = series(spark, [None, 1, None, None, 4]).dropna()
-    assert tuples(windows.dense_histories(rows, ["key"], F.col("time"), "x")) == [("a", 1, 2, [1, None, None, 4])]
+    histories = windows.dense_histories(rows, ["key"], F.col("time"), "x")
+    assert tuples(histories) == [("a", 1, 2, [1, None, None, 4])]
 
 
 def test_an_extract_without_value_columns_is_refused(spark):
@@ -175,10 +176,10 @@ def test_value_checks_without_values_give_only_counts(spark, check):
 
 def test_key_profile_treats_nulls_as_equal(spark):
     rows = table(spark, "id int, quarter string", [(1, None), (1, None), (1, "2020Q1"), (2, "2019Q4")])
-    assert tuples(quality.key_profile(rows, ["id", "quarter"], "quarter")) == [
+    assert tuples(quality.key_profile(rows, ["id"], "quarter")) == [
         (4, 2, (0, 2), 2, 1, 0.5, "2019Q4", "2020Q1")
     ]
-    partial = quality.key_profile(rows, ["absent", "quarter"], "quarter")
+    partial = quality.key_profile(rows, ["absent"], "quarter")
     assert tuples(partial, "missing_in_keys", "duplicate_key_rows") == [((None, 2), None)]
 
 

@@ -8,7 +8,17 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
 from panelkit import cli
-from panelkit.plans import audit, cube_slices, dashboard, downloads, house_prices, mart, panel, rates, transform
+from panelkit.plans import (
+    audit,
+    cube_slices,
+    dashboard,
+    downloads,
+    house_prices,
+    mart,
+    panel,
+    rates,
+    transform,
+)
 from panelkit.plans.cube_catalog import SliceRules
 from panelkit.plans.panel_sql import MART
 from panelkit.plans.rebuild import Rebuild
@@ -52,14 +62,16 @@ def test_published_figures_are_reproduced(spark, tables_of):
 
 def test_a_further_series_gets_a_column_and_an_absent_one_is_null(spark):
     ids = "region_code string, boligtype_code string, snapshot_tag string"
-    extract = table(spark, f"{ids}, rent_2020k1 string, boligindeks_2020k1 string", [("1", "01", OLD, "5", "7")])
+    schema = f"{ids}, rent_2020k1 string, boligindeks_2020k1 string"
+    extract = table(spark, schema, [("1", "01", OLD, "5", "7")])
     levels = house_prices.index_levels(extract)
     assert tuples(levels, "hpi_index", "hpi_sa_index", "rent") == [(7, None, 5)]
     assert_same_rows(house_prices.levels_from_facts(house_prices.index_facts(extract)), levels)
 
 
 def test_rate_descriptors_are_optional_but_time_and_value_are_not(spark):
-    feed = table(spark, "time_period string, obs_value string, snapshot_tag string", [("2020-01-02", "1", OLD)])
+    schema = "time_period string, obs_value string, snapshot_tag string"
+    feed = table(spark, schema, [("2020-01-02", "1", OLD)])
     assert tuples(rates.rate_facts(feed), "series_id", "decimals", "date") == [(None, None, date(2020, 1, 2))]
     with pytest.raises(ValueError, match="obs_value"):
         rates.rate_facts(feed.drop("obs_value"))
@@ -121,7 +133,7 @@ def test_without_stored_events_only_the_event_columns_are_null(spark, small_dir)
     assert tuples(context, "policy_rate_end", "policy_delta_sum") == [(1, None), (1.5, None)]
 
 
-def test_a_rebuild_redoes_only_the_stage_that_broke_and_those_after_it(spark, workspace, small_dir, monkeypatch):
+def test_a_rebuild_resumes_at_the_stage_that_broke(spark, workspace, small_dir, monkeypatch):
     write_csv = workspace.tables.write_csv
 
     def break_on_the_quarterly_prices(name, rows):
@@ -142,7 +154,8 @@ def test_a_rebuild_redoes_only_the_stage_that_broke_and_those_after_it(spark, wo
 
 def test_validation_reports_planted_defects_without_failing(spark, workspace):
     good = {"region_code": "1", "boligtype_code": 0, "quarter": "2020Q1", "hpi_index": 1, "cpi_index": 1}
-    rows = [good, good, good | {"quarter": " ", "hpi_index": 0}, good | {"boligtype_code": None, "cpi_index": None}]
+    defects = [{}, {"quarter": " ", "hpi_index": 0}, {"boligtype_code": None, "cpi_index": None}]
+    rows = [good, *[good | defect for defect in defects]]
     found = mart.validate(workspace, literal_table(spark, rows, panel.MART_SCHEMA)).first()
     assert (found.duplicate_key_rows, found.missing_quarter, found.missing_boligtype_code) == (2, 1, 1)
     assert (found.nonpositive_hpi_index_rows, found.max_abs_diff_hpi_qoq_pct) == (1, None)
@@ -212,11 +225,13 @@ def test_appending_the_same_audit_entries_adds_nothing(spark, workspace, odd_dir
 
 def test_the_command_line_goes_from_published_files_to_the_export(spark, workspace, tmp_path, capsys):
     published = {
-        f"houses_{OLD}.csv": "﻿Boligtype;Boligindeks 2020K1;Boligindeks 2020K2\n00;100;125\n",
+        f"houses_{OLD}.csv": "\ufeffBoligtype;Boligindeks 2020K1;Boligindeks 2020K2\n00;100;125\n",
         f"cpi_{OLD}.csv": "Maaned,KpiIndMnd 2020\n90,50\n",
-        f"policy_rate_{OLD}.csv": "INSTRUMENT_TYPE;TENOR;Tenor;UNIT_MEASURE;COLLECTION;TIME_PERIOD;OBS_VALUE\n"
-        "K;ON;Overnight;R;E;2020-05-04;0.25\n",
-        "own.sql": "-- a comment; then the statement\nSELECT max(hpi_qoq_pct) AS best_rise FROM mart_quarterly;",
+        f"policy_rate_{OLD}.csv": (
+            "INSTRUMENT_TYPE;TENOR;Tenor;UNIT_MEASURE;COLLECTION;TIME_PERIOD;OBS_VALUE\n"
+            "K;ON;Overnight;R;E;2020-05-04;0.25\n"
+        ),
+        "own.sql": "-- a comment; then SQL\nSELECT max(hpi_qoq_pct) AS best_rise FROM mart_quarterly;",
     }
     for name, text in published.items():
         (tmp_path / name).write_text(text, encoding="utf-8")

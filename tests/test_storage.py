@@ -95,7 +95,7 @@ def test_a_failed_landing_fails_and_keeps_the_earlier_files(spark, area):
 @pytest.mark.parametrize("separator", [";", ","])
 def test_source_csv_keeps_codes_and_headers_that_differ_by_case(spark, tmp_path, separator):
     path = tmp_path / "rates.csv"
-    path.write_bytes('﻿"TENOR"|Tenor\r\n00|"a|""b"""\r\n'.replace("|", separator).encode())
+    path.write_bytes('\ufeff"TENOR"|Tenor\r\n00|"a|""b"""\r\n'.replace("|", separator).encode())
     rows = csv_files.read_source_csv(spark, str(path))
     assert rows.columns == ["TENOR", "Tenor_2"]
     assert tuples(rows) == [("00", f'a{separator}"b"')]
