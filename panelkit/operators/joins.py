@@ -11,9 +11,11 @@ from pyspark.sql.types import StructType
 
 from panelkit.operators.execution import cached, shuffle_partitions
 
+MAX_BROADCAST_BYTES = 16 * 2**20
+
 # A key that is not among this many largest holds less than a ten-thousandth of the rows.
 MAX_HOT_KEYS = 10_000
-_ROWS_PER_SHARE = 20_000
+ROWS_PER_SHARE = 10_000
 _SHARES = "_shares"
 
 
@@ -51,24 +53,30 @@ def attach_value_in_force(df: DataFrame, steps: DataFrame, series: str, day: str
     return probes.join(F.broadcast(daily), "_day").drop("_day")
 
 
-@contextmanager
-def broadcast_if_small(df: DataFrame, max_rows: int = 500_000) -> Iterator[DataFrame]:
-    """Cache and count a table of short keys, and mark it for broadcast if it has few enough rows.
+def fits_broadcast(df: DataFrame) -> bool:
+    """Measure in one pass whether the table, written out as text, is within ``MAX_BROADCAST_BYTES``.
 
-    The planner cannot estimate the size of a join or an aggregate, and would start shuffling the
-    other side of a join before it learned that this one is small.
+    The planner goes by compressed file sizes and cannot see what a join or an explode will yield. It
+    may broadcast a table that is far too large, or shuffle a huge one to meet a small one.
     """
+    size = df.agg(F.sum(F.octet_length(F.struct("*").cast("string")))).collect()[0][0]
+    return (size or 0) <= MAX_BROADCAST_BYTES
+
+
+@contextmanager
+def broadcast_if_small(df: DataFrame) -> Iterator[DataFrame]:
+    """Cache a table for the length of the block, marked for broadcast if it fits."""
     with cached(df) as kept:
-        yield F.broadcast(kept) if kept.count() <= max_rows else kept
+        yield F.broadcast(kept) if fits_broadcast(kept) else kept
 
 
-def hot_keys(df: DataFrame, keys: Sequence[str], rows_per_share: int = _ROWS_PER_SHARE) -> DataFrame:
-    """The largest keys with more than ``rows_per_share`` rows, and how many shares each needs.
+def hot_keys(df: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The largest keys with more than ``ROWS_PER_SHARE`` rows, and how many shares each needs.
 
     The result has ``MAX_HOT_KEYS`` rows at most, so it is safe to broadcast.
     """
-    sizes = df.groupBy(*keys).count().where(F.col("count") > rows_per_share)
-    shares = F.least(F.ceil(F.col("count") / rows_per_share), F.lit(4 * shuffle_partitions(df)))
+    sizes = df.groupBy(*keys).count().where(F.col("count") > ROWS_PER_SHARE)
+    shares = F.least(F.ceil(F.col("count") / ROWS_PER_SHARE), F.lit(4 * shuffle_partitions(df)))
     largest = sizes.orderBy(F.desc("count"), *keys).limit(MAX_HOT_KEYS)
     return largest.select(*keys, shares.cast("int").alias(_SHARES))
 
@@ -93,13 +101,14 @@ def salt(
     return dealt, repeated
 
 
-def lookup_join(
-    rows: DataFrame,
-    lookup: DataFrame,
-    keys: Sequence[str],
-    how: str = "inner",
-    rows_per_share: int = _ROWS_PER_SHARE,
-) -> DataFrame:
+def salted_join(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
     """Inner or left join to a table of any size, with the hot keys of ``rows`` split over tasks."""
-    dealt, repeated = salt(rows, lookup, hot_keys(rows, keys, rows_per_share), "_share")
-    return dealt.join(repeated, [*keys, "_share"], how).drop("_share")
+    dealt, repeated = salt(rows, lookup, hot_keys(rows, keys), "_share")
+    return dealt.join(repeated.hint("merge"), [*keys, "_share"], how).drop("_share")
+
+
+def lookup_join(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
+    """Inner or left join to a stored table: by broadcast if it fits, else by :func:`salted_join`."""
+    if fits_broadcast(lookup):
+        return rows.join(F.broadcast(lookup), list(keys), how)
+    return salted_join(rows, lookup, keys, how)

@@ -1,12 +1,12 @@
 """The catalog of statistical cubes: dimensions, members, roles and default choices.
 
-A cube's JSON-stat document arrives as one row and is parsed once. Its dimensions then stay in that
-row as an array, so every choice among its members is made without a shuffle.
+A cube's JSON-stat document arrives as one row and is parsed once. Its codes and labels then stay in
+that row as arrays, so every choice among its members is made without a shuffle.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -25,9 +25,17 @@ _CONSUMPTION = "Konsumgrp", ["konsum", "consum"]
 _TIME = "Tid", "tid time year aar år month maaned måned quarter kvartal week uke day dato date".split()
 
 
+def _position_of(items: Column, item: Column | str | bool) -> Column:
+    return F.nullifzero(F.array_position(items, item)).cast("int") - 1
+
+
+def _first_where(items: Column, condition: Callable[[Column], Column]) -> Column:
+    return _position_of(F.transform(items, condition), True)
+
+
 @dataclass(frozen=True)
 class SliceRules:
-    """How members are chosen when nobody has asked for particular ones."""
+    """How a dimension's members are chosen when nobody asks for particular ones. Positions start at 0."""
 
     total_words: Sequence[str] = ("total", "all", "overall", "whole country", "veldmark", "entire")
     total_codes: Sequence[str] = ("00", "0", "TOT", "TOTAL")
@@ -43,118 +51,113 @@ class SliceRules:
     max_regions: int = 50
     start_prefix: str = "1992"
 
-    def total(self, dimension: Column) -> Column:
-        """The ``code`` that stands for a dimension's total, and what it was ``chosen_by``."""
-        codes, labels = dimension["codes"], dimension["labels"]
-        usual = F.lit(list(self.total_codes)).cast("array<string>")
+    def total(self, codes: Column, labels: Column) -> Column:
+        """The ``pos`` of the member that stands for the total, and what it was ``chosen_by``."""
+        usual = [_position_of(codes, code) for code in self.total_codes]
         candidates = {
-            "label": F.filter(codes, lambda code: mentions_any(labels[code], self.total_words)),
-            "code": F.filter(usual, lambda code: F.array_contains(codes, code)),
-            "first": codes,
+            "label": _first_where(labels, lambda label: mentions_any(label, self.total_words)),
+            "code": F.coalesce(*usual, F.lit(None).cast("int")),
+            "first": F.when(F.array_size(codes) > 0, 0),
         }
         choices = [
-            F.struct(F.get(found, 0).alias("code"), F.lit(way).alias("chosen_by"))
-            for way, found in candidates.items()
+            F.struct(position.alias("pos"), F.lit(way).alias("chosen_by"))
+            for way, position in candidates.items()
         ]
-        return F.get(F.filter(F.array(*choices), lambda choice: choice["code"].isNotNull()), 0)
+        return F.get(F.filter(F.array(*choices), lambda choice: choice["pos"].isNotNull()), 0)
 
-    def regions(self, dimension: Column) -> Column:
-        """At most ``max_regions`` codes: the preferred ones by term, then the rest in order."""
-        terms = [term.lower() for term in self.preferred_regions]
-        codes = dimension["codes"]
+    def regions(self, codes: Column, labels: Column) -> Column:
+        """At most ``max_regions`` members, each a ``code`` and ``label``, the preferred ones first."""
+        terms = F.lit([term.lower() for term in self.preferred_regions]).cast("array<string>")
 
-        def priority(label: Column, position: Column) -> Column:
-            matches = [F.when(label.contains(term), place) for place, term in enumerate(terms)]
-            term = F.coalesce(*matches, F.lit(len(terms)))
-            return F.struct(term.alias("term"), position.alias("pos"), codes[position].alias("code"))
+        def member(code: Column, position: Column) -> Column:
+            label = labels[position]
+            term = F.coalesce(_first_where(terms, lambda t: F.lower(label).contains(t)), F.array_size(terms))
+            priority = F.array(term, position).alias("priority")
+            return F.struct(priority, code.alias("code"), label.alias("label"))
 
-        labels = F.transform(codes, lambda code: F.lower(dimension["labels"][code]))
-        return F.slice(F.sort_array(F.transform(labels, priority))["code"], 1, self.max_regions)
+        return F.slice(F.sort_array(F.transform(codes, member)), 1, self.max_regions)
 
-    def start(self, dimension: Column) -> Column:
-        """The position, from 0, of the first code with the start prefix; null if there is none."""
-        starts = F.transform(dimension["codes"], lambda code: code.startswith(self.start_prefix))
-        return F.nullif(F.array_position(starts, True).cast("int"), F.lit(0)) - 1
+    def start(self, codes: Column) -> Column:
+        """The position of the first code with the start prefix; null if there is none."""
+        return _first_where(codes, lambda code: code.startswith(self.start_prefix))
 
-    def periods(self, dimension: Column) -> Column:
+    def periods(self, codes: Column) -> Column:
         """The codes from :meth:`start` on, or all of them without a start."""
-        codes = dimension["codes"]
-        return F.slice(codes, F.coalesce(self.start(dimension), F.lit(0)) + 1, F.array_size(codes))
+        return F.slice(codes, F.zeroifnull(self.start(codes)) + 1, F.array_size(codes))
 
 
 DEFAULT_RULES = SliceRules()
 
 
 def _ordered_codes(entry: Column) -> Column:
-    def index(data_type: str) -> Column:
-        return F.try_variant_get(entry, "$.category.index", data_type)
+    """A dimension's codes. They are null, or one of them is, if its index is malformed."""
+
+    def placed(member: Column) -> Column:
+        code = F.when(is_integer(member["value"]), member["key"])
+        return F.struct(member["value"].try_cast("bigint").alias("pos"), code.alias("code"))
+
+    as_list, as_object = (
+        F.try_variant_get(entry, "$.category.index", shape)
+        for shape in ("array<variant>", "map<string,variant>")
+    )
+    return F.coalesce(
+        F.transform(as_list, lambda code: F.when(is_text_or_number(code), code.cast("string"))),
+        F.sort_array(F.transform(F.map_entries(as_object), placed))["code"],
+    )
+
 
-    placed = F.transform(
-        F.map_entries(index("map<string,bigint>")),
-        lambda member: F.struct(member["value"].alias("pos"), member["key"].alias("code")),
+def _labels_in_order(entry: Column, codes: Column) -> Column:
+    """The label of each code. Searching a map is slow, so distinct codes are matched by hashing."""
+    labels = F.coalesce(F.try_variant_get(entry, "$.category.label", "map<string,string>"), F.create_map())
+    positions = F.map_from_arrays(codes, F.transform(codes, lambda _, position: position))
+    matched = F.map_zip_with(
+        positions, labels, lambda _, position, label: F.struct(position.alias("pos"), label.alias("label"))
     )
-    is_list = F.forall(index("array<variant>"), is_text_or_number)
-    is_positions = F.forall(F.map_values(index("map<string,variant>")), is_integer)
-    return F.when(is_list, index("array<string>")).when(is_positions, F.sort_array(placed)["code"])
+    members = F.filter(F.map_values(matched), lambda member: member["pos"].isNotNull())
+    distinct = F.array_size(F.array_distinct(codes)) == F.array_size(codes)
+    searched = F.transform(codes, lambda code: labels[code])
+    return F.when(distinct, F.sort_array(members)["label"]).otherwise(searched)
 
 
-def _role_candidates(ids: Column, role: tuple[str, list[str]]) -> Column:
+def _role_candidates(role: tuple[str, list[str]]) -> Column:
     usual, words = role
-    similar = F.filter(ids, lambda dim_id: mentions_any(dim_id, words))
-    return F.when(F.array_contains(ids, usual), F.lit([usual])).otherwise(similar)
+    similar = F.filter("dim_ids", lambda dim_id: mentions_any(dim_id, words))
+    return F.when(F.array_contains("dim_ids", usual), F.lit([usual])).otherwise(similar)
 
 
 def build_catalog(documents: DataFrame) -> DataFrame:
-    """One row per cube with its ``status``, its ``dimensions`` and their roles.
+    """One row per cube with its ``dim_ids``, their ``codes`` and ``labels`` in order, and their roles.
 
-    A dimension has its ``dim_id``, its ``codes`` in order, and ``labels`` by code. If the document
-    cannot be read, the status says why and the dimensions are null.
+    If the document cannot be read, ``problem`` says why, and codes and labels are null.
     """
 
     def part(path: str, data_type: str) -> Column:
         return F.try_variant_get("json", path, data_type)
 
-    def dimension(dim_id: Column) -> Column:
-        entry = F.col("entries")[dim_id]
-        labels = F.try_variant_get(entry, "$.category.label", "map<string,string>")
-        return F.struct(dim_id.alias("dim_id"), _ordered_codes(entry).alias("codes"), labels.alias("labels"))
-
-    parsed = evaluate_once(documents, json=parse_document("document"))
     listed = evaluate_once(
-        parsed,
-        ids=F.coalesce(part("$.id", "array<string>"), part("$.dimension.id", "array<string>")),
-        entries=part("$.dimension", "map<string,variant>"),
-    )
-    ids = F.col("ids")
-    is_cpi = F.col("table_kind") == "cpi"
-    cubes = evaluate_once(
-        listed,
-        dimensions=F.transform(ids, dimension),
-        contents_dim=F.get(_role_candidates(ids, _CONTENTS), 0),
-        region_dim=F.get(_role_candidates(ids, _REGION), 0),
-        consumption_dim=F.when(is_cpi, F.get(_role_candidates(ids, _CONSUMPTION), 0)),
-        time_dims=_role_candidates(ids, _TIME),
+        evaluate_once(documents, json=parse_document("document")),
+        dim_ids=F.coalesce(part("$.id", "array<string>"), part("$.dimension.id", "array<string>")),
+        described=part("$.dimension", "map<string,variant>"),
     )
-    unreadable = (
+    entries = F.transform("dim_ids", lambda dim_id: F.col("described")[dim_id])
+    problem = (
         F.when(F.isnull("json"), "bad_json")
-        .when(ids.isNull(), "no_ids")
-        .when(F.exists(ids, lambda dim_id: F.col("entries")[dim_id].isNull()), "no_dimension")
-        .when(F.exists("dimensions", lambda d: d["codes"].isNull()), "bad_index")
-    )
-    usability = (
-        F.when(F.isnull("contents_dim"), "no_contents")
-        .when(F.array_size("time_dims") == 0, "no_time")
-        .when(F.exists("dimensions", lambda d: F.array_size(d["codes"]) == 0), "no_members")
-        .otherwise("ok")
+        .when(F.isnull("dim_ids"), "no_ids")
+        .when(F.exists(entries, F.isnull), "no_dimension")
+        .when(F.exists("codes", lambda codes: codes.isNull() | F.exists(codes, F.isnull)), "bad_index")
     )
+    cubes = evaluate_once(evaluate_once(listed, codes=F.transform(entries, _ordered_codes)), problem=problem)
+    is_readable, is_cpi = F.isnull("problem"), F.col("table_kind") == "cpi"
     return cubes.select(
         "cube_id",
-        F.coalesce(unreadable, usability).alias("status"),
-        F.when(unreadable.isNull(), F.col("dimensions")).alias("dimensions"),
-        "contents_dim",
-        "region_dim",
-        "consumption_dim",
-        "time_dims",
+        "problem",
+        "dim_ids",
+        F.when(is_readable, F.col("codes")).alias("codes"),
+        F.when(is_readable, F.zip_with(entries, "codes", _labels_in_order)).alias("labels"),
+        F.get(_role_candidates(_CONTENTS), 0).alias("contents_dim"),
+        F.get(_role_candidates(_REGION), 0).alias("region_dim"),
+        F.when(is_cpi, F.get(_role_candidates(_CONSUMPTION), 0)).alias("consumption_dim"),
+        _role_candidates(_TIME).alias("time_dims"),
     )
 
 
@@ -165,31 +168,41 @@ def read_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def readable(catalog: DataFrame) -> DataFrame:
     """The cubes whose dimensions could all be read."""
-    return catalog.where("dimensions IS NOT NULL")
+    return catalog.where("problem IS NULL")
+
 
+def cube_status() -> Column:
+    """For a catalog row: ``ok`` if the cube can be sliced, else the first reason why not."""
+    return (
+        F.when(F.isnotnull("problem"), F.col("problem"))
+        .when(F.isnull("contents_dim"), "no_contents")
+        .when(F.array_size("time_dims") == 0, "no_time")
+        .when(F.exists("codes", lambda codes: F.array_size(codes) == 0), "no_members")
+        .otherwise("ok")
+    )
 
-def region_dimension() -> Column:
-    """A catalog row's region dimension; null if it has none."""
-    return F.get(F.filter("dimensions", lambda d: d["dim_id"] == F.col("region_dim")), 0)
 
+def member_count() -> Column:
+    """For a catalog row: the number of members in all dimensions together."""
+    return F.aggregate("codes", F.lit(0).cast("bigint"), lambda count, codes: count + F.array_size(codes))
 
-def _by_dimension(catalog: DataFrame) -> DataFrame:
-    return catalog.select("*", F.posexplode("dimensions").alias("dim_pos", "dimension"))
 
+def of_regions(arrays: str) -> Column:
+    """For a catalog row: the region dimension's ``codes`` or ``labels``; null if it has none."""
+    return F.get(arrays, _position_of(F.col("dim_ids"), F.col("region_dim")))
 
-def _members(dimension: Column, codes: Column) -> Column:
-    labels = dimension["labels"]
-    return F.transform(codes, lambda code: F.struct(code.alias("code"), labels[code].alias("label")))
+
+def _by_dimension(catalog: DataFrame, *arrays: str) -> DataFrame:
+    zipped = F.arrays_zip(F.col("dim_ids").alias("dim_id"), *arrays)
+    rows = readable(catalog).select("cube_id", "time_dims", F.posexplode(zipped))
+    return rows.selectExpr("cube_id", "time_dims", "pos AS dim_pos", "col.*")
 
 
 def members(catalog: DataFrame) -> DataFrame:
     """One row per cube, dimension and member."""
-    dimension = F.col("dimension")
-    listed = _by_dimension(catalog).select(
-        "cube_id", "dimension.dim_id", "dim_pos", _members(dimension, dimension["codes"]).alias("members")
-    )
-    rows = listed.select("*", F.posexplode_outer("members")).where("pos IS NOT NULL")
-    return rows.select("cube_id", "dim_id", "dim_pos", "col.code", "pos", "col.label")
+    dimensions = _by_dimension(catalog, "codes", "labels")
+    rows = dimensions.select("*", F.posexplode(F.arrays_zip("codes", "labels")))
+    return rows.selectExpr("cube_id", "dim_id", "dim_pos", "col.codes AS code", "pos", "col.labels AS label")
 
 
 def roles(catalog: DataFrame) -> DataFrame:
@@ -203,57 +216,48 @@ def document_check(catalog: DataFrame) -> DataFrame:
     """Each cube's status, and the numbers of its dimensions and members if it is readable."""
     return catalog.select(
         "cube_id",
-        "status",
-        F.array_size("dimensions").alias("dimension_count"),
-        F.array_size(F.flatten("dimensions.codes")).cast("bigint").alias("member_count"),
+        cube_status().alias("status"),
+        F.array_size("codes").alias("dimension_count"),
+        member_count().alias("member_count"),
     )
 
 
 def total_members(catalog: DataFrame, rules: SliceRules = DEFAULT_RULES) -> DataFrame:
     """The total member of every dimension that has members."""
-    dimension = F.col("dimension")
-    chosen = evaluate_once(_by_dimension(catalog), total=rules.total(dimension))
-    label = dimension["labels"][F.col("total.code")].alias("label")
-    return chosen.where("total IS NOT NULL").select(
-        "cube_id", "dim_pos", "dimension.dim_id", "total.code", label, "total.chosen_by"
-    )
+    dimensions = _by_dimension(catalog, "codes", "labels")
+    chosen = evaluate_once(dimensions, total=rules.total(F.col("codes"), F.col("labels")))
+    member = "codes[total.pos] AS code", "labels[total.pos] AS label", "total.chosen_by"
+    return chosen.where("total IS NOT NULL").selectExpr("cube_id", "dim_pos", "dim_id", *member)
 
 
 def preferred_regions(catalog: DataFrame, rules: SliceRules = DEFAULT_RULES) -> DataFrame:
     """The ranked regions of every cube with a region dimension, and whether any were left out."""
-    dimension = F.col("dimension")
-    chosen = evaluate_once(catalog, dimension=region_dimension()).select(
-        "cube_id",
-        "dimension.dim_id",
-        (F.array_size(dimension["codes"]) > rules.max_regions).alias("truncated"),
-        _members(dimension, rules.regions(dimension)).alias("members"),
+    regional = catalog.where("region_dim IS NOT NULL")
+    dimensions = evaluate_once(regional, codes=of_regions("codes"), labels=of_regions("labels"))
+    rows = dimensions.withColumn("truncated", F.array_size("codes") > rules.max_regions).select(
+        "*", F.posexplode(rules.regions(F.col("codes"), F.col("labels")))
     )
-    rows = chosen.select("*", F.posexplode_outer("members")).where("pos IS NOT NULL")
-    return rows.selectExpr("cube_id", "pos + 1 AS rank", "dim_id", "col.*", "truncated")
+    member = "region_dim AS dim_id", "col.code", "col.label"
+    return rows.selectExpr("cube_id", "pos + 1 AS rank", *member, "truncated")
 
 
 def periods_from_start(catalog: DataFrame, rules: SliceRules = DEFAULT_RULES) -> DataFrame:
     """The members of every time dimension from its start on, by position and not by value."""
-    dimension = F.col("dimension")
-    timed = _by_dimension(catalog).where(F.array_contains("time_dims", dimension["dim_id"]))
-    started = evaluate_once(timed, start=rules.start(dimension)).select(
-        "cube_id",
-        "dim_pos",
-        "dimension.dim_id",
-        "dimension.codes",
-        "start",
-        F.get(dimension["codes"], F.col("start")).alias("start_code"),
+    timed = _by_dimension(catalog, "codes").where("array_contains(time_dims, dim_id)")
+    return (
+        evaluate_once(timed, start=rules.start(F.col("codes")))
+        .withColumn("start_code", F.get("codes", F.col("start")))
+        .select("*", F.posexplode("codes").alias("pos", "code"))
+        .where("pos >= coalesce(start, 0)")
+        .select("cube_id", "dim_pos", "pos", "dim_id", "code", "start_code")
     )
-    rows = started.select("*", F.posexplode("codes").alias("pos", "code"))
-    kept = rows.where("pos >= coalesce(start, 0)")
-    return kept.select("cube_id", "dim_pos", "pos", "dim_id", "code", "start_code")
 
 
 def cube_members(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Store the catalog, report the unreadable cubes, and list the members of all the others."""
     workspace = Workspace(spark, output_dir)
     catalog = workspace.tables.write("cube_catalog", read_catalog(spark, data_dir))
-    unreadable = catalog.where("dimensions IS NULL").select("cube_id", "status")
+    unreadable = catalog.where("problem IS NOT NULL").select("cube_id", "problem")
     workspace.reports.report("unreadable_cubes", unreadable)
     return members(catalog)
 

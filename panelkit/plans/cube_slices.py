@@ -1,8 +1,4 @@
-"""Slicing, checking and labelling the figures of statistical cubes.
-
-Each cell meets its cube's catalog row in one join, so cells are shuffled at most once whatever the
-number of dimensions. Cubes are very uneven, and the large ones are split over several tasks.
-"""
+"""Slicing, checking and labelling the figures of statistical cubes."""
 
 from __future__ import annotations
 
@@ -12,43 +8,28 @@ from pyspark.sql import functions as F
 from panelkit.concurrency import run_together
 from panelkit.functions.parsing import to_number
 from panelkit.operators.execution import evaluate_once, spread
-from panelkit.operators.joins import hot_keys, lookup_join, salt
+from panelkit.operators.joins import fits_broadcast, hot_keys, lookup_join, salt
 from panelkit.plans.cube_catalog import (
     DEFAULT_RULES,
     SliceRules,
+    cube_status,
+    of_regions,
     read_catalog,
     readable,
-    region_dimension,
 )
+from panelkit.plans.cube_lookup import CUBE, has_right_length, is_valid, locate_cells
 from panelkit.sources.scratch import materialize
 from panelkit.sources.tables import read_table
 from panelkit.sources.workspace import Workspace
 
-_CUBE = ["cube_id"]
+_ANCHOR_KEY = ["cube_id", "anchor", "code"]
 _CELL_CLASSES = ("no_metadata", "wrong_length", "unknown_code", "valid")
-_REQUESTS_PER_SHARE = 500
 
 
 def _value() -> Column:
     return to_number("obs_value").alias("value")
 
 
-def _all_true(flags: Column) -> Column:
-    return F.forall(flags, lambda flag: flag.eqNullSafe(True))
-
-
-def _same_length(allowed: str) -> Column:
-    return (F.array_size("member_codes") == F.array_size(allowed)).eqNullSafe(True)
-
-
-def _codes_among(allowed: str) -> Column:
-    return _all_true(F.zip_with(allowed, "member_codes", lambda codes, code: F.array_contains(codes, code)))
-
-
-def _codes_by_cube(catalog: DataFrame) -> DataFrame:
-    return readable(catalog).select("cube_id", "dimensions.dim_id", "dimensions.codes")
-
-
 def default_selections(catalog: DataFrame, rules: SliceRules = DEFAULT_RULES) -> DataFrame:
     """Per cube: the ``selected`` codes of each dimension, null unless it can be sliced.
 
@@ -57,89 +38,83 @@ def default_selections(catalog: DataFrame, rules: SliceRules = DEFAULT_RULES) ->
     """
 
     def select(dimension: Column) -> Column:
-        dim_id = dimension["dim_id"]
+        dim_id, codes, labels = dimension["dim_ids"], dimension["codes"], dimension["labels"]
         is_time, is_region = F.array_contains("time_dims", dim_id), dim_id == F.col("region_dim")
-        periods, regions = rules.periods(dimension), rules.regions(dimension)
+        periods, regions = rules.periods(codes), rules.regions(codes, labels)["code"]
         return (
             F.when(is_time & is_region, F.array_intersect(regions, periods))
             .when(is_time, periods)
             .when(is_region, regions)
-            .when(dim_id == F.col("contents_dim"), dimension["codes"])
-            .otherwise(F.array(rules.total(dimension)["code"]))
+            .when(dim_id == F.col("contents_dim"), codes)
+            .otherwise(F.array(codes[rules.total(codes, labels)["pos"]]))
         )
 
     sliceable = F.col("status") == "ok"
-    too_many = F.array_size(region_dimension()["codes"]) > rules.max_regions
-    return catalog.select(
-        "cube_id",
-        "status",
-        F.col("dimensions.dim_id").alias("dim_ids"),
-        F.when(sliceable, F.transform("dimensions", select)).alias("selected"),
-        F.when(~sliceable, F.concat(F.lit("not sliced: "), "status"))
-        .when(too_many, f"regions cut to {rules.max_regions}")
-        .alias("warning"),
+    selected = F.when(sliceable, F.transform(F.arrays_zip("dim_ids", "codes", "labels"), select))
+    warning = F.when(~sliceable, F.concat(F.lit("not sliced: "), "status")).when(
+        F.array_size(of_regions("codes")) > rules.max_regions, f"regions cut to {rules.max_regions}"
+    )
+    return catalog.withColumn("status", cube_status()).select(
+        "cube_id", "status", "dim_ids", selected.alias("selected"), warning.alias("warning")
     )
 
 
 def apply_selections(cells: DataFrame, selections: DataFrame) -> DataFrame:
-    """The cells whose every code is among their cube's ``selected`` codes."""
-    chosen = selections.where("selected IS NOT NULL").select("cube_id", "selected")
-    inside = lookup_join(cells, chosen, _CUBE).where(_same_length("selected") & _codes_among("selected"))
-    return inside.select("cube_id", "member_codes", _value())
+    """The cells whose every code is among their cube's stored ``selected`` codes."""
+    chosen = selections.where("selected IS NOT NULL").selectExpr("cube_id", "selected AS codes")
+    return locate_cells(cells, chosen, "inner").where(is_valid()).select("cube_id", "member_codes", _value())
 
 
-def _resolve_requests(requests: DataFrame, cubes: DataFrame) -> DataFrame:
-    """Per request: a rule for each dimension, its most selective dimension and the codes there.
+def _rule(selection: Column, backwards: Column) -> Column:
+    """A selection as the ``last`` so many members, and only the ``listed`` ones unless that is null."""
+    size = F.array_size(backwards)
+    ranged = selection.startswith("from(") & selection.endswith(")")
+    start_code = F.substr(selection, F.lit(len("from(") + 1), F.length(selection) - len("from()"))
+    start = F.greatest(F.when(ranged, F.array_position(F.reverse(backwards), start_code)), F.lit(1))
+    listed = F.when(~ranged & (selection != "*"), F.array_intersect(backwards, F.split(selection, ",")))
+    return F.struct((size + 1 - start).cast("int").alias("last"), listed.alias("listed"))
 
-    A rule admits the members from position ``first`` on, and only the ``listed`` ones if not null.
-    """
+
+def _resolve_requests(requests: DataFrame, cubes: DataFrame) -> DataFrame:
+    """Per request: its most selective dimension as ``anchor``, the codes there, and the other ``rules``."""
+    rules, anchor = F.col("rules"), F.col("anchor")
 
     def last_selection(dim_id: Column) -> Column:
         entries = F.filter("selections", lambda entry: entry["dim_id"] == dim_id)
         return F.coalesce(F.try_element_at(entries, F.lit(-1))["selection"], F.lit("*"))
 
-    def rule(text: Column, codes: Column) -> Column:
-        ranged = text.startswith("from(") & text.endswith(")")
-        start = F.array_position(codes, F.substr(text, F.lit(6), F.length(text) - 6))
-        first = F.greatest(F.when(ranged, start), F.lit(1)).cast("int")
-        listed = F.when(~ranged & (text != "*"), F.array_intersect(F.split(text, ","), codes))
-        return F.struct(first.alias("first"), listed.alias("listed"))
-
-    def admitted(rule: Column, codes: Column) -> Column:
-        return F.coalesce(rule["listed"], F.slice(codes, rule["first"], F.array_size(codes)))
-
-    def selectivity(codes: Column, position: Column) -> Column:
-        size = F.array_size(admitted(F.col("rules")[position], codes))
+    def selectivity(codes: Column, place: Column) -> Column:
+        size = F.coalesce(F.array_size(rules[place]["listed"]), rules[place]["last"])
         share = F.try_divide(size, F.array_size(codes))
-        return F.struct(share.alias("share"), size.alias("size"), position.alias("pos"))
+        return F.struct(share.alias("share"), size.alias("size"), place.alias("place"))
 
     ruled = evaluate_once(
-        lookup_join(requests, cubes, _CUBE),
-        rules=F.zip_with(F.transform("dim_id", last_selection), "codes", rule),
+        lookup_join(requests, cubes, CUBE, "inner"),
+        rules=F.zip_with(F.transform("dim_ids", last_selection), "codes", _rule),
+    )
+    narrowest = F.zeroifnull(F.array_min(F.transform("codes", selectivity))["place"])
+    rule = F.get(rules, anchor)
+    admitted = F.coalesce(rule["listed"], F.slice(F.get("codes", anchor), 1, rule["last"]))
+    return evaluate_once(ruled, anchor=narrowest).select(
+        "request_id",
+        "cube_id",
+        "anchor",
+        # A cube without dimensions has no code to meet on, so empty text stands in on both sides.
+        F.coalesce(F.array_distinct(admitted), F.lit([""])).alias("anchor_codes"),
+        F.transform(rules, lambda other, place: F.when(place != anchor, other)).alias("rules"),
     )
-    narrowest = F.array_min(F.transform("codes", selectivity))["pos"]
-    anchored = evaluate_once(ruled, anchor=F.coalesce(narrowest, F.lit(0)))
-    at_anchor = admitted(F.get("rules", F.col("anchor")), F.get("codes", F.col("anchor")))
-    # A cube without dimensions has no code to meet on, so empty text stands in on both sides.
-    anchor_codes = F.coalesce(F.array_distinct(at_anchor), F.lit([""]))
-    return anchored.select("request_id", "cube_id", "rules", "anchor", anchor_codes.alias("anchor_codes"))
 
 
 def _anchor_cells(cells: DataFrame, cubes: DataFrame, resolved: DataFrame) -> DataFrame:
-    """Each well-formed cell once per dimension that its cube's requests are anchored on."""
+    """Each valid cell once per dimension that its cube's requests are anchored on, with its code there."""
     anchors = resolved.groupBy("cube_id").agg(F.collect_set("anchor").alias("anchors"))
-    # A code that is listed twice counts at its last position, so the search runs from the end.
-    backwards = cubes.select("cube_id", F.transform("codes", F.reverse).alias("backwards"))
-    shaped = lookup_join(cells, backwards.join(anchors, "cube_id"), _CUBE).where(_same_length("backwards"))
-
-    def last_position(codes: Column, code: Column) -> Column:
-        return F.array_size(codes) + 1 - F.nullifzero(F.array_position(codes, code))
-
-    placed = evaluate_once(shaped, positions=F.zip_with("backwards", "member_codes", last_position))
-    known = placed.where(F.forall("positions", lambda position: position.isNotNull()))
-    copies = known.select("cube_id", "member_codes", "positions", _value(), "anchors")
-    code = F.coalesce(F.get("member_codes", F.col("anchor")), F.lit(""))
-    return copies.withColumn("anchor", F.explode("anchors")).withColumn("code", code).drop("anchors")
+    valid = locate_cells(cells, cubes.join(anchors, "cube_id"), "inner").where(is_valid())
+    return (
+        valid.select("cube_id", "member_codes", "positions", _value(), "anchors")
+        .withColumn("anchor", F.explode("anchors"))
+        .withColumn("code", F.coalesce(F.get("member_codes", F.col("anchor")), F.lit("")))
+        .drop("anchors")
+    )
 
 
 def requested_slices(cells: DataFrame, requests: DataFrame, catalog: DataFrame) -> DataFrame:
@@ -147,35 +122,39 @@ def requested_slices(cells: DataFrame, requests: DataFrame, catalog: DataFrame)
 
     Requests are not paired with all cells of their cube. Each one meets only the cells that have
     one of its codes in its most selective dimension, and the other dimensions are checked on
-    those. A cube with many cells or many requests is split on that side.
+    those. Unless the requests fit in a broadcast, a busy cube is split into shares on both sides.
     """
-    cubes = materialize(_codes_by_cube(catalog))
+    # With the codes backwards, "from this member on" is a limit on a code's first position.
+    backwards = F.transform("codes", F.reverse).alias("codes")
+    cubes = materialize(readable(catalog).select("cube_id", "dim_ids", backwards))
     resolved = materialize(_resolve_requests(requests, cubes))
     wanted = resolved.withColumn("code", F.explode("anchor_codes")).drop("anchor_codes")
     offered = _anchor_cells(cells, cubes, resolved)
-    offered, wanted = salt(offered, wanted, hot_keys(cells, _CUBE), "cell_share")
-    busy_cubes = hot_keys(resolved, _CUBE, _REQUESTS_PER_SHARE)
-    wanted, offered = salt(wanted, offered, busy_cubes, "request_share")
+    if fits_broadcast(wanted):
+        pairs = offered.join(F.broadcast(wanted), _ANCHOR_KEY)
+    else:
+        offered, wanted = salt(offered, wanted, hot_keys(cells, CUBE), "cell_share")
+        wanted, offered = salt(wanted, offered, hot_keys(resolved, CUBE), "request_share")
+        pairs = offered.join(wanted.hint("merge"), [*_ANCHOR_KEY, "cell_share", "request_share"])
 
-    def admits(rule: Column, position: Column) -> Column:
-        listed = F.array_contains(rule["listed"], F.get("member_codes", position))
-        return (F.get("positions", position) >= rule["first"]) & (rule["listed"].isNull() | listed)
+    def excludes(rule: Column, place: Column) -> Column:
+        listed = F.array_contains(rule["listed"], F.get("member_codes", place))
+        return (F.get("positions", place) > rule["last"]) | ~listed
 
-    pairs = offered.join(wanted, ["cube_id", "anchor", "code", "cell_share", "request_share"])
-    matches = pairs.where(_all_true(F.transform("rules", admits)))
-    return matches.select("request_id", "cube_id", "member_codes", "value")
+    excluded = F.array_contains(F.transform("rules", excludes), True).eqNullSafe(True)
+    return pairs.where(~excluded).select("request_id", "cube_id", "member_codes", "value")
 
 
 def cell_check(cells: DataFrame, catalog: DataFrame) -> DataFrame:
     """Per cube: its cells by class of defect, and repeats and missing values among the valid."""
     kind = (
-        F.when(F.isnull("codes"), "no_metadata")
-        .when(~_same_length("codes"), "wrong_length")
-        .when(~_codes_among("codes"), "unknown_code")
+        F.when(F.isnull("dimension_count"), "no_metadata")
+        .when(~has_right_length(), "wrong_length")
+        .when(~is_valid(), "unknown_code")
         .otherwise("valid")
     )
     distinct_cells = (
-        lookup_join(cells, _codes_by_cube(catalog), _CUBE, "left")
+        locate_cells(cells, materialize(readable(catalog).select("cube_id", "codes")), "left")
         .groupBy("cube_id", "member_codes", kind.alias("kind"))
         .agg(F.count("*").alias("copies"), F.count_if(to_number("obs_value").isNull()).alias("missing"))
     )
@@ -194,15 +173,8 @@ def cell_check(cells: DataFrame, catalog: DataFrame) -> DataFrame:
 
 def with_labels(cells: DataFrame, catalog: DataFrame) -> DataFrame:
     """Every cell with the label of each of its codes, null where the catalog has none."""
-
-    def member_labels(dimension: Column) -> Column:
-        return F.map_filter(dimension["labels"], lambda code, _: F.array_contains(dimension["codes"], code))
-
-    cubes = readable(catalog).select("cube_id", F.transform("dimensions", member_labels).alias("labels"))
-    labels = F.transform("member_codes", lambda code, position: F.get("labels", position)[code])
-    return lookup_join(cells, cubes, _CUBE, "left").select(
-        "cube_id", "member_codes", labels.alias("member_labels"), _value()
-    )
+    cubes = materialize(readable(catalog).select("cube_id", "codes", "labels"))
+    return locate_cells(cells, cubes, "left").select("cube_id", "member_codes", "member_labels", _value())
 
 
 def _read_cells(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -133,7 +133,7 @@ _CELL_CODES = {
     ],
     -5: [["1940"], ["1992"], ["1999"]],
     -7: [["1992", "x"]],
-    -11: [["L", "1992", "x"]],
+    -11: [["L", "1992", "x"], ["L", "1992", ""]],
 }
 _CELLS = [
     {"cube_id": number, "member_codes": codes, "obs_value": _SPELLINGS[place]}

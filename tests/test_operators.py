@@ -97,8 +97,9 @@ def test_the_value_in_force_is_never_a_later_one(spark):
 
 
 @pytest.fixture
-def skewed(spark):
-    """Half of the rows share one key, and many of those share a time."""
+def skewed(spark, monkeypatch):
+    """Half of the rows share one key, enough to count as hot, and many of those share a time."""
+    monkeypatch.setattr(joins, "ROWS_PER_SHARE", 100)
     chance = random.Random(1)
     rows = [
         (0 if n % 2 else chance.randrange(1, 40), chance.randrange(30), n, n if n % 97 == 0 else None)
@@ -110,14 +111,20 @@ def skewed(spark):
 @pytest.mark.parametrize("how", ["inner", "left"])
 def test_splitting_hot_keys_finds_the_pairs_of_a_plain_join(spark, skewed, how):
     lookup = table(spark, "key int, name string", [(0, "a"), (0, "b"), (3, "c"), (None, "d"), (99, "e")])
-    assert_same_rows(joins.lookup_join(skewed, lookup, ["key"], how, 100), skewed.join(lookup, "key", how))
+    assert_same_rows(joins.salted_join(skewed, lookup, ["key"], how), skewed.join(lookup, "key", how))
 
 
 def test_no_share_of_a_hot_key_stays_large(skewed):
-    dealt, _ = joins.salt(skewed, skewed, joins.hot_keys(skewed, ["key"], 100), "share")
+    dealt, _ = joins.salt(skewed, skewed, joins.hot_keys(skewed, ["key"]), "share")
     assert dealt.groupBy("key", "share").count().agg(F.max("count")).first()[0] < 150
 
 
+def test_a_table_is_measured_before_it_is_broadcast(spark):
+    wide_rows = spark.range(20).select(F.repeat(F.lit("x"), 2**20))
+    assert joins.fits_broadcast(wide_rows.limit(2))
+    assert not joins.fits_broadcast(wide_rows)
+
+
 def test_numbering_across_ranges_equals_a_window(skewed):
     order, group = [F.desc("time"), "id"], Window.partitionBy("key")
     expected = skewed.withColumns(

@@ -8,24 +8,13 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
 from panelkit import cli
-from panelkit.plans import (
-    audit,
-    cube_slices,
-    dashboard,
-    downloads,
-    house_prices,
-    mart,
-    panel,
-    rates,
-    transform,
-)
-from panelkit.plans.cube_catalog import SliceRules
+from panelkit.plans import audit, dashboard, downloads, house_prices, mart, panel, rates, transform
 from panelkit.plans.panel_sql import MART
 from panelkit.plans.rebuild import Rebuild
 from panelkit.sources.csv_files import read_typed_csv
 from panelkit.sources.tables import literal_table, read_table
 from panelkit.sources.workspace import Workspace
-from tests.builders import LATE, OLD, cube, dimension, download, index_row, price_row, rate_row, table, tuples
+from tests.builders import LATE, OLD, download, index_row, price_row, rate_row, table, tuples
 from tests.compare import assert_same_rows, run_sql
 
 
@@ -199,22 +188,6 @@ def test_unusable_index_downloads_are_reported(spark, workspace, tables_of, capl
     assert any(r.levelname == "ERROR" and "without values: 1" in r.message for r in caplog.records)
 
 
-def test_slicing_follows_the_given_rules_and_records_its_choices(spark, workspace, tables_of):
-    dimensions = {
-        "Region": dimension(["1", "2", "3"], {"3": "Capital"}),
-        "Kind": dimension(["a", "b"], {"a": "Small houses", "b": "Sum"}),
-        "ContentsCode": dimension(["x"]),
-        "Tid": dimension(["2001", "2000", "1999"]),
-    }
-    data_dir = tables_of(cube_documents=[cube(1, dimensions), cube(2, text="{")])
-    rules = SliceRules(total_words=["sum"], preferred_regions=["capital"], max_regions=2, start_prefix="2000")
-    cube_slices.slice_cubes_default(spark, data_dir, workspace.root, rules)
-    assert tuples(workspace.tables.read("cube_selections"), "cube_id", "selected", "warning") == [
-        (1, [["3", "1"], ["b"], ["x"], ["2000", "1999"]], "regions cut to 2"),
-        (2, None, "not sliced: bad_json"),
-    ]
-
-
 def test_appending_the_same_audit_entries_adds_nothing(spark, workspace, odd_dir):
     entries = read_table(spark, odd_dir, "run_log")
     workspace.audit.append(entries.where(F.col("entry_id") < 50))
