@@ -8,19 +8,38 @@ from contextlib import contextmanager
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+_FILES_PER_SPLIT = 3
+
 
 def shuffle_partitions(df: DataFrame) -> int:
     """The number of partitions that the session gives a shuffle."""
     return int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
 
+def _cores(df: DataFrame) -> int:
+    return max(df.sparkSession.sparkContext.defaultParallelism, 2)
+
+
+def _splits(scan: DataFrame) -> int:
+    return scan.select().rdd.getNumPartitions()
+
+
 def spread(scan: DataFrame) -> DataFrame:
     """Give every core a share of a scan that has few splits, ahead of heavy work per row.
 
     A large input already has enough splits and is returned as it is, without a shuffle.
     """
-    cores = max(scan.sparkSession.sparkContext.defaultParallelism, 2)
-    return scan.repartition(cores) if scan.select().rdd.getNumPartitions() < cores else scan
+    return scan.repartition(_cores(scan)) if _splits(scan) < _cores(scan) else scan
+
+
+def is_clustered(scan: DataFrame, *columns: str) -> bool:
+    """Whether a scan can be written into folders by ``columns`` as it is, without a shuffle.
+
+    That needs a split for every core, and few values in each split, as every value opens a file.
+    """
+    splits = _splits(scan)
+    pieces = scan.select(F.spark_partition_id(), *columns).distinct()
+    return splits >= _cores(scan) and pieces.count() <= _FILES_PER_SPLIT * splits
 
 
 @contextmanager

@@ -81,9 +81,7 @@ def hot_keys(df: DataFrame, keys: Sequence[str]) -> DataFrame:
     return largest.select(*keys, shares.cast("int").alias(_SHARES))
 
 
-def salt(
-    rows: DataFrame, partners: DataFrame, hot: DataFrame, name: str
-) -> tuple[DataFrame, DataFrame]:
+def salt(rows: DataFrame, partners: DataFrame, hot: DataFrame, name: str) -> tuple[DataFrame, DataFrame]:
     """Add a join column ``name`` that deals each hot key's rows into shares.
 
     ``partners`` are repeated for every share, so a join on the keys and ``name`` finds the same

@@ -16,7 +16,8 @@ from panelkit.functions import delimited
 from panelkit.functions.delimited import field_at, field_position
 from panelkit.functions.parsing import to_day, to_number
 from panelkit.functions.periods import period_start, split_header
-from panelkit.operators.execution import evaluate_once, spread
+from panelkit.operators.execution import evaluate_once, is_clustered, spread
+from panelkit.operators.joins import broadcast_if_small
 from panelkit.operators.snapshots import TAG
 from panelkit.plans.rates import parsed_columns
 from panelkit.sources.commits import COMMIT, CommitTable
@@ -24,7 +25,8 @@ from panelkit.sources.extracts import DAY_HEADERS, ID_HEADERS, RATE_HEADERS
 from panelkit.sources.tables import read_table
 from panelkit.sources.workspace import Workspace
 
-_DOWNLOAD = ["download_id", "dataset", TAG]
+_SNAPSHOT = ["dataset", TAG]
+_DOWNLOAD = ["download_id", *_SNAPSHOT]
 _MANIFEST_SCHEMA = """download_id bigint, dataset string, snapshot_tag string, status string,
     separator string, row_count bigint, bad_lines bigint, column_count int,
     column_names array<string>, warning string"""
@@ -177,16 +179,14 @@ class DownloadArchive:
 
     def acquire(self, downloads: DataFrame) -> None:
         """Land the downloads that the manifest does not have yet."""
-        number = self._manifest.next_number()
-        headed = read_headers(downloads.join(self.manifest(), "download_id", "left_anti"))
-        snapshot = ["dataset", TAG]
-        good = data_lines(headed).where("good").select(*_DOWNLOAD, "line_no", "column_names", "fields")
-        run_together(
-            self._spark,
-            lambda: self._lines.write(number, good.hint("rebalance", *snapshot), snapshot),
-            lambda: self._quarantine.write(number, bad_lines(headed)),
-        )
-        self._manifest.write(number, self._describe(headed, self._quarantine.read([number])))
+        clustered = is_clustered(downloads, *_SNAPSHOT)
+        if not self._manifest.numbers():
+            self._land(spread(downloads), clustered)
+            return
+        # Comparing the ids alone keeps the bodies out of a shuffle, as long as few downloads are new.
+        unseen = downloads.select("download_id").join(self.manifest(), "download_id", "left_anti")
+        with broadcast_if_small(unseen) as new_ids:
+            self._land(spread(downloads).join(new_ids, "download_id", "left_semi"), clustered)
 
     def manifest(self) -> DataFrame:
         """One row per download, with a ``warning`` unless it was landed."""
@@ -200,6 +200,18 @@ class DownloadArchive:
         """The bad lines."""
         return self._quarantine.read(self._manifest.numbers()).drop(COMMIT)
 
+    def _land(self, new: DataFrame, clustered: bool) -> None:
+        number = self._manifest.next_number()
+        headed = read_headers(new)
+        by_snapshot = headed if clustered else headed.hint("rebalance", *_SNAPSHOT)
+        good = data_lines(by_snapshot).where("good").select(*_DOWNLOAD, "line_no", "column_names", "fields")
+        run_together(
+            self._spark,
+            lambda: self._lines.write(number, good, _SNAPSHOT),
+            lambda: self._quarantine.write(number, bad_lines(headed)),
+        )
+        self._manifest.write(number, self._describe(headed, self._quarantine.read([number])))
+
     @staticmethod
     def _describe(headed: DataFrame, quarantined: DataFrame) -> DataFrame:
         status = F.col("status")
@@ -231,7 +243,7 @@ def read_downloads(spark: SparkSession, data_dir: str, *datasets: str) -> DataFr
 def acquire_raw_snapshots(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Acquire stage: land every new response and return the manifest. A failed one only warns."""
     archive = DownloadArchive(spark, f"{Workspace(spark, output_dir).root}/downloads")
-    archive.acquire(spread(read_table(spark, data_dir, "feed_downloads")))
+    archive.acquire(read_table(spark, data_dir, "feed_downloads"))
     return archive.manifest().drop("warning")
 
 

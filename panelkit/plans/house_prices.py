@@ -96,7 +96,10 @@ def with_index_growth(levels: DataFrame) -> DataFrame:
 
 
 def index_revisions(extract: DataFrame) -> DataFrame:
-    """The cells that differ between each snapshot of a segment and the one before it."""
+    """The cells that differ between each snapshot of a segment and the one before it.
+
+    Snapshots are compared packed, one row per run at most, and only those that differ are exploded.
+    """
     packed, columns = pack_segments(extract)
     by_tag = along(SEGMENT, TAG)
     pairs = cells_by_snapshot(packed, SEGMENT).select(

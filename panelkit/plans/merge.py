@@ -1,7 +1,7 @@
 """Stored tables of current figures, kept up to date by merging in batches of raw rows.
 
-Merging gives the same table in any order and however often a batch is repeated. A merge reads only
-the keys that the batch mentions and writes only the rows that change.
+Merging gives the same table in any order and however often a batch is repeated. A merge shuffles
+only the stored rows that the batch touches and writes only the rows that change.
 """
 
 from __future__ import annotations
@@ -114,10 +114,14 @@ def day_spans(rows: DataFrame) -> DataFrame:
 
 
 def within_spans(spans: DataFrame, day: str) -> Scope:
-    """The scope of the rows whose ``day`` lies within their series' span."""
+    """The scope of the rows whose ``day`` lies within their series' span.
+
+    The earliest day of all also reaches the Parquet scan, so a batch of recent days skips older files.
+    """
     bounds = spans.selectExpr("series_id AS spanned", "first_day", "last_day")
     inside = F.expr(f"series_id = spanned AND {day} BETWEEN first_day AND last_day")
-    return lambda rows: rows.join(bounds, inside, "left_semi")
+    recent = F.col(day) >= spans.agg(F.min("first_day")).scalar()
+    return lambda rows: rows.where(recent).join(bounds, inside, "left_semi")
 
 
 class Quarantine:

@@ -7,6 +7,8 @@ leaves the table as it was, and repeats the same commit when it resumes. Each ta
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
+from functools import reduce
+from itertools import pairwise
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -17,6 +19,7 @@ from panelkit.sources.tables import literal_table
 
 COMMIT = "commit"
 _DELETED = "deleted"
+_TIERS = 3
 
 # What a commit relies on, whatever the cluster's defaults are.
 _COMMIT_OPTIONS = {
@@ -75,32 +78,29 @@ class CommitTable:
 class KeyedTable:
     """A table with one row per key, where a commit holds only the rows that changed.
 
-    After ``image_every`` commits the whole table is written as one image, so that readers never
-    combine more folders than that. Older folders stay, and serve reads of earlier states.
+    Every ``fan_in`` commits are compacted into one folder, and every ``fan_in`` of those into one again.
+    Readers thus combine few folders, while a large first load is only seldom rewritten. Compacted
+    folders stay, and serve reads of earlier states.
     """
 
-    def __init__(
-        self, spark: SparkSession, path: str, schema: str, keys: Sequence[str], image_every: int = 16
-    ):
+    def __init__(self, spark: SparkSession, path: str, schema: str, keys: Sequence[str], fan_in: int = 16):
         self.keys = list(keys)
         self.columns = StructType.fromDDL(schema).names
-        self.commits = CommitTable(spark, f"{path}/changes", f"{schema}, {_DELETED} boolean")
-        self._images = CommitTable(spark, f"{path}/images", self.commits.schema)
-        self._image_every = image_every
+        stored = f"{schema}, {_DELETED} boolean"
+        self._tiers = [CommitTable(spark, f"{path}/tier{tier}", stored) for tier in range(_TIERS)]
+        self._fan_in = fan_in
+        self.commits = self._tiers[0]
 
     def read(self, scope: Scope | None = None, as_of: int | None = None) -> DataFrame:
         """The table now, or after commit ``as_of``. A scope applies before anything is shuffled."""
-        images, commits = self._live_folders(as_of)
-        rows = self._read_folders(images, commits)
+        folders = self._live_folders(as_of)
+        rows = self._read_folders(folders)
         rows = scope(rows) if scope else rows
-        if len(images) + len(commits) > 1:
-            newest_first = Window.partitionBy(*self.keys).orderBy(F.desc(COMMIT))
-            rows = rows.withColumn("_age", F.row_number().over(newest_first)).where("_age = 1")
-        return rows.where(f"NOT {_DELETED}").select(*self.columns)
+        return self._upserted(self._newest(rows) if sum(map(len, folders)) > 1 else rows)
 
     def versions(self) -> DataFrame:
         """The current rows along with some that they replaced, read without a shuffle."""
-        return self._upserted(self._read_folders(*self._live_folders()))
+        return self._upserted(self._read_folders(self._live_folders()))
 
     def changes(self, numbers: Sequence[int]) -> DataFrame:
         """The rows that those commits inserted or updated."""
@@ -122,21 +122,28 @@ class KeyedTable:
     def _commit(self, number: int, rows: DataFrame) -> None:
         if not self.commits.has(number):
             self.commits.write(number, rows)
-        _, commits = self._live_folders()
-        if len(commits) >= self._image_every:
-            self._images.write(commits[-1], self.read().withColumn(_DELETED, F.lit(False)))
-
-    def _live_folders(self, as_of: int | None = None) -> tuple[list[int], list[int]]:
-        def visible(table: CommitTable) -> list[int]:
-            return [number for number in table.numbers() if as_of is None or number <= as_of]
-
-        image = visible(self._images)[-1:]
-        return image, [number for number in visible(self.commits) if not image or number > image[0]]
-
-    def _read_folders(self, images: list[int], commits: list[int]) -> DataFrame:
-        rows = self.commits.read(commits)
-        return rows.unionByName(self._images.read(images)) if images else rows
-
-    @staticmethod
-    def _upserted(rows: DataFrame) -> DataFrame:
-        return rows.where(f"NOT {_DELETED}").drop(_DELETED, COMMIT)
+        folders = self._live_folders()
+        for tier, (source, target) in enumerate(pairwise(self._tiers)):
+            if len(folders[tier]) >= self._fan_in:
+                target.write(folders[tier][-1], self._newest(source.read(folders[tier])).drop(COMMIT))
+                folders = self._live_folders()
+
+    def _live_folders(self, as_of: int | None = None) -> list[list[int]]:
+        """For each tier, the commits that no folder of a higher tier includes."""
+        live, included = [], -1
+        for tier in reversed(self._tiers):
+            numbers = [n for n in tier.numbers() if n > included and (as_of is None or n <= as_of)]
+            included = max(numbers, default=included)
+            live.insert(0, numbers)
+        return live
+
+    def _read_folders(self, folders: list[list[int]]) -> DataFrame:
+        parts = [tier.read(numbers) for tier, numbers in zip(self._tiers, folders) if numbers]
+        return reduce(DataFrame.union, parts) if parts else self.commits.read([])
+
+    def _newest(self, rows: DataFrame) -> DataFrame:
+        newest_first = Window.partitionBy(*self.keys).orderBy(F.desc(COMMIT))
+        return rows.withColumn("_age", F.row_number().over(newest_first)).where("_age = 1").drop("_age")
+
+    def _upserted(self, rows: DataFrame) -> DataFrame:
+        return rows.where(f"NOT {_DELETED}").select(*self.columns)

@@ -11,6 +11,7 @@ from urllib.parse import unquote
 from pyspark.sql import DataFrame, SparkSession
 
 from panelkit.concurrency import run_together
+from panelkit.operators.execution import is_clustered
 from panelkit.operators.snapshots import TAG
 from panelkit.sources import files
 from panelkit.sources.csv_files import WRITE_OPTIONS, csv_reader, read_header, text_schema
@@ -47,7 +48,7 @@ class LandingArea:
     def land(self, dataset: str, rows: DataFrame, formats: Sequence[str] = FORMATS) -> None:
         """Store the rows under their tags, replacing those tags and leaving all others alone."""
         # Rebalancing gives a small snapshot one file and still splits a large one over many tasks.
-        by_tag = rows.hint("rebalance", TAG)
+        by_tag = rows if is_clustered(rows, TAG) else rows.hint("rebalance", TAG)
 
         def write(file_format: str) -> None:
             options = WRITE_OPTIONS if file_format == "csv" else {}

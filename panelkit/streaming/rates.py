@@ -125,7 +125,8 @@ class QuarterlyRateTracker:
         stored = self._rates.table
         quarter = F.trunc("date", "quarter").alias("start")
         with broadcast_if_small(stored.changes([number]).select("series_id", quarter).distinct()) as changed:
-            days = stored.read(lambda rows: among(changed)(rows.select("*", quarter)))
+            recent = F.col("date") >= changed.agg(F.min("start")).scalar()
+            days = stored.read(lambda rows: among(changed)(rows.where(recent).select("*", quarter)))
             self.quarters.upsert(number, rates.quarterly_levels(days))
 
 

@@ -10,6 +10,7 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from panelkit.operators import joins, ordering, quality, ranking, reshape, snapshots, windows
+from panelkit.operators.execution import is_clustered
 from panelkit.operators.presence import distinct_days
 from panelkit.operators.quantiles import exact_quantiles
 from tests.builders import table, tuples
@@ -140,6 +141,13 @@ def test_carrying_values_across_ranges_equals_a_window(skewed):
     assert_same_rows(ordering.with_previous(skewed, ["key"], ["time", "id"], values), expected)
 
 
+def test_only_interleaved_or_small_scans_need_a_shuffle_before_writing(spark):
+    rows = spark.range(400, numPartitions=4).selectExpr("id div 80 AS grouped", "id % 5 AS interleaved")
+    assert is_clustered(rows, "grouped")
+    assert not is_clustered(rows, "interleaved")
+    assert not is_clustered(rows.coalesce(1).where("grouped = 0"), "grouped")
+
+
 def test_top_k_skips_nulls_and_breaks_ties(spark):
     rows = series(spark, [5, None, 7, 5, 1])
     assert tuples(ranking.top_k(rows, "x", 2, ["time"]), "rank", "time") == [(1, 2), (2, 0)]

@@ -142,15 +142,16 @@ def test_an_export_is_in_order_across_its_files_and_replaces_the_last(spark, war
 SCHEMA = "key string, x int"
 
 
-def test_a_keyed_table_follows_its_commits_across_images(spark, tmp_path):
-    stored = KeyedTable(spark, str(tmp_path), SCHEMA, ["key"], image_every=2)
+def test_a_keyed_table_follows_its_commits_across_compactions(spark, tmp_path):
+    stored = KeyedTable(spark, str(tmp_path), SCHEMA, ["key"], fan_in=2)
     states = [{"a": 1, "b": None}, {"a": 2, "b": None, "c": 3}, {"c": 3}, {}, {"a": 1}]
     for number, state in enumerate(states):
         stored.replace(number, table(spark, SCHEMA, state.items()))
 
     assert [dict(stored.read(as_of=number).collect()) for number in range(len(states))] == states
     assert tuples(stored.changes([1])) == [("a", 2), ("c", 3)]
-    assert {Path(name).parent.name for name in stored.read().inputFiles()} == {"commit=3", "commit=4"}
+    folders = {Path(name).parts[-3:-1] for name in stored.read().inputFiles()}
+    assert folders == {("tier2", "commit=3"), ("tier0", "commit=4")}
 
 
 def test_replacing_leaves_keys_outside_the_scope_alone(spark, tmp_path):
@@ -164,7 +165,7 @@ def test_a_stopped_commit_is_invisible_and_a_finished_one_is_not_repeated(spark,
     stored = KeyedTable(spark, str(tmp_path), SCHEMA, ["key"])
     stored.upsert(0, table(spark, SCHEMA, [("a", 1)]))
     stored.upsert(1, table(spark, SCHEMA, [("a", 2), ("half", 2)]))
-    (tmp_path / "changes" / "commit=1" / "_SUCCESS").unlink()
+    (tmp_path / "tier0" / "commit=1" / "_SUCCESS").unlink()
     assert tuples(stored.read()) == [("a", 1)]
 
     stored.upsert(stored.commits.next_number(), table(spark, SCHEMA, [("a", 3)]))
