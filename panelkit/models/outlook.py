@@ -128,30 +128,31 @@ def _examples(growth: DataFrame, rate_facts: DataFrame, test_from: str) -> _Exam
     return _Examples(rows.where(~is_test), rows.where(is_test), series_id)
 
 
+def _forecast_errors(forecasts: DataFrame, training: DataFrame) -> DataFrame:
+    """The median absolute error of the model, of repeating the last quarter, and of the training median."""
+    actual = F.col("actual_qoq_pct")
+    compared = forecasts.withColumn("typical", training.agg(F.percentile_approx(actual, 0.5)).scalar())
+    guesses = {"model": "predicted_qoq_pct", "previous": "previous_qoq_pct", "training_median": "typical"}
+    misses = {f"{name}_error": F.abs(F.col(guess) - actual) for name, guess in guesses.items()}
+    return compared.agg(*[F.percentile_approx(miss, 0.5).alias(name) for name, miss in misses.items()])
+
+
 def growth_forecasts(
     growth: DataFrame, rate_facts: DataFrame, workspace: Workspace, test_from: str = TEST_FROM
 ) -> DataFrame:
     """Fit and store a linear model of growth, and return its forecasts for the test quarters.
 
-    The report ``next_growth_errors`` has its median absolute error beside those of repeating the
-    previous quarter and of always giving the training median.
+    The report ``next_growth_errors`` has its error beside those of two baselines.
     """
     examples = _examples(growth, rate_facts, test_from)
-    actual = F.col("actual_qoq_pct")
     estimator = LinearRegression(regParam=_RIDGE_PENALTY, predictionCol="predicted_qoq_pct")
-    outlook = examples.fit(estimator, clip(actual, _GROWTH_LIMIT), (-1.0, 1.0))
+    outlook = examples.fit(estimator, clip("actual_qoq_pct", _GROWTH_LIMIT), (-1.0, 1.0))
     forecasts = outlook.model.transform(examples.test.where("previous_qoq_pct IS NOT NULL")).drop("features")
-
-    def median(value: Column) -> Column:
-        return F.percentile_approx(value, 0.5)
-
-    compared = forecasts.withColumn("typical", examples.training.agg(median(actual)).scalar())
-    methods = {"model": "predicted_qoq_pct", "previous": "previous_qoq_pct", "training_median": "typical"}
-    errors = [median(F.abs(F.col(guess) - actual)).alias(f"{name}_error") for name, guess in methods.items()]
+    errors = _forecast_errors(forecasts, examples.training)
     run_together(
         workspace.spark,
         lambda: outlook.save(workspace.models, GROWTH_MODEL),
-        lambda: workspace.reports.write(f"{GROWTH_MODEL}_errors", compared.agg(*errors)),
+        lambda: workspace.reports.write(f"{GROWTH_MODEL}_errors", errors),
     )
     return forecasts
 

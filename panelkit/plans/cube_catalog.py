@@ -22,7 +22,10 @@ from panelkit.sources.workspace import Workspace
 _CONTENTS = "ContentsCode", ["contents"]
 _REGION = "Region", ["region"]
 _CONSUMPTION = "Konsumgrp", ["konsum", "consum"]
-_TIME = "Tid", "tid time year aar år month maaned måned quarter kvartal week uke day dato date".split()
+_TIME = "Tid", [
+    "tid", "time", "year", "aar", "år", "month", "maaned", "måned",
+    "quarter", "kvartal", "week", "uke", "day", "dato", "date",
+]
 
 
 def _position_of(items: Column, item: Column | str | bool) -> Column:
@@ -37,8 +40,10 @@ def _first_where(items: Column, condition: Callable[[Column], Column]) -> Column
 class SliceRules:
     """How a dimension's members are chosen when nobody asks for particular ones. Positions start at 0."""
 
+    # Words in a label, and codes, that mark the total of a dimension.
     total_words: Sequence[str] = ("total", "all", "overall", "whole country", "veldmark", "entire")
     total_codes: Sequence[str] = ("00", "0", "TOT", "TOTAL")
+    # The whole country and its main cities, most wanted first.
     preferred_regions: Sequence[str] = (
         "veldmark",
         "whole country",

@@ -31,6 +31,11 @@ SELECT series_id, count(*) AS row_count, count(DISTINCT snapshot_tag) AS snapsho
 FROM (SELECT *, date - lag(date) OVER (PARTITION BY series_id ORDER BY date) AS gap FROM ({RATE_FACTS}))
 GROUP BY series_id"""
 
+EXACT_CARDINALITY = f"""
+SELECT coalesce(year(date)::VARCHAR, 'all') AS period, count(*) AS row_count,
+       count(DISTINCT series_id) AS series, count(DISTINCT (series_id, date)) AS observations
+FROM ({RATE_FACTS}) WHERE series_id IS NOT NULL AND date IS NOT NULL GROUP BY ROLLUP (year(date))"""
+
 REPEATED_OBSERVATIONS = f"""
 SELECT snapshot_tag, series_id, date, count(*) AS n, count(DISTINCT rate) AS distinct_rates,
        min(rate) AS min_rate, max(rate) AS max_rate, distinct_rates > 1 AS conflicting

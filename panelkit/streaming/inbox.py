@@ -24,11 +24,10 @@ class StreamJob(Protocol):
         """The job's streaming queries by name, not yet started."""
 
 
-def read_inbox(
-    spark: SparkSession, inbox: str, schema: StructType | str, files_per_batch: int
-) -> DataFrame:
-    """The Parquet files that arrive in ``inbox`` as a stream, a bounded number per batch."""
-    return spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch).parquet(inbox)
+def read_inbox(spark: SparkSession, inbox: str, schema: StructType | str, files_per_batch: int) -> DataFrame:
+    """The Parquet files that arrive anywhere under ``inbox`` as a stream, a bounded number per batch."""
+    reader = spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch)
+    return reader.parquet(inbox, recursiveFileLookup=True)
 
 
 def catch_up(job: StreamJob, stream: DataFrame) -> None:
@@ -48,17 +47,16 @@ def catch_up(job: StreamJob, stream: DataFrame) -> None:
 def backfill(job: StreamJob, history: DataFrame, schema: StructType | str, deal_by: Sequence[str]) -> None:
     """Load an existing table through the job's inbox, the way that live files will arrive.
 
-    Rows are dealt by a hash of ``deal_by``, in no order of time. Two thirds go first, in two
-    batches. The stream then stops, and resumes from its checkpoint for the last third.
+    Rows are dealt by a hash of ``deal_by``, in no order of time. Two thirds go first, in two batches.
+    The stream then stops, and resumes from its checkpoint for the last third. Nothing is delivered
+    twice, so a backfill that was interrupted can simply be run again.
     """
     spark = history.sparkSession
     inbox = f"{job.root}/inbox"
-    if files.exists(spark, inbox):
-        raise FileExistsError(f"{inbox} has been filled before; resume the job with catch_up")
-    third = F.pmod(F.xxhash64(*deal_by), F.lit(3))
-    delivered = 0
-    for rows, batches in ((history.where(third < 2), 2), (history.where(third == 2), 1)):
-        spread(rows).write.mode("append").parquet(inbox)
-        waiting = len(files.matching(spark, f"{inbox}/part-*")) - delivered
-        catch_up(job, read_inbox(spark, inbox, schema, max(math.ceil(waiting / batches), 1)))
-        delivered += waiting
+    goes_first = F.pmod(F.xxhash64(*deal_by), F.lit(3)) < 2
+    for number, (share, batches) in enumerate([(goes_first, 2), (~goes_first, 1)]):
+        delivery = f"{inbox}/backfill-{number}"
+        if not files.is_complete(spark, delivery):
+            spread(history.where(share)).write.mode("overwrite").parquet(delivery)
+        delivered = len(files.matching(spark, f"{delivery}/part-*"))
+        catch_up(job, read_inbox(spark, inbox, schema, math.ceil(delivered / batches)))

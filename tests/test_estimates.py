@@ -13,8 +13,7 @@ from panelkit.plans.consumer_prices_sql import CURRENT_PRICES
 from panelkit.plans.house_prices import SEGMENT
 from panelkit.plans.house_prices_sql import INDEX_GROWTH
 from panelkit.plans.panel_sql import MART
-from panelkit.plans.profiling_sql import MEASURE_VALUES
-from panelkit.plans.rates_sql import RATE_FACTS
+from panelkit.plans.profiling_sql import EXACT_CARDINALITY, MEASURE_VALUES
 from panelkit.sources.tables import read_dataset
 from panelkit.sources.workspace import Workspace
 from tests.builders import OLD, index_row, tuples
@@ -61,14 +60,19 @@ def test_growth_bands_keep_their_rank_error(spark):
         assert_rank_within(values, estimate, probability, 0.01)
 
 
+def test_growth_bands_cover_every_quarter_with_growth(spark, odd_dir):
+    quarters = growth_of(odd_dir).dropna(subset="hpi_yoy_pct").groupby("quarter").hpi_yoy_pct
+    rows = profiling.approx_growth_bands(spark, odd_dir).collect()
+    assert {row.quarter: row.segments for row in rows} == quarters.size().to_dict()
+    for row in rows:
+        assert row.p10 <= row.p50 <= row.p90
+        assert_rank_within(quarters.get_group(row.quarter), row.p50, 0.5, 0.01)
+
+
 def test_distinct_counts_are_within_five_percent(spark, odd_dir, tables_of):
-    counts = f"""
-        SELECT coalesce(year(date)::VARCHAR, 'all') AS period, count(*), count(DISTINCT series_id),
-               count(DISTINCT (series_id, date))
-        FROM ({RATE_FACTS}) WHERE {rates.IS_KEYED} GROUP BY ROLLUP (year(date))"""
     expected = {
         period: (rows, *[pytest.approx(count, rel=0.05, abs=2) for count in distinct])
-        for period, rows, *distinct in exact(odd_dir, counts).itertuples(index=False)
+        for period, rows, *distinct in exact(odd_dir, EXACT_CARDINALITY).itertuples(index=False)
     }
     found = profiling.approx_feed_cardinality(spark, odd_dir).collect()
     assert {row[0]: row[1:] for row in found} == expected

@@ -139,8 +139,9 @@ def test_health_counts_an_entry_once_across_batches_and_repeats(spark, tmp_path,
     ]
 
 
-def test_a_backfill_runs_in_several_batches_and_stores_the_typed_facts(spark, odd_dir, tmp_path):
-    stream_rate_ingest(spark, odd_dir, str(tmp_path))
+def test_a_backfill_runs_in_several_batches_and_stores_each_fact_once(spark, odd_dir, tmp_path):
+    for _ in range(2):
+        stream_rate_ingest(spark, odd_dir, str(tmp_path))
     root = tmp_path / "streams" / "rate_ingest"
     assert len(list((root / "checkpoints" / "fact_policy_rate" / "commits").glob("[0-9]*"))) == 3
     expected = rates.read_rate_facts(spark, odd_dir).where(rates.IS_KEYED)
