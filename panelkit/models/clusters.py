@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from panelkit.functions.columns import constant
 from panelkit.functions.measures import clip
+from panelkit.functions.periods import quarter_number_label
 from panelkit.models.histories import aligned_histories
 from panelkit.plans.house_prices import SEGMENT, hpi_growth
 from panelkit.sources.warehouse import Warehouse
@@ -22,7 +23,7 @@ _SEGMENTS_PER_TASK = 20_000
 
 
 def growth_profiles(growth: DataFrame) -> DataFrame:
-    """Per segment: its ``profile``, each quarter's yearly growth less that quarter's mean, else 0.
+    """Each segment's ``profile`` from ``first_quarter`` on: yearly growth less the quarter's mean, else 0.
 
     The rows are laid out by their keys alone, since the seeding of k-means depends on the layout.
     """
@@ -32,7 +33,8 @@ def growth_profiles(growth: DataFrame) -> DataFrame:
     tasks = _MIN_TASKS + max(histories.counts, default=0) // _SEGMENTS_PER_TASK
     arranged = histories.rows.repartition(tasks, *SEGMENT).sortWithinPartitions(*SEGMENT)
     quarters = F.col("observations").cast("bigint").alias("quarters")
-    return arranged.select(*SEGMENT, quarters, profile.alias("profile"))
+    first_quarter = quarter_number_label(F.lit(histories.first_period)).alias("first_quarter")
+    return arranged.select(*SEGMENT, quarters, first_quarter, profile.alias("profile"))
 
 
 def cluster(growth: DataFrame, models: Warehouse, k: int = 6, seed: int = 0) -> DataFrame:
@@ -44,9 +46,8 @@ def cluster(growth: DataFrame, models: Warehouse, k: int = 6, seed: int = 0) ->
         model = KMeans(k=k, seed=seed, maxIter=50, predictionCol="cluster").fit(profiles)
         members = model.transform(profiles)
     mean = vector_to_array(Summarizer.mean(F.col("features"))).alias("mean_profile")
-    centres = models.write(
-        "cluster_profiles", members.groupBy("cluster").agg(F.count("*").alias("segments"), mean)
-    )
+    summary = members.groupBy("cluster", "first_quarter").agg(F.count("*").alias("segments"), mean)
+    centres = models.write("cluster_profiles", summary)
     gaps = F.zip_with("profile", "mean_profile", lambda own, centre: own - centre)
     distance = F.sqrt(F.aggregate(gaps, F.lit(0.0), lambda total, gap: total + gap * gap))
     # There are k centres at most.

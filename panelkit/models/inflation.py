@@ -66,5 +66,5 @@ def real_prices_to_date(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def forecast_missing_cpi(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Consumer price forecasts for the unpublished year, and for past years to judge them by."""
+    """Consumer price forecasts for the unpublished year, and for past years to show their accuracy."""
     return price_forecasts(current_prices(read_dataset(spark, data_dir, "cpi")))

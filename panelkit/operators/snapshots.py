@@ -143,3 +143,9 @@ def version_history(df: DataFrame, keys: Sequence[str], value: str) -> DataFrame
         (F.col("_tags_left") - F.lead("_tags_left", default=0).over(by_tag)).alias("snapshots"),
         F.lead(TAG).over(by_tag).isNull().alias("is_current"),
     )
+
+
+def versions_at(history: DataFrame, tag: str) -> DataFrame:
+    """The row of :func:`version_history` that held for each key at ``tag``, found without a shuffle."""
+    not_replaced = F.isnull("valid_to_tag") | (F.col("valid_to_tag") > tag)
+    return history.where((F.col("valid_from_tag") <= tag) & not_replaced)

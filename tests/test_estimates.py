@@ -128,7 +128,8 @@ def test_clusters_are_tight_and_do_not_depend_on_the_layout(spark, odd_dir, tmp_
     assert (distances.argmin(axis=1) == found.cluster).mean() >= 0.95
     assert (found.distance**2).sum() <= 0.75 * ((profiles - profiles.mean()) ** 2).to_numpy().sum()
     stored = tuples(Workspace(spark, str(tmp_path)).models.read("cluster_profiles"))
-    np.testing.assert_allclose([profile for _, _, profile in stored], centres, atol=1e-9)
+    np.testing.assert_allclose([profile for *_, profile in stored], centres, atol=1e-9)
+    assert {first_quarter for _, first_quarter, *_ in stored} == {profiles.columns[0]}
 
     reshuffled = house_prices.hpi_growth(spark, odd_dir).repartition(7)
     assert_same_rows(clusters.cluster(reshuffled, Workspace(spark).models), result)

@@ -8,9 +8,11 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
 from panelkit import cli
+from panelkit.operators.snapshots import known_at, versions_at
 from panelkit.plans import audit, dashboard, downloads, house_prices, mart, panel, rates, transform
 from panelkit.plans.panel_sql import MART
 from panelkit.plans.rebuild import Rebuild
+from panelkit.plans.report import QUESTIONS, answer_all
 from panelkit.sources.csv_files import read_typed_csv
 from panelkit.sources.tables import literal_table, read_table
 from panelkit.sources.workspace import Workspace
@@ -76,6 +78,20 @@ def test_the_rate_context_counts_days_and_accepts_a_named_series(spark, small_di
     assert tuples(named, *shown) == [("BUSY.ON.PA.C", 1, "2014Q1", None)]
 
 
+def test_the_version_history_tells_what_was_known_at_a_tag(spark, odd_dir):
+    known = rates.current_observations(known_at(rates.read_rate_facts(spark, odd_dir), LATE))
+    looked_up = versions_at(rates.rate_version_history(spark, odd_dir), LATE)
+    assert_same_rows(looked_up.select(*known.columns), known)
+
+
+def test_a_second_report_replaces_the_stored_answers(spark, workspace):
+    for growth in ([1.0, 2.0], [3.0]):
+        rows = [{"quarter": f"2020Q{n}", "hpi_qoq_pct": pct} for n, pct in enumerate(growth, 1)]
+        answer_all(literal_table(spark, rows, panel.MART_SCHEMA), workspace.reports)
+    assert tuples(workspace.reports.read("top_qoq"), "rank", "hpi_qoq_pct") == [(1, 3)]
+    assert all(workspace.reports.has(question.name) for question in QUESTIONS)
+
+
 def test_a_deflator_with_a_quarter_twice_fails_the_panel(spark, small_dir):
     deflator = table(spark, f"quarter string, {panel.DEFLATOR_SCHEMA}", [("2014Q1", 1, "m")] * 2)
     with pytest.raises(Exception, match="2014Q1 occurs more than once"):

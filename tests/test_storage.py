@@ -52,6 +52,11 @@ def test_a_half_written_table_is_never_read(spark, warehouse):
         warehouse.read_if_present("numbers")
 
 
+def test_a_table_name_cannot_point_outside_the_warehouse(spark, warehouse):
+    with pytest.raises(ValueError, match="no table name"):
+        warehouse.write("../elsewhere", spark.range(1))
+
+
 def test_any_short_text_survives_landing_in_both_formats(spark, area):
     letters = ' ",;\\\r\n#ø\t'
     texts = ["".join(word) for size in range(4) for word in itertools.product(letters, repeat=size)]
