@@ -102,6 +102,9 @@ class RateStore:
         number = self.table.commits.next_number() if number is None else number
         keyed = rates.keyed(facts)
         incoming = current_values(keyed, SERIES_DAY, "rate")
+        if number == 0:
+            self.table.upsert(number, incoming)
+            return number
         with broadcast_if_small(day_spans(keyed)) as spans:
             known = self.table.read(within_spans(spans, "date"))
             self.table.upsert(number, merge_current(incoming, known, SERIES_DAY, "rate"))

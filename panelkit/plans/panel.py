@@ -10,9 +10,9 @@ from collections.abc import Collection
 from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from panelkit.concurrency import run_together
+from panelkit.functions.columns import quoted
 from panelkit.functions.measures import deflate
 from panelkit.operators.joins import attach_by_quarter, require_unique
 from panelkit.operators.snapshots import known_at
@@ -54,7 +54,7 @@ def _real_levels() -> dict[str, Column]:
 
 
 def _reordered(df: DataFrame, first: list[str], last: list[str]) -> DataFrame:
-    between = [F.col(f"`{name}`") for name in df.columns if name not in first + last]
+    between = [quoted(name) for name in df.columns if name not in first + last]
     return df.select(*first, *between, *last)
 
 

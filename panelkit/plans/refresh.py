@@ -88,13 +88,14 @@ class IncrementalMart:
     def _same_context(self, first: int, second: int) -> bool:
         both = self._contexts.read([first, second])
 
-        def agrees(name: str) -> Column:
+        def agrees(name: str, data_type: str) -> Column:
             low, high = F.min(name), F.max(name)
-            close = high - low <= F.greatest(F.abs(low), F.lit(1.0)) * _SUMMATION_NOISE
-            return (F.count(name) == 0) | ((F.count(name) == 2) & close)
+            noise = F.greatest(F.abs(low), F.lit(1.0)) * _SUMMATION_NOISE
+            same = high - low <= noise if data_type == "double" else high == low
+            return (F.count(name) == 0) | ((F.count(name) == 2) & same)
 
-        figures = [name for name, kind in both.drop(COMMIT).dtypes if kind != "string"]
-        unchanged = F.least(F.count("*") == 2, *map(agrees, figures)).alias("unchanged")
+        columns = both.drop("quarter", COMMIT).dtypes
+        unchanged = F.least(*[agrees(name, data_type) for name, data_type in columns]).alias("unchanged")
         return both.groupBy("quarter").agg(unchanged).where("NOT unchanged").isEmpty()
 
 

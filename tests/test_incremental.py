@@ -6,6 +6,7 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from panelkit.plans import house_prices, merge, rates
+from panelkit.plans.consumer_prices import REPEATED_METHOD
 from panelkit.plans.panel_sql import MART
 from panelkit.plans.refresh import IncrementalMart
 from panelkit.sources.tables import DATASETS, read_dataset, read_table
@@ -83,6 +84,19 @@ def test_a_refresh_stores_only_what_changed_and_survives_a_stop(spark, tables_of
     assert refresh(rate_feed=[rate_row("A", "2014-01-02", "1", NEWEST)]) == {"kept", "revised"}
 
 
+def test_a_new_year_without_figures_still_reaches_the_refreshed_mart(spark, tables_of, tmp_path):
+    data_dir = tables_of(
+        hpi_wide=[index_row("0", "00", OLD, [100])],
+        rate_feed=[rate_row("A", f"2014-{month:02}-02", "1") for month in (1, 4, 7, 10)],
+    )
+    hpi, _, feed = (read_dataset(spark, data_dir, dataset) for dataset in DATASETS)
+    prices = table(spark, "snapshot_tag string, kpi_2013 string", [(OLD, "50")])
+    mart = IncrementalMart(spark, str(tmp_path))
+    mart.refresh(hpi, prices, feed)
+    mart.refresh(hpi.limit(0), prices.selectExpr("*", "'..' AS kpi_2014"), feed.limit(0))
+    assert tuples(mart.table.read(), "cpi_index", "cpi_method") == [(None, REPEATED_METHOD)]
+
+
 def test_late_and_corrected_days_create_alter_and_remove_events(spark, tmp_path, deliver, monkeypatch):
     job = RateChangeTracker(spark, str(tmp_path))
 
