@@ -149,18 +149,18 @@ def profiles(headed: DataFrame) -> DataFrame:
     )
     rows, daily = F.count_if("good"), F.col("daily")
     day = F.when(daily, to_day("time"))
+    figures = {
+        "time_min_code": F.min("time"),
+        "time_max_code": F.max("time"),
+        "distinct_regions": F.when(F.isnotnull("region_place"), F.count_distinct("region")),
+        "date_parse_rate": F.when(daily, F.try_divide(F.count(day), rows)),
+        "date_min": F.min(day),
+        "date_max": F.max(day),
+    }
     return (
         lines.groupBy("download_id", "time_column", "region_place", "daily")
-        .agg(
-            rows.alias("row_count"),
-            F.min("time").alias("time_min_code"),
-            F.max("time").alias("time_max_code"),
-            F.when(F.isnotnull("region_place"), F.count_distinct("region")).alias("distinct_regions"),
-            F.when(daily, F.try_divide(F.count(day), rows)).alias("date_parse_rate"),
-            F.min(day).alias("date_min"),
-            F.max(day).alias("date_max"),
-        )
-        .selectExpr("download_id", "row_count", "* EXCEPT (download_id, row_count, region_place, daily)")
+        .agg(rows.alias("row_count"), *[figure.alias(name) for name, figure in figures.items()])
+        .select("download_id", "row_count", "time_column", *figures)
     )
 
 

@@ -11,6 +11,8 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from panelkit.functions.measures import percent_change
+from panelkit.functions.periods import period_start, quarter_number
 from panelkit.operators import reshape
 from panelkit.operators.reshape import CELLS, QUARTERLY, PeriodColumn
 from panelkit.operators.snapshots import TAG, cells_by_snapshot, current_cells, newest_rows
@@ -126,6 +128,23 @@ def index_revisions(extract: DataFrame) -> DataFrame:
     )
 
 
+def revisions_by_age(revisions: DataFrame) -> DataFrame:
+    """The size and direction of revisions, by series and by how many quarters old the figure was."""
+    fetched_on = F.try_to_date(F.substring(TAG, 1, 8), "yyyyMMdd")
+    age = quarter_number(fetched_on) - quarter_number(period_start("quarter"))
+    change = percent_change("new_value", "old_value")
+    return (
+        revisions.where("kind = 'revised'")
+        .groupBy("series", age.alias("age_quarters"))
+        .agg(
+            F.count("*").alias("revisions"),
+            F.count_if(F.col("revision") > 0).alias("upward"),
+            F.avg(change).alias("mean_revision_pct"),
+            F.avg(F.abs(change)).alias("mean_abs_revision_pct"),
+        )
+    )
+
+
 def hpi_levels(spark: SparkSession, data_dir: str) -> DataFrame:
     """The current house price indexes, one row per segment and quarter."""
     return index_levels(read_dataset(spark, data_dir, "hpi"))
@@ -139,3 +158,8 @@ def hpi_growth(spark: SparkSession, data_dir: str) -> DataFrame:
 def hpi_revisions(spark: SparkSession, data_dir: str) -> DataFrame:
     """What each new snapshot published, revised or withdrew."""
     return index_revisions(read_dataset(spark, data_dir, "hpi"))
+
+
+def hpi_revision_sizes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far provisional figures can be trusted: how much they are revised, and whether one way."""
+    return revisions_by_age(hpi_revisions(spark, data_dir))

@@ -48,3 +48,12 @@ FROM (SELECT {SEGMENT}, series, quarter, snapshot_tag, lag(snapshot_tag) OVER w
       FROM ({_SNAPSHOT_CELLS})
       WINDOW w AS (PARTITION BY {SEGMENT}, series, quarter ORDER BY snapshot_tag))
 WHERE previous_tag IS NOT NULL AND old_value IS DISTINCT FROM new_value"""
+
+REVISIONS_BY_AGE = f"""
+SELECT series,
+       date_diff('quarter', make_date(quarter[:4]::INT, 3 * quarter[6]::INT, 1),
+                 try_strptime(snapshot_tag[:8], '%Y%m%d'))::INT AS age_quarters,
+       count(*) AS revisions, count(*) FILTER (new_value > old_value) AS upward,
+       avg({growth("new_value", "old_value")}) AS mean_revision_pct,
+       avg(abs({growth("new_value", "old_value")})) AS mean_abs_revision_pct
+FROM ({INDEX_REVISIONS}) WHERE old_value <> new_value GROUP BY ALL"""

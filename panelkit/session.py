@@ -14,14 +14,15 @@ _COMMON_SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
-# A packed extract row becomes hundreds of rows after a scan or shuffle, so on one machine even
-# small inputs are worth splitting over all cores.
 _SINGLE_MACHINE_SETTINGS = {
     "spark.driver.memory": "8g",
     "spark.driver.extraJavaOptions": "-Xms2g -XX:+UseParallelGC -XX:ReservedCodeCacheSize=512m",
+    # A packed extract row becomes hundreds of rows, so even small inputs are worth splitting.
     "spark.sql.files.openCostInBytes": "256k",
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "128k",
+    # Generated code is compiled once and then shared by all jobs and streams.
     "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.sql.artifact.isolation.enabled": "false",
 }
 
 

@@ -2,6 +2,7 @@
 
 import json
 from datetime import date
+from pathlib import Path
 
 import pytest
 from pyspark.errors import AnalysisException
@@ -132,6 +133,15 @@ def test_stages_run_alone_at_a_tag_and_are_recorded(workspace, small_dir):
     assert (figures["missing_cpi_rows"], figures["negative_counts"]["hpi_index"]) == (1, 1)
 
 
+def test_the_panel_records_its_rate_series_and_builds_without_any_rates(spark, workspace, small_dir):
+    transform.build_quarterly_panel(spark, small_dir, workspace.root)
+    Path(small_dir, "rate_feed.parquet").unlink()
+    without_rates = transform.build_quarterly_panel(spark, small_dir, workspace.root)
+    assert tuples(without_rates, "policy_obs_count") == [(None,)] * 5
+    entries = tuples(workspace.audit.read(), "entry_id", "validation")
+    assert [json.loads(figures)["rate_series_used"] for _, figures in entries] == ["LONG.ON.PA.C", None]
+
+
 def test_without_stored_events_only_the_event_columns_are_null(spark, small_dir):
     facts = rates.read_rate_facts(spark, small_dir)
     context = rates.context_from_tables(facts, None, rates.choose_benchmark(facts))
