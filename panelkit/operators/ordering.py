@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from panelkit.functions.columns import ColumnOrName
+from panelkit.operators.joins import lookup_join
 from panelkit.sources.scratch import materialize
 
 _RANGE = "_range"
@@ -46,7 +47,7 @@ def number_rows(
         F.sum("_size").over(Window.partitionBy(*keys)).alias(total),
     )
     place = (F.col(_ROW) + F.col("_shift")).alias(number)
-    return rows.join(shifts, [*keys, _RANGE]).select(*df.columns, place, total)
+    return lookup_join(rows, materialize(shifts), [*keys, _RANGE], "inner").select(*df.columns, place, total)
 
 
 def with_previous(

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from panelkit.functions.measures import deflate, percent_change
 from panelkit.functions.periods import quarter_number
 from panelkit.operators import quality
+from panelkit.operators.joins import lookup_join
 from panelkit.operators.ordering import number_rows
 from panelkit.operators.windows import along, periods_ago, so_far, with_growth
 from panelkit.plans.house_prices import SEGMENT, hpi_growth, hpi_levels, plain_levels
@@ -172,8 +173,8 @@ def growth_vs_totals(growth: DataFrame) -> DataFrame:
     country = ranked.where("national").selectExpr(*peers, "hpi_yoy_pct AS country_pct")
     totals = regional.where(F.col("boligtype_code") == ALL_DWELLINGS)
     return (
-        regional.join(totals.selectExpr(*by_region, "hpi_yoy_pct AS total_pct"), by_region, "left")
-        .join(country, peers, "left")
+        lookup_join(regional, country, peers, "left")
+        .join(totals.selectExpr(*by_region, "hpi_yoy_pct AS total_pct"), by_region, "left")
         .selectExpr(
             *SEGMENT,
             "quarter",

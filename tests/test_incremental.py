@@ -1,6 +1,9 @@
 """Merges, refreshes and streams: late, corrected, withdrawn and repeated input, and restarts."""
 
+import math
+import random
 from datetime import date
+from itertools import pairwise
 
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -114,6 +117,25 @@ def test_late_and_corrected_days_create_alter_and_remove_events(spark, tmp_path,
     assert events_after() == [(21, 1)]
 
 
+def test_events_equal_a_full_recount_after_every_random_batch(spark, tmp_path):
+    chance = random.Random(4)
+    schema = "series_id string, date date, rate double, snapshot_tag string"
+    job, seen = RateChangeTracker(spark, str(tmp_path)), []
+    for number, size in enumerate([150, 40, 8, 8]):
+        days = [(f"s{chance.randrange(12)}", date(2020, 1, chance.randint(1, 20))) for _ in range(size)]
+        batch = [(*day, chance.choice([1.0, 2.0, None]), chance.choice([OLD, LATE])) for day in days]
+        job.apply(table(spark, schema, batch), number)
+
+        seen += batch
+        best_last = sorted(seen, key=lambda row: (row[3], -(row[2] or math.inf)))
+        current = sorted({(series, day): rate for series, day, rate, _ in best_last}.items())
+        assert tuples(job.events.read()) == [
+            (series, day, old, new, new - old)
+            for ((earlier_series, _), old), ((series, day), new) in pairwise(current)
+            if series == earlier_series and None not in (old, new) and old != new
+        ]
+
+
 def test_a_superseded_rate_leaves_no_trace_in_its_quarter(spark, tmp_path, deliver):
     job = QuarterlyRateTracker(spark, str(tmp_path))
     days = {"2020-01-02": "99", "2020-03-31": "2", "2020-04-01": "3"}
