@@ -69,7 +69,7 @@ class Outlook:
 
 def _earlier_rate_moves(rate_facts: DataFrame, series_id: str | None) -> DataFrame:
     """Per quarter ``number``: how the closing rate moved between each of the quarters before it."""
-    closing = rates.closing_rates(rates.Benchmark(series_id, 0).rows_of(rate_facts))
+    closing = rates.closing_rates(rates.series_rows(rate_facts, series_id))
     lagged = closing.withColumn("lag", F.explode(F.lit(list(_LAGS))))
     number = (F.col("number") + F.col("lag")).alias("number")
     rate = {lag: F.max(F.when(F.col("lag") == lag, F.col("policy_rate_end"))) for lag in _LAGS}

@@ -105,5 +105,5 @@ def growth_around_rate_moves(spark: SparkSession, data_dir: str) -> DataFrame:
     benchmark, growth = run_together(
         spark, lambda: rates.choose_benchmark(facts), lambda: hpi_growth(spark, data_dir)
     )
-    events = rates.rate_changes(rates.current_observations(benchmark.rows_of(facts)))
+    events = rates.rate_changes(rates.current_observations(rates.series_rows(facts, benchmark.series_id)))
     return event_study(events, growth)

@@ -141,20 +141,21 @@ class Benchmark:
     series_id: str | None
     days: int
 
-    def rows_of(self, table: DataFrame) -> DataFrame:
-        """The series' rows in a table of facts or events."""
-        if self.series_id is None:
-            return table.limit(0)
-        if SERIES_CODES[0] in table.columns:
-            # A condition on a raw column reaches the Parquet scan. The code may hold dots itself.
-            ends = [index for index, letter in enumerate(self.series_id) if letter == "."]
-            table = table.where(F.col(SERIES_CODES[0]).isin([self.series_id[:end] for end in ends]))
-        return table.where(F.col("series_id") == self.series_id)
+
+def series_rows(table: DataFrame, series_id: str | None) -> DataFrame:
+    """One series' rows in a table of facts or events; no rows without a series."""
+    if series_id is None:
+        return table.limit(0)
+    if SERIES_CODES[0] in table.columns:
+        # A condition on a raw column reaches the Parquet scan. The code may hold dots itself.
+        prefixes = [series_id[:end] for end, letter in enumerate(series_id) if letter == "."]
+        table = table.where(F.col(SERIES_CODES[0]).isin(prefixes))
+    return table.where(F.col("series_id") == series_id)
 
 
 def choose_benchmark(facts: DataFrame, series_id: str | None = None) -> Benchmark:
     """The named series, or else the one with the most distinct days; ties go to the smallest id."""
-    candidates = facts if series_id is None else Benchmark(series_id, 0).rows_of(facts)
+    candidates = facts if series_id is None else series_rows(facts, series_id)
     sizes = distinct_days(candidates, SERIES, "date").where("series_id IS NOT NULL")
     longest = sizes.orderBy(F.desc("days"), "series_id").first()
     return Benchmark(*longest) if longest else Benchmark(series_id, 0)
@@ -162,17 +163,17 @@ def choose_benchmark(facts: DataFrame, series_id: str | None = None) -> Benchmar
 
 def rate_context(facts: DataFrame, benchmark: Benchmark) -> DataFrame:
     """The benchmark's quarterly summary, one row per quarter."""
-    summary = quarterly_summary(current_observations(benchmark.rows_of(facts)))
+    summary = quarterly_summary(current_observations(series_rows(facts, benchmark.series_id)))
     days = F.lit(benchmark.days).cast("bigint").alias("series_days")
     return summary.select("quarter", "series_id", days, *summary.columns[2:])
 
 
 def context_from_tables(facts: DataFrame, events: DataFrame | None, benchmark: Benchmark) -> DataFrame:
     """The benchmark's quarterly summary from stored facts and, if there are any, stored events."""
-    levels = quarterly_levels(current_observations(benchmark.rows_of(facts)))
+    levels = quarterly_levels(current_observations(series_rows(facts, benchmark.series_id)))
     if events is not None:
         totals = _event_aggregates("delta_rate")
-        events = by_quarter(benchmark.rows_of(events), [], "change_date", *totals)
+        events = by_quarter(series_rows(events, benchmark.series_id), [], "change_date", *totals)
     return attach_by_quarter(levels, events, EVENT_SCHEMA)
 
 
@@ -198,7 +199,8 @@ def spreads(facts: DataFrame, benchmark: Benchmark) -> DataFrame:
     def known_rates(rows: DataFrame) -> DataFrame:
         return current_observations(rows).where("rate IS NOT NULL")
 
-    steps = materialize(known_rates(benchmark.rows_of(facts)).withColumnRenamed("rate", "base"))
+    base_rates = known_rates(series_rows(facts, benchmark.series_id))
+    steps = materialize(base_rates.withColumnRenamed("rate", "base"))
     others = known_rates(facts.where(F.col("series_id") != F.lit(benchmark.series_id)))
     spread = F.col("rate") - F.col("base")
     return by_quarter(
