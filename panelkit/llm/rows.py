@@ -30,10 +30,9 @@ def digest(value: ColumnOrName) -> Column:
 
 def document_key(doc_id: ColumnOrName = "doc_id", text_hash: ColumnOrName | None = None) -> Column:
     """Identifies a document even if ids repeat or are null. Keys sort by id, with null ids last."""
-    text_hash = F.xxhash64("text") if text_hash is None else as_column(text_hash)
-    return F.struct(
-        F.isnull(doc_id).alias("unnamed"), as_column(doc_id).alias("doc_id"), text_hash.alias("text_hash")
-    )
+    key = F.struct(F.isnull(doc_id), doc_id, F.xxhash64("text") if text_hash is None else text_hash)
+    # With the very type that a stored key has, a join to one needs no cast, and so no second shuffle.
+    return key.cast("struct<unnamed: boolean, doc_id: bigint, text_hash: bigint>")
 
 
 def distinct_documents(docs: DataFrame) -> DataFrame:
