@@ -25,6 +25,7 @@ PARTS, PART_BITS = 3, 63
 _LANE_BITS = 21
 _LANE_ONES = 1 | 1 << _LANE_BITS | 1 << 2 * _LANE_BITS
 _MAX_VOTES = 1 << _LANE_BITS - 1
+_OCTAL_ONES = int("1" * (PART_BITS // 3), 8)
 
 _FIRST_PROBES, _PROBE_GROWTH = 8, 16
 
@@ -80,25 +81,43 @@ def fingerprint_lines(lines: DataFrame) -> DataFrame:
     hashes = F.transform("words", lambda word: F.xxhash64(word).bitwiseAND(F.col("mask")))
     keys = ["high", "low", "doc_id", "text_hash", "number"]
     hashed = words.select("high", "low", "place.document.*", "place.number", hashes.alias("hashes"))
-    features = hashed.select(*keys, F.explode_outer(F.array_distinct("hashes")).alias("feature"))
-    votes = features.withColumns({f"bits{part}": F.xxhash64("feature", F.lit(part)) for part in range(PARTS)})
-    counted = votes.groupBy(*keys).agg(
-        # With this added, a lane's top bit is set exactly if more than half of the features voted for it.
-        ((_MAX_VOTES - 1 - F.shiftright(F.count("*"), 1)) * _LANE_ONES).alias("bias"),
-        *[
-            F.expr(f"sum(bits{part} >> {shift} & {_LANE_ONES}) AS votes{part}_{shift}")
-            for part in range(PARTS)
-            for shift in range(_LANE_BITS)
-        ],
-    )
+    features = hashed.select(*keys, F.array_distinct("hashes").alias("features"))
+    # With this added, a lane's top bit is set exactly if more than half of the features voted for it.
+    bias = (_MAX_VOTES - 1 - F.shiftright(F.size("features"), 1)) * _LANE_ONES
+    counted = _tally_in_sevens(features).groupBy(*keys, bias.alias("bias")).agg(*map(_votes, range(PARTS)))
+    for part in range(PARTS):
+        counted = evaluate_once(counted, **{f"part{part}": _majority(part)})
     place = F.struct(document_key("doc_id", "text_hash").alias("document"), "number")
-    return counted.select(place.alias("place"), F.array(*map(_majority, range(PARTS))).alias("fingerprint"))
+    fingerprint = F.array(*[f"part{part}" for part in range(PARTS)])
+    return counted.select(place.alias("place"), fingerprint.alias("fingerprint"))
+
+
+def _tally_in_sevens(lines: DataFrame) -> DataFrame:
+    """A row per seven features, so that the aggregation gets far fewer rows to add up.
+
+    For each part, the octal digits of its tally k count the votes for bits k, k + 3, k + 6 and so on.
+    """
+    rows = lines.withColumn("first", F.expr("explode_outer(sequence(0, size(features) - 1, 7))"))
+    vote = "if(first + {0} < size(features), xxhash64(get(features, first + {0}), {1}), 0) AS bits{1}_{0}"
+    rows = rows.selectExpr("*", *[vote.format(at, part) for part in range(PARTS) for at in range(7)])
+
+    def tally(part: int, k: int) -> str:
+        return " + ".join(f"(bits{part}_{at} >> {k} & {_OCTAL_ONES})" for at in range(7))
+
+    tallies = {f"tally{part}_{k}": F.expr(tally(part, k)) for part in range(PARTS) for k in range(3)}
+    return rows.withColumns(tallies)
+
+
+def _votes(part: int) -> Column:
+    """Aggregate: sums whose lanes count the votes for bits 0, 21 and 42; for 1, 22 and 43; and so on."""
+    sums = [f"sum(tally{part}_{at % 3} >> {at - at % 3} & {7 * _LANE_ONES})" for at in range(_LANE_BITS)]
+    return F.array(*map(F.expr, sums)).alias(f"votes{part}")
 
 
 def _majority(part: int) -> Column:
     """Move the top bit of every lane to the position of the bit that the lane counted."""
     top = _LANE_BITS - 1
-    bits = [f"((votes{part}_{at} + bias) >> {top - at} & {_LANE_ONES << at})" for at in range(_LANE_BITS)]
+    bits = [f"((votes{part}[{at}] + bias) >> {top - at} & {_LANE_ONES << at})" for at in range(_LANE_BITS)]
     return F.expr(" | ".join(bits))
 
 
