@@ -15,21 +15,27 @@ _FIRST_SYMBOL, _SYMBOLS = 0x10000, 0x100000
 def where_similar(pairs: DataFrame, left: Column, right: Column, min_similarity: float) -> DataFrame:
     """The rows where 1 - (word edits between the lists) / (length of the longer) reaches ``min_similarity``.
 
-    The distance takes quadratic time, so the ends that both lists share are cut off first, and each
-    remaining word is spelled as one character.
+    The distance takes quadratic time. Lists that are close enough word for word are therefore settled
+    without it. From the others the ends that both share are cut off, and each remaining word is spelled
+    as one character.
     """
     rows = evaluate_once(wrap(pairs, a=left, b=right), a=F.col("a"), b=F.col("b"))
     # The slack keeps 5 * (1 - 0.8) from being rounded down to no edit at all.
     allowed = F.floor(F.greatest(F.size("a"), F.size("b")) * (1 - min_similarity) + 1e-9).cast("int")
-    rows = _cut_start_and_reverse(_cut_start_and_reverse(rows.withColumn("allowed", allowed)))
+    rows = evaluate_once(rows, allowed=allowed, settled=F.size(F.array_remove(_agreements(), True)) <= allowed)
+    rows = rows.withColumns({side: F.when(F.col("settled"), F.array()).otherwise(F.col(side)) for side in "ab"})
+    rows = _cut_start_and_reverse(_cut_start_and_reverse(rows))
     distance = F.call_function("levenshtein", _spelled("a"), _spelled("b"), F.col("allowed"))
     too_short_to_fail = F.greatest(F.size("a"), F.size("b")) <= F.col("allowed")
     return unwrap(rows.where(too_short_to_fail | (distance >= 0)))
 
 
+def _agreements() -> Column:
+    return F.zip_with("a", "b", lambda a, b: a.eqNullSafe(b))
+
+
 def _cut_start_and_reverse(rows: DataFrame) -> DataFrame:
-    agreements = F.array_append(F.zip_with("a", "b", lambda a, b: a.eqNullSafe(b)), False)
-    rows = evaluate_once(rows, start=F.array_position(agreements, False).cast("int"))
+    rows = evaluate_once(rows, start=F.array_position(F.array_append(_agreements(), False), False).cast("int"))
     return evaluate_once(rows, **{side: F.reverse(F.slice(side, "start", F.size(side))) for side in "ab"})
 
 
