@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from panelkit.llm.steps import store
-from panelkit.operators.joins import fits_broadcast, lookup_join, salted_join
+from panelkit.llm.steps import Join, choose_join, store_keys
+from panelkit.operators.joins import lookup_join
 
 
 def connected_components(links: DataFrame) -> DataFrame:
@@ -18,10 +18,10 @@ def connected_components(links: DataFrame) -> DataFrame:
     size is spread over all tasks. Each pass is stored.
     """
     ends = F.greatest("node", "other").alias("node"), F.least("node", "other").alias("root")
-    edges = store(links.where(F.col("node") != F.col("other")).select(*ends).distinct())
-    small = fits_broadcast(edges)
+    edges = store_keys(links.where(F.col("node") != F.col("other")).select(*ends).distinct())
+    join = choose_join(edges)
     while not _only_stars(edges):
-        edges = store(_small_star(_large_star(edges, small), small))
+        edges = store_keys(_small_star(_large_star(edges, join), join))
     return edges
 
 
@@ -31,21 +31,19 @@ def with_roots(df: DataFrame, node: str, components: DataFrame) -> DataFrame:
     return found.withColumn("root", F.coalesce("root", node))
 
 
-def _with_lowest(edges: DataFrame, end: str, small: bool) -> DataFrame:
+def _with_lowest(edges: DataFrame, end: str, join: Join) -> DataFrame:
     """Add the smallest lower neighbour of each edge's ``end``; there are no more of those than edges."""
     lowest = edges.groupBy(F.col("node").alias(end)).agg(F.min("root").alias("lowest"))
-    if small:
-        return edges.join(F.broadcast(lowest), end, "left")
-    return salted_join(edges, lowest, [end], "left")
+    return join(edges, lowest, [end], "left")
 
 
-def _large_star(edges: DataFrame, small: bool) -> DataFrame:
-    return _with_lowest(edges, "root", small).select("node", F.coalesce("lowest", "root").alias("root"))
+def _large_star(edges: DataFrame, join: Join) -> DataFrame:
+    return _with_lowest(edges, "root", join).select("node", F.coalesce("lowest", "root").alias("root"))
 
 
-def _small_star(edges: DataFrame, small: bool) -> DataFrame:
+def _small_star(edges: DataFrame, join: Join) -> DataFrame:
     moved = F.when(F.col("root") == F.col("lowest"), F.col("node")).otherwise(F.col("root"))
-    rehung = _with_lowest(edges, "node", small).select(moved.alias("node"), F.col("lowest").alias("root"))
+    rehung = _with_lowest(edges, "node", join).select(moved.alias("node"), F.col("lowest").alias("root"))
     return rehung.distinct()
 
 

@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from panelkit.llm.components import connected_components, with_roots
 from panelkit.llm.rows import digest
-from panelkit.llm.steps import store
+from panelkit.llm.steps import store, store_keys
 from panelkit.llm.tiles import deal_to_meetings, merge_labels
 from panelkit.operators.joins import lookup_join
 
@@ -54,8 +54,8 @@ def similar_vector_groups(
     rows = embeddings.select(F.col(id_column).alias("id"), vector.alias("vector"))
     rows = rows.withColumn("content", F.when(F.isnotnull("vector"), digest("vector")))
     distinct = store(_distinct_vectors(rows))
-    findings = store(_compare(distinct, threshold, tile_rows))
-    groups = store(_summarize(distinct, findings))
+    findings = store_keys(_compare(distinct, threshold, tile_rows))
+    groups = store_keys(_summarize(distinct, findings))
     found = lookup_join(rows.select("id", "content"), groups, ["content"], "left")
     component = F.coalesce("component_id", "id")
     return found.select(
@@ -96,7 +96,7 @@ def quantize(vectors: pa.Array) -> pa.Array:
 
 def _compare(distinct: DataFrame, threshold: float, tile_rows: int) -> DataFrame:
     """Per meeting and linked ``node``: the rows it ``links`` with there, and an ``other`` node it reaches."""
-    sizes = store(distinct.groupBy("dimensions").count())
+    sizes = store_keys(distinct.groupBy("dimensions").count())
     coded = lookup_join(distinct.select("node", "dimensions", "code"), sizes, ["dimensions"], "inner")
     dealt = deal_to_meetings(coded, "node", F.ceil(F.col("count") / tile_rows)).drop("count")
     suspects = dealt.groupBy(*_MEETING).applyInArrow(lambda rows: _suspects(rows, threshold), dealt.schema)
@@ -164,7 +164,7 @@ def _confirm(meeting: pa.Table, threshold: float) -> pa.Table:
 def _summarize(distinct: DataFrame, findings: DataFrame) -> DataFrame:
     """The ``n_links`` and ``component_id`` of each distinct ``content``."""
     rooted = with_roots(distinct, "node", connected_components(findings))
-    names = store(rooted.groupBy("root").agg(F.min("id").alias("component_id")))
+    names = store_keys(rooted.groupBy("root").agg(F.min("id").alias("component_id")))
     links = findings.groupBy("node").agg(F.sum("links").alias("links"))
     named = lookup_join(rooted, names, ["root"], "inner").join(links.hint("merge"), "node", "left")
     n_links = F.col("copies") - 1 + F.coalesce("links", F.lit(0))

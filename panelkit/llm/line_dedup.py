@@ -8,13 +8,15 @@
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from panelkit.llm.components import connected_components, with_roots
 from panelkit.llm.edit_distance import where_similar
 from panelkit.llm.rows import digest, distinct_documents, document_key, unwrap
-from panelkit.llm.steps import store
+from panelkit.llm.steps import choose_join, store, store_keys
 from panelkit.operators.execution import evaluate_once
 from panelkit.operators.joins import lookup_join
 
@@ -48,11 +50,12 @@ def dedup_lines(
     repeat both id and text give one row, and an empty table gives an empty one.
     """
     texts = docs.select(document_key().alias("document"), "text")
-    lines = store(fingerprint_lines(_distinct_lines(texts)))
+    lines = fingerprint_lines(_distinct_lines(texts))
+    lines = store(lines.withColumn("node", F.monotonically_increasing_id()))
     members = _bucket_members(lines, blocks)
-    words = store(_words_at(texts, members))
-    later_variants = _link(members, words, min_similarity, max_distance)
-    return _keep_places(docs, lines.select("place"), later_variants.select(F.col("node").alias("place")))
+    groups = _link(members.drop("place"), store(_words_at(texts, members)), min_similarity, max_distance)
+    winners = with_roots(members, "node", groups).groupBy("root").agg(F.min("place").alias("place"))
+    return _rebuild(docs, _staying_numbers(lines, members, winners))
 
 
 def _normalized(line: Column) -> Column:
@@ -131,18 +134,17 @@ def _bucket(block: int, blocks: int) -> Column:
 def _bucket_members(lines: DataFrame, blocks: int) -> DataFrame:
     """A row for each line and each ``bucket`` that it shares with another line."""
     entries = lines.withColumn("bucket", F.explode(F.array(*[_bucket(at, blocks) for at in range(blocks)])))
-    shared = store(entries.groupBy("bucket").count().where("count > 1").select("bucket"))
-    return store(lookup_join(entries, shared, ["bucket"], "inner"))
+    shared = store_keys(entries.groupBy("bucket").count().where("count > 1").select("bucket"))
+    return store_keys(lookup_join(entries, shared, ["bucket"], "inner"))
 
 
 def _words_at(texts: DataFrame, members: DataFrame) -> DataFrame:
     """Fetch the ``words`` of just the lines that have a candidate."""
-    wanted = store(members.groupBy("place.document").agg(F.collect_set("place.number").alias("numbers")))
-    found = lookup_join(texts, wanted, ["document"], "inner")
-    lines = found.select("document", "numbers", F.posexplode(F.split("text", "\n")).alias("number", "line"))
-    lines = lines.where(F.array_contains("numbers", F.col("number")))
-    lines = lines.select(F.struct("document", "number").alias("place"), "line").dropDuplicates(["place"])
-    return lines.select("place", _normalized(F.col("line")).alias("words"))
+    wanted = members.groupBy("place.document").agg(F.collect_set(F.struct("place.number", "node")).alias("at"))
+    found = lookup_join(texts, store(wanted), ["document"], "inner")
+    picked = F.expr("inline_outer(transform(at, one -> struct(one.node AS node, lines[one.number] AS line)))")
+    lines = evaluate_once(found, lines=F.split("text", "\n")).select(picked).dropDuplicates(["node"])
+    return lines.select("node", _normalized(F.col("line")).alias("words"))
 
 
 def _link(members: DataFrame, words: DataFrame, min_similarity: float, max_distance: int) -> DataFrame:
@@ -152,17 +154,20 @@ def _link(members: DataFrame, words: DataFrame, min_similarity: float, max_dista
     it. A bucket is done once its members are in one group, which for a crowd of near copies takes a pass
     or two. The number of probes grows from pass to pass, so that every bucket gets done.
     """
-    members = members.withColumn("root", F.col("place"))
-    groups = members.select(F.col("place").alias("node"), "root").limit(0)
-    quota = _FIRST_PROBES
-    while not (unsettled := store(_unsettled_buckets(members))).isEmpty():
-        drawn = F.pmod(F.xxhash64("bucket", "place", F.lit(quota)), F.col("outsiders")) < quota
+    members = members.withColumn("root", F.col("node"))
+    groups = members.select("node", "root").limit(0)
+    quota, join = _FIRST_PROBES, choose_join(words)
+    while not (unsettled := store_keys(_unsettled_buckets(members))).isEmpty():
+        drawn = F.pmod(F.xxhash64("bucket", "node", F.lit(quota)), F.col("outsiders")) < quota
         is_probe = ((F.col("root") != F.col("largest")) & drawn).alias("is_probe")
         remaining = lookup_join(members, unsettled, ["bucket"], "inner")
-        members = store(remaining.select(*members.columns, is_probe))
-        links = _verified(store(_candidates(members, max_distance)), words, min_similarity)
-        groups = connected_components(links.union(groups))
-        members = with_roots(members.where(~F.col("is_probe")).drop("is_probe", "root"), "place", groups)
+        members = store_keys(remaining.select(*members.columns, is_probe))
+        pairs = store_keys(_candidates(members, max_distance))
+        for end in ("node", "other"):
+            pairs = join(pairs, words.toDF(end, f"{end}_words"), [end], "left")
+        links = where_similar(pairs, F.split("node_words", " "), F.split("other_words", " "), min_similarity)
+        groups = connected_components(links.select("node", "other").union(groups))
+        members = with_roots(members.where(~F.col("is_probe")).drop("is_probe", "root"), "node", groups)
         quota *= _PROBE_GROWTH
     return groups
 
@@ -176,26 +181,25 @@ def _unsettled_buckets(members: DataFrame) -> DataFrame:
 
 
 def _candidates(members: DataFrame, max_distance: int) -> DataFrame:
-    probe = F.struct("place", "root", "fingerprint").alias("probe")
+    probe = F.struct("node", "root", "fingerprint").alias("probe")
     distance = sum(F.expr(f"bit_count(fingerprint[{at}] ^ probe.fingerprint[{at}])") for at in range(PARTS))
     pairs = lookup_join(members, members.where("is_probe").select("bucket", probe), ["bucket"], "inner")
     pairs = pairs.where((F.col("root") != F.col("probe.root")) & (distance <= max_distance))
-    ends = F.greatest("place", "probe.place").alias("node"), F.least("place", "probe.place").alias("other")
+    ends = F.greatest("node", "probe.node").alias("node"), F.least("node", "probe.node").alias("other")
     return pairs.select(*ends).distinct()
 
 
-def _verified(pairs: DataFrame, words: DataFrame, min_similarity: float) -> DataFrame:
-    for end in ("node", "other"):
-        pairs = lookup_join(pairs, words.toDF(end, f"{end}_words"), [end], "left")
-    sides = F.split("node_words", " "), F.split("other_words", " ")
-    return where_similar(pairs, *sides, min_similarity).select("node", "other")
+def _staying_numbers(lines: DataFrame, contested: DataFrame, winners: DataFrame) -> DataFrame:
+    """Per document, the ``numbers`` of its places in ``lines`` that were not contested, or won."""
+    kinds = enumerate([lines, contested, winners])
+    marks = [rows.select("place.*", F.lit(kind).alias("kind")) for kind, rows in kinds]
+    every, rivals, won = (F.collect_list(F.when(F.col("kind") == kind, F.col("number"))) for kind in range(3))
+    numbers = F.concat(F.array_except(every, rivals), won).alias("numbers")
+    return reduce(DataFrame.union, marks).groupBy("document").agg(numbers)
 
 
-def _keep_places(docs: DataFrame, firsts: DataFrame, dropped: DataFrame) -> DataFrame:
-    """Rebuild the texts from the lines that are among ``firsts`` and not among ``dropped``."""
-    marks = firsts.selectExpr("place.*", "true AS stays").union(dropped.selectExpr("place.*", "false"))
-    listed = [F.collect_list(F.when(F.col("stays") == stays, F.col("number"))) for stays in (True, False)]
-    staying = marks.groupBy("document").agg(F.array_except(*listed).alias("numbers"))
+def _rebuild(docs: DataFrame, staying: DataFrame) -> DataFrame:
+    """Join the lines that stay, and those without a word. The texts are shuffled once."""
     joined = distinct_documents(docs).join(staying.hint("merge"), "document", "left")
     joined = evaluate_once(joined, lines=F.split("row.text", "\n"))
 

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from panelkit.functions.columns import ColumnOrName, as_column
 from panelkit.llm.rows import unwrap, wrap
-from panelkit.llm.steps import store
+from panelkit.llm.steps import store, store_keys
 from panelkit.operators.joins import lookup_join
 
 # Beyond this many blocks a source gets larger ones, which bounds the rows that one permutation sorts.
@@ -79,7 +79,7 @@ def mix_sources(
     # As a struct, a null source matches itself in joins.
     rows = wrap(docs, source=F.struct("source"), tokens=as_column(tokens).cast("long"), draw=draw)
     sizes = store(rows.drop("row")).where("tokens > 0")
-    plan = store(_plan_sources(sizes, target))
+    plan = store_keys(_plan_sources(sizes, target))
     block = F.pmod("draw", F.least(F.ceil(F.col("source_tokens") / block_tokens), F.lit(MAX_BLOCKS)))
     sizes, rows = (
         lookup_join(table, plan, ["source"], "inner").withColumn("block", block) for table in (sizes, rows)
@@ -120,7 +120,7 @@ def _plan_sources(rows: DataFrame, target: MixTarget) -> DataFrame:
 
     Only the distinct sizes of sources are collected; n tokens allow fewer than sqrt(2 n) of them.
     """
-    totals = store(rows.groupBy("source").agg(F.sum("tokens").alias("source_tokens")))
+    totals = store_keys(rows.groupBy("source").agg(F.sum("tokens").alias("source_tokens")))
     histogram = totals.groupBy("source_tokens").count().toArrow().sort_by("source_tokens")
     sizes, sources = (column.to_numpy() for column in histogram.columns)
     exponent = choose_exponent(sizes, sources, target)

@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from panelkit.llm.components import connected_components, with_roots
 from panelkit.llm.rows import distinct_documents, document_key, unwrap
-from panelkit.llm.steps import store
+from panelkit.llm.steps import store, store_keys
 from panelkit.llm.text_batches import per_text, positions_in_runs
 from panelkit.llm.tiles import deal_to_meetings, merge_labels
 from panelkit.operators.joins import lookup_join
@@ -96,10 +96,10 @@ def _with_first_of_group(docs: DataFrame, shingle_words: int, radius: int, tile_
         raise ValueError(f"A shingle needs a word, and the radius must be from 0 to {BITS - 1}")
     prints = docs.select(document_key(), fingerprint("text", shingle_words))
     prints = store(prints.toDF("document", "fingerprint"))
-    distinct = store(prints.groupBy("fingerprint").agg(F.min("document").alias("first")))
+    distinct = store_keys(prints.groupBy("fingerprint").agg(F.min("document").alias("first")))
     components = connected_components(spanning_links(distinct.select("fingerprint"), radius, tile_rows))
     distinct, prints = (with_roots(table, "fingerprint", components) for table in (distinct, prints))
-    firsts = store(distinct.groupBy("root").agg(F.min("first").alias("first")))
+    firsts = store_keys(distinct.groupBy("root").agg(F.min("first").alias("first")))
     return lookup_join(prints, firsts, ["root"], "inner")
 
 
@@ -110,7 +110,7 @@ def spanning_links(prints: DataFrame, radius: int, tile_rows: int) -> DataFrame:
     masks = map(F.lit, masks.view(np.int64).tolist())
     values = [F.xxhash64(mask, F.col("fingerprint").bitwiseAND(mask)) for mask in masks]
     entries = prints.withColumn("bucket", F.explode(F.array(*values)))
-    crowded = store(entries.groupBy("bucket").count().where(F.col("count") > tile_rows))
+    crowded = store_keys(entries.groupBy("bucket").count().where(F.col("count") > tile_rows))
     tiles = F.coalesce(F.ceil(F.col("count") / tile_rows), F.lit(1))
     dealt = deal_to_meetings(lookup_join(entries, crowded, ["bucket"], "left"), "fingerprint", tiles)
     ordered = dealt.drop("count").repartition(*_MEETING).sortWithinPartitions(*_MEETING, "is_high")

@@ -2,12 +2,20 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from collections.abc import Callable
 
+from pyspark.sql import DataFrame, Observation
+from pyspark.sql import functions as F
+
+from panelkit.operators.joins import fits_broadcast, salted_join
 from panelkit.sources.scratch import materialize
 
+KEYS_PER_TASK = 100_000
 _SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
+# Takes the rows, the table to look them up in, the key columns and the join type.
+Join = Callable[[DataFrame, DataFrame, list[str], str], DataFrame]
+
 
 def store(df: DataFrame) -> DataFrame:
     """Write ``df`` to the shared checkpoint folder and read it from there.
@@ -22,3 +30,20 @@ def store(df: DataFrame) -> DataFrame:
         return materialize(df)
     finally:
         settings.set(_SHUFFLE_CLEANUP, before)
+
+
+def store_keys(df: DataFrame) -> DataFrame:
+    """:func:`store` for a few numbers per row, read by no more tasks than the counted rows call for.
+
+    Most passes of an iteration have little left to do, and would spend their time starting tasks.
+    """
+    size = Observation()
+    stored = store(df.observe(size, F.count("*").alias("rows")))
+    return stored.coalesce(1 + size.get["rows"] // KEYS_PER_TASK)
+
+
+def choose_join(lookup: DataFrame) -> Join:
+    """Measure once how to join to this table or any no larger: by broadcast, or with hot keys salted."""
+    if fits_broadcast(lookup):
+        return lambda rows, small, keys, how: rows.join(F.broadcast(small), keys, how)
+    return salted_join
