@@ -22,8 +22,9 @@ def where_similar(pairs: DataFrame, left: Column, right: Column, min_similarity:
     rows = evaluate_once(wrap(pairs, a=left, b=right), a=F.col("a"), b=F.col("b"))
     # The slack keeps 5 * (1 - 0.8) from being rounded down to no edit at all.
     allowed = F.floor(F.greatest(F.size("a"), F.size("b")) * (1 - min_similarity) + 1e-9).cast("int")
-    rows = evaluate_once(rows, allowed=allowed, settled=F.size(F.array_remove(_agreements(), True)) <= allowed)
-    rows = rows.withColumns({side: F.when(F.col("settled"), F.array()).otherwise(F.col(side)) for side in "ab"})
+    mismatches = F.size(F.array_remove(_agreements(), True))
+    rows = evaluate_once(rows, allowed=allowed, settled=mismatches <= allowed)
+    rows = rows.withColumns({side: F.expr(f"if(settled, array(), {side})") for side in "ab"})
     rows = _cut_start_and_reverse(_cut_start_and_reverse(rows))
     distance = F.call_function("levenshtein", _spelled("a"), _spelled("b"), F.col("allowed"))
     too_short_to_fail = F.greatest(F.size("a"), F.size("b")) <= F.col("allowed")
@@ -35,7 +36,8 @@ def _agreements() -> Column:
 
 
 def _cut_start_and_reverse(rows: DataFrame) -> DataFrame:
-    rows = evaluate_once(rows, start=F.array_position(F.array_append(_agreements(), False), False).cast("int"))
+    first_difference = F.array_position(F.array_append(_agreements(), False), False)
+    rows = evaluate_once(rows, start=first_difference.cast("int"))
     return evaluate_once(rows, **{side: F.reverse(F.slice(side, "start", F.size(side))) for side in "ab"})
 
 

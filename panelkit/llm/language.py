@@ -62,7 +62,8 @@ class Encoder:
 
     def _rotated_letter_vectors(self, alphabet: np.ndarray) -> np.ndarray:
         """By position and letter, as packed bits where 1 stands for -1, so that binding is exclusive or."""
-        bits = b"".join(hashlib.shake_128(letter.encode()).digest(self.dimensions // 8) for letter in alphabet)
+        size = self.dimensions // 8
+        bits = b"".join(hashlib.shake_128(letter.encode()).digest(size) for letter in alphabet)
         vectors = np.frombuffer(bits, np.uint8).reshape(len(alphabet), -1)
         return np.stack([np.roll(vectors, position, axis=1) for position in range(self.ngram_letters)])
 

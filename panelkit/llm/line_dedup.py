@@ -140,7 +140,8 @@ def _bucket_members(lines: DataFrame, blocks: int) -> DataFrame:
 
 def _words_at(texts: DataFrame, members: DataFrame) -> DataFrame:
     """Fetch the ``words`` of just the lines that have a candidate."""
-    wanted = members.groupBy("place.document").agg(F.collect_set(F.struct("place.number", "node")).alias("at"))
+    positions = F.collect_set(F.struct("place.number", "node")).alias("at")
+    wanted = members.groupBy("place.document").agg(positions)
     found = lookup_join(texts, store(wanted), ["document"], "inner")
     picked = F.expr("inline_outer(transform(at, one -> struct(one.node AS node, lines[one.number] AS line)))")
     lines = evaluate_once(found, lines=F.split("text", "\n")).select(picked).dropDuplicates(["node"])

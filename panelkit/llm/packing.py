@@ -92,7 +92,8 @@ def assemble_sequences(pieces: DataFrame, capacity: int = 2048, pad_id: int = 0)
         F.sort_array(F.collect_list("offset")).alias("offsets"),
         F.expr("listagg(ids) WITHIN GROUP (ORDER BY offset)").alias("ids"),
     )
-    return joined.withColumn("ids", F.rpad("ids", capacity * ID_BYTES, F.lit(pad_id.to_bytes(ID_BYTES, "little"))))
+    padding = F.lit(pad_id.to_bytes(ID_BYTES, "little"))
+    return joined.withColumn("ids", F.rpad("ids", capacity * ID_BYTES, padding))
 
 
 def _cut(doc_id: int | None, ids: np.ndarray, capacity: int) -> Iterator[Piece]:

@@ -26,7 +26,8 @@ def read_definition(path: str | None = None) -> str:
     splitter = parts.get("pre_tokenizer") or {}
     by_words = splitter.get("type") == "ByteLevel" and splitter.get("use_regex", True)
     spanning = any(" " in token["content"] or token["rstrip"] for token in parts.get("added_tokens", ()))
-    rewriting = splitter.get("add_prefix_space") or any(map(parts.get, ("normalizer", "truncation", "padding")))
+    extra_steps = [parts.get(step) for step in ("normalizer", "truncation", "padding")]
+    rewriting = splitter.get("add_prefix_space") or any(extra_steps)
     if not by_words or spanning or rewriting:
         raise ValueError("Only byte-level tokenizers that treat every word on its own are supported")
     return definition
