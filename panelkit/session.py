@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+import threading
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -25,6 +27,10 @@ _SINGLE_MACHINE_SETTINGS = {
     "spark.sql.artifact.isolation.enabled": "false",
 }
 
+# For each session and overridden setting, the values to put back, one for each block that is still open.
+_OVERRIDDEN: dict[tuple[SparkSession, str], list[str | None]] = {}
+_OVERRIDE_LOCK = threading.Lock()
+
 
 def cluster_session(settings: Mapping[str, str] | None = None) -> SparkSession:
     """A session whose master and resources come from ``spark-submit``."""
@@ -36,3 +42,21 @@ def local_session(cores: int, settings: Mapping[str, str] | None = None) -> Spar
     """A session that runs on ``cores`` cores of this machine."""
     sizing = {"spark.master": f"local[{cores}]", "spark.sql.shuffle.partitions": str(cores)}
     return cluster_session({**_SINGLE_MACHINE_SETTINGS, **sizing, **(settings or {})})
+
+
+@contextmanager
+def overridden(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Apply settings for the length of a block. If blocks overlap, the last to end restores the original."""
+    with _OVERRIDE_LOCK:
+        for name, value in settings.items():
+            _OVERRIDDEN.setdefault((spark, name), []).append(spark.conf.get(name, None))
+            spark.conf.set(name, value)
+    try:
+        yield
+    finally:
+        with _OVERRIDE_LOCK:
+            for name in settings:
+                if (before := _OVERRIDDEN[spark, name].pop()) is None:
+                    spark.conf.unset(name)
+                else:
+                    spark.conf.set(name, before)

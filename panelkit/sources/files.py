@@ -11,23 +11,30 @@ def _java_class(spark: SparkSession, name: str):
     return getattr(spark.sparkContext._jvm, name)
 
 
-def _locate(spark: SparkSession, path: str):
+def locate(spark: SparkSession, path: str):
+    """Hadoop's file system for ``path``, and the path in the form that its methods take."""
     location = _java_class(spark, "org.apache.hadoop.fs.Path")(path)
     return location.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), location
 
 
 def qualified(spark: SparkSession, path: str) -> str:
     """The absolute path with its scheme, so that the catalog and the readers agree on its meaning."""
-    system, location = _locate(spark, path)
+    system, location = locate(spark, path)
     return system.makeQualified(location).toString()
 
 
 def exists(spark: SparkSession, path: str) -> bool:
     """Whether there is a file or folder at ``path``."""
-    system, location = _locate(spark, path)
+    system, location = locate(spark, path)
     return system.exists(location)
 
 
+def is_folder(spark: SparkSession, path: str) -> bool:
+    """Whether there is a folder at ``path``."""
+    system, location = locate(spark, path)
+    return system.isDirectory(location)
+
+
 def is_complete(spark: SparkSession, folder: str) -> bool:
     """Whether the Spark job that wrote ``folder`` finished."""
     return exists(spark, f"{folder}/{SUCCESS_MARKER}")
@@ -35,15 +42,15 @@ def is_complete(spark: SparkSession, folder: str) -> bool:
 
 def matching(spark: SparkSession, pattern: str) -> list[str]:
     """The paths that match a glob pattern, in name order."""
-    system, location = _locate(spark, pattern)
+    system, location = locate(spark, pattern)
     return sorted(status.getPath().toString() for status in system.globStatus(location) or ())
 
 
 def first_line(spark: SparkSession, path: str) -> str:
     """The first non-empty line of a UTF-8 file, or of the first data file in a folder."""
-    system, location = _locate(spark, path)
+    system, location = locate(spark, path)
     if system.isDirectory(location):
-        parts = system.globStatus(_locate(spark, f"{path}/[^_.]*")[1])
+        parts = system.globStatus(locate(spark, f"{path}/[^_.]*")[1])
         location = parts[0].getPath() if parts else None
     if location is None or not system.exists(location):
         raise FileNotFoundError(f"No data file at {path}")

@@ -7,11 +7,17 @@ import shutil
 import tempfile
 import threading
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
+from panelkit.sources import files
+
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 _FOLDER_LOCK = threading.Lock()
+_TEMPORARY_PATHS: ContextVar[list[str]] = ContextVar("temporary_paths")
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -45,5 +51,23 @@ def materialize(df: DataFrame) -> DataFrame:
     """
     spark = df.sparkSession
     path = new_folder(spark, "intermediate")
+    _TEMPORARY_PATHS.get([]).append(path)
     df.write.parquet(path)
     return spark.read.schema(df.schema).parquet(path)
+
+
+@contextmanager
+def temporary_tables(spark: SparkSession) -> Iterator[None]:
+    """Remove, when the block ends, the tables that :func:`materialize` made inside it and no others.
+
+    A job's result may still read from them, so write it out within the block.
+    """
+    made: list[str] = []
+    token = _TEMPORARY_PATHS.set(made)
+    try:
+        yield
+    finally:
+        _TEMPORARY_PATHS.reset(token)
+        for path in made:
+            system, location = files.locate(spark, path)
+            system.delete(location, True)
