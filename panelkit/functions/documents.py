@@ -7,20 +7,39 @@ from pyspark.sql import functions as F
 
 from panelkit.functions.columns import ColumnOrName
 
-_END_MARK = "end of document"
+_STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
 
 def parse_document(text: ColumnOrName) -> Column:
-    """One complete JSON object as a variant; null for cut, trailing or any other text."""
-    # Spark stops reading after the first value, so a mark behind it proves that nothing follows.
-    marked = F.try_parse_json(F.concat(F.lit("["), text, F.lit(f',"{_END_MARK}"]')))
+    """One complete JSON object as a variant; null for cut, trailing or any other text.
+
+    If an object has a key more than once, its last value counts.
+    """
+    # Spark stops reading after the first value, so a mark behind it proves that nothing follows. No text
+    # can forge the mark, as it would have to contain its own hash.
+    mark = F.md5(text)
+    marked = F.concat(F.lit("["), text, F.lit(',"'), mark, F.lit('"]'))
+
+    def parse(found: Column, is_retry: Column) -> Column:
+        attempt = F.when(is_retry, _last_keys_only(marked)).otherwise(marked)
+        return F.coalesce(found, F.try_parse_json(attempt))
 
     def first_value(values: Column) -> Column:
-        complete = F.try_variant_get(values, "$[1]", "string") == _END_MARK
+        complete = F.try_variant_get(values, "$[1]", "string") == mark
         return F.when(complete, F.try_variant_get(values, "$[0]", "variant"))
 
-    # Passing the parsed text through a one-element array makes Spark parse it only once.
-    return F.when(F.rlike(text, F.lit(r"\A\s*\{")), F.transform(F.array(marked), first_value)[0])
+    # As a fold, a sound text is parsed once, and only one that fails is looked at again.
+    parsed = F.aggregate(F.lit([False, True]), F.lit(None).cast("variant"), parse, first_value)
+    return F.when(F.rlike(text, F.lit(r"\A\s*\{")), parsed)
+
+
+def _last_keys_only(array: Column) -> Column:
+    """A JSON array of two values without the repeated keys that a variant rejects; null if it is malformed.
+
+    Spark's own reader judges the syntax, and Gson, which Spark ships, writes the text anew.
+    """
+    is_valid = F.array_size(F.from_json(array, "array<string>", _STRICT)) == 2
+    return F.when(is_valid, F.try_reflect(F.lit("com.google.gson.JsonParser"), F.lit("parseString"), array))
 
 
 def is_integer(value: Column) -> Column:

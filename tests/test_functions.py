@@ -95,6 +95,21 @@ def test_only_integers_in_complete_objects_count(spark):
     assert evaluate(spark, read, expected) == expected
 
 
+def test_the_last_of_a_repeated_key_counts_and_no_text_can_fake_its_end(spark):
+    # The broken documents are made up for the test.
+    broken = ['{"n": 7},"end of document"] junk', '{"n": 7}, 8', '{"n": 1, "n": 7} x', "{'n': 1, 'n': 7}"]
+    expected = {
+        '{"note": "a", "note": "b", "n": 7}': 7,
+        '{"n": 1, "deep": [{"a": null, "a": "\\u00e5<"}], "n": 9007199254740993}': 9007199254740993,
+        **dict.fromkeys([*broken, '{"n": 1, n: 7}', '{"n": NaN, "n": 7}', '{"n": 7, "n": 7.5}']),
+    }
+
+    def read(text):
+        return documents.integer_at(documents.parse_document(text), "$.n")
+
+    assert evaluate(spark, read, expected) == expected
+
+
 def test_correlation_and_line_are_null_where_undefined(spark):
     groups = {
         "line": [(1.0, 5.0), (2.0, 3.0), (3.0, 1.0), (9.0, None)],
