@@ -13,10 +13,54 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from panelkit.plans.rates import FEED_COLUMNS
+
 # Snapshot tags in each of the periods that the batch jobs tell apart.
 OLD, MIDDLE, LATE, NEWEST = "20240301_0900", "20250301_0900", "20250901_0900", "20251205_0900"
 
 
+def _text(*names: str) -> list[tuple[str, pa.DataType]]:
+    return [(name, pa.string()) for name in names]
+
+
+def _numbers(*names: str) -> list[tuple[str, pa.DataType]]:
+    return [(name, pa.int64()) for name in names]
+
+
+_YEARS = range(1992, 2026)
+_QUARTERS = [f"{year}k{quarter}" for year in _YEARS for quarter in range(1, 5)][:-1]
+_INDEXES = [f"{name}_{quarter}" for name in ("boligindeks", "sesjustboligindeks") for quarter in _QUARTERS]
+_PRICES = [f"{series}_{year}" for series in ("kpiindmnd", "kpi_justert") for year in _YEARS]
+_TIME, _TEXTS = pa.timestamp("us"), pa.list_(pa.string())
+
+FIELDS = {
+    "hpi_wide": _text("region_code", "boligtype_code", *_INDEXES, "snapshot_tag"),
+    "cpi_wide": _text("group_code", "maaned_code", *_PRICES, "snapshot_tag"),
+    "rate_feed": _text(*FEED_COLUMNS),
+    "feed_downloads": [
+        *_numbers("download_id"),
+        *_text("dataset", "snapshot_tag", "body"),
+        ("fetched_at", _TIME),
+        ("http_status", pa.int32()),
+    ],
+    "cube_documents": [*_numbers("cube_id"), *_text("table_kind", "document")],
+    "cube_cells": [*_numbers("cube_id"), ("member_codes", _TEXTS), *_text("obs_value")],
+    "cube_requests": [
+        *_numbers("request_id", "cube_id"),
+        ("selections", pa.list_(pa.struct(_text("dim_id", "selection")))),
+    ],
+    "raw_listing": [*_numbers("workspace_id", "size_bytes"), *_text("file_name"), ("modified_at", _TIME)],
+    "run_log": [
+        *_numbers("entry_id", "workspace_id", "run_id"),
+        ("logged_at", _TIME),
+        *_text("snapshot_tag", "stage", "table_name"),
+        ("output_files", _TEXTS),
+        ("warnings", _TEXTS),
+        *_text("validation"),
+    ],
+}
+
+
 def table(spark: SparkSession, schema: str, rows: Sequence[Sequence]) -> DataFrame:
     """A DataFrame of tuples."""
     fields = StructType.fromDDL(schema)
@@ -30,14 +74,12 @@ def tuples(df: DataFrame, *columns: str) -> list[tuple]:
     return sorted(map(tuple, found), key=lambda row: [(value is not None, value) for value in row])
 
 
-def write_tables(
-    folder: Path, sample_dir: str, rows: Mapping[str, Sequence[dict]], keep_sample: bool = False
-) -> str:
-    """Write raw tables with the sample's schemas; fields that a row lacks are null."""
+def write_tables(folder: Path, rows: Mapping[str, Sequence[dict]], sample_dir: str | None = None) -> str:
+    """Write raw tables, after the rows in ``sample_dir`` if given; fields that a row lacks are null."""
     for name, records in rows.items():
-        sample = pq.read_table(f"{sample_dir}/{name}.parquet")
-        added = pa.Table.from_pylist(list(records), sample.schema)
-        parts = [sample, added] if keep_sample else [added]
+        parts = [pq.read_table(f"{sample_dir}/{name}.parquet")] if sample_dir else []
+        schema = parts[0].schema if parts else pa.schema(FIELDS[name])
+        parts.append(pa.Table.from_pylist(list(records), schema))
         pq.write_table(pa.concat_tables(parts), folder / f"{name}.parquet")
     return str(folder)
 
@@ -65,9 +107,9 @@ def rate_row(instrument, day, value, tag=OLD, **others) -> dict:
     return {"instrument_type_code": instrument, **codes, **observation, **others}
 
 
-def download(number, dataset, body, status=200) -> dict:
+def download(number, dataset, body, status=200, tag=OLD) -> dict:
     """A downloaded response."""
-    fetched = {"snapshot_tag": OLD, "fetched_at": datetime(2024, 3, 1, 9)}
+    fetched = {"snapshot_tag": tag, "fetched_at": datetime(2024, 3, 1, 9)}
     return {"download_id": number, "dataset": dataset, "http_status": status, "body": body, **fetched}
 
 

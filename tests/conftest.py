@@ -35,14 +35,14 @@ def sample_dir() -> str:
 @pytest.fixture(scope="session")
 def odd_dir(sample_dir, tmp_path_factory) -> str:
     """The sample tables with the rows of :mod:`tests.odd_rows` added."""
-    return write_tables(tmp_path_factory.mktemp("odd"), sample_dir, odd_rows.ROWS, keep_sample=True)
+    return write_tables(tmp_path_factory.mktemp("odd"), odd_rows.ROWS, sample_dir)
 
 
 @pytest.fixture
-def tables_of(sample_dir, tmp_path_factory):
+def tables_of(tmp_path_factory):
     """Makes a folder with only the given rows; tables that are not named are empty."""
 
     def make(**rows) -> str:
-        return write_tables(tmp_path_factory.mktemp("tables"), sample_dir, dict.fromkeys(TABLES, ()) | rows)
+        return write_tables(tmp_path_factory.mktemp("tables"), dict.fromkeys(TABLES, ()) | rows)
 
     return make
