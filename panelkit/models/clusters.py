@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.ml.stat import Summarizer
@@ -21,6 +23,8 @@ GROWTH_LIMIT = 30.0
 _MIN_TASKS = 8
 _SEGMENTS_PER_TASK = 20_000
 
+_log = logging.getLogger(__name__)
+
 
 def growth_profiles(growth: DataFrame) -> DataFrame:
     """Each segment's ``profile`` from ``first_quarter`` on: yearly growth less the quarter's mean, else 0.
@@ -37,13 +41,17 @@ def growth_profiles(growth: DataFrame) -> DataFrame:
     return arranged.select(*SEGMENT, quarters, first_quarter, profile.alias("profile"))
 
 
-def cluster(growth: DataFrame, models: Warehouse, k: int = 6, seed: int = 0) -> DataFrame:
+def cluster(
+    growth: DataFrame, models: Warehouse, k: int = 6, seed: int = 0, max_iterations: int = 300
+) -> DataFrame:
     """Each segment's cluster and distance to its mean profile, stored as ``cluster_profiles``."""
     profiles = growth_profiles(growth).withColumn("features", array_to_vector(F.col("profile")))
     if k == 1 or profiles.isEmpty():
         members = profiles.withColumn("cluster", F.lit(0))
     else:
-        model = KMeans(k=k, seed=seed, maxIter=50, predictionCol="cluster").fit(profiles)
+        model = KMeans(k=k, seed=seed, maxIter=max_iterations, predictionCol="cluster").fit(profiles)
+        if model.summary.numIter >= max_iterations:
+            _log.warning("k-means used all of its %d iterations and may not have converged", max_iterations)
         members = model.transform(profiles)
     mean = vector_to_array(Summarizer.mean(F.col("features"))).alias("mean_profile")
     summary = members.groupBy("cluster", "first_quarter").agg(F.count("*").alias("segments"), mean)

@@ -12,42 +12,52 @@ from panelkit.plans.consumer_prices import ITEM, collapse_to_deflator, current_p
 from panelkit.plans.house_prices import SEGMENT, hpi_levels
 from panelkit.sources.tables import read_dataset
 
+_KEYS = [*ITEM, "series"]
 _RECENT_YEARS = 3
 # A year's change in the logarithm counts up to this size, so that one wrong figure does little harm.
 _CHANGE_LIMIT = 0.25
 
 
-def price_forecasts(prices: DataFrame, first_year: int = 2015) -> DataFrame:
-    """Last year's price grown by the mean of recent and long-run inflation, from earlier years only."""
-    keys = [*ITEM, "series"]
-    by_year = along(keys, "year")
+def _with_next_value(prices: DataFrame) -> DataFrame:
+    """Add ``previous_value``, and ``next_value``: this year's grown by recent and long-run inflation.
+
+    A value that is not positive has no inflation, and is expected to stay as it is.
+    """
     recent, long_run = (
-        F.avg("change").over(by_year.rangeBetween(start, -1))
-        for start in (-_RECENT_YEARS, Window.unboundedPreceding)
+        F.avg("change").over(along(_KEYS, "year").rangeBetween(start, 0))
+        for start in (1 - _RECENT_YEARS, Window.unboundedPreceding)
     )
-    drift = F.coalesce((recent + long_run) / 2, long_run, F.lit(0.0))
-    forecasts = (
-        prices.dropna(subset=ITEM)
-        .withColumn("previous_value", periods_ago("value", keys, "year", 1))
+    drift = F.when(F.col("value") > 0, F.coalesce((recent + long_run) / 2, long_run))
+    return (
+        prices.withColumn("previous_value", periods_ago("value", _KEYS, "year", 1))
         .withColumn("change", clip(F.log("value") - F.log("previous_value"), _CHANGE_LIMIT))
-        .select(
-            *keys,
-            "year",
-            "previous_value",
-            F.col("value").alias("actual_value"),
-            (F.col("previous_value") * F.exp(drift)).alias("predicted_value"),
-        )
+        .withColumn("next_value", F.col("value") * F.exp(F.zeroifnull(drift)))
+    )
+
+
+def price_forecasts(prices: DataFrame, first_year: int = 2015) -> DataFrame:
+    """Each coded item's prices as they could be expected from the years before."""
+    forecasts = _with_next_value(prices.dropna(subset=ITEM)).select(
+        *_KEYS,
+        "year",
+        "previous_value",
+        F.col("value").alias("actual_value"),
+        periods_ago("next_value", _KEYS, "year", 1).alias("predicted_value"),
     )
     return forecasts.where((F.col("year") >= first_year) & (F.col("previous_value") > 0))
 
 
 def extended_deflator(prices: DataFrame) -> DataFrame:
-    """The quarterly deflator, from forecasts in a year without figures that follows one with them."""
-    forecasts = price_forecasts(prices, first_year=0).selectExpr("year", "predicted_value AS value")
+    """The quarterly deflator, from forecasts in a year without figures that follows one with them.
+
+    A forecast covers exactly the items that the year before averaged, so the level never jumps merely
+    because the basket changed.
+    """
+    forecasts = _with_next_value(prices).selectExpr("year + 1 AS year", "next_value AS value").dropna()
     predicted = collapse_to_deflator(forecasts).selectExpr("quarter", "cpi_index AS predicted")
     return (
         collapse_to_deflator(prices)
-        .join(predicted, "quarter", "left")
+        .join(predicted, "quarter", "full")
         .selectExpr(
             "quarter",
             "coalesce(cpi_index, predicted) AS cpi_index",

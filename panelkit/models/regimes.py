@@ -2,7 +2,7 @@
 
 Growth, less its usual value for the season, is modelled as noise whose size switches between two
 states of a Markov chain. Each segment gets its own model, fitted by expectation maximization
-(Baum-Welch) inside the task that holds it, so the job is a single pass.
+(Baum-Welch) to convergence inside the task that holds it, so the job is a single pass.
 """
 
 from __future__ import annotations
@@ -17,7 +17,9 @@ from panelkit.models.batches import to_histories, to_matrix
 from panelkit.operators.windows import along, dense_histories
 from panelkit.plans.house_prices import SEGMENT, hpi_growth
 
-_ITERATIONS = 20
+MAX_ITERATIONS = 5000
+# A fit has converged once no variance or probability of a move changes by more than this.
+_TOLERANCE = 1e-6
 # Shocks are measured in robust standard deviations and limited to this many.
 _SHOCK_LIMIT = 6.0
 _SMALLEST_SCALE = 1e-3
@@ -29,7 +31,7 @@ _PRIOR_QUARTERS = 2.0
 _PRIOR_MOVES = np.array([[9.0, 1.0], [1.0, 9.0]])[:, :, None]
 
 _FIT_SCHEMA = """turbulence array<double>, calm_std double, turbulent_std double,
-    calm_persistence double, turbulent_persistence double"""
+    calm_persistence double, turbulent_persistence double, converged boolean"""
 
 
 def _infer_states(
@@ -52,43 +54,72 @@ def _infer_states(
     return states, counts
 
 
-def _fit(histories: pd.Series) -> pd.DataFrame:
+def _improve(
+    squares: np.ndarray, seen: np.ndarray, lengths: np.ndarray, variances: np.ndarray, moves: np.ndarray
+) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """One step: the state probabilities under a model, and the variances and moves that fit them best."""
+    likelihood = np.where(seen, np.exp(-squares / (2 * variances)) / np.sqrt(variances), 1.0)
+    states, counts = _infer_states(likelihood, moves, lengths)
+    energy = (states * squares).sum(axis=0) + _PRIOR_QUARTERS * _PRIOR_VARIANCES
+    quarters = (states * seen).sum(axis=0) + _PRIOR_QUARTERS
+    return states, energy / quarters, _as_probabilities(counts + _PRIOR_MOVES)
+
+
+def _as_probabilities(counts: np.ndarray) -> np.ndarray:
+    return counts / counts.sum(axis=1, keepdims=True)
+
+
+def _fit(histories: pd.Series, max_iterations: int) -> pd.DataFrame:
     shocks, lengths = to_matrix(histories)
     scale = np.maximum(np.nanmedian(np.abs(shocks), axis=0) * _DEVIATIONS_PER_MEDIAN, _SMALLEST_SCALE)
     seen = ~np.isnan(shocks)[:, None]
     squares = np.nan_to_num(np.clip(shocks / scale, -_SHOCK_LIMIT, _SHOCK_LIMIT) ** 2)[:, None]
 
-    variances, counts = _PRIOR_VARIANCES, np.zeros((2, 2, len(lengths)))
-    for _ in range(_ITERATIONS):
-        moves = (counts + _PRIOR_MOVES) / (counts + _PRIOR_MOVES).sum(axis=1, keepdims=True)
-        likelihood = np.where(seen, np.exp(-squares / (2 * variances)) / np.sqrt(variances), 1.0)
-        states, counts = _infer_states(likelihood, moves, lengths)
-        energy = (states * squares).sum(axis=0) + _PRIOR_QUARTERS * _PRIOR_VARIANCES
-        variances = np.sort(energy / ((states * seen).sum(axis=0) + _PRIOR_QUARTERS), axis=0)
-
-    calm_std, turbulent_std = np.sqrt(variances) * scale
+    variances = np.tile(_PRIOR_VARIANCES, len(lengths))
+    moves = np.tile(_as_probabilities(_PRIOR_MOVES), len(lengths))
+    converged = np.zeros(len(lengths), bool)
+    for _ in range(max_iterations):
+        moving = np.flatnonzero(~converged)
+        if not len(moving):
+            break
+        data = [part.take(moving, axis=-1) for part in (squares, seen, lengths)]
+        old_variances, old_moves = variances.take(moving, axis=-1), moves.take(moving, axis=-1)
+        _, new_variances, new_moves = _improve(*data, old_variances, old_moves)
+        changes = np.vstack([new_variances - old_variances, *(new_moves - old_moves)])
+        variances[..., moving], moves[..., moving] = new_variances, new_moves
+        converged[moving] = np.abs(changes).max(axis=0) <= _TOLERANCE
+
+    states, _, _ = _improve(squares, seen, lengths, variances, moves)
+    (calm, turbulent), each = np.argsort(variances, axis=0), np.arange(len(lengths))
     return pd.DataFrame(
         {
-            "turbulence": to_histories(np.clip(states[:, 1], 0.0, 1.0), lengths),
-            "calm_std": calm_std,
-            "turbulent_std": turbulent_std,
-            "calm_persistence": moves[0, 0],
-            "turbulent_persistence": moves[1, 1],
+            "turbulence": to_histories(np.clip(states[:, turbulent, each], 0.0, 1.0), lengths),
+            "calm_std": np.sqrt(variances[calm, each]) * scale,
+            "turbulent_std": np.sqrt(variances[turbulent, each]) * scale,
+            "calm_persistence": moves[calm, calm, each],
+            "turbulent_persistence": moves[turbulent, turbulent, each],
+            "converged": converged,
         }
     )
 
 
-def regimes(growth: DataFrame) -> DataFrame:
+def regimes(growth: DataFrame, max_iterations: int = MAX_ITERATIONS) -> DataFrame:
     """The likelier regime of every segment and quarter with growth.
 
     ``shock_pct`` is growth less its seasonal median. ``regime_std`` is the usual size of shocks in
     that regime, and ``stay_probability`` the chance that the regime lasts another quarter.
+    ``converged`` is false for a segment whose fit was still moving after ``max_iterations``.
     """
+
+    @F.pandas_udf(_FIT_SCHEMA)
+    def fit(histories: pd.Series) -> pd.DataFrame:
+        return _fit(histories, max_iterations)
+
     season = Window.partitionBy(*SEGMENT, F.quarter("quarter_start"))
     observed = growth.where("hpi_qoq_pct IS NOT NULL")
     shocks = observed.withColumn("shock", F.col("hpi_qoq_pct") - F.median("hpi_qoq_pct").over(season))
     histories = dense_histories(shocks, SEGMENT, quarter_number("quarter_start"), "shock")
-    fitted = histories.withColumn("fit", F.pandas_udf(_fit, _FIT_SCHEMA)("history")).select("*", "fit.*")
+    fitted = histories.withColumn("fit", fit("history")).select("*", "fit.*")
     quarters = fitted.select("*", F.posexplode(F.arrays_zip("history", "turbulence")))
 
     turbulent = F.col("col.turbulence") > 0.5
@@ -104,11 +135,12 @@ def regimes(growth: DataFrame) -> DataFrame:
         F.col("col.turbulence").alias("turbulent_probability"),
         of_regime("std").alias("regime_std"),
         of_regime("persistence").alias("stay_probability"),
+        "converged",
     )
     before = F.lag("regime").over(along(SEGMENT, "quarter"))
     return labelled.withColumn("switched", (before != F.col("regime")).eqNullSafe(True))
 
 
-def volatility_regimes(spark: SparkSession, data_dir: str) -> DataFrame:
+def volatility_regimes(spark: SparkSession, data_dir: str, max_iterations: int = MAX_ITERATIONS) -> DataFrame:
     """Each segment's calm and turbulent quarters and the switches between them."""
-    return regimes(hpi_growth(spark, data_dir))
+    return regimes(hpi_growth(spark, data_dir), max_iterations)

@@ -16,7 +16,7 @@ from panelkit.plans.panel_sql import MART
 from panelkit.plans.profiling_sql import EXACT_CARDINALITY, MEASURE_VALUES
 from panelkit.sources.tables import read_dataset
 from panelkit.sources.workspace import Workspace
-from tests.builders import OLD, index_row, tuples
+from tests.builders import OLD, index_row, price_row, tuples
 from tests.compare import assert_same_rows, run_sql
 
 KEY = [*SEGMENT, "quarter"]
@@ -154,6 +154,13 @@ def test_regimes_recover_planted_turbulence(spark, tables_of):
     assert list(found[~is_planted].regime) == ["calm"] * 31
 
 
+def test_regimes_do_not_depend_on_the_iteration_limit_and_flag_a_cut_fit(spark, sample_dir):
+    settled = regimes.volatility_regimes(spark, sample_dir).toArrow()
+    assert all(settled["converged"].to_pylist())
+    assert_same_rows(regimes.volatility_regimes(spark, sample_dir, max_iterations=10**6), settled)
+    assert regimes.volatility_regimes(spark, sample_dir, max_iterations=20).where("NOT converged").count() > 0
+
+
 def test_the_adjusted_index_halves_the_error_without_seeing_held_out_values(spark, odd_dir):
     levels = house_prices.hpi_levels(spark, odd_dir)
     estimates = seasonal.adjusted_estimates(levels)
@@ -204,6 +211,23 @@ def test_real_prices_use_a_forecast_only_where_none_is_published(spark, sample_d
     assert (found.cpi_index[missing] / last_published).between(1.0, 1.06).all()
 
 
+@pytest.mark.parametrize(
+    ("items", "level"),
+    [
+        ({"coded": [100, 100], None: [300, 300], "zero": [0, 0], "ended": [900]}, 400 / 3),
+        ({None: [80, 80]}, 80),
+    ],
+)
+def test_flat_prices_give_no_real_growth_in_the_forecast_year(spark, tables_of, items, level):
+    data_dir = tables_of(
+        hpi_wide=[index_row("0", "00", OLD, [100] * 5, year=2024)],
+        cpi_wide=[price_row(group, "90", OLD, values, year=2023) for group, values in items.items()],
+    )
+    found = inflation.real_prices_to_date(spark, data_dir).where("cpi_is_forecast")
+    shown = tuples(found, "quarter", "cpi_index", "real_hpi_proxy_yoy_pct")
+    assert shown == [("2025Q1", pytest.approx(level), pytest.approx(0))]
+
+
 def test_growth_forecasts_beat_both_baselines_and_can_be_scored_again(spark, odd_dir, tmp_path):
     forecasts = outlook.forecast_next_growth(spark, odd_dir, str(tmp_path))
     found, growth = forecasts.toPandas(), growth_of(odd_dir)
