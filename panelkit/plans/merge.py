@@ -1,7 +1,7 @@
 """Stored tables of current figures, kept up to date by merging in batches of raw rows.
 
-Merging gives the same table in any order and however often a batch is repeated. A merge shuffles
-only the stored rows that the batch touches and writes only the rows that change.
+Merging gives the same table in any order and however often a batch is repeated. A merge opens only
+the buckets of the batch's keys, shuffles only the stored rows that it touches, and writes only changes.
 """
 
 from __future__ import annotations
@@ -20,7 +20,7 @@ from panelkit.operators.reshape import CELLS, PeriodColumn, text_array
 from panelkit.operators.snapshots import FIRST_TAG, TAG, current_cells, current_values, merge_current
 from panelkit.plans import house_prices, rates
 from panelkit.plans.house_prices import SEGMENT
-from panelkit.plans.rates import SERIES_DAY
+from panelkit.plans.rates import SERIES, SERIES_DAY
 from panelkit.sources.commits import COMMIT, CommitTable, KeyedTable, Scope, among
 from panelkit.sources.tables import read_dataset
 from panelkit.sources.workspace import Workspace
@@ -41,7 +41,7 @@ class ExtractStore:
 
     def __init__(self, spark: SparkSession, path: str, key_schema: str, keys: Sequence[str]):
         schema = f"{key_schema}, figures array<struct<{_FIGURE_SCHEMA}>>, {_TAGS_SCHEMA}"
-        self.table = KeyedTable(spark, path, schema, keys)
+        self.table = KeyedTable(spark, path, schema, keys, bucket_by=keys)
 
     @classmethod
     def of_house_prices(cls, spark: SparkSession, root: str) -> ExtractStore:
@@ -95,7 +95,7 @@ class RateStore:
 
     def __init__(self, spark: SparkSession, root: str):
         schema = f"series_id string, date date, rate double, {_TAGS_SCHEMA}"
-        self.table = KeyedTable(spark, f"{root}/current_rates", schema, SERIES_DAY)
+        self.table = KeyedTable(spark, f"{root}/current_rates", schema, SERIES_DAY, bucket_by=SERIES)
 
     def merge(self, facts: DataFrame, number: int | None = None) -> int:
         """Merge typed facts as commit ``number``, by default the next, and return the number."""
@@ -124,7 +124,7 @@ def within_spans(spans: DataFrame, day: str) -> Scope:
     bounds = spans.selectExpr("series_id AS spanned", "first_day", "last_day")
     inside = F.expr(f"series_id = spanned AND {day} BETWEEN first_day AND last_day")
     recent = F.col(day) >= spans.agg(F.min("first_day")).scalar()
-    return lambda rows: rows.where(recent).join(bounds, inside, "left_semi")
+    return Scope(spans, lambda rows: rows.where(recent).join(bounds, inside, "left_semi"))
 
 
 class Quarantine:

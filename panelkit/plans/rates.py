@@ -156,9 +156,13 @@ def series_rows(table: DataFrame, series_id: str | None) -> DataFrame:
 def choose_benchmark(facts: DataFrame, series_id: str | None = None) -> Benchmark:
     """The named series, or else the one with the most distinct days; ties go to the smallest id."""
     candidates = facts if series_id is None else series_rows(facts, series_id)
-    sizes = distinct_days(candidates, SERIES, "date").where("series_id IS NOT NULL")
-    longest = sizes.orderBy(F.desc("days"), "series_id").first()
-    return Benchmark(*longest) if longest else Benchmark(series_id, 0)
+    return longest_series(distinct_days(candidates, SERIES, "date"), series_id)
+
+
+def longest_series(days: DataFrame, default: str | None = None) -> Benchmark:
+    """From each series' number of ``days``, the one with the most; ties go to the smallest id."""
+    longest = days.where("series_id IS NOT NULL").orderBy(F.desc("days"), "series_id").first()
+    return Benchmark(*longest) if longest else Benchmark(default, 0)
 
 
 def rate_context(facts: DataFrame, benchmark: Benchmark) -> DataFrame:

@@ -2,31 +2,84 @@
 
 from __future__ import annotations
 
+from typing import NamedTuple
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import DoubleType, StructField, StructType
 
 from panelkit.concurrency import run_together
 from panelkit.operators.joins import attach_by_quarter, broadcast_if_small
+from panelkit.operators.presence import distinct_days
 from panelkit.operators.snapshots import TAG
+from panelkit.operators.windows import along, so_far
 from panelkit.plans import consumer_prices, house_prices, rates
 from panelkit.plans.house_prices import SEGMENT, SEGMENT_QUARTER
 from panelkit.plans.merge import ExtractStore, RateStore
 from panelkit.plans.panel import DEFLATOR_SCHEMA, MART_SCHEMA, build_mart, build_panel
-from panelkit.sources.commits import COMMIT, CommitTable, KeyedTable, Scope, among
-from panelkit.sources.tables import DATASETS, read_dataset
+from panelkit.plans.rates import CONTEXT_SCHEMA, SERIES
+from panelkit.sources.commits import COMMIT, CommitTable, KeyedTable, among
+from panelkit.sources.tables import literal_table, read_dataset
 from panelkit.sources.workspace import Workspace
 
-_CONTEXT_SCHEMA = f"{DEFLATOR_SCHEMA}, {rates.CONTEXT_SCHEMA}"
+# With the quarter first, files are sorted by it, and a filter on a few quarters skips most of their pages.
+_KEY = ["quarter", *SEGMENT]
+_ROWS_PER_YEAR = 4
 
 # Sums over the same rows can differ by this relative amount, as tasks finish in another order.
 _SUMMATION_NOISE = 1e-12
 
 
+class _Progress(NamedTuple):
+    """How many commits of each store of current figures a state of the mart includes."""
+
+    hpi: int = 0
+    cpi: int = 0
+    rates: int = 0
+
+
+class _QuarterlyContext:
+    """Figures that all segments share, one row per quarter, stored once for each state of their source."""
+
+    def __init__(self, spark: SparkSession, path: str, schema: str):
+        self.fields = StructType.fromDDL(schema)
+        self._schema = schema
+        self._states = CommitTable(spark, path, f"quarter string, {schema}, changed boolean")
+
+    def attach(self, rows: DataFrame, state: int) -> DataFrame:
+        """The rows with that state's figures for their quarters, in place of any that they had."""
+        return attach_by_quarter(rows.drop(*self.fields.names), self._read(state), self._schema)
+
+    def advance(self, previous: int, state: int, figures: DataFrame) -> list[str]:
+        """Store a new state, and name the quarters in which it differs from the previous one."""
+        old, new = (
+            table.select("quarter", F.struct(*self.fields.names).alias(side))
+            for side, table in (("old", self._read(previous)), ("new", figures))
+        )
+        changed = ~F.least(*map(_agrees, self.fields))
+        settled = F.when(changed, F.col("new")).otherwise(F.col("old"))
+        paired = old.join(new, "quarter", "full").withColumns({"settled": settled, "changed": changed})
+        self._states.write(state, paired.select("quarter", "settled.*", "changed"))
+        return [quarter for (quarter,) in self._read(state).where("changed").select("quarter").collect()]
+
+    def _read(self, state: int) -> DataFrame:
+        return self._states.read([state] if state else [])
+
+
+def _agrees(field: StructField) -> Column:
+    old, new = F.col("old")[field.name], F.col("new")[field.name]
+    if field.dataType != DoubleType():
+        return old.eqNullSafe(new)
+    gap = F.abs(new - old) / F.greatest(F.abs(old), F.lit(1.0))
+    return old.eqNullSafe(new) | (gap <= _SUMMATION_NOISE).eqNullSafe(True)
+
+
 class IncrementalMart:
     """A stored mart, with the current figures behind it and each quarter's deflator and rates.
 
-    A refresh recomputes only the segments with new figures, unless the deflator or the rates have
-    changed, since those reach every segment. Either way it stores only the rows that differ.
+    A refresh follows each kind of change only as far as it reaches. New index figures have their
+    segments recomputed. New rates replace the rate columns in just the quarters whose summary changed. A
+    changed deflator rewrites its quarters, and the rows whose growth or filled level looks back to them.
     """
 
     def __init__(self, spark: SparkSession, root: str):
@@ -34,80 +87,109 @@ class IncrementalMart:
         self._index = ExtractStore.of_house_prices(spark, root)
         self._prices = ExtractStore.of_consumer_prices(spark, root)
         self._rates = RateStore(spark, root)
-        self._contexts = CommitTable(spark, f"{root}/context", f"quarter string, {_CONTEXT_SCHEMA}")
-        self.table = KeyedTable(spark, f"{root}/mart", MART_SCHEMA, [*SEGMENT, "quarter"])
-
-    def refresh(self, hpi: DataFrame, cpi: DataFrame, feed: DataFrame) -> int:
-        """Apply new raw rows of the three datasets, and return the number of the mart's commit."""
-        previous = max(self.table.commits.numbers(), default=None)
-        number, deflator, rate_context = run_together(
+        self._days = KeyedTable(spark, f"{root}/series_days", "series_id string, days bigint", SERIES)
+        self._deflator = _QuarterlyContext(spark, f"{root}/deflator", DEFLATOR_SCHEMA)
+        self._rate_context = _QuarterlyContext(spark, f"{root}/rate_context", CONTEXT_SCHEMA)
+        self._progress = CommitTable(spark, f"{root}/progress", "hpi bigint, cpi bigint, rates bigint")
+        self.table = KeyedTable(spark, f"{root}/mart", MART_SCHEMA, _KEY, bucket_by=SEGMENT)
+
+    def refresh(
+        self, hpi: DataFrame | None = None, cpi: DataFrame | None = None, feed: DataFrame | None = None
+    ) -> int:
+        """Apply new raw rows of any of the three datasets, and return the number of the mart's commit.
+
+        Figures that a stopped refresh merged, but never passed on to the mart, are applied as well.
+        """
+        number = self.table.commits.next_number()
+        before = _Progress(*self._progress.read([number - 1]).drop(COMMIT).first()) if number else _Progress()
+        _, repriced, rerated = run_together(
             self._spark,
-            lambda: self._index.merge(*house_prices.pack_segments(hpi)),
-            lambda: self._updated_deflator(cpi),
-            lambda: self._updated_rate_context(feed),
+            lambda: _has_rows(hpi) and self._index.merge(*house_prices.pack_segments(hpi)),
+            lambda: self._update_deflator(cpi, before.cpi),
+            lambda: self._update_rate_context(feed, before.rates),
         )
-        self._contexts.write(number, deflator.join(rate_context, "quarter", "full"))
-
-        if previous is None or not self._same_context(previous, number):
-            self._recompute(number)
-            return number
-        self._contexts.write(number, self._context(previous))
-        # This includes figures that a stopped refresh merged but never passed on to the mart.
-        merged = self._index.table.changes(range(previous + 1, number + 1))
-        with broadcast_if_small(merged.select(*SEGMENT)) as segments:
-            self._recompute(number, among(segments))
+        stores = self._index, self._prices, self._rates
+        now = _Progress(*[store.table.commits.next_number() for store in stores])
+        self._progress.write(number, literal_table(self._spark, [now._asdict()], self._progress.schema))
+
+        if number == 0:
+            self.table.upsert(number, self._build(self._index.table.read(), now))
+        elif now.hpi == before.hpi:
+            self.table.upsert(number, self._reached(repriced, rerated, now))
+        else:
+            merged = self._index.table.changes(range(before.hpi, now.hpi))
+            with broadcast_if_small(merged.select(*SEGMENT)) as segments:
+                rebuilt = self._build(self._index.table.read(among(segments)), now)
+                others = self._reached(repriced, rerated, now).join(segments, SEGMENT, "left_anti")
+                self.table.replace(number, rebuilt, among(segments), others)
         return number
 
-    def compared_with(self, number: int) -> DataFrame:
-        """The mart, with ``index_change`` saying whether a row is new or revised since that commit."""
-        indexes = F.struct("hpi_index", "hpi_sa_index")
-        earlier = self.table.read(as_of=number).select(*self.table.keys, indexes.alias("before"))
-        before = F.col("before")
+    def compared_with(self, earlier: DataFrame) -> DataFrame:
+        """The mart, with ``index_change`` saying whether a row is new or revised since earlier levels."""
+        indexes, before = F.struct("hpi_index", "hpi_sa_index"), F.col("before")
         change = F.when(before.isNull(), "new").when(before == indexes, "same").otherwise("revised")
-        paired = self.table.read().join(earlier, self.table.keys, "left")
+        paired = self.table.read().join(earlier.select(*_KEY, indexes.alias("before")), _KEY, "left")
         return paired.withColumn("index_change", change).drop("before")
 
-    def _recompute(self, number: int, scope: Scope | None = None) -> None:
-        levels = house_prices.pivot_levels(self._index.cells(self._index.table.read(scope))).drop(TAG)
-        aligned = attach_by_quarter(levels, self._context(number), _CONTEXT_SCHEMA)
-        self.table.replace(number, build_mart(build_panel(aligned)), scope)
-
-    def _updated_deflator(self, cpi: DataFrame) -> DataFrame:
-        self._prices.merge(*consumer_prices.pack_items(cpi))
-        return consumer_prices.collapse_to_deflator(self._prices.cells(self._prices.table.read()))
-
-    def _updated_rate_context(self, feed: DataFrame) -> DataFrame:
-        self._rates.merge(rates.rate_facts(feed))
+    def _build(self, histories: DataFrame, now: _Progress) -> DataFrame:
+        levels = house_prices.pivot_levels(self._index.cells(histories)).drop(TAG)
+        aligned = self._rate_context.attach(self._deflator.attach(levels, now.cpi), now.rates)
+        return build_mart(build_panel(aligned))
+
+    def _reached(self, repriced: list[str], rerated: list[str], now: _Progress) -> DataFrame:
+        """The rows, as they are now, that depend on the deflator or on the rates of those quarters."""
+        has_new_rates = F.col("quarter").isin(rerated)
+        if not repriced:
+            return self._rate_context.attach(self.table.read().where(has_new_rates), now.rates)
+        in_order = along(SEGMENT, "quarter")
+        source_changed = F.when(F.col("quarter").isin(repriced), True).when(F.isnotnull("cpi_index"), False)
+        rows = self._build(self._index.table.read(), now)
+        rows = rows.withColumn("_level_changed", F.last(source_changed, True).over(so_far(in_order)))
+        rows = rows.withColumn("_base_changed", F.lag("_level_changed", _ROWS_PER_YEAR).over(in_order))
+        return rows.where(has_new_rates | F.col("_level_changed") | F.col("_base_changed"))
+
+    def _update_deflator(self, cpi: DataFrame | None, applied: int) -> list[str]:
+        if _has_rows(cpi):
+            self._prices.merge(*consumer_prices.pack_items(cpi))
+        if (merged := self._prices.table.commits.next_number()) == applied:
+            return []
+        prices = self._prices.cells(self._prices.table.read())
+        return self._deflator.advance(applied, merged, consumer_prices.collapse_to_deflator(prices))
+
+    def _update_rate_context(self, feed: DataFrame | None, applied: int) -> list[str]:
+        if _has_rows(feed):
+            self._rates.merge(rates.rate_facts(feed))
+        stored = self._rates.table
+        if (merged := stored.commits.next_number()) == applied:
+            return []
         # Replaced rows lose to their successors just as older facts do, so they need no resolving.
-        versions = self._rates.table.versions()
-        return rates.rate_context(versions, rates.choose_benchmark(versions))
-
-    def _context(self, number: int) -> DataFrame:
-        return self._contexts.read([number]).drop(COMMIT)
-
-    def _same_context(self, first: int, second: int) -> bool:
-        both = self._contexts.read([first, second])
+        with broadcast_if_small(stored.changes(range(applied, merged)).select(*SERIES).distinct()) as changed:
+            self._days.upsert(merged, distinct_days(stored.versions(among(changed)), SERIES, "date"))
+        benchmark = rates.longest_series(self._days.read())
+        its_id = literal_table(self._spark, [{"series_id": benchmark.series_id}], "series_id string")
+        summary = rates.rate_context(stored.versions(among(F.broadcast(its_id))), benchmark)
+        return self._rate_context.advance(applied, merged, summary)
 
-        def agrees(name: str, data_type: str) -> Column:
-            low, high = F.min(name), F.max(name)
-            noise = F.greatest(F.abs(low), F.lit(1.0)) * _SUMMATION_NOISE
-            same = high - low <= noise if data_type == "double" else high == low
-            return (F.count(name) == 0) | ((F.count(name) == 2) & same)
 
-        columns = both.drop("quarter", COMMIT).dtypes
-        unchanged = F.least(*[agrees(name, data_type) for name, data_type in columns]).alias("unchanged")
-        return both.groupBy("quarter").agg(unchanged).where("NOT unchanged").isEmpty()
+def _has_rows(batch: DataFrame | None) -> bool:
+    return batch is not None and not batch.isEmpty()
 
 
 def refresh_mart_incremental(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, new_from: str = "20251201_0000"
 ) -> DataFrame:
-    """Store the mart of the snapshots before ``new_from``, then refresh it with the later ones."""
+    """Store the mart of the snapshots before ``new_from``, then refresh it with the later ones.
+
+    In a workspace that was used before, the stored mart may already hold later snapshots. What is new or
+    revised is then judged against the levels of the earlier snapshots themselves.
+    """
     mart = IncrementalMart(spark, f"{Workspace(spark, output_dir).root}/incremental")
-    raw = [read_dataset(spark, data_dir, dataset) for dataset in DATASETS]
+    hpi, cpi = (read_dataset(spark, data_dir, dataset) for dataset in ("hpi", "cpi"))
+    raw = hpi, cpi, rates.read_feed_if_present(spark, data_dir)
     is_new = F.col(TAG) >= new_from
-    earlier = mart.refresh(*[rows.where(~is_new) for rows in raw])
+    first = mart.refresh(*[rows.where(~is_new) for rows in raw])
     mart.refresh(*[rows.where(is_new) for rows in raw])
+    earlier = mart.table.read(as_of=0) if first == 0 else house_prices.index_levels(hpi.where(~is_new))
     levels = "hpi_index", "hpi_sa_index", "cpi_index", "policy_rate_end"
     measures = "hpi_qoq_pct", "hpi_yoy_pct", "real_hpi_proxy", "real_hpi_proxy_yoy_pct"
     return mart.compared_with(earlier).select(*SEGMENT_QUARTER, *levels, *measures, "index_change")

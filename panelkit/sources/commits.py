@@ -7,19 +7,23 @@ leaves the table as it was, and repeats the same commit when it resumes. Each ta
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
+from dataclasses import dataclass
 from functools import reduce
 from itertools import pairwise
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from panelkit.operators.execution import shuffle_partitions
 from panelkit.sources import files
 from panelkit.sources.tables import literal_table
 
 COMMIT = "commit"
 _DELETED = "deleted"
 _TIERS = 3
+_BUCKET = "bucket"
+_BUCKET_COUNTS = [2**power for power in range(13)]
 
 # What a commit relies on, whatever the cluster's defaults are.
 _COMMIT_OPTIONS = {
@@ -27,13 +31,18 @@ _COMMIT_OPTIONS = {
     "partitionOverwriteMode": "static",
 }
 
-# Narrows a table to some of its keys. It may look only at key columns.
-Scope = Callable[[DataFrame], DataFrame]
+
+@dataclass(frozen=True)
+class Scope:
+    """Some of a table's rows: those in the buckets of ``keys`` that ``narrow`` picks by their key columns."""
+
+    keys: DataFrame
+    narrow: Callable[[DataFrame], DataFrame]
 
 
 def among(keys: DataFrame) -> Scope:
     """The scope of the rows that match a row of ``keys`` on all of its columns."""
-    return lambda rows: rows.join(keys, keys.columns, "left_semi")
+    return Scope(keys, lambda rows: rows.join(keys, keys.columns, "left_semi"))
 
 
 class CommitTable:
@@ -46,7 +55,7 @@ class CommitTable:
 
     def numbers(self) -> list[int]:
         """The finished commits, in order."""
-        markers = files.matching(self.spark, f"{self._folder('*')}/{files.SUCCESS_MARKER}")
+        markers = files.matching(self.spark, f"{self.folder('*')}/{files.SUCCESS_MARKER}")
         return sorted(int(marker.split("/")[-2].partition("=")[2]) for marker in markers)
 
     def next_number(self) -> int:
@@ -55,12 +64,12 @@ class CommitTable:
 
     def has(self, number: int) -> bool:
         """Whether that commit has finished."""
-        return files.is_complete(self.spark, self._folder(number))
+        return files.is_complete(self.spark, self.folder(number))
 
     def write(self, number: int, rows: DataFrame, partition_by: Sequence[str] = ()) -> None:
         """Store ``rows`` as that commit, in place of any earlier attempt at it."""
         writer = rows.write.options(**_COMMIT_OPTIONS).mode("overwrite").partitionBy(*partition_by)
-        writer.parquet(self._folder(number))
+        writer.parquet(self.folder(number))
 
     def read(self, numbers: Sequence[int] | None = None) -> DataFrame:
         """The rows of the given commits, by default all, each with its ``commit`` number."""
@@ -69,38 +78,49 @@ class CommitTable:
         if not numbers:
             return literal_table(self.spark, [], schema)
         reader = self.spark.read.schema(schema).option("basePath", self.path)
-        return reader.parquet(*[self._folder(number) for number in numbers])
+        return reader.parquet(*[self.folder(number) for number in numbers])
 
-    def _folder(self, number: int | str) -> str:
+    def folder(self, number: int | str) -> str:
+        """Where that commit lies."""
         return f"{self.path}/{COMMIT}={number}"
 
 
 class KeyedTable:
     """A table with one row per key, where a commit holds only the rows that changed.
 
+    A commit is partitioned by a hash of ``bucket_by`` and sorted by key, so a read whose scope names those
+    columns opens only the buckets that it needs.
+
     Every ``fan_in`` commits are compacted into one folder, and every ``fan_in`` of those into one again.
-    Readers thus combine few folders, while a large first load is only seldom rewritten. Compacted
-    folders stay, and serve reads of earlier states.
+    Readers thus combine few folders, while a large first load is only seldom rewritten.
     """
 
-    def __init__(self, spark: SparkSession, path: str, schema: str, keys: Sequence[str], fan_in: int = 16):
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        schema: str,
+        keys: Sequence[str],
+        bucket_by: Sequence[str] = (),
+        fan_in: int = 16,
+    ):
         self.keys = list(keys)
         self.columns = StructType.fromDDL(schema).names
-        stored = f"{schema}, {_DELETED} boolean"
+        stored = f"{schema}, {_DELETED} boolean, {_BUCKET} int"
         self._tiers = [CommitTable(spark, f"{path}/tier{tier}", stored) for tier in range(_TIERS)]
+        self._bucket_by = list(bucket_by)
         self._fan_in = fan_in
         self.commits = self._tiers[0]
 
     def read(self, scope: Scope | None = None, as_of: int | None = None) -> DataFrame:
         """The table now, or after commit ``as_of``. A scope applies before anything is shuffled."""
         folders = self._live_folders(as_of)
-        rows = self._read_folders(folders)
-        rows = scope(rows) if scope else rows
+        rows = self._read_folders(folders, scope)
         return self._upserted(self._newest(rows) if sum(map(len, folders)) > 1 else rows)
 
-    def versions(self) -> DataFrame:
+    def versions(self, scope: Scope | None = None) -> DataFrame:
         """The current rows along with some that they replaced, read without a shuffle."""
-        return self._upserted(self._read_folders(self._live_folders()))
+        return self._upserted(self._read_folders(self._live_folders(), scope))
 
     def changes(self, numbers: Sequence[int]) -> DataFrame:
         """The rows that those commits inserted or updated."""
@@ -108,26 +128,57 @@ class KeyedTable:
 
     def upsert(self, number: int, rows: DataFrame) -> None:
         """Insert or update ``rows``, which must have distinct keys."""
-        self._commit(number, rows.select(*self.columns, F.lit(False).alias(_DELETED)))
+        self._commit(number, self._as_upserts(rows))
 
-    def replace(self, number: int, rows: DataFrame, scope: Scope | None = None) -> None:
-        """Make the part of the table in ``scope`` equal to ``rows``, storing only the difference."""
+    def replace(
+        self, number: int, rows: DataFrame, scope: Scope | None = None, others: DataFrame | None = None
+    ) -> None:
+        """Make the part of the table in ``scope`` equal to ``rows``, storing only the difference.
+
+        ``others`` lie outside the scope, and are upserted in the same commit.
+        """
         payload = F.struct(*[name for name in self.columns if name not in self.keys])
         new = rows.select(*self.keys, payload.alias("_new"))
         old = self.read(scope).select(*self.keys, payload.alias("_old"))
         different = new.join(old, self.keys, "full").where("NOT _new <=> _old")
-        deleted = F.isnull("_new").alias(_DELETED)
-        self._commit(number, different.select(*self.keys, "_new.*", deleted))
+        changes = different.select(*self.keys, "_new.*", F.isnull("_new").alias(_DELETED))
+        self._commit(number, changes if others is None else changes.unionByName(self._as_upserts(others)))
+
+    def superseded_folders(self) -> list[str]:
+        """The folders that only reads of earlier states still need, for a retention policy to expire.
+
+        The newest ``fan_in`` commits are never among them, since a resumed job may ask for their changes.
+        """
+        needed = self._live_folders()
+        needed[0] += self.commits.numbers()[-self._fan_in :]
+        tiers = zip(self._tiers, needed)
+        return [tier.folder(n) for tier, kept in tiers for n in tier.numbers() if n not in kept]
+
+    def _as_upserts(self, rows: DataFrame) -> DataFrame:
+        return rows.select(*self.columns, F.lit(False).alias(_DELETED))
 
     def _commit(self, number: int, rows: DataFrame) -> None:
         if not self.commits.has(number):
-            self.commits.write(number, rows)
+            self._write(self.commits, number, rows)
         folders = self._live_folders()
         for tier, (source, target) in enumerate(pairwise(self._tiers)):
             if len(folders[tier]) >= self._fan_in:
-                target.write(folders[tier][-1], self._newest(source.read(folders[tier])).drop(COMMIT))
+                self._write(target, folders[tier][-1], self._newest(source.read(folders[tier])).drop(COMMIT))
                 folders = self._live_folders()
 
+    def _write(self, tier: CommitTable, number: int, rows: DataFrame) -> None:
+        """Use about a bucket per shuffle partition. Bucket i of n is named n + i, so n may vary by commit."""
+        if not self._bucket_by:
+            tier.write(number, rows)
+            return
+        partitions = shuffle_partitions(rows)
+        count = max(count for count in _BUCKET_COUNTS if count <= partitions)
+        placed = rows.withColumn(_BUCKET, count + self._hash() % count).hint("rebalance", _BUCKET)
+        tier.write(number, placed.sortWithinPartitions(_BUCKET, *self.keys), [_BUCKET])
+
+    def _hash(self) -> Column:
+        return F.pmod(F.xxhash64(*self._bucket_by), F.lit(_BUCKET_COUNTS[-1])).cast("int")
+
     def _live_folders(self, as_of: int | None = None) -> list[list[int]]:
         """For each tier, the commits that no folder of a higher tier includes."""
         live, included = [], -1
@@ -137,9 +188,16 @@ class KeyedTable:
             live.insert(0, numbers)
         return live
 
-    def _read_folders(self, folders: list[list[int]]) -> DataFrame:
+    def _read_folders(self, folders: list[list[int]], scope: Scope | None) -> DataFrame:
         parts = [tier.read(numbers) for tier, numbers in zip(self._tiers, folders) if numbers]
-        return reduce(DataFrame.union, parts) if parts else self.commits.read([])
+        if not parts:
+            return self.commits.read([])
+        rows = reduce(DataFrame.unionByName, parts)
+        if scope and self._bucket_by and set(self._bucket_by) <= set(scope.keys.columns):
+            hashes = scope.keys.agg(F.collect_set(self._hash())).collect()[0][0]
+            wanted = {count + value % count for count in _BUCKET_COUNTS for value in hashes}
+            rows = rows.where(f"{_BUCKET} IN ({', '.join(map(str, wanted)) or 'NULL'})")
+        return scope.narrow(rows) if scope else rows
 
     def _newest(self, rows: DataFrame) -> DataFrame:
         newest_first = Window.partitionBy(*self.keys).orderBy(F.desc(COMMIT))

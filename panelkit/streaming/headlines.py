@@ -20,18 +20,18 @@ from panelkit.sources.commits import KeyedTable, among
 from panelkit.sources.csv_files import text_schema
 from panelkit.sources.tables import read_dataset
 from panelkit.sources.workspace import Workspace
-from panelkit.streaming.inbox import backfill
+from panelkit.streaming.inbox import StreamJob, backfill
 
 _HEADLINE_SCHEMA = """region_code string, boligtype_code int, snapshot_tag string, quarter string,
     hpi_index double, hpi_sa_index double, hpi_qoq_pct double, hpi_yoy_pct double"""
 
 
-class HeadlineTracker:
+class HeadlineTracker(StreamJob):
     """Keeps one row per segment, which goes away if a newer snapshot withdraws all its figures."""
 
     def __init__(self, spark: SparkSession, root: str):
         self.root = root
-        self.headlines = KeyedTable(spark, f"{root}/headlines", _HEADLINE_SCHEMA, SEGMENT)
+        self.headlines = KeyedTable(spark, f"{root}/headlines", _HEADLINE_SCHEMA, SEGMENT, bucket_by=SEGMENT)
         self._figures = ExtractStore.of_house_prices(spark, root)
 
     def writers(self, stream: DataFrame) -> dict[str, DataStreamWriter]:

@@ -11,8 +11,10 @@ from panelkit.sources.commits import KeyedTable
 from panelkit.sources.logs import AUDIT_SCHEMA
 from panelkit.sources.tables import read_table
 from panelkit.sources.workspace import Workspace
-from panelkit.streaming.inbox import backfill
+from panelkit.streaming.inbox import StreamJob, backfill
 
+_STATE_STORE = "spark.sql.streaming.stateStore"
+_ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 _DAY = ["log_date", "stage"]
 _HEALTH_SCHEMA = """log_date date, stage string, entries bigint, warned_entries bigint,
     parquet_missing bigint, last_logged_at timestamp_ntz"""
@@ -22,7 +24,7 @@ def daily_health(entries: DataFrame) -> DataFrame:
     """Per day and stage: entries, those with warnings and those without a Parquet copy.
 
     On a stream there is no watermark, because an entry or its copy may be any number of weeks late.
-    The state holds one id per entry, so give a long-lived job the RocksDB state store.
+    The state therefore holds one id per entry.
     """
     flagged = entries.select(
         "entry_id",
@@ -44,8 +46,17 @@ def daily_health(entries: DataFrame) -> DataFrame:
     )
 
 
-class HealthMonitor:
-    """Keeps :func:`daily_health` in a stored table."""
+class HealthMonitor(StreamJob):
+    """Keeps :func:`daily_health` in a stored table.
+
+    Its state lies in RocksDB, on disk and off the heap, and a batch checkpoints only what it changed.
+    """
+
+    settings = {
+        f"{_STATE_STORE}.providerClass": _ROCKSDB,
+        f"{_STATE_STORE}.rocksdb.changelogCheckpointing.enabled": "true",
+        f"{_STATE_STORE}.rocksdb.boundedMemoryUsage": "true",
+    }
 
     def __init__(self, spark: SparkSession, root: str):
         self.root = root

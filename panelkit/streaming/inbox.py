@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from typing import Protocol
 
 from pyspark.sql import DataFrame, SparkSession
@@ -12,13 +12,19 @@ from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.types import StructType
 
 from panelkit.operators.execution import spread
+from panelkit.session import overridden
 from panelkit.sources import files
+from panelkit.sources.scratch import materialize
+
+_FILES_PER_RESUMED_BATCH = 1000
 
 
 class StreamJob(Protocol):
     """A job that keeps tables under its ``root`` current from a stream of raw rows."""
 
     root: str
+    # Session settings that hold for this job's queries alone.
+    settings: Mapping[str, str] = {}
 
     def writers(self, stream: DataFrame) -> dict[str, DataStreamWriter]:
         """The job's streaming queries by name, not yet started."""
@@ -34,9 +40,11 @@ def catch_up(job: StreamJob, stream: DataFrame) -> None:
     """Resume from the job's checkpoints, process everything that has arrived since, and stop."""
     queries = []
     try:
-        for name, writer in job.writers(stream).items():
-            checkpoint = f"{job.root}/checkpoints/{name}"
-            queries.append(writer.trigger(availableNow=True).start(checkpointLocation=checkpoint))
+        # A query takes its own copy of the settings when it starts.
+        with overridden(stream.sparkSession, job.settings):
+            for name, writer in job.writers(stream).items():
+                checkpoint = f"{job.root}/checkpoints/{name}"
+                queries.append(writer.trigger(availableNow=True).start(checkpointLocation=checkpoint))
         for query in queries:
             query.awaitTermination()
     finally:
@@ -48,15 +56,22 @@ def backfill(job: StreamJob, history: DataFrame, schema: StructType | str, deal_
     """Load an existing table through the job's inbox, the way that live files will arrive.
 
     Rows are dealt by a hash of ``deal_by``, in no order of time. Two thirds go first, in two batches.
-    The stream then stops, and resumes from its checkpoint for the last third. Nothing is delivered
-    twice, so a backfill that was interrupted can simply be run again.
+    The stream then stops, and resumes from its checkpoint for the last third.
+
+    Only what earlier backfills have not delivered is sent, counting repeated rows one by one. It can
+    thus be run again after an interruption, or after the table grew by new files or by being rewritten.
     """
     spark = history.sparkSession
     inbox = f"{job.root}/inbox"
+    markers = files.matching(spark, f"{inbox}/backfill-*/{files.SUCCESS_MARKER}")
+    if earlier := [marker.rpartition("/")[0] for marker in markers]:
+        history = materialize(history.exceptAll(spark.read.schema(history.schema).parquet(*earlier)))
+        catch_up(job, read_inbox(spark, inbox, schema, _FILES_PER_RESUMED_BATCH))
+        if history.isEmpty():
+            return
     goes_first = F.pmod(F.xxhash64(*deal_by), F.lit(3)) < 2
-    for number, (share, batches) in enumerate([(goes_first, 2), (~goes_first, 1)]):
+    for number, (share, batches) in enumerate([(goes_first, 2), (~goes_first, 1)], len(earlier)):
         delivery = f"{inbox}/backfill-{number}"
-        if not files.is_complete(spark, delivery):
-            spread(history.where(share)).write.mode("overwrite").parquet(delivery)
+        spread(history.where(share)).write.mode("overwrite").parquet(delivery)
         delivered = len(files.matching(spark, f"{delivery}/part-*"))
         catch_up(job, read_inbox(spark, inbox, schema, math.ceil(delivered / batches)))

@@ -15,8 +15,8 @@ from panelkit.operators.joins import broadcast_if_small
 from panelkit.operators.snapshots import TAG
 from panelkit.plans import rates
 from panelkit.plans.merge import RateStore, day_spans, within_spans
-from panelkit.plans.rates import FEED_SCHEMA, IS_KEYED, LEVEL_SCHEMA, SERIES_DAY
-from panelkit.sources.commits import KeyedTable, among
+from panelkit.plans.rates import FEED_SCHEMA, IS_KEYED, LEVEL_SCHEMA, SERIES, SERIES_DAY
+from panelkit.sources.commits import KeyedTable, Scope, among
 from panelkit.sources.tables import literal_table, read_dataset
 from panelkit.sources.workspace import Workspace
 from panelkit.streaming.inbox import StreamJob, backfill
@@ -34,7 +34,7 @@ def _split_feed(feed: DataFrame) -> dict[str, DataFrame]:
     }
 
 
-class RateIngest:
+class RateIngest(StreamJob):
     """Appends each feed row exactly once, to the fact table or with its raw text to quarantine."""
 
     def __init__(self, spark: SparkSession, root: str):
@@ -72,12 +72,12 @@ def _observations(stream: DataFrame) -> DataFrame:
     return rates.rate_facts(stream).select(*SERIES_DAY, "rate", TAG)
 
 
-class RateChangeTracker:
+class RateChangeTracker(StreamJob):
     """Keeps the table of change events right as late and corrected days arrive."""
 
     def __init__(self, spark: SparkSession, root: str):
         self.root = root
-        self.events = KeyedTable(spark, f"{root}/events", _EVENT_SCHEMA, ["series_id", "change_date"])
+        self.events = KeyedTable(spark, f"{root}/events", _EVENT_SCHEMA, [*SERIES, "change_date"], SERIES)
         self._rates = RateStore(spark, root)
 
     def writers(self, stream: DataFrame) -> dict[str, DataStreamWriter]:
@@ -91,7 +91,7 @@ class RateChangeTracker:
         changed = day_spans(stored.changes([number]))
         day, first, last = F.col("date"), F.col("first_day"), F.col("last_day")
         reach = (
-            stored.versions()
+            stored.versions(Scope(changed, lambda rows: rows))
             .join(changed, "series_id")
             .groupBy("series_id", first, last)
             .agg(
@@ -106,13 +106,13 @@ class RateChangeTracker:
             self.events.replace(number, events, within_spans(affected, "change_date"))
 
 
-class QuarterlyRateTracker:
+class QuarterlyRateTracker(StreamJob):
     """Keeps each series' quarterly mean, closing rate and range current."""
 
     def __init__(self, spark: SparkSession, root: str):
         self.root = root
         schema = f"series_id string, quarter string, {LEVEL_SCHEMA}"
-        self.quarters = KeyedTable(spark, f"{root}/quarters", schema, ["series_id", "quarter"])
+        self.quarters = KeyedTable(spark, f"{root}/quarters", schema, [*SERIES, "quarter"], SERIES)
         self._rates = RateStore(spark, root)
 
     def writers(self, stream: DataFrame) -> dict[str, DataStreamWriter]:
@@ -126,8 +126,9 @@ class QuarterlyRateTracker:
         quarter = F.trunc("date", "quarter").alias("start")
         with broadcast_if_small(stored.changes([number]).select("series_id", quarter).distinct()) as changed:
             recent = F.col("date") >= changed.agg(F.min("start")).scalar()
-            days = stored.read(lambda rows: among(changed)(rows.where(recent).select("*", quarter)))
-            self.quarters.upsert(number, rates.quarterly_levels(days))
+            in_quarters = among(changed).narrow
+            scope = Scope(changed, lambda rows: in_quarters(rows.where(recent).select("*", quarter)))
+            self.quarters.upsert(number, rates.quarterly_levels(stored.read(scope)))
 
 
 def _backfill_feed(job: StreamJob, spark: SparkSession, data_dir: str) -> None:

@@ -4,19 +4,27 @@ import math
 import random
 from datetime import date
 from itertools import pairwise
+from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
 from panelkit.plans import house_prices, merge, rates
 from panelkit.plans.consumer_prices import REPEATED_METHOD
 from panelkit.plans.panel_sql import MART
-from panelkit.plans.refresh import IncrementalMart
+from panelkit.plans.refresh import IncrementalMart, refresh_mart_incremental
 from panelkit.sources.tables import DATASETS, read_dataset, read_table
-from panelkit.streaming.headlines import HeadlineTracker
-from panelkit.streaming.health import HealthMonitor
+from panelkit.streaming.headlines import HeadlineTracker, stream_segment_headlines
+from panelkit.streaming.health import HealthMonitor, stream_run_health
 from panelkit.streaming.inbox import catch_up, read_inbox
-from panelkit.streaming.rates import QuarterlyRateTracker, RateChangeTracker, stream_rate_ingest
+from panelkit.streaming.rates import (
+    QuarterlyRateTracker,
+    RateChangeTracker,
+    stream_quarterly_rates,
+    stream_rate_changes,
+    stream_rate_ingest,
+)
 from tests.builders import LATE, MIDDLE, NEWEST, OLD, index_row, log_entry, price_row, rate_row, table, tuples
 from tests.compare import assert_same_rows, run_sql
 
@@ -39,6 +47,14 @@ def stop_on_purpose(*_):
     raise OSError("stopped on purpose")
 
 
+def spoil(folder, keep):
+    """Make the data files unreadable, but for those whose rows ``keep`` accepts, and count them."""
+    spoiled = [path for path in Path(folder).rglob("part-*") if not keep(pq.ParquetFile(path).read())]
+    for path in spoiled:
+        path.write_text("corrupted on purpose for the test")
+    return len(spoiled)
+
+
 def test_merging_combines_rows_of_one_tag_and_accepts_new_periods(spark, tmp_path):
     ids = "region_code string, boligtype_code string, snapshot_tag string"
     store = merge.ExtractStore.of_house_prices(spark, str(tmp_path))
@@ -87,6 +103,73 @@ def test_a_refresh_stores_only_what_changed_and_survives_a_stop(spark, tables_of
     assert refresh(rate_feed=[rate_row("A", "2014-01-02", "1", NEWEST)]) == {"kept", "revised"}
 
 
+def test_new_rates_and_prices_rewrite_only_the_rows_that_they_reach(spark, tables_of, tmp_path):
+    mart = IncrementalMart(spark, str(tmp_path))
+    seen = {
+        "hpi_wide": [
+            index_row("full", "00", OLD, [100] * 24),
+            index_row("yearly", "00", OLD, [9, None, None, None] * 9),
+        ],
+        "cpi_wide": [price_row("g", "90", OLD, [50, 51, "..", 53, 54, 55, 56, 57, 58])],
+        "rate_feed": [rate_row("A", f"{year}-01-02", "1") for year in (2014, 2015)],
+    }
+    mart.refresh(*[read_dataset(spark, tables_of(**seen), dataset) for dataset in DATASETS])
+
+    def rewritten(argument, name, rows):
+        seen[name] += rows
+        number = mart.refresh(**{argument: read_table(spark, tables_of(**{name: rows}), name)})
+        assert_same_rows(mart.table.read(), run_sql(tables_of(**seen), MART))
+        return tuples(mart.table.changes([number]), "region_code", "quarter")
+
+    # 2016 is filled from 2015, and growth looks four rows back, which in the yearly segment is four years.
+    revised = price_row("g", "90", LATE, [50, 52, "..", 53, 54, 55, 56, 57, 58])
+    assert rewritten("cpi", "cpi_wide", [revised]) == [
+        *[("full", f"{year}Q{quarter}") for year in (2015, 2016, 2017) for quarter in range(1, 5)],
+        *[("yearly", f"{year}Q1") for year in (2015, 2016, 2019, 2020)],
+    ]
+    # Rates alone must not need the stored index or consumer prices at all.
+    for store in ("current_hpi", "current_cpi"):
+        spoil(tmp_path / store, keep=lambda rows: False)
+    assert rewritten("feed", "rate_feed", [rate_row("A", "2015-04-01", "2")]) == [("full", "2015Q2")]
+    overtaking = [rate_row("B", f"2018-07-0{day}", "5") for day in range(1, 5)]
+    quarters = {quarter for _, quarter in rewritten("feed", "rate_feed", overtaking)}
+    assert quarters == {"2014Q1", "2015Q1", "2015Q2", "2018Q3"}
+
+
+def test_refreshing_again_in_the_same_workspace_reports_the_same_changes(spark, tables_of, tmp_path):
+    snapshots = [index_row("0", "00", OLD, [1, 2]), index_row("0", "00", NEWEST, [1, 3, 4])]
+    data_dir = tables_of(hpi_wide=snapshots)
+    for _ in range(2):
+        found = tuples(refresh_mart_incremental(spark, data_dir, str(tmp_path)), "hpi_index", "index_change")
+        assert found == [(1, "same"), (3, "revised"), (4, "new")]
+
+
+def test_a_batch_of_one_series_opens_only_its_own_buckets(spark, tmp_path):
+    def facts(series, day, rate):
+        rows = [(name, date(2020, 1, day), rate, OLD) for name in series]
+        return table(spark, "series_id string, date date, rate double, snapshot_tag string", rows)
+
+    every = [f"s{n}" for n in range(40)]
+    changes = RateChangeTracker(spark, f"{tmp_path}/changes")
+    quarters = QuarterlyRateTracker(spark, f"{tmp_path}/quarters")
+    for job in (changes, quarters):
+        job.apply(facts(every, 1, 1.0).union(facts(every, 3, 3.0)), 0)
+        assert spoil(job.root, keep=lambda rows: "s7" in rows["series_id"].to_pylist()) == 6
+        job.apply(facts(["s7"], 2, 2.0), 1)
+    events = tuples(changes.events.changes([1]), "series_id", "new_rate", "delta_rate")
+    assert events == [("s7", 2, 1), ("s7", 3, 1)]
+    assert tuples(quarters.quarters.changes([1]), "series_id", "policy_obs_count") == [("s7", 3)]
+
+
+def test_a_batch_of_one_segment_opens_only_its_own_buckets(spark, tmp_path, deliver):
+    job = HeadlineTracker(spark, str(tmp_path))
+    deliver(job, "hpi_wide", [index_row(f"r{n}", "00", OLD, [1, 2]) for n in range(40)])
+    for name in ("current_hpi", "headlines"):
+        assert spoil(tmp_path / name, keep=lambda rows: "r7" in rows["region_code"].to_pylist()) == 3
+    deliver(job, "hpi_wide", [index_row("r7", "00", OLD, [1, 5, 6])])
+    assert tuples(job.headlines.changes([1]), "region_code", "hpi_qoq_pct") == [("r7", 200)]
+
+
 def test_a_new_year_without_figures_still_reaches_the_refreshed_mart(spark, tables_of, tmp_path):
     data_dir = tables_of(
         hpi_wide=[index_row("0", "00", OLD, [100])],
@@ -173,6 +256,8 @@ def test_health_counts_an_entry_once_across_batches_and_repeats(spark, tmp_path,
         (date(2024, 1, 31), 1, 0),
         (date(2024, 3, 31), 2, 1),
     ]
+    assert "RocksDB" in (tmp_path / "checkpoints" / "daily_health" / "offsets" / "0").read_text()
+    assert "RocksDB" not in spark.conf.get("spark.sql.streaming.stateStore.providerClass")
 
 
 def test_a_backfill_runs_in_several_batches_and_stores_each_fact_once(spark, odd_dir, tmp_path):
@@ -182,3 +267,24 @@ def test_a_backfill_runs_in_several_batches_and_stores_each_fact_once(spark, odd
     assert len(list((root / "checkpoints" / "fact_policy_rate" / "commits").glob("[0-9]*"))) == 3
     expected = rates.read_rate_facts(spark, odd_dir).where(rates.IS_KEYED)
     assert_same_rows(spark.read.parquet(str(root / "fact_policy_rate")), expected)
+
+
+FEED = [rate_row("A", f"2020-01-0{day}", rate) for day, rate in ((1, "1"), (2, "2"), (2, "2"), (3, "6"))]
+FETCHES = [("a", OLD), ("b", OLD), ("a", LATE), ("c", OLD)]
+EXTRACTS = [index_row(region, "00", tag, [level]) for level, (region, tag) in enumerate(FETCHES)]
+
+
+@pytest.mark.parametrize(
+    ("job", "name", "rows", "column", "expected"),
+    [
+        (stream_rate_ingest, "rate_feed", FEED, "row_count", [4]),
+        (stream_rate_changes, "rate_feed", FEED, "delta_rate", [1, 4]),
+        (stream_quarterly_rates, "rate_feed", FEED, "policy_rate_avg", [3]),
+        (stream_segment_headlines, "hpi_wide", EXTRACTS, "hpi_index", [1, 2, 3]),
+        (stream_run_health, "run_log", [log_entry(n, "t", 0) for n in (1, 2, 2, 3)], "entries", [3]),
+    ],
+)
+def test_a_stream_takes_up_rows_added_later(spark, tables_of, tmp_path, job, name, rows, column, expected):
+    job(spark, tables_of(**{name: rows[:2]}), str(tmp_path))
+    found = job(spark, tables_of(**{name: rows}), str(tmp_path))
+    assert tuples(found, column) == [(value,) for value in expected]
