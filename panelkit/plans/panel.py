@@ -19,7 +19,7 @@ from panelkit.operators.snapshots import known_at
 from panelkit.operators.windows import with_growth
 from panelkit.plans import consumer_prices, rates
 from panelkit.plans.house_prices import INDEX_GROWTH, SEGMENT, SEGMENT_QUARTER, index_levels
-from panelkit.sources.tables import DATASETS, read_dataset
+from panelkit.sources.tables import DATASETS, has_dataset, read_dataset
 
 _FILLED_GROWTH = {
     "hpi_index_qoq_pct": ("hpi_index", 1),
@@ -95,11 +95,14 @@ def _dominant_context(feed: DataFrame) -> DataFrame:
 def read_aligned(
     spark: SparkSession, data_dir: str, datasets: Collection[str] = DATASETS, tag: str | None = None
 ) -> DataFrame:
-    """:func:`align` over the raw tables as known at ``tag``. Only ``datasets`` are read."""
+    """:func:`align` over the raw tables as known at ``tag``.
+
+    Only ``datasets`` are read, and without a table of rates their columns are null.
+    """
     builders = {"hpi": index_levels, "cpi": consumer_prices.deflator, "policy_rate": _dominant_context}
 
     def build(dataset: str) -> DataFrame | None:
-        if dataset not in datasets:
+        if dataset not in datasets or dataset == "policy_rate" and not has_dataset(spark, data_dir, dataset):
             return None
         return builders[dataset](known_at(read_dataset(spark, data_dir, dataset), tag))
 

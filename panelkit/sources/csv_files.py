@@ -12,13 +12,15 @@ from panelkit.functions.delimited import BYTE_ORDER_MARK
 from panelkit.functions.parsing import to_day
 from panelkit.sources import files
 
-# Null is written as an empty field and empty text as "". Padding is kept.
+# Null is written as an empty field and empty text as "". Padding is kept. A field may span lines, so one
+# task reads each file, and files are kept small.
 WRITE_OPTIONS = {
     "header": "true",
     "escape": '"',
     "lineSep": "\n",
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
+    "maxRecordsPerFile": "250000",
 }
 
 # Spark reads "" as null unless null has another spelling; this one is made of Unicode noncharacters.
@@ -68,12 +70,12 @@ def distinct_names(names: Sequence[str]) -> list[str]:
 def read_source_csv(spark: SparkSession, path: str, separator: str | None = None) -> DataFrame:
     """Read a publisher's CSV as text, with any line ending and with or without a byte order mark.
 
-    The separator is detected unless given. Records must not span lines, which lets Spark split
-    one large file over many tasks.
+    The separator is detected unless given, and an empty field is null unless it is quoted. Records may
+    span lines only in a folder of parts, so that Spark can split a single large file over many tasks.
     """
     names, separator = read_header(spark, path, separator)
-    reader = spark.read.schema(text_schema(distinct_names(names)))
-    return reader.csv(path, sep=separator, header=True, escape='"', mode="FAILFAST")
+    reader = spark.read.schema(text_schema(distinct_names(names))).options(**_READ_OPTIONS)
+    return reader.csv(path, sep=separator, multiLine=files.is_folder(spark, path))
 
 
 def read_typed_csv(

@@ -51,6 +51,13 @@ class Warehouse:
         rows.write.mode("overwrite").parquet(self.path(name))
         return self.spark.read.schema(rows.schema).parquet(self.path(name))
 
+    def retract(self, name: str) -> None:
+        """Replace an outdated Parquet copy, if any, by an empty one that never counts as complete."""
+        if files.exists(self.spark, self.path(name)):
+            writer = self.spark.range(0).toDF("retracted").write.mode("overwrite")
+            writer = writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false")
+            writer.parquet(self.path(name))
+
     def write_csv(self, name: str, rows: DataFrame) -> None:
         """Replace the table's CSV files."""
         rows.write.mode("overwrite").options(**WRITE_OPTIONS).csv(self.path(name, "csv"))

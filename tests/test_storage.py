@@ -1,6 +1,7 @@
 """Files and stored tables: exact copies, replacement, and what a stopped write leaves behind."""
 
 import itertools
+from contextlib import ExitStack
 from datetime import date
 from pathlib import Path
 from types import SimpleNamespace
@@ -10,7 +11,9 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
-from panelkit.sources import csv_files, extracts, scratch
+from panelkit.concurrency import run_together
+from panelkit.session import overridden
+from panelkit.sources import csv_files, extracts, files, scratch
 from panelkit.sources.commits import KeyedTable, among
 from panelkit.sources.exports import export_sorted
 from panelkit.sources.landing import FORMATS, LandingArea, MissingSnapshotError
@@ -34,8 +37,28 @@ def failing(df):
 
 
 def test_scratch_tables_lie_in_the_configured_folder(spark):
-    files = scratch.materialize(spark.range(3)).inputFiles()
-    assert files and all(spark.conf.get("spark.checkpoint.dir") in name for name in files)
+    names = scratch.materialize(spark.range(3)).inputFiles()
+    assert names and all(spark.conf.get("spark.checkpoint.dir") in name for name in names)
+
+
+def test_only_scratch_tables_made_in_the_block_are_removed_with_it(spark):
+    def exists(stored):
+        return files.exists(spark, stored.inputFiles()[0])
+
+    before = scratch.materialize(spark.range(3))
+    with scratch.temporary_tables(spark):
+        (inside,) = run_together(spark, lambda: scratch.materialize(before))
+        assert exists(inside)
+    assert exists(before) and not exists(inside)
+
+
+def test_overlapping_overrides_restore_the_original_setting(spark):
+    first, second = (overridden(spark, {"panelkit.example": "on"}) for _ in range(2))
+    with ExitStack() as stack:
+        with first:
+            stack.enter_context(second)
+        assert spark.conf.get("panelkit.example") == "on"
+    assert spark.conf.get("panelkit.example", None) is None
 
 
 def test_a_cluster_must_name_its_shared_folder():
@@ -144,19 +167,28 @@ def test_an_export_is_in_order_across_its_files_and_replaces_the_last(spark, war
     assert tuples(export.numbered()) == [(n + 1, n) for n in range(1000)]
 
 
+def test_an_export_without_parquet_leaves_no_stale_copy(spark, warehouse):
+    export_sorted(spark.range(3), warehouse, "numbers", ["id"])
+    assert export_sorted(spark.range(1), warehouse, "numbers", ["id"], parquet=False).rows.count() == 1
+    assert not warehouse.has("numbers")
+    assert spark.read.parquet(warehouse.path("numbers")).count() == 0
+
+
 SCHEMA = "key string, x int"
 
 
 def test_a_keyed_table_follows_its_commits_across_compactions(spark, tmp_path):
-    stored = KeyedTable(spark, str(tmp_path), SCHEMA, ["key"], fan_in=2)
+    stored = KeyedTable(spark, str(tmp_path), SCHEMA, ["key"], bucket_by=["key"], fan_in=2)
     states = [{"a": 1, "b": None}, {"a": 2, "b": None, "c": 3}, {"c": 3}, {}, {"a": 1}]
     for number, state in enumerate(states):
         stored.replace(number, table(spark, SCHEMA, state.items()))
 
     assert [dict(stored.read(as_of=number).collect()) for number in range(len(states))] == states
     assert tuples(stored.changes([1])) == [("a", 2), ("c", 3)]
-    folders = {Path(name).parts[-3:-1] for name in stored.read().inputFiles()}
+    folders = {Path(name).parts[-4:-2] for name in stored.read().inputFiles()}
     assert folders == {("tier2", "commit=3"), ("tier0", "commit=4")}
+    superseded = ["/".join(Path(folder).parts[-2:]) for folder in stored.superseded_folders()]
+    assert superseded == [*[f"tier0/commit={n}" for n in range(3)], "tier1/commit=1", "tier1/commit=3"]
 
 
 def test_replacing_leaves_keys_outside_the_scope_alone(spark, tmp_path):
