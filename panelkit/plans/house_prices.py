@@ -14,9 +14,11 @@ from pyspark.sql import functions as F
 from panelkit.functions.measures import percent_change
 from panelkit.functions.periods import period_start, quarter_number
 from panelkit.operators import reshape
+from panelkit.operators.joins import lookup_join
 from panelkit.operators.reshape import CELLS, QUARTERLY, PeriodColumn
 from panelkit.operators.snapshots import TAG, cells_by_snapshot, current_cells, newest_rows
 from panelkit.operators.windows import along, with_growth
+from panelkit.sources.scratch import materialize
 from panelkit.sources.tables import read_dataset
 
 SEGMENT = ["region_code", "boligtype_code"]
@@ -86,10 +88,17 @@ def pivot_levels(figures: DataFrame, names: Mapping[str, str] = INDEX_COLUMNS) -
 
 
 def levels_from_facts(facts: DataFrame) -> DataFrame:
-    """:func:`index_levels` from the fact table, whose few series stem from the extract's headers."""
-    series = facts.agg(F.sort_array(F.collect_set("series"))).first()[0]
+    """:func:`index_levels` from the fact table, whose few series stem from the extract's headers.
+
+    Each segment's newest tag is found first, so superseded snapshots never reach the pivot.
+    """
+    figures = in_segments(facts)
+    summary = F.max(TAG).alias(TAG), F.collect_set("series").alias("series")
+    newest = materialize(figures.groupBy(*SEGMENT).agg(*summary))
+    series = newest.select(F.explode("series")).agg(F.sort_array(F.collect_set("col"))).first()[0]
     names = {name: INDEX_COLUMNS.get(name, name) for name in [*INDEX_COLUMNS, *series]}
-    return pivot_levels(in_segments(facts), names).drop(TAG)
+    latest = lookup_join(figures, newest.drop("series"), [*SEGMENT, TAG], "inner")
+    return reshape.pivot_series(latest, SEGMENT_QUARTER, names).where(HAS_INDEX)
 
 
 def with_index_growth(levels: DataFrame) -> DataFrame:

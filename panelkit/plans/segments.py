@@ -14,6 +14,7 @@ from panelkit.operators.windows import along, periods_ago, so_far, with_growth
 from panelkit.plans.house_prices import SEGMENT, hpi_growth, hpi_levels, plain_levels
 from panelkit.plans.panel import read_aligned, read_measures
 from panelkit.sources.extracts import WHOLE_COUNTRY
+from panelkit.sources.scratch import materialize
 from panelkit.sources.tables import read_dataset
 
 ALL_DWELLINGS = 0
@@ -27,11 +28,11 @@ def coverage(levels: DataFrame) -> DataFrame:
     adjusted_from = F.min(F.when(F.isnotnull("hpi_sa_index"), F.col("quarter_start")))
     nulls = {f"{name}_null_rows": quality.null_count(name) for name in ("hpi_index", "hpi_sa_index")}
     extras = {**nulls, "first_sa_quarter_start": adjusted_from}
-    segments = quality.coverage(
-        levels, SEGMENT, "quarter_start", "n_quarters", *[c.alias(name) for name, c in extras.items()]
-    )
+    figures = [figure.alias(name) for name, figure in extras.items()]
+    figures.append(F.collect_list("quarter_start").alias("starts"))
+    segments = materialize(quality.coverage(levels, SEGMENT, "quarter_start", "n_quarters", *figures))
     span = quarter_number("max_quarter_start") - quarter_number("min_quarter_start") + 1
-    all_quarters = levels.agg(F.count_distinct("quarter_start")).scalar()
+    all_quarters = segments.select(F.explode("starts")).agg(F.count_distinct("col")).scalar()
     return segments.select(
         *SEGMENT,
         "n_quarters",
