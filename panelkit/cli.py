@@ -17,6 +17,7 @@ from panelkit import models, plans, streaming
 from panelkit.plans import mart, rebuild, report, transform
 from panelkit.session import cluster_session, local_session
 from panelkit.sources.extracts import import_folder
+from panelkit.sources.scratch import temporary_tables
 from panelkit.sources.tables import DATASETS
 from panelkit.sources.workspace import Workspace
 
@@ -40,9 +41,12 @@ def find_jobs() -> dict[str, Callable[..., DataFrame]]:
     return {name: job for module in modules for name, job in inspect.getmembers(module, _is_job)}
 
 
+def _prefixes(options: argparse.Namespace) -> dict[str, str]:
+    return {dataset: getattr(options, f"{dataset}_prefix") for dataset in DATASETS}
+
+
 def _import_files(workspace: Workspace, options: argparse.Namespace) -> None:
-    prefixes = {dataset: getattr(options, f"{dataset}_prefix") for dataset in DATASETS}
-    for path in import_folder(workspace.raw, options.folder, prefixes):
+    for path in import_folder(workspace.raw, options.folder, _prefixes(options)):
         _log.info("Landed %s", path)
 
 
@@ -51,8 +55,13 @@ def _transform(workspace: Workspace, options: argparse.Namespace) -> None:
     run.validation_records().show(truncate=False)
 
 
+def _snapshot(workspace: Workspace, options: argparse.Namespace) -> None:
+    choice = options.folder, options.tag, options.series, _prefixes(options)
+    mart.summarize(transform.transform_snapshot(workspace, *choice)).show()
+
+
 def _mart(workspace: Workspace, options: argparse.Namespace) -> None:
-    table = mart.publish(workspace)
+    table = mart.publish(workspace, build=options.build and options.build.read_text(encoding="utf-8"))
     workspace.reports.read("mart_summary").show()
     if options.validate:
         mart.validate(workspace, table).show(vertical=True)
@@ -60,7 +69,7 @@ def _mart(workspace: Workspace, options: argparse.Namespace) -> None:
         report.answer_all(table, workspace.reports).show(truncate=False)
     for path in options.sql:
         workspace.spark.sql(path.read_text(encoding="utf-8")).show(truncate=False)
-    mart.export(workspace, table, parquet=not options.no_parquet)
+    mart.export(workspace, table, not options.no_parquet, options.export_dir, options.export_name)
 
 
 def _rebuild(workspace: Workspace, options: argparse.Namespace) -> None:
@@ -92,20 +101,29 @@ def build_parser() -> argparse.ArgumentParser:
 
     importing = command("import", _import_files, "land files named <prefix>_<tag>.csv or .parquet")
     importing.add_argument("folder")
-    for dataset in DATASETS:
-        importing.add_argument(f"--{dataset.replace('_', '-')}-prefix", default=dataset)
 
     transforming = command("transform", _transform, "store the fact tables and the panel")
     transforming.add_argument("--data-dir", help="folder of raw tables; by default the landed files")
     transforming.add_argument("--stage", choices=[*transform.STAGES, "all"], default="all")
     transforming.add_argument("--tag", help="ignore later snapshots")
-    transforming.add_argument("--series", help="rate series to use in place of the most observed one")
+
+    single = command("snapshot", _snapshot, "transform exactly one snapshot, which every dataset must have")
+    single.add_argument("--folder", help="folder of publishers' files; by default the landed ones")
+    single.add_argument("--tag", help="by default the greatest")
+    for with_files in (importing, single):
+        for dataset in DATASETS:
+            with_files.add_argument(f"--{dataset.replace('_', '-')}-prefix", default=dataset)
+    for with_panel in (transforming, single):
+        with_panel.add_argument("--series", help="rate series to use in place of the most observed one")
 
     publishing = command("mart", _mart, "publish and export the mart from the stored panel")
+    publishing.add_argument("--build", type=Path, help="file with a query that defines the mart")
     publishing.add_argument("--validate", action="store_true", help="run the quality checks")
     publishing.add_argument("--report", action="store_true", help="answer the analyst questions")
     publishing.add_argument("--sql", type=Path, nargs="+", default=[], help="files of one statement each")
     publishing.add_argument("--no-parquet", action="store_true", help="export only CSV")
+    publishing.add_argument("--export-dir", help="by default the workspace's exports folder")
+    publishing.add_argument("--export-name", default=mart.MART, help="gives <name>.csv and <name>.parquet")
 
     rebuilding = command("rebuild", _rebuild, "run every stage, or resume a stopped rebuild")
     rebuilding.add_argument("data_dir")
@@ -124,4 +142,5 @@ def main(arguments: Sequence[str] | None = None) -> None:
     logging.basicConfig(format="%(levelname)s %(message)s")
     logging.getLogger("panelkit").setLevel(logging.INFO)
     spark = local_session(options.cores) if options.cores else cluster_session()
-    options.action(Workspace(spark, options.workspace), options)
+    with temporary_tables(spark):
+        options.action(Workspace(spark, options.workspace), options)

@@ -13,6 +13,7 @@ from panelkit.operators.snapshots import TAG
 from panelkit.sources import files
 from panelkit.sources.csv_files import distinct_names, read_header, read_source_csv
 from panelkit.sources.landing import FORMATS, LandingArea, MissingSnapshotError
+from panelkit.sources.tables import DATASETS
 
 # For each raw column, the publishers' headers for it, most preferred first. Case matters.
 DAY_HEADERS = ("TIME_PERIOD", "Date", "date")
@@ -43,6 +44,9 @@ RATE_HEADERS = {
 # The region code of the whole country, which is what an index extract without regions covers.
 WHOLE_COUNTRY = "0"
 
+# How the names of each dataset's files start, unless the caller says otherwise.
+PREFIXES = {dataset: dataset for dataset in DATASETS}
+
 _VALUE_HEADER = re.compile(r"(.+) ([0-9]{4}(?:K[1-4])?)")
 _TAG_GLOB = "[0-9]" * 8 + "_" + "[0-9]" * 4
 _TAG_LENGTH = len("YYYYMMDD_HHMM")
@@ -80,19 +84,33 @@ def read_extract(spark: SparkSession, path: str, tag: str) -> DataFrame:
     return rows.select(*text_columns(rows, rows.columns)).withColumns(added)
 
 
-def import_folder(area: LandingArea, folder: str, prefixes: Mapping[str, str]) -> list[str]:
-    """Land the files named ``<prefix>_<tag>.parquet`` or else ``.csv``, and return their paths.
+def _files_by_tag(spark: SparkSession, folder: str, prefix: str) -> dict[str, str]:
+    """The path of ``<prefix>_<tag>.parquet``, or else of the ``.csv``, for each tag."""
+    return {
+        path.removesuffix(f".{file_format}")[-_TAG_LENGTH:]: path
+        for file_format in reversed(FORMATS)
+        for path in files.matching(spark, f"{folder}/{prefix}_{_TAG_GLOB}.{file_format}")
+    }
+
+
+def snapshot_files(
+    spark: SparkSession, folder: str, tag: str | None = None, prefixes: Mapping[str, str] = PREFIXES
+) -> tuple[str, dict[str, str]]:
+    """The tag, by default the greatest in any file name, and each dataset's file at exactly that tag."""
+    tag = tag or max(_files_by_tag(spark, folder, "*"), default=None)
+    if tag is None:
+        raise MissingSnapshotError(f"{folder} has no file named <prefix>_YYYYMMDD_HHMM.csv or .parquet")
+    paths = {dataset: _files_by_tag(spark, folder, prefix).get(tag) for dataset, prefix in prefixes.items()}
+    if lacking := [dataset for dataset, path in paths.items() if path is None]:
+        raise MissingSnapshotError(f"{folder} has no snapshot {tag} of {', '.join(lacking)}")
+    return tag, paths
+
 
-    ``prefixes`` gives the start of the file names for each dataset.
-    """
+def import_folder(area: LandingArea, folder: str, prefixes: Mapping[str, str] = PREFIXES) -> list[str]:
+    """Land the files named ``<prefix>_<tag>.parquet`` or else ``.csv``, and return their paths."""
     imported = []
     for dataset, prefix in prefixes.items():
-        by_tag = {
-            path.removesuffix(f".{file_format}")[-_TAG_LENGTH:]: path
-            for file_format in reversed(FORMATS)
-            for path in files.matching(area.spark, f"{folder}/{prefix}_{_TAG_GLOB}.{file_format}")
-        }
-        for tag, path in sorted(by_tag.items()):
+        for tag, path in sorted(_files_by_tag(area.spark, folder, prefix).items()):
             area.land(dataset, read_extract(area.spark, path, tag))
             imported.append(path)
     if not imported:
