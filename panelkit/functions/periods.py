@@ -23,7 +23,7 @@ def split_header(header: ColumnOrName, separator: str) -> tuple[Column, Column]:
 def normalize_quarter(code: ColumnOrName) -> Column:
     """A source's quarter code such as ``1992K1`` as the label ``1992Q1``; null for other text."""
     code = as_column(code)
-    return F.when(code.rlike(r"\A[0-9]{4}[Kk][1-4]\z"), F.overlay(code, F.lit("Q"), 5))
+    return F.when(code.rlike(r"\A[0-9]{4}K[1-4]\z"), F.overlay(code, F.lit("Q"), 5))
 
 
 def period_start(code: ColumnOrName) -> Column:

@@ -1,61 +1,77 @@
-"""The mart built directly from downloaded responses.
-
-Unlike a row of the wide tables, a response covers only the periods that were asked for. A newer one
-therefore replaces just the figures that it mentions.
-"""
+"""The whole way from downloaded responses to the checked and exported mart."""
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from panelkit.concurrency import run_together
-from panelkit.functions.periods import normalize_quarter
+from panelkit.functions.periods import quarter_label
 from panelkit.operators.reshape import pivot_series
 from panelkit.operators.snapshots import TAG, current_values
-from panelkit.plans import downloads, rates
+from panelkit.plans import mart, rates
 from panelkit.plans.consumer_prices import deflator_from_facts
-from panelkit.plans.house_prices import HAS_INDEX, INDEX_COLUMNS, SEGMENT, SEGMENT_QUARTER, in_segments
-from panelkit.plans.panel import align, build_mart, build_panel
-from panelkit.sources.extracts import ID_HEADERS, WHOLE_COUNTRY
-from panelkit.sources.scratch import materialize
-
-
-def downloaded_levels(headed: DataFrame) -> DataFrame:
-    """The current index levels in house price downloads. One without regions covers the country."""
-    by_region = F.arrays_overlap("column_names", F.lit(list(ID_HEADERS["region_code"])))
-    cells = downloads.wide_cells(headed.withColumn("by_region", by_region), "by_region").withColumns(
-        {
-            "region_code": F.when(F.col("by_region"), F.col("region_code")).otherwise(WHOLE_COUNTRY),
-            "series": F.lower("series"),
-            "quarter": normalize_quarter("time_period"),
-            "quarter_start": F.col("period_start"),
-        }
-    )
-    figures = current_values(in_segments(cells), [*SEGMENT_QUARTER, "series"], "value")
-    # One shuffle by segment serves both the pivot and the growth windows after it.
-    return pivot_series(figures.repartition(*SEGMENT), SEGMENT_QUARTER, INDEX_COLUMNS).where(HAS_INDEX)
+from panelkit.plans.downloads import acquire
+from panelkit.plans.figures import CURRENT_FIGURES, store_figures
+from panelkit.plans.house_prices import HAS_INDEX, INDEX_COLUMNS, SEGMENT, SEGMENT_QUARTER
+from panelkit.plans.panel import align
+from panelkit.plans.transform import Run, greatest_tag, store_panel
+from panelkit.sources.workspace import Workspace
+
 
+def levels_of(figures: DataFrame) -> DataFrame:
+    """The index levels in current figures. The case of a series' name does not matter."""
+    quarter = {"quarter": quarter_label("period_start"), "quarter_start": F.col("period_start")}
+    cells = figures.where("dataset = 'hpi'").withColumns({"series": F.lower("series"), **quarter})
+    # One shuffle by segment serves both aggregations and the growth windows after them.
+    cells = cells.where(F.col("series").isin(*INDEX_COLUMNS)).repartition(*SEGMENT)
+    current = current_values(cells, [*SEGMENT_QUARTER, "series"], "value")
+    return pivot_series(current, SEGMENT_QUARTER, INDEX_COLUMNS).where(HAS_INDEX)
 
-def downloaded_deflator(headed: DataFrame) -> DataFrame:
-    """The quarterly deflator of consumer price downloads."""
+
+def deflator_of(figures: DataFrame) -> DataFrame:
+    """The quarterly deflator in current figures."""
     named = {"series": F.lower("series"), "year": F.year("period_start")}
-    return deflator_from_facts(downloads.wide_cells(headed).withColumns(named))
+    return deflator_from_facts(figures.where("dataset = 'cpi'").withColumns(named))
+
+
+def rates_of(figures: DataFrame) -> DataFrame:
+    """The daily rates in current figures."""
+    daily = figures.where("dataset = 'policy_rate'")
+    return daily.selectExpr("series AS series_id", "period_start AS date", "value AS rate", TAG)
+
 
+def series_outside_mart(figures: DataFrame, benchmark: rates.Benchmark) -> DataFrame:
+    """The series that are stored but have no column in the mart, with their number of figures."""
+    dataset, series = F.col("dataset"), F.col("series")
+    other_index = (dataset == "hpi") & ~F.lower(series).isin(*INDEX_COLUMNS)
+    other_rate = (dataset == "policy_rate") & ~series.eqNullSafe(benchmark.series_id)
+    return figures.where(other_index | other_rate).groupBy(dataset, series).agg(F.count("*").alias("figures"))
 
-def downloaded_rate_context(headed: DataFrame) -> DataFrame:
-    """The quarterly summary of the most observed series in rate downloads."""
-    facts = rates.rate_facts(downloads.rate_records(headed))
-    parsed_once = materialize(facts.select(*rates.SERIES_DAY, "rate", TAG))
-    return rates.rate_context(parsed_once, rates.choose_benchmark(parsed_once))
 
+def mart_from_downloads(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, build: str | None = None
+) -> DataFrame:
+    """Acquire, transform, publish, validate and export, each from what the step before stored.
 
-def mart_from_downloads(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The quarterly mart from unparsed responses, without any raw table in between."""
-    parts = run_together(
+    Whatever does not reach the mart is in the workspace's reports: bad lines, unusable cells, downloads
+    without cells, and other series. A ``build`` query defines the mart in place of the standard one.
+    """
+    workspace = Workspace(spark, output_dir)
+    figures = store_figures(workspace, acquire(workspace, data_dir))
+    benchmark = rates.choose_benchmark(rates_of(figures))
+    context = rates.rate_context(rates_of(figures), benchmark)
+    aligned = align(levels_of(figures), deflator_of(figures), context)
+    run = Run(workspace, data_dir, greatest_tag([figures]))
+    unused = series_outside_mart(figures, benchmark)
+    run_together(
         spark,
-        lambda: downloaded_levels(downloads.read_downloads(spark, data_dir, "hpi")),
-        lambda: downloaded_deflator(downloads.read_downloads(spark, data_dir, "cpi")),
-        lambda: downloaded_rate_context(downloads.read_downloads(spark, data_dir, "policy_rate")),
+        lambda: store_panel(run, aligned, benchmark.series_id, [CURRENT_FIGURES]),
+        lambda: workspace.reports.report("series_outside_mart", unused, logging.INFO),
     )
-    return build_mart(build_panel(align(*parts)))
+    table = mart.publish(workspace, build=build)
+    run_together(spark, lambda: mart.validate(workspace, table), lambda: mart.export(workspace, table))
+    run.finish("export")
+    return workspace.tables.read(mart.MART)

@@ -2,30 +2,30 @@
 
 from panelkit.functions.parsing_sql import quarter_of
 from panelkit.plans.consumer_prices_sql import deflator_of
-from panelkit.plans.downloads_sql import DOWNLOAD_TABLES, MANIFEST, WIDE_CELLS, field
+from panelkit.plans.downloads_sql import DOWNLOAD_TABLES, field
+from panelkit.plans.figures_sql import CURRENT_FIGURES
 from panelkit.plans.panel_sql import mart_of, panel_of
 from panelkit.sources.extracts import RATE_HEADERS
 
-_CELLS = f"FROM ({WIDE_CELLS}) JOIN ({MANIFEST}) USING (download_id, dataset)"
 _CURRENT_VALUE = "first(value ORDER BY snapshot_tag DESC, value NULLS LAST) AS value"
 
 _LEVELS = f"""
-SELECT region AS region_code, kind AS boligtype_code, {quarter_of("period_start")} AS quarter,
+SELECT region_code, boligtype_code, {quarter_of("period_start")} AS quarter,
        period_start AS quarter_start, min(value) FILTER (name = 'boligindeks') AS hpi_index,
        min(value) FILTER (name = 'sesjustboligindeks') AS hpi_sa_index
-FROM (SELECT if('Region' IN column_names, region_code, '0') AS region,
-             TRY_CAST(boligtype_code AS INT) AS kind, lower(series) AS name, period_start, {_CURRENT_VALUE}
-      {_CELLS} WHERE dataset = 'hpi' AND regexp_full_match(boligtype_code, '[0-9]{{1,9}}') GROUP BY ALL)
-WHERE region IS NOT NULL GROUP BY ALL HAVING coalesce(hpi_index, hpi_sa_index) IS NOT NULL"""
+FROM (SELECT region_code, boligtype_code, lower(series) AS name, period_start, {_CURRENT_VALUE}
+      FROM figures WHERE dataset = 'hpi' GROUP BY ALL)
+GROUP BY ALL HAVING coalesce(hpi_index, hpi_sa_index) IS NOT NULL"""
 
 _PRICES = f"""
 SELECT group_code, maaned_code, lower(series) AS name, year(period_start) AS year, {_CURRENT_VALUE}
-{_CELLS} WHERE dataset = 'cpi' GROUP BY ALL"""
+FROM figures WHERE dataset = 'cpi' GROUP BY ALL"""
 
 _FEED_COLUMNS = ", ".join(f"{field(*headers)} AS {name}" for name, headers in RATE_HEADERS.items())
 
 DOWNLOADED_MART = f"""
-WITH rate_feed AS (
+WITH figures AS ({CURRENT_FIGURES}),
+rate_feed AS (
     WITH {DOWNLOAD_TABLES}
     SELECT {_FEED_COLUMNS}, snapshot_tag
     FROM records JOIN feed_downloads USING (download_id, dataset) WHERE good AND dataset = 'policy_rate')

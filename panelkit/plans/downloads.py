@@ -16,12 +16,13 @@ from panelkit.functions import delimited
 from panelkit.functions.delimited import field_at, field_position
 from panelkit.functions.parsing import to_day, to_number
 from panelkit.functions.periods import period_start, split_header
-from panelkit.operators.execution import evaluate_once, is_clustered, spread
+from panelkit.operators.execution import cached, evaluate_once, is_clustered, spread
 from panelkit.operators.joins import broadcast_if_small
 from panelkit.operators.snapshots import TAG
 from panelkit.plans.rates import parsed_columns
 from panelkit.sources.commits import COMMIT, CommitTable
 from panelkit.sources.extracts import DAY_HEADERS, ID_HEADERS, RATE_HEADERS
+from panelkit.sources.scratch import materialize
 from panelkit.sources.tables import read_table
 from panelkit.sources.workspace import Workspace
 
@@ -29,7 +30,9 @@ _SNAPSHOT = ["dataset", TAG]
 _DOWNLOAD = ["download_id", *_SNAPSHOT]
 _MANIFEST_SCHEMA = """download_id bigint, dataset string, snapshot_tag string, status string,
     separator string, row_count bigint, bad_lines bigint, column_count int,
-    column_names array<string>, warning string"""
+    column_names array<string>, warning string, time_min_code string, time_max_code string,
+    regions array<string>"""
+_MANIFEST_NOTES = ("warning", "time_min_code", "time_max_code", "regions")
 _LINES_SCHEMA = """download_id bigint, line_no int, column_names array<string>,
     fields array<string>, dataset string, snapshot_tag string"""
 _QUARANTINE_SCHEMA = "download_id bigint, line_no int, line string, reason string"
@@ -39,7 +42,7 @@ _VALUE_HEADERS = {"hpi": r"(?s). [0-9]{4}K[1-4]\z", "cpi": r"(?s). [0-9]{4}\z"}
 _TIME_HEADERS = ("Tid", *DAY_HEADERS)
 
 
-def read_headers(downloads: DataFrame) -> DataFrame:
+def _read_headers(downloads: DataFrame) -> DataFrame:
     """Add each download's ``status`` and ``lines``, and if landed its separator and column names."""
     answered = F.col("http_status") == 200
     split = evaluate_once(downloads, lines=F.when(answered, delimited.text_lines("body")))
@@ -56,54 +59,66 @@ def read_headers(downloads: DataFrame) -> DataFrame:
             "status": F.when(landed, "landed").when(F.isnull("lines"), "failed").otherwise("empty"),
             "separator": F.when(landed, F.col("separator")),
             "column_count": F.array_size("column_names"),
-            "line_count": F.array_size("lines") - 1,
         }
     )
 
 
-def data_lines(headed: DataFrame, keep_empty: bool = False) -> DataFrame:
+def parse_bodies(downloads: DataFrame) -> DataFrame:
+    """Replace each ``body`` by a ``status``, and if landed by its separator, column names and ``records``.
+
+    A record is a data line split into fields. Only a bad one keeps its text.
+    """
+
+    def record(fields: Column, index: Column) -> Column:
+        good = F.array_size(fields).eqNullSafe(F.col("column_count"))
+        line = F.when(~good, F.get("lines", index + 1)).alias("line")
+        return F.struct((index + 1).alias("line_no"), fields.alias("fields"), good.alias("good"), line)
+
+    after_header = F.when(F.col("status") == "landed", F.slice("lines", 2, F.array_size("lines")))
+    split = F.transform(after_header, lambda line: delimited.split_fields(line, "separator"))
+    return evaluate_once(_read_headers(downloads), records=F.transform(split, record)).drop("lines")
+
+
+def data_lines(parsed: DataFrame, keep_empty: bool = False) -> DataFrame:
     """One row per data line of the landed downloads, with its ``fields`` and whether it is ``good``.
 
     With ``keep_empty``, a download without data lines keeps one row that is not good.
     """
-    explode = F.posexplode_outer if keep_empty else F.posexplode
-    after_header = F.slice("lines", 2, F.array_size("lines"))
-    lines = headed.where("status = 'landed'").select("*", explode(after_header).alias("line_no", "line"))
-    split = evaluate_once(lines.drop("lines"), fields=delimited.split_fields("line", "separator"))
-    good = F.array_size("fields").eqNullSafe(F.col("column_count"))
-    return split.withColumns({"line_no": F.col("line_no") + 1, "good": good})
+    inline = F.inline_outer if keep_empty else F.inline
+    return parsed.where("status = 'landed'").select("*", inline("records")).drop("records")
 
 
-def bad_lines(headed: DataFrame) -> DataFrame:
+def bad_lines(parsed: DataFrame) -> DataFrame:
     """The lines that cannot be used, as they arrived, with the reason."""
     reason = F.when(F.isnull("fields"), "open_quote").otherwise("field_count").alias("reason")
-    return data_lines(headed).where("NOT good").select("download_id", "line_no", "line", reason)
+    return data_lines(parsed).where("NOT good").select("download_id", "line_no", "line", reason)
+
+
+def is_value_header(name: Column) -> Column:
+    """Whether a header names a series and a period of the row's ``dataset``."""
+    quarterly, annual = (name.rlike(pattern) for pattern in _VALUE_HEADERS.values())
+    return F.when(F.col("dataset") == "hpi", quarterly).when(F.col("dataset") == "cpi", annual)
 
 
-def _good_records(headed: DataFrame, headers: dict[str, tuple[str, ...]]) -> DataFrame:
+def _good_records(parsed: DataFrame, headers: dict[str, tuple[str, ...]]) -> DataFrame:
     places = {name: field_position("column_names", *options) for name, options in headers.items()}
-    lines = data_lines(headed.withColumns(places)).where("good")
+    lines = data_lines(parsed.withColumns(places)).where("good")
     return lines.withColumns({name: field_at("fields", name) for name in headers})
 
 
-def _with_value_headers(headed: DataFrame) -> DataFrame:
-    quarterly = F.col("dataset") == "hpi"
-
+def _with_value_headers(parsed: DataFrame) -> DataFrame:
     def describe(name: Column) -> Column:
         series, period = split_header(name, " ")
-        matches = F.when(quarterly, name.rlike(_VALUE_HEADERS["hpi"])).otherwise(
-            name.rlike(_VALUE_HEADERS["cpi"])
-        )
         parts = series.alias("series"), period.alias("time_period")
-        return F.when(matches, F.struct(*parts, period_start(period).alias("period_start")))
+        return F.when(is_value_header(name), F.struct(*parts, period_start(period).alias("period_start")))
 
-    wide = headed.where(F.col("dataset").isin(*_VALUE_HEADERS))
+    wide = parsed.where(F.col("dataset").isin(*_VALUE_HEADERS))
     return wide.withColumn("headers", F.transform("column_names", describe))
 
 
-def wide_cells(headed: DataFrame, *carried: str) -> DataFrame:
+def wide_cells(parsed: DataFrame, *carried: str) -> DataFrame:
     """One row per good line and value column of the index downloads, with any ``carried`` columns."""
-    lines = _good_records(_with_value_headers(headed), ID_HEADERS)
+    lines = _good_records(_with_value_headers(parsed), ID_HEADERS)
     cell = F.posexplode(F.arrays_zip("headers", "fields")).alias("position", "cell")
     cells = lines.select(*_DOWNLOAD, "line_no", *ID_HEADERS, *carried, cell)
     return cells.where("cell.headers IS NOT NULL").select(
@@ -119,23 +134,23 @@ def wide_cells(headed: DataFrame, *carried: str) -> DataFrame:
     )
 
 
-def without_value_columns(headed: DataFrame) -> DataFrame:
+def without_value_columns(parsed: DataFrame) -> DataFrame:
     """The landed index downloads in which no header names a series and a period."""
     unusable = F.forall("headers", lambda header: header.isNull())
     error = F.lit("no header names a series and a period").alias("error")
-    return _with_value_headers(headed).where(unusable).select(*_DOWNLOAD, "column_names", error)
+    return _with_value_headers(parsed).where(unusable).select(*_DOWNLOAD, "column_names", error)
 
 
-def rate_records(headed: DataFrame) -> DataFrame:
+def rate_records(parsed: DataFrame) -> DataFrame:
     """The good lines of the rate downloads, as text in the columns of the raw rate feed."""
-    records = _good_records(headed.where("dataset = 'policy_rate'"), RATE_HEADERS)
+    records = _good_records(parsed.where("dataset = 'policy_rate'"), RATE_HEADERS)
     return records.select("download_id", "line_no", *RATE_HEADERS, TAG)
 
 
-def profiles(headed: DataFrame) -> DataFrame:
+def profiles(parsed: DataFrame) -> DataFrame:
     """Per landed download: its rows, range of time codes, regions and share of readable dates."""
     time_place = field_position("column_names", *_TIME_HEADERS)
-    described = headed.withColumns(
+    described = parsed.withColumns(
         {
             "time_place": time_place,
             "time_column": F.get("column_names", time_place),
@@ -189,7 +204,7 @@ class DownloadArchive:
             self._land(spread(downloads).join(new_ids, "download_id", "left_semi"), clustered)
 
     def manifest(self) -> DataFrame:
-        """One row per download, with a ``warning`` unless it was landed."""
+        """One row per download, with its time range and regions, or a ``warning`` if it was not landed."""
         return self._manifest.read().drop(COMMIT)
 
     def lines(self) -> DataFrame:
@@ -202,69 +217,93 @@ class DownloadArchive:
 
     def _land(self, new: DataFrame, clustered: bool) -> None:
         number = self._manifest.next_number()
-        headed = read_headers(new)
-        by_snapshot = headed if clustered else headed.hint("rebalance", *_SNAPSHOT)
-        good = data_lines(by_snapshot).where("good").select(*_DOWNLOAD, "line_no", "column_names", "fields")
-        run_together(
-            self._spark,
-            lambda: self._lines.write(number, good, _SNAPSHOT),
-            lambda: self._quarantine.write(number, bad_lines(headed)),
-        )
-        self._manifest.write(number, self._describe(headed, self._quarantine.read([number])))
+        with cached(parse_bodies(new)) as parsed:
+            by_snapshot = parsed if clustered else parsed.hint("rebalance", *_SNAPSHOT)
+            good = data_lines(by_snapshot).where("good")
+            good = good.select(*_DOWNLOAD, "line_no", "column_names", "fields")
+            run_together(
+                self._spark,
+                lambda: self._lines.write(number, good, _SNAPSHOT),
+                lambda: self._quarantine.write(number, bad_lines(parsed)),
+            )
+            self._manifest.write(number, self._describe(parsed))
 
     @staticmethod
-    def _describe(headed: DataFrame, quarantined: DataFrame) -> DataFrame:
+    def _describe(parsed: DataFrame) -> DataFrame:
+        """The time range is that of the value headers if there are any, and else that of the time column."""
+
+        def values_at(place: str) -> Column:
+            values = F.array_compact(F.transform("good", lambda fields: field_at(fields, place)))
+            return F.when(F.isnotnull(place), values)
+
         status = F.col("status")
-        bad = F.when(status == "landed", F.coalesce("count", F.lit(0)))
         warning = (
             F.when(status == "empty", "the response has no header")
             .when(F.isnull("http_status"), "the source did not answer")
             .when(status == "failed", F.format_string("no data with HTTP status %d", "http_status"))
         )
-        return headed.join(quarantined.groupBy("download_id").count(), "download_id", "left").select(
+        value_headers = F.filter("column_names", is_value_header)
+        described = evaluate_once(
+            parsed,
+            good=F.filter("records", lambda record: record["good"])["fields"],
+            periods=F.transform(value_headers, lambda name: split_header(name, " ")[1]),
+            time_place=field_position("column_names", *_TIME_HEADERS),
+            region_place=field_position("column_names", *ID_HEADERS["region_code"]),
+        )
+        times = F.when(F.array_size("periods") > 0, F.col("periods")).otherwise(values_at("time_place"))
+        row_count = F.array_size("good").cast("bigint")
+        return described.select(
             *_DOWNLOAD,
             status,
             "separator",
-            (F.col("line_count") - bad).alias("row_count"),
-            bad.alias("bad_lines"),
+            row_count.alias("row_count"),
+            (F.array_size("records") - row_count).alias("bad_lines"),
             "column_count",
             "column_names",
             warning.alias("warning"),
+            F.array_min(times).alias("time_min_code"),
+            F.array_max(times).alias("time_max_code"),
+            F.sort_array(F.array_distinct(values_at("region_place"))).alias("regions"),
         )
 
 
 def read_downloads(spark: SparkSession, data_dir: str, *datasets: str) -> DataFrame:
-    """:func:`read_headers` of the responses in ``data_dir``, for some datasets or for all."""
+    """:func:`parse_bodies` of the responses in ``data_dir``, for some datasets or for all."""
     downloads = read_table(spark, data_dir, "feed_downloads")
     chosen = downloads.where(F.col("dataset").isin(*datasets)) if datasets else downloads
-    return read_headers(spread(chosen))
+    return parse_bodies(spread(chosen))
+
+
+def acquire(workspace: Workspace, data_dir: str) -> DownloadArchive:
+    """The workspace's archive, after landing the responses in ``data_dir`` that it did not have."""
+    archive = DownloadArchive(workspace.spark, f"{workspace.root}/downloads")
+    archive.acquire(read_table(workspace.spark, data_dir, "feed_downloads"))
+    return archive
 
 
 def acquire_raw_snapshots(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Acquire stage: land every new response and return the manifest. A failed one only warns."""
-    archive = DownloadArchive(spark, f"{Workspace(spark, output_dir).root}/downloads")
-    archive.acquire(read_table(spark, data_dir, "feed_downloads"))
-    return archive.manifest().drop("warning")
+    return acquire(Workspace(spark, output_dir), data_dir).manifest().drop(*_MANIFEST_NOTES)
 
 
 def parse_wide_downloads(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """All index extracts as one long table. Bad lines and unusable downloads go to reports."""
-    headed = read_downloads(spark, data_dir, *_VALUE_HEADERS)
+    parsed = materialize(read_downloads(spark, data_dir, *_VALUE_HEADERS))
     reports = Workspace(spark, output_dir).reports
     run_together(
         spark,
-        lambda: reports.report("bad_index_lines", bad_lines(headed)),
-        lambda: reports.report("downloads_without_values", without_value_columns(headed), logging.ERROR),
+        lambda: reports.report("bad_index_lines", bad_lines(parsed)),
+        lambda: reports.report("downloads_without_values", without_value_columns(parsed), logging.ERROR),
     )
-    return wide_cells(headed).drop(TAG)
+    return wide_cells(parsed).drop(TAG)
 
 
 def parse_rate_downloads(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """All daily rate files as one typed table. Bad lines go to a report."""
-    headed = read_downloads(spark, data_dir, "policy_rate")
-    Workspace(spark, output_dir).reports.report("bad_rate_lines", bad_lines(headed))
+    parsed = materialize(read_downloads(spark, data_dir, "policy_rate"))
+    Workspace(spark, output_dir).reports.report("bad_rate_lines", bad_lines(parsed))
     described = "instrument_type_label", "tenor_code", "tenor_label", "unit_label", "collection_label"
-    typed = rate_records(headed).withColumns(parsed_columns())
+    typed = rate_records(parsed).withColumns(parsed_columns())
     return typed.select("download_id", "line_no", "series_id", *described, "date", "rate")
 
 

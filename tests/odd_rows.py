@@ -85,6 +85,11 @@ _BODIES = [
     ("policy_rate", "Tid,TIME_PERIOD,OBS_VALUE\n2020,2020-01-02,1"),
     ("policy_rate", "TIME_PERIOD,Region\n1,2,3"),
     ("other", "a,b\n1,2"),
+    (
+        "hpi",
+        "Boligtype;Tid;Tid;BOLIGINDEKS;;Maaned\n07;2019K4;x;1;2;3\n7;2019k3;2019K3;4;5;6\nx;2019K2;;7;8;9",
+    ),
+    ("cpi", "Region;Tid;A;A;B 2019K4\n1;2019;2;1;..\n1; 2020;1;1;1\n1;;1;1;1"),
 ]
 _DOWNLOADS = [
     *[download(-number, dataset, body) for number, (dataset, body) in enumerate(_BODIES, 1)],

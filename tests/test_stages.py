@@ -11,10 +11,12 @@ from pyspark.sql import functions as F
 from panelkit import cli
 from panelkit.operators.snapshots import known_at, versions_at
 from panelkit.plans import audit, dashboard, downloads, house_prices, mart, panel, rates, transform
+from panelkit.plans.download_mart import mart_from_downloads
 from panelkit.plans.panel_sql import MART
 from panelkit.plans.rebuild import Rebuild
 from panelkit.plans.report import QUESTIONS, answer_all
 from panelkit.sources.csv_files import read_typed_csv
+from panelkit.sources.landing import MissingSnapshotError
 from panelkit.sources.tables import literal_table, read_table
 from panelkit.sources.workspace import Workspace
 from tests.builders import LATE, OLD, download, index_row, price_row, rate_row, table, tuples
@@ -133,6 +135,87 @@ def test_stages_run_alone_at_a_tag_and_are_recorded(workspace, small_dir):
     assert (figures["missing_cpi_rows"], figures["negative_counts"]["hpi_index"]) == (1, 1)
 
 
+def test_analysis_alone_honours_its_tag_and_a_tag_without_data_changes_nothing(workspace, tables_of):
+    data_dir = tables_of(
+        hpi_wide=[index_row("0", "00", OLD, [100]), index_row("0", "00", LATE, [120, 130])],
+        cpi_wide=[price_row("all", "90", OLD, [50]), price_row("all", "90", LATE, [60])],
+        rate_feed=[
+            rate_row("A", "2014-01-01", "1"),
+            rate_row("A", "2014-01-02", "2"),
+            rate_row("A", "2014-01-02", "5", LATE),
+        ],
+    )
+    transform.run_transform(workspace, data_dir)
+    transform.run_transform(workspace, data_dir, "analysis", tag=OLD)
+    for stage in ("all", "hpi", "analysis"):
+        with pytest.raises(MissingSnapshotError, match="no rows up to"):
+            transform.run_transform(workspace, data_dir, stage, tag="20200101_0000")
+    with pytest.raises(ValueError, match="YYYYMMDD_HHMM"):
+        transform.run_transform(workspace, data_dir, tag="2025-12-01")
+
+    shown = "hpi_index", "cpi_index", "policy_rate_end", "policy_delta_sum"
+    assert tuples(workspace.tables.read("analysis_ready_quarterly"), *shown) == [(100, 50, 2, 1)]
+    assert workspace.tables.read("fact_hpi_long").count() == 540
+
+
+def test_exactly_one_snapshot_is_transformed_and_its_sources_are_recorded(workspace, tmp_path):
+    rate_header = "INSTRUMENT_TYPE;Tenor;TENOR;UNIT_MEASURE;COLLECTION;TIME_PERIOD;OBS_VALUE"
+    published = {
+        f"hpi_{OLD}.csv": 'Region,Boligtype,Boligindeks 2020K1\n"",00,100',
+        f"hpi_{LATE}.csv": "Region,Boligtype,Boligindeks 2020K1\n1,00,999",
+        "cpi_20200101_0000.csv": "Maaned,KpiIndMnd 2020\n01,999",
+        f"cpi_{OLD}.csv": "Maaned,KpiIndMnd 2020\n90,50",
+        f"policy_rate_{OLD}.csv": f"{rate_header}\nK;Overnight;ON;R;E;2020-01-02;0.25",
+    }
+    for name, text in published.items():
+        (tmp_path / name).write_text(text)
+    stored = transform.transform_snapshot(workspace, str(tmp_path), OLD)
+    with pytest.raises(MissingSnapshotError, match=f"{LATE} of cpi, policy_rate"):
+        cli.main(["--workspace", workspace.root, "snapshot", "--folder", str(tmp_path)])
+
+    shown = "region_code", "real_hpi_proxy", "policy_rate_end", "snapshot_tag", "rate_series_id"
+    assert tuples(stored, *shown) == [("", 2, 0.25, OLD, "K.ON.R.E")]
+    entries = tuples(workspace.audit.read(), "table_name", "validation")
+    notes = {name: json.loads(text) for name, text in entries}
+    assert notes["fact_hpi_long"]["source"]["path"].endswith(f"/hpi_{OLD}.csv")
+    assert notes["fact_cpi_long"]["period_kinds"] == ["annual_assumed_from_code"]
+    inputs = ["fact_hpi_long", "fact_cpi_long", "fact_policy_rate", "fact_policy_rate_changes"]
+    assert notes["analysis_ready_quarterly"]["inputs"] == inputs
+    assert tuples(workspace.history.read(), "snapshot_tag") == [(OLD,)] * 4
+
+
+def test_downloads_of_both_layouts_reach_the_export_through_a_users_build(spark, workspace, tables_of):
+    # The broken lines and codes are made up for the test.
+    responses = [
+        download(1, "hpi", "Boligtype;Boligindeks 2020K1;Boligindeks 2020K2;Leie 2020K1\n00;100;1;7\ncut"),
+        download(
+            2, "hpi", "Region;Boligtype;Tid;Boligindeks\n0;0;2020K2;125\n0;0;2020;9\n;0;2020K1;9", tag=LATE
+        ),
+        download(3, "hpi", "Boligtype;Boligindeks 2020K2\n00;125.0\n00;130", tag=LATE),
+        download(4, "cpi", "Maaned;Tid;KpiIndMnd;\n90;2020;50;x"),
+        download(5, "cpi", "Busy", status=503),
+    ]
+    build = "SELECT *, hpi_index - 100 AS gain FROM v_standard_mart WHERE hpi_qoq_pct IS NOT NULL"
+    mart_from_downloads(spark, tables_of(feed_downloads=responses), workspace.root, build)
+
+    exported, report = workspace.exports.read(mart.MART), workspace.reports.read
+    assert tuples(exported, "quarter", "hpi_qoq_pct", "real_hpi_proxy", "gain") == [("2020Q2", 25, 2.5, 25)]
+    assert report("mart_checks").first().row_count == 1
+    traced = tuples(workspace.tables.read("current_figures"), "download_id", "value")
+    assert traced == [(1, 7), (1, 100), (2, 125), (4, 50)]
+    assert tuples(report("bad_lines"), "download_id", "line") == [(1, "cut")]
+    unusable = tuples(report("unusable_cells"), "download_id", "reason")
+    assert unusable == [(2, "no_period"), (2, "no_segment"), (4, "no_series")]
+    assert tuples(report("downloads_without_cells"), "download_id") == [(5,)]
+    assert tuples(report("series_outside_mart")) == [("hpi", "Leie", 1)]
+    assert tuples(workspace.tables.read("cpi_period_kinds")) == [("90", "annual_assumed_from_code")]
+    manifest = downloads.DownloadArchive(spark, f"{workspace.root}/downloads").manifest()
+    assert tuples(manifest.where("download_id < 3"), "time_min_code", "time_max_code", "regions") == [
+        ("2020", "2020K2", ["0"]),
+        ("2020K1", "2020K2", None),
+    ]
+
+
 def test_the_panel_records_its_rate_series_and_builds_without_any_rates(spark, workspace, small_dir):
     transform.build_quarterly_panel(spark, small_dir, workspace.root)
     Path(small_dir, "rate_feed.parquet").unlink()
@@ -140,6 +223,8 @@ def test_the_panel_records_its_rate_series_and_builds_without_any_rates(spark, w
     assert tuples(without_rates, "policy_obs_count") == [(None,)] * 5
     entries = tuples(workspace.audit.read(), "entry_id", "validation")
     assert [json.loads(figures)["rate_series_used"] for _, figures in entries] == ["LONG.ON.PA.C", None]
+    published = mart.build_quarterly_mart(spark, small_dir, workspace.root)
+    assert tuples(published.where("quarter = '2014Q2'"), "real_hpi_proxy", "policy_rate_end") == [(2.4, None)]
 
 
 def test_without_stored_events_only_the_event_columns_are_null(spark, small_dir):
@@ -231,6 +316,7 @@ def test_the_command_line_goes_from_published_files_to_the_export(spark, workspa
             "K;ON;Overnight;R;E;2020-05-04;0.25\n"
         ),
         "own.sql": "-- a comment; then SQL\nSELECT max(hpi_qoq_pct) AS best_rise FROM mart_quarterly;",
+        "build.sql": "SELECT region_code, boligtype_code, quarter_start FROM v_analysis_ready_quarterly",
     }
     for name, text in published.items():
         (tmp_path / name).write_text(text, encoding="utf-8")
@@ -239,6 +325,7 @@ def test_the_command_line_goes_from_published_files_to_the_export(spark, workspa
         ["import", str(tmp_path), "--hpi-prefix", "houses"],
         ["transform"],
         ["mart", "--no-parquet", "--sql", str(tmp_path / "own.sql")],
+        ["mart", "--build", f"{tmp_path}/build.sql", "--export-dir", str(tmp_path), "--export-name", "own"],
     ):
         cli.main(["--workspace", workspace.root, *command])
 
@@ -248,6 +335,8 @@ def test_the_command_line_goes_from_published_files_to_the_export(spark, workspa
         ("0", "2020Q1", 2.0, None),
         ("0", "2020Q2", 2.5, 0.25),
     ]
+    own = spark.read.parquet(str(tmp_path / "own.parquet"))
+    assert tuples(own) == [("0", 0, date(2020, 1, 1)), ("0", 0, date(2020, 4, 1))]
 
 
 def test_the_command_line_runs_a_job_by_name(workspace, small_dir):
