@@ -15,21 +15,22 @@ from panelkit.llm.packing import pack_documents
 from panelkit.llm.queries import language_profiles, read_documents
 from panelkit.llm.rows import unwrap, wrap
 from panelkit.llm.simhash_dedup import drop_near_duplicates
-from panelkit.llm.steps import store
+from panelkit.sources.scratch import new_folder, temporary_tables
 
 # Reading a document twice would undo the deduplication, so the mix is evened out by thinning alone.
 MIX = MixTarget(entropy=0.95, max_epochs=1, budget_share=0.8)
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop texts that are null, have no letter or resemble no labelled language, and fill in a null ``lang``."""
+    """Drop texts that have no letter or resemble no labelled language, and fill in a null ``lang``."""
     kept = language_profiles(spark, sf_dir).keep_recognized(wrap(docs, text="text"))
     return unwrap(kept, lang=F.coalesce("row.lang", "lang_pred"))
 
 
 def remove_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the first of each group of similar lines, recount ``n_chars``, and drop texts left blank by that."""
-    rows = wrap(docs, doc_id="doc_id", text="text").withColumn("row", F.col("row").withField("text", F.lit("")))
+    """Keep the first of each group of similar lines, recount ``n_chars``, and drop texts left blank."""
+    without_text = F.col("row").withField("text", F.lit(""))
+    rows = wrap(docs, doc_id="doc_id", text="text").withColumn("row", without_text)
     left = dedup_lines(rows).where((F.col("n_removed") == 0) | F.col("text").rlike(r"\S"))
     return unwrap(left, text="text", n_chars=F.length("text").cast("long"))
 
@@ -60,8 +61,16 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to ``documents``, writing each result as Parquet in the shared checkpoint folder."""
+    """Apply all stages to ``documents``.
+
+    Each result is written as Parquet in the shared checkpoint folder, under the name of its stage, and
+    read back for the next. The tables that a stage needed on the way are removed as soon as it is done.
+    """
     docs = read_documents(spark, sf_dir)
-    for _, stage in STAGES:
-        docs = store(stage(spark, docs, sf_dir))
+    for name, stage in STAGES:
+        path = new_folder(spark, name)
+        with temporary_tables(spark):
+            result = stage(spark, docs, sf_dir)
+            result.write.parquet(path)
+        docs = spark.read.schema(result.schema).parquet(path)
     return docs
