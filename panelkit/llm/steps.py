@@ -4,10 +4,10 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, Observation
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
 from panelkit.operators.joins import fits_broadcast, salted_join
+from panelkit.session import overridden
 from panelkit.sources.scratch import materialize
 
 KEYS_PER_TASK = 100_000
@@ -23,13 +23,8 @@ def store(df: DataFrame) -> DataFrame:
     Nothing reads the shuffles behind a stored table again, so Spark is told to drop their files as
     soon as the write ends. They would otherwise stay until the next full garbage collection.
     """
-    settings = df.sparkSession.conf
-    before = settings.get(_SHUFFLE_CLEANUP)
-    settings.set(_SHUFFLE_CLEANUP, "true")
-    try:
+    with overridden(df.sparkSession, {_SHUFFLE_CLEANUP: "true"}):
         return materialize(df)
-    finally:
-        settings.set(_SHUFFLE_CLEANUP, before)
 
 
 def store_keys(df: DataFrame) -> DataFrame:
@@ -37,9 +32,8 @@ def store_keys(df: DataFrame) -> DataFrame:
 
     Most passes of an iteration have little left to do, and would spend their time starting tasks.
     """
-    size = Observation()
-    stored = store(df.observe(size, F.count("*").alias("rows")))
-    return stored.coalesce(1 + size.get["rows"] // KEYS_PER_TASK)
+    stored = store(df)
+    return stored.coalesce(1 + stored.count() // KEYS_PER_TASK)
 
 
 def choose_join(lookup: DataFrame) -> Join:

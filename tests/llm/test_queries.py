@@ -81,9 +81,9 @@ def test_every_stage_of_the_pipeline_takes_effect(spark, tmp_path, monkeypatch):
     ]
     docs = documents(spark, rows, DOCUMENTS)
     docs.write.parquet(f"{tmp_path}/documents.parquet")
-    results, store = [], corpus_pipeline.store
-    monkeypatch.setattr(corpus_pipeline, "store", lambda df: results.append(store(df)) or results[-1])
+    monkeypatch.setattr(corpus_pipeline, "new_folder", lambda _, stage: f"{tmp_path}/{stage}")
     pieces = corpus_pipeline.run(spark, str(tmp_path))
+    results = [spark.read.parquet(f"{tmp_path}/{stage}") for stage, _ in corpus_pipeline.STAGES]
 
     assert [result.dtypes for result in results[:4]] == [docs.dtypes] * 4
     named, trimmed, unique, mixed = ({row.doc_id: row for row in result.collect()} for result in results[:4])
