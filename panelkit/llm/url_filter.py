@@ -105,7 +105,8 @@ def candidate_rules(addresses: DataFrame, rules: DataFrame) -> DataFrame:
     uses = addresses.select("address", F.explode(tokens).alias("token"))
     literals = rules.select("rule", F.explode_outer("tokens").alias("token")).fillna(_ANY, ["token"])
     wanted = literals.select("token").distinct().hint("merge")
-    frequencies = store(uses.groupBy("token").count().join(wanted, "token", "left_semi"))
+    # The optimizer would move a semi join ahead of the count, and send every use of a token to one task.
+    frequencies = store(uses.groupBy("token").count().join(wanted, "token"))
     rarest = F.min(F.struct(F.coalesce("count", F.lit(0)), "token"))["token"].alias("token")
     index = lookup_join(literals, frequencies, ["token"], "left").groupBy("rule").agg(rarest)
     return lookup_join(uses, store(index), ["token"], "inner").select("address", "rule")
