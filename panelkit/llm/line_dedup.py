@@ -21,6 +21,8 @@ from panelkit.operators.execution import evaluate_once
 from panelkit.operators.joins import lookup_join
 
 _WORD_CHARACTERS = r"\p{L}\p{M}\p{N}"
+# Anything between words except a single space, which is most gaps and needs no replacing.
+_UNTIDY_GAP = f"[^{_WORD_CHARACTERS}](?:[^{_WORD_CHARACTERS}]+|(?<! ))"
 
 # One 64-bit sum counts the votes for three bits, in lanes of 21 bits, so a part has 63 bits.
 PARTS, PART_BITS = 3, 63
@@ -59,7 +61,7 @@ def dedup_lines(
 
 
 def _normalized(line: Column) -> Column:
-    return F.trim(F.regexp_replace(F.lower(line), f"[^{_WORD_CHARACTERS}]+", " "))
+    return F.trim(F.regexp_replace(F.lower(line), _UNTIDY_GAP, " "))
 
 
 def _has_word(line: Column) -> Column:
@@ -78,13 +80,12 @@ def _distinct_lines(texts: DataFrame) -> DataFrame:
 
 def fingerprint_lines(lines: DataFrame) -> DataFrame:
     """The ``fingerprint`` of each distinct line's words. Grouping by the line's digest needs no shuffle."""
-    words = lines.select("high", "low", "place", F.split("line", " ").alias("words"))
-    # A line with more words than a lane can count has them hashed into as many features as it can.
-    words = words.withColumn("mask", F.when(F.size("words") > _MAX_VOTES, _MAX_VOTES - 1).otherwise(-1))
-    hashes = F.transform("words", lambda word: F.xxhash64(word).bitwiseAND(F.col("mask")))
+    hashes = F.transform(F.split("line", " "), lambda word: F.xxhash64(word))
+    # A line with room for more words than a lane can count has them hashed into as many features as it can.
+    folded = F.transform(hashes, lambda value: value.bitwiseAND(_MAX_VOTES - 1))
+    distinct = F.array_distinct(F.when(F.octet_length("line") > 2 * _MAX_VOTES, folded).otherwise(hashes))
     keys = ["high", "low", "doc_id", "text_hash", "number"]
-    hashed = words.select("high", "low", "place.document.*", "place.number", hashes.alias("hashes"))
-    features = hashed.select(*keys, F.array_distinct("hashes").alias("features"))
+    features = lines.select("high", "low", "place.document.*", "place.number", distinct.alias("features"))
     # With this added, a lane's top bit is set exactly if more than half of the features voted for it.
     bias = (_MAX_VOTES - 1 - F.shiftright(F.size("features"), 1)) * _LANE_ONES
     counted = _tally_in_sevens(features).groupBy(*keys, bias.alias("bias")).agg(*map(_votes, range(PARTS)))
