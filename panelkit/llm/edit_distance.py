@@ -12,6 +12,12 @@ from panelkit.operators.execution import evaluate_once
 _FIRST_SYMBOL, _SYMBOLS = 0x10000, 0x100000
 
 
+def allowed_edits(words: Column, min_similarity: float) -> Column:
+    """How many edits leave a list of that many words similar enough."""
+    # The slack keeps 5 * (1 - 0.8) from being rounded down to no edit at all.
+    return F.floor(words * (1 - min_similarity) + 1e-9).cast("int")
+
+
 def where_similar(pairs: DataFrame, left: Column, right: Column, min_similarity: float) -> DataFrame:
     """The rows where 1 - (word edits between the lists) / (length of the longer) reaches ``min_similarity``.
 
@@ -20,8 +26,7 @@ def where_similar(pairs: DataFrame, left: Column, right: Column, min_similarity:
     as one character.
     """
     rows = evaluate_once(wrap(pairs, a=left, b=right), a=F.col("a"), b=F.col("b"))
-    # The slack keeps 5 * (1 - 0.8) from being rounded down to no edit at all.
-    allowed = F.floor(F.greatest(F.size("a"), F.size("b")) * (1 - min_similarity) + 1e-9).cast("int")
+    allowed = allowed_edits(F.greatest(F.size("a"), F.size("b")), min_similarity)
     mismatches = F.size(F.array_remove(_agreements(), True))
     rows = evaluate_once(rows, allowed=allowed, settled=mismatches <= allowed)
     rows = rows.withColumns({side: F.expr(f"if(settled, array(), {side})") for side in "ab"})

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from panelkit.llm.components import connected_components, with_roots
 from panelkit.llm.edit_distance import where_similar
+from panelkit.llm.line_prints import bit_distance, block_hashes, fingerprint_lines
 from panelkit.llm.rows import digest, distinct_documents, document_key, unwrap
 from panelkit.llm.steps import choose_join, store, store_keys
 from panelkit.operators.execution import evaluate_once
@@ -24,13 +25,6 @@ _WORD_CHARACTERS = r"\p{L}\p{M}\p{N}"
 # Anything between words except a single space, which is most gaps and needs no replacing.
 _UNTIDY_GAP = f"[^{_WORD_CHARACTERS}](?:[^{_WORD_CHARACTERS}]+|(?<! ))"
 
-# One 64-bit sum counts the votes for three bits, in lanes of 21 bits, so a part has 63 bits.
-PARTS, PART_BITS = 3, 63
-_LANE_BITS = 21
-_LANE_ONES = 1 | 1 << _LANE_BITS | 1 << 2 * _LANE_BITS
-_MAX_VOTES = 1 << _LANE_BITS - 1
-_OCTAL_ONES = int("1" * (PART_BITS // 3), 8)
-
 _FIRST_PROBES, _PROBE_GROWTH = 8, 16
 
 
@@ -42,8 +36,8 @@ def dedup_lines(
     Two lines are linked if they have the same words, ignoring case and punctuation, or if their
     fingerprints agree on one of ``blocks`` blocks, differ in at most ``max_distance`` bits, and
     1 - (words to insert, delete or replace) / (words of the longer) is at least ``min_similarity``.
-    Fingerprints fewer than ``blocks`` bits apart always share a block; further apart it is a matter of
-    chance, so small edits in long lines are found most surely. Unrelated lines seldom meet while
+    Fingerprints fewer than ``blocks`` bits apart always share a block, and those of lines with one word
+    replaced nearly always; for other edits it is a matter of chance. Unrelated lines seldom meet while
     189 / ``blocks`` exceeds log2(distinct lines) by a few bits: take 4 blocks beyond a billion lines.
 
     The occurrence with the smallest ``doc_id`` (null last) and line number stays, as it was written.
@@ -51,9 +45,10 @@ def dedup_lines(
     lines, a text that loses every line becomes empty, and lines of any length are read whole. Rows that
     repeat both id and text give one row, and an empty table gives an empty one.
     """
+    if not (0 <= min_similarity <= 1 and 1 <= blocks <= 63):
+        raise ValueError("The similarity must be from 0 to 1, and there must be 1 to 63 blocks")
     texts = docs.select(document_key().alias("document"), "text")
-    lines = fingerprint_lines(_distinct_lines(texts))
-    lines = store(lines.withColumn("node", F.monotonically_increasing_id()))
+    lines = store(_fingerprinted(_distinct_lines(texts), blocks, min_similarity))
     members = _bucket_members(lines, blocks)
     groups = _link(members.drop("place"), store(_words_at(texts, members)), min_similarity, max_distance)
     winners = with_roots(members, "node", groups).groupBy("root").agg(F.min("place").alias("place"))
@@ -78,63 +73,17 @@ def _distinct_lines(texts: DataFrame) -> DataFrame:
     )
 
 
-def fingerprint_lines(lines: DataFrame) -> DataFrame:
-    """The ``fingerprint`` of each distinct line's words. Grouping by the line's digest needs no shuffle."""
-    hashes = F.transform(F.split("line", " "), lambda word: F.xxhash64(word))
-    # A line with room for more words than a lane can count has them hashed into as many features as it can.
-    folded = F.transform(hashes, lambda value: value.bitwiseAND(_MAX_VOTES - 1))
-    distinct = F.array_distinct(F.when(F.octet_length("line") > 2 * _MAX_VOTES, folded).otherwise(hashes))
-    keys = ["high", "low", "doc_id", "text_hash", "number"]
-    features = lines.select("high", "low", "place.document.*", "place.number", distinct.alias("features"))
-    # With this added, a lane's top bit is set exactly if more than half of the features voted for it.
-    bias = (_MAX_VOTES - 1 - F.shiftright(F.size("features"), 1)) * _LANE_ONES
-    counted = _tally_in_sevens(features).groupBy(*keys, bias.alias("bias")).agg(*map(_votes, range(PARTS)))
-    for part in range(PARTS):
-        counted = evaluate_once(counted, **{f"part{part}": _majority(part)})
-    place = F.struct(document_key("doc_id", "text_hash").alias("document"), "number")
-    fingerprint = F.array(*[f"part{part}" for part in range(PARTS)])
-    return counted.select(place.alias("place"), fingerprint.alias("fingerprint"))
-
-
-def _tally_in_sevens(lines: DataFrame) -> DataFrame:
-    """A row per seven features, so that the aggregation gets far fewer rows to add up.
-
-    For each part, the octal digits of its tally k count the votes for bits k, k + 3, k + 6 and so on.
-    """
-    rows = lines.withColumn("first", F.expr("explode_outer(sequence(0, size(features) - 1, 7))"))
-    vote = "if(first + {0} < size(features), xxhash64(get(features, first + {0}), {1}), 0) AS bits{1}_{0}"
-    rows = rows.selectExpr("*", *[vote.format(at, part) for part in range(PARTS) for at in range(7)])
-
-    def tally(part: int, k: int) -> str:
-        return " + ".join(f"(bits{part}_{at} >> {k} & {_OCTAL_ONES})" for at in range(7))
-
-    tallies = {f"tally{part}_{k}": F.expr(tally(part, k)) for part in range(PARTS) for k in range(3)}
-    return rows.withColumns(tallies)
-
-
-def _votes(part: int) -> Column:
-    """Aggregate: sums whose lanes count the votes for bits 0, 21 and 42; for 1, 22 and 43; and so on."""
-    sums = [f"sum(tally{part}_{at % 3} >> {at - at % 3} & {7 * _LANE_ONES})" for at in range(_LANE_BITS)]
-    return F.array(*map(F.expr, sums)).alias(f"votes{part}")
-
-
-def _majority(part: int) -> Column:
-    """Move the top bit of every lane to the position of the bit that the lane counted."""
-    top = _LANE_BITS - 1
-    bits = [f"((votes{part}[{at}] + bias) >> {top - at} & {_LANE_ONES << at})" for at in range(_LANE_BITS)]
-    return F.expr(" | ".join(bits))
-
-
-def _bucket(block: int, blocks: int) -> Column:
-    """A hash of one block, which holds every ``blocks``-th bit of the fingerprint."""
-    bits = sum(1 << bit for bit in range(block, PARTS * PART_BITS, blocks))
-    masks = [bits >> part * PART_BITS & (1 << PART_BITS) - 1 for part in range(PARTS)]
-    return F.xxhash64(F.lit(block), *[F.col("fingerprint")[at].bitwiseAND(m) for at, m in enumerate(masks)])
+def _fingerprinted(lines: DataFrame, blocks: int, min_similarity: float) -> DataFrame:
+    """Each distinct line's ``place`` and ``fingerprint``, and a number for it, ``node``."""
+    flat = lines.select("high", "low", "place.document.*", "place.number", "line").drop("unnamed")
+    place = F.struct(document_key("doc_id", "text_hash").alias("document"), "number").alias("place")
+    node = F.monotonically_increasing_id().alias("node")
+    return fingerprint_lines(flat, blocks, min_similarity).select(place, "fingerprint", node)
 
 
 def _bucket_members(lines: DataFrame, blocks: int) -> DataFrame:
     """A row for each line and each ``bucket`` that it shares with another line."""
-    entries = lines.withColumn("bucket", F.explode(F.array(*[_bucket(at, blocks) for at in range(blocks)])))
+    entries = lines.withColumn("bucket", F.explode(block_hashes(F.col("fingerprint"), blocks)))
     shared = store_keys(entries.groupBy("bucket").count().where("count > 1").select("bucket"))
     return store_keys(lookup_join(entries, shared, ["bucket"], "inner"))
 
@@ -184,7 +133,7 @@ def _unsettled_buckets(members: DataFrame) -> DataFrame:
 
 def _candidates(members: DataFrame, max_distance: int) -> DataFrame:
     probe = F.struct("node", "root", "fingerprint").alias("probe")
-    distance = sum(F.expr(f"bit_count(fingerprint[{at}] ^ probe.fingerprint[{at}])") for at in range(PARTS))
+    distance = bit_distance(F.col("fingerprint"), F.col("probe.fingerprint"))
     pairs = lookup_join(members, members.where("is_probe").select("bucket", probe), ["bucket"], "inner")
     pairs = pairs.where((F.col("root") != F.col("probe.root")) & (distance <= max_distance))
     ends = F.greatest("node", "probe.node").alias("node"), F.least("node", "probe.node").alias("other")

@@ -1,7 +1,9 @@
 """Fuzzy line dedup against a version that compares all pairs in plain Python."""
 
+import math
 import random
-from itertools import combinations
+from itertools import chain, combinations
+from operator import eq, ne
 
 import regex
 import xxhash
@@ -9,6 +11,7 @@ from pyspark.sql import functions as F
 
 from panelkit.llm.edit_distance import where_similar
 from panelkit.llm.line_dedup import dedup_lines
+from panelkit.llm.line_prints import fingerprint_lines
 from tests.builders import table, tuples
 from tests.llm.corpus import ODD_TEXTS, assert_extras_survive, documents, smallest_reachable, words
 
@@ -29,9 +32,18 @@ def is_similar(left, right):
 
 
 def simhash(line):
-    seeds = [xxhash.xxh64_intdigest(xxhash.xxh64_digest(word.encode(), 42)[::-1], 42) for word in set(line)]
+    """The fingerprint as six lists of bits."""
+    features = [xxhash.xxh64_digest(word.encode(), 42)[::-1] for word in dict.fromkeys(line)]
+    seeds = [xxhash.xxh64_intdigest(feature, 42) for feature in features]
     parts = [[xxhash.xxh64_intdigest(n.to_bytes(4, "little"), seed) for seed in seeds] for n in range(3)]
-    return [2 * sum(h >> bit & 1 for h in hashes) > len(seeds) for hashes in parts for bit in range(63)]
+    stretch = min(math.ceil(len(features) / 6), len(features) // 5)
+
+    def block(at):
+        voters = [hashes[: at * stretch] + hashes[(at + 1) * stretch :] for hashes in parts]
+        bits = range(at, 63, 6)
+        return [2 * sum(h >> bit & 1 for h in hashes) > len(hashes) for hashes in voters for bit in bits]
+
+    return [block(at) for at in range(6)]
 
 
 def brute_force(rows):
@@ -39,9 +51,9 @@ def brute_force(rows):
         return tuple(regex.findall(r"[\p{L}\p{M}\p{N}]+", line.lower()))
 
     def linked(a, b):
-        if not any(prints[a][block::6] == prints[b][block::6] for block in range(6)):
+        if not any(map(eq, prints[a], prints[b])):
             return False
-        return sum(x != y for x, y in zip(prints[a], prints[b])) <= 48 and is_similar(a, b)
+        return sum(map(ne, chain(*prints[a]), chain(*prints[b]))) <= 48 and is_similar(a, b)
 
     firsts = {}
     for doc_id, text in sorted(rows):
@@ -79,7 +91,7 @@ def test_the_result_equals_checking_all_pairs_and_a_crowd_is_not_paired_up(spark
     result = dedup_lines(documents(spark, rows))
     found = tuples(result, "doc_id", "text")
     assert found == brute_force(rows)
-    assert sum(text.count(" item") for _, text in found) <= 4
+    assert sum(text.count(" item") for _, text in found) == 1
 
     checked = sum(stored.count() for _, stored in stored_steps if stored.columns == ["node", "other"])
     assert 400 < checked < 400 * 399 / 2 / 4
@@ -89,12 +101,13 @@ def test_the_result_equals_checking_all_pairs_and_a_crowd_is_not_paired_up(spark
 
 
 def test_first_occurrences_stay_as_written_when_nothing_can_be_broadcast(spark, nothing_fits):
-    notice = " ".join(words(3, 200))
+    notice = "All rights reserved by the owners of this site,"
     rows = [
         (7, f"HELLO,  world!\r\n\n{notice} 2024\nmine\nmine"),
         (3, f"Hello world\n***\n{notice} 2023"),
         (None, "hello world\nnameless"),
         (8, "Mine."),
+        (10, "Page 1\nPage 2"),
         (9, "world hello\n***\n"),
     ]
     assert tuples(dedup_lines(documents(spark, rows)), "doc_id", "text", "n_lines", "n_removed") == [
@@ -103,6 +116,7 @@ def test_first_occurrences_stay_as_written_when_nothing_can_be_broadcast(spark,
         (7, "\nmine", 5, 3),
         (8, "", 1, 1),
         (9, "world hello\n***\n", 3, 0),
+        (10, "Page 1\nPage 2", 2, 0),
     ]
 
 
@@ -115,6 +129,13 @@ def test_odd_rows_are_left_alone_and_a_huge_line_is_compared_whole(spark):
     assert_extras_survive(result)
 
 
+def test_the_generated_fingerprint_code_is_short_enough_to_be_compiled(spark, capsys):
+    session = spark.newSession()
+    session.conf.set("spark.sql.adaptive.enabled", "false")
+    fingerprint_lines(session.range(9).selectExpr("id", "string(id) AS line"), 6, 0.8).explain("codegen")
+    assert max(map(int, regex.findall(r"maxMethodCodeSize:(\d+)", capsys.readouterr().out))) < 8000
+
+
 def test_an_empty_table_stays_empty(spark):
     assert dedup_lines(documents(spark, [])).collect() == []
 
