@@ -5,7 +5,6 @@ from __future__ import annotations
 import json
 import os
 from collections.abc import Iterator
-from itertools import chain
 from pathlib import Path
 
 import numpy as np
@@ -16,7 +15,7 @@ from panelkit.llm.text_batches import as_texts, raw_bytes, slices
 
 DEFAULT_FILE = "byte_bpe_50k.json"
 _BYTES_PER_VOCABULARY = 32 << 20
-_WORDS_AT_ONCE = 4096
+_WORDS_AT_ONCE = 256
 
 
 def read_definition(path: str | None = None) -> str:
@@ -25,7 +24,10 @@ def read_definition(path: str | None = None) -> str:
     parts = json.loads(definition)
     splitter = parts.get("pre_tokenizer") or {}
     by_words = splitter.get("type") == "ByteLevel" and splitter.get("use_regex", True)
-    spanning = any(" " in token["content"] or token["rstrip"] for token in parts.get("added_tokens", ()))
+    added = parts.get("added_tokens", ())
+    spanning = any(
+        set(token["content"]) & set(" \n,.") or token["lstrip"] or token["rstrip"] for token in added
+    )
     extra_steps = [parts.get(step) for step in ("normalizer", "truncation", "padding")]
     rewriting = splitter.get("add_prefix_space") or any(extra_steps)
     if not by_words or spanning or rewriting:
@@ -35,11 +37,12 @@ def read_definition(path: str | None = None) -> str:
 
 def encode(tokenizer: Tokenizer, texts: pa.Array) -> Iterator[np.ndarray]:
     """Each text's ids, exactly as ``tokenizer.encode(text, add_special_tokens=False)`` gives them."""
+    token_bytes = _token_bytes(tokenizer)
     for run in slices(texts, _BYTES_PER_VOCABULARY, len(texts)):
         words, bounds = zip(*[_cut_into_words(texts[run][part]) for part in slices(texts[run])])
         words = pa.chunked_array(words).dictionary_encode()
         places = pa.chunked_array([chunk.indices for chunk in words.chunks], pa.int32())
-        spellings = _encode_words(tokenizer, words.chunk(0).dictionary)
+        spellings = _encode_words(tokenizer, token_bytes, words.chunk(0).dictionary)
         for firsts in bounds:
             ids = spellings.take(places[: firsts[-1]].combine_chunks())
             places = places[firsts[-1] :]
@@ -49,22 +52,36 @@ def encode(tokenizer: Tokenizer, texts: pa.Array) -> Iterator[np.ndarray]:
 def _cut_into_words(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
     """The words, each with its leading space, and the number of each text's first word; then their count.
 
-    No token reaches from a visible character into a following space, so a cut there changes nothing.
-    Characters known to be visible are printable ASCII and U+00C0 to U+07FF.
+    No token reaches from a visible character into a following space or line break, nor from a letter into
+    a comma or full stop, so a cut there changes nothing. Characters known to be visible are printable
+    ASCII and U+00C0 to U+07FF.
     """
     data, offsets = raw_bytes(texts)
-    spaces = np.flatnonzero(data[2:] == ord(" ")) + 2
-    last, lead = data[spaces - 1], data[spaces - 2]
-    cuts = spaces[(last > 0x20) & (last < 0x7F) | (lead >= 0xC3) & (lead <= 0xDF)]
+    places = np.flatnonzero(data[2:] <= ord(".")) + 2
+    byte, last, lead = data[places], data[places - 1], data[places - 2]
+    after_visible = (last > 0x20) & (last < 0x7F) | (lead >= 0xC3) & (lead <= 0xDF)
+    after_letter = (last >= ord("a")) & (last <= ord("z"))
+    cuts = places[after_visible & np.isin(byte, list(b" \n")) | after_letter & np.isin(byte, list(b",."))]
     before = np.searchsorted(cuts, offsets)
     return as_texts(data, np.insert(cuts, before, offsets)), before + np.arange(len(offsets))
 
 
-def _encode_words(tokenizer: Tokenizer, words: pa.Array) -> pa.LargeListArray:
-    lengths, ids = [[0]], []
-    for run in slices(words, max_rows=_WORDS_AT_ONCE):
-        some = words[run].to_numpy(zero_copy_only=False).tolist()
-        found = [encoding.ids for encoding in tokenizer.encode_batch_fast(some, add_special_tokens=False)]
-        lengths.append(np.fromiter(map(len, found), np.int64))
-        ids.append(np.fromiter(chain.from_iterable(found), np.uint32))
-    return pa.LargeListArray.from_arrays(np.cumsum(np.concatenate(lengths)), np.concatenate(ids))
+def _token_bytes(tokenizer: Tokenizer) -> np.ndarray:
+    """How many bytes of text each id stands for. The vocabulary spells a byte as one character."""
+    sizes = {number: len(token) for token, number in tokenizer.get_vocab().items()}
+    sizes |= {n: len(token.content.encode()) for n, token in tokenizer.get_added_tokens_decoder().items()}
+    return np.bincount(list(sizes), list(sizes.values())).astype(np.int64)
+
+
+def _encode_words(tokenizer: Tokenizer, token_bytes: np.ndarray, words: pa.Array) -> pa.LargeListArray:
+    """Encode many words in each call, and find where each one's ids end by counting their bytes."""
+    ids = []
+    for start in range(0, len(words), _WORDS_AT_ONCE):
+        some = words[start : start + _WORDS_AT_ONCE].to_numpy(zero_copy_only=False).tolist()
+        (encoding,) = tokenizer.encode_batch_fast([some], is_pretokenized=True, add_special_tokens=False)
+        ids.append(np.array(encoding.ids, np.uint32))
+    ids = np.concatenate(ids)
+    token_ends, (_, word_ends) = np.cumsum(np.insert(token_bytes[ids], 0, 0)), raw_bytes(words)
+    if token_ends[-1] != word_ends[-1]:
+        raise ValueError("The tokenizer does not account for every byte of a text")
+    return pa.LargeListArray.from_arrays(np.searchsorted(token_ends, word_ends), ids)

@@ -14,7 +14,7 @@ from panelkit.llm import packing, tokens
 from tests.builders import tuples
 from tests.llm.corpus import ODD_TEXTS, documents, prose
 
-FRAGMENTS = [*"aé'sà漢😀1.\n\t\x00\x1c\x85\u00a0\u2003\u3000", " ", " ", "  ", " the", "<|endoftext|>"]
+FRAGMENTS = [*"aé'sà×漢😀1.,\n\t\x00\x1c\x85\u00a0\u2003\u3000", " ", " ", "  ", " the", "<|endoftext|>"]
 
 
 @pytest.fixture(scope="module")
