@@ -96,11 +96,14 @@ def _with_first_of_group(docs: DataFrame, shingle_words: int, radius: int, tile_
         raise ValueError(f"A shingle needs a word, and the radius must be from 0 to {BITS - 1}")
     prints = docs.select(document_key(), fingerprint("text", shingle_words))
     prints = store(prints.toDF("document", "fingerprint"))
-    distinct = store_keys(prints.groupBy("fingerprint").agg(F.min("document").alias("first")))
+    distinct = prints.groupBy("fingerprint").agg(F.min("document").alias("first"), F.count("*").alias("rows"))
+    distinct = store_keys(distinct)
     components = connected_components(spanning_links(distinct.select("fingerprint"), radius, tile_rows))
     distinct, prints = (with_roots(table, "fingerprint", components) for table in (distinct, prints))
-    firsts = store_keys(distinct.groupBy("root").agg(F.min("first").alias("first")))
-    return lookup_join(prints, firsts, ["root"], "inner")
+    groups = distinct.groupBy("root").agg(F.min("first").alias("first"), F.sum("rows").alias("rows"))
+    # Most documents are alone in their group, and need no entry to look up.
+    found = lookup_join(prints, store_keys(groups.where("rows > 1").drop("rows")), ["root"], "left")
+    return found.withColumn("first", F.coalesce("first", "document"))
 
 
 def spanning_links(prints: DataFrame, radius: int, tile_rows: int) -> DataFrame:
