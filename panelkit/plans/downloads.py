@@ -116,11 +116,11 @@ def _with_value_headers(parsed: DataFrame) -> DataFrame:
     return wide.withColumn("headers", F.transform("column_names", describe))
 
 
-def wide_cells(parsed: DataFrame, *carried: str) -> DataFrame:
-    """One row per good line and value column of the index downloads, with any ``carried`` columns."""
+def wide_cells(parsed: DataFrame) -> DataFrame:
+    """One row per good line and value column of the index downloads."""
     lines = _good_records(_with_value_headers(parsed), ID_HEADERS)
     cell = F.posexplode(F.arrays_zip("headers", "fields")).alias("position", "cell")
-    cells = lines.select(*_DOWNLOAD, "line_no", *ID_HEADERS, *carried, cell)
+    cells = lines.select(*_DOWNLOAD, "line_no", *ID_HEADERS, cell)
     return cells.where("cell.headers IS NOT NULL").select(
         "download_id",
         "line_no",
@@ -129,8 +129,6 @@ def wide_cells(parsed: DataFrame, *carried: str) -> DataFrame:
         *ID_HEADERS,
         "cell.headers.*",
         to_number("cell.fields").alias("value"),
-        TAG,
-        *carried,
     )
 
 
@@ -295,7 +293,7 @@ def parse_wide_downloads(spark: SparkSession, data_dir: str, output_dir: str | N
         lambda: reports.report("bad_index_lines", bad_lines(parsed)),
         lambda: reports.report("downloads_without_values", without_value_columns(parsed), logging.ERROR),
     )
-    return wide_cells(parsed).drop(TAG)
+    return wide_cells(parsed)
 
 
 def parse_rate_downloads(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

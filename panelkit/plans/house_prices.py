@@ -15,9 +15,10 @@ from panelkit.functions.measures import percent_change
 from panelkit.functions.periods import period_start, quarter_number
 from panelkit.operators import reshape
 from panelkit.operators.joins import lookup_join
+from panelkit.operators.ordering import with_previous
 from panelkit.operators.reshape import CELLS, QUARTERLY, PeriodColumn
 from panelkit.operators.snapshots import TAG, cells_by_snapshot, current_cells, newest_rows
-from panelkit.operators.windows import along, with_growth
+from panelkit.operators.windows import with_growth
 from panelkit.sources.scratch import materialize
 from panelkit.sources.tables import read_dataset
 
@@ -109,17 +110,12 @@ def with_index_growth(levels: DataFrame) -> DataFrame:
 def index_revisions(extract: DataFrame) -> DataFrame:
     """The cells that differ between each snapshot of a segment and the one before it.
 
-    Snapshots are compared packed, one row per run at most, and only those that differ are exploded.
+    Snapshots are compared packed, one row per run at most, and only those that differ are exploded. The
+    snapshots of a segment that is fetched endlessly are spread over several tasks.
     """
     packed, columns = pack_segments(extract)
-    by_tag = along(SEGMENT, TAG)
-    pairs = cells_by_snapshot(packed, SEGMENT).select(
-        *SEGMENT,
-        TAG,
-        F.lag(TAG).over(by_tag).alias("previous_tag"),
-        F.lag(CELLS).over(by_tag).alias("old"),
-        F.col(CELLS).alias("new"),
-    )
+    versions = cells_by_snapshot(packed, SEGMENT).withColumnRenamed(CELLS, "new")
+    pairs = with_previous(versions, SEGMENT, [TAG], {"previous_tag": F.col(TAG), "old": F.col("new")})
     changed = pairs.where("old != new").withColumn(CELLS, F.arrays_zip("old", "new"))
     old, new = F.col("value.old"), F.col("value.new")
     kind = F.when(old.isNull(), "published").when(new.isNull(), "withdrawn").otherwise("revised")
