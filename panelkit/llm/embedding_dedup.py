@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from panelkit.llm.components import connected_components, with_roots
 from panelkit.llm.rows import digest
-from panelkit.llm.steps import store, store_keys
+from panelkit.llm.steps import choose_join, store, store_keys
 from panelkit.llm.tiles import deal_to_meetings, merge_labels
 from panelkit.operators.joins import lookup_join
 
@@ -162,10 +162,10 @@ def _confirm(meeting: pa.Table, threshold: float) -> pa.Table:
 
 
 def _summarize(distinct: DataFrame, findings: DataFrame) -> DataFrame:
-    """The ``n_links`` and ``component_id`` of each distinct ``content``."""
-    rooted = with_roots(distinct, "node", connected_components(findings))
-    names = store_keys(rooted.groupBy("root").agg(F.min("id").alias("component_id")))
+    """The ``n_links`` and ``component_id`` of each distinct ``content`` that has a link."""
     links = findings.groupBy("node").agg(F.sum("links").alias("links"))
-    named = lookup_join(rooted, names, ["root"], "inner").join(links.hint("merge"), "node", "left")
-    n_links = F.col("copies") - 1 + F.coalesce("links", F.lit(0))
-    return named.select("content", n_links.alias("n_links"), "component_id")
+    n_links = (F.col("copies") - 1 + F.coalesce("links", F.lit(0))).alias("n_links")
+    linked = distinct.join(links.hint("merge"), "node", "left").select("content", "node", "id", n_links)
+    rooted = store_keys(with_roots(linked.where("n_links > 0"), "node", connected_components(findings)))
+    names = rooted.groupBy("root").agg(F.min("id").alias("component_id"))
+    return choose_join(rooted)(rooted, names, ["root"], "inner").select("content", "n_links", "component_id")
