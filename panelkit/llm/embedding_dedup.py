@@ -6,11 +6,15 @@ bound is surely under it. Tiles of codes meet two at a time and name the vectors
 pass. Only those are fetched in full, and only those pairs are recomputed in double precision. A meeting
 reports link counts and a spanning forest, so a crowd of near copies is never written out as pairs.
 
+A code is shuffled once per tile, so the screen takes as few tiles as fit in memory and keep all cores
+busy. Full vectors are eight times the size, and meet in smaller tiles that subdivide those.
+
 Nothing is approximated, and the price is arithmetic that grows with the square of the distinct vectors.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 
 import numpy as np
@@ -21,13 +25,16 @@ from pyspark.sql import functions as F
 from panelkit.llm.components import connected_components, with_roots
 from panelkit.llm.rows import digest
 from panelkit.llm.steps import choose_join, store, store_keys
-from panelkit.llm.tiles import deal_to_meetings, merge_labels
+from panelkit.llm.tiles import deal_to_meetings, merge_labels, seat
 from panelkit.operators.joins import lookup_join
 
+SCREEN_TILE_BYTES = 32 << 20
+_BYTES_BESIDE_CODES = 48
+_MEETINGS_PER_CORE = 2
 _LEVELS = 127
 # Covers the single-precision rounding of a scaled product, which is below 2^-22.
 _ROUNDING = 1e-6
-_ROWS_AT_ONCE = 256
+_ROWS_AT_ONCE, _COLUMNS_AT_ONCE = 256, 2048
 _COMPONENTS_AT_ONCE = 1 << 20
 _MEETING = ("dimensions", "low_tile", "high_tile")
 
@@ -46,7 +53,7 @@ def similar_vector_groups(
     that id are kept; a row with a null id never is. Vectors that are null, empty or zero, or that hold
     a null or non-finite component, link with nothing, nor do vectors of different lengths link. Further
     columns are ignored, and an empty table gives an empty one. ``tile_rows`` does not affect the result:
-    larger tiles shuffle less and give fewer, longer tasks.
+    a task holds at most about twice that many vectors in full precision.
     """
     if not 0 < threshold <= 1:
         raise ValueError("The threshold must be above 0 and at most 1")
@@ -96,49 +103,76 @@ def quantize(vectors: pa.Array) -> pa.Array:
 
 def _compare(distinct: DataFrame, threshold: float, tile_rows: int) -> DataFrame:
     """Per meeting and linked ``node``: the rows it ``links`` with there, and an ``other`` node it reaches."""
-    sizes = store_keys(distinct.groupBy("dimensions").count())
-    coded = lookup_join(distinct.select("node", "dimensions", "code"), sizes, ["dimensions"], "inner")
-    dealt = deal_to_meetings(coded, "node", F.ceil(F.col("count") / tile_rows)).drop("count")
-    suspects = dealt.groupBy(*_MEETING).applyInArrow(lambda rows: _suspects(rows, threshold), dealt.schema)
-    in_full = suspects.join(distinct.select("node", "vector", "copies").hint("merge"), "node")
+    vectors = distinct.select("node", "dimensions", "code", "vector", "copies")
+    in_full = _screen(distinct, threshold, tile_rows).join(vectors.hint("merge"), "node")
     return in_full.groupBy(*_MEETING).applyInArrow(
         lambda rows: _confirm(rows, threshold), "node long, other long, links long"
     )
 
 
+def _screen(distinct: DataFrame, threshold: float, tile_rows: int) -> DataFrame:
+    """Each vector's ``node`` in just those meetings of small tiles where it might have a link."""
+    sizes = store_keys(distinct.groupBy("dimensions").count())
+    coded = lookup_join(distinct.select("node", "dimensions", "code"), sizes, ["dimensions"], "inner")
+    small_tiles = F.ceil(F.col("count") / tile_rows)
+    coded = coded.withColumn("small_tile", F.pmod(F.xxhash64("node"), small_tiles))
+    cores = distinct.sparkSession.sparkContext.defaultParallelism
+    tiles = F.least(small_tiles, screen_tiles(F.col("count"), F.col("dimensions"), cores))
+    meetings = deal_to_meetings(coded, F.col("small_tile"), tiles).drop("count").groupBy(*_MEETING)
+
+    def name_suspects(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        yield from _suspects(pa.Table.from_batches(batches), threshold)
+
+    return seat(meetings.applyInArrow(name_suspects, "node long, tile long, partner long"))
+
+
+def screen_tiles(vectors: Column, dimensions: Column, cores: int) -> Column:
+    """The fewest tiles within ``SCREEN_TILE_BYTES`` whose meetings give every core some work."""
+    for_memory = F.ceil(vectors / SCREEN_TILE_BYTES * (dimensions + _BYTES_BESIDE_CODES))
+    return F.greatest(for_memory, F.lit(math.ceil(math.sqrt(2 * _MEETINGS_PER_CORE * cores))))
+
+
 def possible_pairs(meeting: pa.Table, threshold: float) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """The row numbers of the pairs whose upper bound reaches the threshold, a stripe of rows at a time."""
+    """The row numbers of the pairs whose upper bound reaches the threshold, a small patch at a time."""
     codes, scale, error = meeting["code"].combine_chunks().flatten()
     codes = np.frombuffer(b"".join(codes.to_pylist()), np.int8).reshape(len(meeting), -1)
     # Floats hold these integer products exactly, and unlike integers they have fast matrix routines.
-    codes = codes.astype(np.float32 if codes.shape[1] * _LEVELS**2 < 2**24 else np.float64)
+    exact = np.float32 if codes.shape[1] * _LEVELS**2 < 2**24 else np.float64
     scale, error = scale.to_numpy(), error.to_numpy()
     is_high = meeting["is_high"].to_numpy()
-    low, high = np.flatnonzero(meeting["is_low"].to_numpy()), np.flatnonzero(is_high)
-    if not len(high):
-        return
-    facing, facing_scale = codes[high].T, scale[high].astype(codes.dtype)
+    low = np.flatnonzero(meeting["is_low"].to_numpy())
 
     def may_pass(rows: np.ndarray, products: np.ndarray, facing_error: np.ndarray) -> np.ndarray:
         own_scale, own_error = scale[rows, None], error[rows, None]
         return products * own_scale + own_error + (1 + own_error) * facing_error >= threshold - _ROUNDING
 
-    for at in range(0, len(low), _ROWS_AT_ONCE):
-        stripe = low[at : at + _ROWS_AT_ONCE]
-        products = codes[stripe] @ facing
-        products *= facing_scale
-        hopeful = may_pass(stripe, products.max(axis=1, keepdims=True), error[high].max())[:, 0]
-        row, column = np.nonzero(may_pass(stripe[hopeful], products[hopeful], error[high]))
-        left, right = stripe[hopeful][row], high[column]
-        once = ~is_high[left] | (left < right)
-        yield left[once], right[once]
+    for high in _runs(np.flatnonzero(is_high), _COLUMNS_AT_ONCE):
+        facing, facing_scale = codes[high].astype(exact).T, scale[high].astype(exact)
+        for stripe in _runs(low[~is_high[low] | (low < high[-1])], _ROWS_AT_ONCE):
+            products = codes[stripe].astype(exact) @ facing
+            products *= facing_scale
+            hopeful = may_pass(stripe, products.max(axis=1, keepdims=True), error[high].max())[:, 0]
+            row, column = np.nonzero(may_pass(stripe[hopeful], products[hopeful], error[high]))
+            left, right = stripe[hopeful][row], high[column]
+            once = ~is_high[left] | (left < right)
+            yield left[once], right[once]
+
+
+def _runs(rows: np.ndarray, size: int) -> Iterator[np.ndarray]:
+    return (rows[at : at + size] for at in range(0, len(rows), size))
 
 
-def _suspects(meeting: pa.Table, threshold: float) -> pa.Table:
-    suspected = np.zeros(len(meeting), bool)
+def _suspects(meeting: pa.Table, threshold: float) -> Iterator[pa.RecordBatch]:
+    """A row for each vector, in its small ``tile``, and each ``partner`` tile where it might have a link."""
+    tiles, tile_of = np.unique(meeting["small_tile"].to_numpy(), return_inverse=True)
+    suspected = np.zeros((len(meeting), len(tiles)), bool)
     for left, right in possible_pairs(meeting, threshold):
-        suspected[left] = suspected[right] = True
-    return meeting.filter(suspected)
+        suspected[left, tile_of[right]] = suspected[right, tile_of[left]] = True
+    nodes = meeting["node"].to_numpy()
+    for some in _runs(np.flatnonzero(suspected.any(axis=1)), _COLUMNS_AT_ONCE):
+        at, partners = np.nonzero(suspected[some])
+        rows = some[at]
+        yield pa.record_batch({"node": nodes[rows], "tile": tiles[tile_of[rows]], "partner": tiles[partners]})
 
 
 def _confirm(meeting: pa.Table, threshold: float) -> pa.Table:

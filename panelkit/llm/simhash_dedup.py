@@ -115,7 +115,8 @@ def spanning_links(prints: DataFrame, radius: int, tile_rows: int) -> DataFrame:
     entries = prints.withColumn("bucket", F.explode(F.array(*values)))
     crowded = store_keys(entries.groupBy("bucket").count().where(F.col("count") > tile_rows))
     tiles = F.coalesce(F.ceil(F.col("count") / tile_rows), F.lit(1))
-    dealt = deal_to_meetings(lookup_join(entries, crowded, ["bucket"], "left"), "fingerprint", tiles)
+    sized = lookup_join(entries, crowded, ["bucket"], "left")
+    dealt = deal_to_meetings(sized, F.xxhash64("fingerprint"), tiles)
     ordered = dealt.drop("count").repartition(*_MEETING).sortWithinPartitions(*_MEETING, "is_high")
     return ordered.mapInArrow(partial(_link_meetings, radius), "node long, other long")
 

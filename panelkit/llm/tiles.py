@@ -7,21 +7,27 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
-def deal_to_meetings(df: DataFrame, item: str, tiles: Column) -> DataFrame:
-    """Hash each row's ``item`` to one of ``tiles`` tiles, and repeat the row for every tile that it meets.
+def deal_to_meetings(df: DataFrame, draw: Column, tiles: Column) -> DataFrame:
+    """Put each row in the tile ``draw`` modulo ``tiles``, and repeat it for every tile that it meets.
 
-    A meeting is named by ``low_tile`` and ``high_tile``; ``is_low`` and ``is_high`` give the row's side,
-    and both hold where a tile meets itself. Any two items face each other in exactly one meeting.
+    Any two rows face each other in exactly one of the meetings, which :func:`seat` names.
+    """
+    tiled = df.withColumn("tile", F.pmod(draw, tiles))
+    return seat(tiled.withColumn("partner", F.explode(F.sequence(F.lit(0), tiles - 1))))
+
+
+def seat(df: DataFrame) -> DataFrame:
+    """Replace a row's ``tile`` and ``partner`` tile by their meeting, ``low_tile`` and ``high_tile``.
+
+    ``is_low`` and ``is_high`` give the row's side, and both hold where a tile meets itself.
     """
-    tiled = df.withColumn("tile", F.pmod(F.xxhash64(item), tiles))
-    partners = tiled.withColumn("partner", F.explode(F.sequence(F.lit(0), tiles - 1)))
     sides = {
         "low_tile": F.least("tile", "partner").cast("int"),
         "high_tile": F.greatest("tile", "partner").cast("int"),
         "is_low": F.col("tile") <= F.col("partner"),
         "is_high": F.col("tile") >= F.col("partner"),
     }
-    return partners.withColumns(sides).drop("tile", "partner")
+    return df.withColumns(sides).drop("tile", "partner")
 
 
 def merge_labels(labels: np.ndarray, left: np.ndarray, right: np.ndarray) -> None:

@@ -5,8 +5,9 @@ from collections import Counter
 import numpy as np
 import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 
-from panelkit.llm.embedding_dedup import possible_pairs, quantize, similar_vector_groups
+from panelkit.llm.embedding_dedup import possible_pairs, quantize, screen_tiles, similar_vector_groups
 from tests.builders import tuples
 from tests.llm.corpus import documents, smallest_reachable
 
@@ -39,6 +40,29 @@ def test_groups_equal_those_of_the_full_matrix_even_a_hair_from_the_threshold(sp
     assert max(stored.count() for _, stored in stored_steps) < linked.sum() / 20
 
 
+def test_each_link_counts_once_when_a_screening_tile_holds_many_small_ones(spark):
+    vectors = unit(np.random.default_rng(1).normal(size=(400, 4)))
+    linked = (vectors @ vectors.T >= 0.95) & ~np.eye(len(vectors), dtype=bool)
+    roots = smallest_reachable(range(len(vectors)), np.argwhere(linked))
+    found = similar_vector_groups(documents(spark, list(enumerate(vectors.tolist())), SCHEMA), tile_rows=30)
+    assert tuples(found) == [(n, linked[n].sum(), root, n == root) for n, root in roots.items()]
+
+
+def test_codes_are_shuffled_a_fixed_number_of_times_until_a_tile_is_full(spark):
+    tiles = [screen_tiles(F.lit(vectors), F.lit(80), cores=100) for vectors in (10**4, 10**6, 2**30)]
+    assert tuples(spark.range(1).select(*tiles)) == [(20, 20, 4096)]
+
+
+@pytest.mark.parametrize("meets_itself", [True, False])
+def test_a_meeting_of_many_patches_names_each_pair_once(meets_itself):
+    vectors = unit(np.random.default_rng(2).normal(size=(4500, 6)))
+    is_low, is_high = ((np.arange(len(vectors)) % 2 == side) | meets_itself for side in (0, 1))
+    meeting = pa.table({"code": quantize(pa.array(vectors.tolist())), "is_low": is_low, "is_high": is_high})
+    named = Counter(frozenset(pair) for pairs in possible_pairs(meeting, 0.95) for pair in zip(*pairs))
+    close = np.argwhere((vectors @ vectors.T >= 0.95) & np.outer(is_low, is_high))
+    assert named.keys() >= {frozenset((a, b)) for a, b in close if a != b} and set(named.values()) == {1}
+
+
 def test_odd_vectors_and_ids_when_nothing_can_be_broadcast(spark, nothing_fits):
     unusable = [None, [], [0.0, -0.0], [1.0, None], [1.0, np.nan], [1.0, np.inf]]
     alike = [(20, [1.0, 1.0]), (20, [1.0, 1.0]), (21, [1e300, 1e300]), (None, [1e-300, 1e-300])]
