@@ -6,6 +6,7 @@ from pathlib import Path
 
 import pandas as pd
 import pytest
+from pyspark.sql import functions as F
 
 import corpus_pipeline
 from panelkit.llm import queries
@@ -97,6 +98,23 @@ def test_every_stage_of_the_pipeline_takes_effect(spark, tmp_path, monkeypatch):
     assert tuples(pieces, "doc_id") == tuples(results[3], "doc_id")
 
 
+@pytest.mark.parametrize("name, stage", corpus_pipeline.STAGES)
+def test_a_stage_takes_null_rows_and_leaves_columns_with_its_own_names_alone(spark, tmp_path, name, stage):
+    clashing = """row document rank score lang_pred guess lines numbers kept n_lines n_removed fingerprint
+        root tokens draw block epoch weight progress offset task a.b""".split()
+    rows = [(n, prose(n, 60), "en", "web", 0) for n in range(10)]
+    rows += [rows[0], (None,) * 5, (None,) * 5, (None, prose(20, 60), None, None, None)]
+    docs = documents(spark, rows, DOCUMENTS).withColumns({column: F.lit(column) for column in clashing})
+    docs.write.parquet(f"{tmp_path}/documents.parquet")
+    result = stage(spark, spark.read.parquet(f"{tmp_path}/documents.parquet"), str(tmp_path))
+    found = result.collect()
+
+    expected = {"language_id": 12, "line_dedup": 12, "simhash_near_dedup": 12, "source_mixing": 10}
+    assert len(found) == expected.get(name, len(rows))
+    if name != "packing":
+        assert result.dtypes == docs.dtypes and {row[5:] for row in found} == {docs.first()[5:]}
+
+
 def test_the_pipeline_passes_an_empty_table_through(spark, tmp_path):
     table(spark, DOCUMENTS, []).write.parquet(f"{tmp_path}/documents.parquet")
     assert corpus_pipeline.run(spark, str(tmp_path)).collect() == []
