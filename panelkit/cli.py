@@ -9,6 +9,7 @@ import logging
 import pkgutil
 import time
 from collections.abc import Callable, Sequence
+from datetime import timedelta
 from pathlib import Path
 
 from pyspark.sql import DataFrame
@@ -79,6 +80,13 @@ def _rebuild(workspace: Workspace, options: argparse.Namespace) -> None:
     _log.info("Finished the stages %s", stages)
 
 
+def _compact_logs(workspace: Workspace, options: argparse.Namespace) -> None:
+    for log in (workspace.audit, workspace.history):
+        log.compact(timedelta(days=options.older_than_days))
+        for folder in log.superseded_folders():
+            print(folder)
+
+
 def _run_job(workspace: Workspace, options: argparse.Namespace) -> None:
     job = find_jobs()[options.job]
     stores_tables = "output_dir" in inspect.signature(job).parameters
@@ -130,6 +138,9 @@ def build_parser() -> argparse.ArgumentParser:
     rebuilding.add_argument("--run-id", type=int)
     rebuilding.add_argument("--stop-after", choices=rebuild.STEPS, default="export")
 
+    compacting = command("compact-logs", _compact_logs, "gather old log entries; print the unneeded folders")
+    compacting.add_argument("--older-than-days", type=float, default=1)
+
     running = command("run", _run_job, "run any job by name and store its result")
     running.add_argument("job", choices=sorted(find_jobs()), metavar="job", help="one of: %(choices)s")
     running.add_argument("data_dir")

@@ -6,7 +6,7 @@ import json
 import threading
 import time
 from collections.abc import Mapping, Sequence
-from datetime import UTC, datetime
+from datetime import UTC, datetime, timedelta
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
@@ -24,16 +24,46 @@ HISTORY_SCHEMA = """entry_id bigint, run_id bigint, logged_at timestamp_ntz, sna
 
 
 class _Log:
-    """A table that the stages of one run can append to at the same time."""
+    """A table that the stages of one run can append to at the same time.
+
+    Each addition is a folder, numbered by the clock, until :meth:`compact` gathers the older ones.
+    """
 
     def __init__(self, spark: SparkSession, path: str, schema: str):
         self._table = CommitTable(spark, path, schema)
+        self._archive = CommitTable(spark, f"{path}_archive", schema)
         self._lock = threading.Lock()
         self._last_number = 0
 
     def read(self) -> DataFrame:
         """Every entry so far."""
-        return self._table.read().drop(COMMIT)
+        return self._read_folders(*self._live_folders())
+
+    def compact(self, older_than: timedelta = timedelta(days=1)) -> None:
+        """Gather all entries of at least that age in one folder, so that readers need not list theirs.
+
+        Jobs may go on appending meanwhile, provided that no single write takes as long as ``older_than``.
+        """
+        archived, recent = self._live_folders()
+        cutoff = time.time_ns() - older_than // timedelta(microseconds=1) * 1000
+        if settled := [number for number in recent if number <= cutoff]:
+            self._archive.write(settled[-1], self._read_folders(archived, settled).hint("rebalance"))
+
+    def superseded_folders(self) -> list[str]:
+        """The folders that a compaction has replaced, for a retention policy to expire."""
+        tables = self._archive, self._table
+        found = [table.numbers() for table in tables]
+        parts = zip(tables, found, self._live_folders())
+        return [table.folder(n) for table, numbers, live in parts for n in numbers if n not in live]
+
+    def _live_folders(self) -> tuple[list[int], list[int]]:
+        """The newest archive, if any, and the additions that it does not include."""
+        archived = self._archive.numbers()[-1:]
+        return archived, [number for number in self._table.numbers() if number > max(archived, default=-1)]
+
+    def _read_folders(self, archived: list[int], recent: list[int]) -> DataFrame:
+        entries = self._table.read(recent)
+        return (entries.union(self._archive.read(archived)) if archived else entries).drop(COMMIT)
 
     def _new_number(self) -> int:
         with self._lock:

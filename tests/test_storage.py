@@ -2,7 +2,7 @@
 
 import itertools
 from contextlib import ExitStack
-from datetime import date
+from datetime import date, timedelta
 from pathlib import Path
 from types import SimpleNamespace
 
@@ -17,6 +17,7 @@ from panelkit.sources import csv_files, extracts, files, scratch
 from panelkit.sources.commits import KeyedTable, among
 from panelkit.sources.exports import export_sorted
 from panelkit.sources.landing import FORMATS, LandingArea, MissingSnapshotError
+from panelkit.sources.logs import RunHistory
 from panelkit.sources.warehouse import Warehouse
 from tests.builders import LATE, MIDDLE, OLD, table, tuples
 from tests.compare import assert_same_rows
@@ -174,6 +175,26 @@ def test_an_export_without_parquet_leaves_no_stale_copy(spark, warehouse):
     assert spark.read.parquet(warehouse.path("numbers")).count() == 0
 
 
+def test_compacting_a_log_keeps_each_entry_once_even_if_it_stops(spark, tmp_path):
+    log = RunHistory(spark, str(tmp_path / "history"))
+    log.record(1, OLD, "hpi")
+    log.record(1, OLD, "cpi")
+    log.compact()
+    assert log.superseded_folders() == []
+
+    log.compact(timedelta(0))
+    log.record(2, LATE, "hpi")
+    entries = [(1, "cpi"), (1, "hpi"), (2, "hpi")]
+    log.compact(timedelta(0))
+    max(tmp_path.glob("history_archive/*/_SUCCESS")).unlink()
+    assert tuples(log.read(), "run_id", "stage") == entries and len(log.superseded_folders()) == 2
+
+    log.compact(timedelta(0))
+    assert tuples(log.read(), "run_id", "stage") == entries and len(log.superseded_folders()) == 4
+    (only_file,) = log.read().inputFiles()
+    assert "history_archive" in only_file
+
+
 SCHEMA = "key string, x int"
 
 
