@@ -1,16 +1,18 @@
 """Near-duplicate documents by SimHash, with bit-sliced comparison of the fingerprints.
 
-Copies collapse to distinct fingerprints first. Two fingerprints within a radius r agree on one of r + 1
-bands, so only those that share a band's value are compared, and a crowded value is cut into tiles. A task
+Copies collapse to distinct fingerprints first. Two fingerprints within the radius agree on one of a few
+bands of bits, so only those that share a band's value are compared. Bands widen with the corpus, which
+keeps unrelated fingerprints apart and loses no link, and a crowded value is cut into tiles. A task
 stores its fingerprints as 64 bit planes, so one machine word advances 64 distances, and it reports a
 spanning forest of the links that it finds, never the pairs.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 from functools import partial
-from itertools import repeat
+from itertools import combinations, repeat
 
 import numpy as np
 import pyarrow as pa
@@ -27,6 +29,9 @@ from panelkit.operators.joins import lookup_join
 
 BITS = LANES = 64
 SEED = 42
+# Bands are widened while more fingerprints than this would share a value by chance.
+CHANCE_ROWS = 256
+MAX_BANDS = 64
 _SHINGLES_AT_ONCE = 1 << 15
 _QUERIES_AT_ONCE = 2048
 _PLANES_BETWEEN_CHECKS = 4
@@ -106,10 +111,24 @@ def _with_first_of_group(docs: DataFrame, shingle_words: int, radius: int, tile_
     return found.withColumn("first", F.coalesce("first", "document"))
 
 
+def band_masks(fingerprints: int, radius: int) -> list[int]:
+    """Masks such that any two fingerprints within ``radius`` agree under one (Manku, Jain and Sarma, 2007).
+
+    The bits are dealt into parts, and a band is all but ``radius`` of them. More parts give wider bands but
+    more of them to shuffle, so the fewest are taken that tell that many fingerprints apart. At radius 2,
+    three bands of 21 bits serve half a billion fingerprints, and six of 32 bits a trillion.
+    """
+    for parts in range(radius + 1, BITS + 1):
+        values = 2 ** (BITS * (parts - radius) // parts)
+        if fingerprints <= CHANCE_ROWS * values or math.comb(parts + 1, radius) > MAX_BANDS:
+            break
+    masks = [sum(1 << bit for bit in range(part, BITS, parts)) for part in range(parts)]
+    return [sum(band) for band in combinations(masks, parts - radius)]
+
+
 def spanning_links(prints: DataFrame, radius: int, tile_rows: int) -> DataFrame:
     """Links (``node``, ``other``) that connect distinct fingerprints as all pairs within ``radius`` do."""
-    bands = radius + 1
-    masks = np.array([sum(1 << bit for bit in range(band, BITS, bands)) for band in range(bands)], np.uint64)
+    masks = np.array(band_masks(prints.count(), radius), np.uint64)
     masks = map(F.lit, masks.view(np.int64).tolist())
     values = [F.xxhash64(mask, F.col("fingerprint").bitwiseAND(mask)) for mask in masks]
     entries = prints.withColumn("bucket", F.explode(F.array(*values)))

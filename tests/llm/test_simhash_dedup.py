@@ -71,6 +71,26 @@ def test_crowded_bands_are_tiled_without_losing_a_link_across_batches(spark):
     assert len(set(links)) < len(pairs) / 2
 
 
+@pytest.mark.parametrize(
+    ("fingerprints", "radius", "bands", "bits"),
+    [(0, 2, 3, 21), (10**8, 2, 3, 21), (10**11, 2, 6, 32), (10**11, 3, 20, 31), (2**80, 0, 1, 64)],
+)
+def test_bands_widen_with_the_corpus_and_one_always_avoids_the_differences(fingerprints, radius, bands, bits):
+    masks = simhash_dedup.band_masks(fingerprints, radius)
+    assert len(masks) == bands and min(mask.bit_count() for mask in masks) == bits
+    for flipped in combinations([1 << bit for bit in range(64)], radius):
+        assert not all(mask & sum(flipped) for mask in masks)
+
+
+def test_wider_bands_find_the_same_groups(spark, monkeypatch):
+    monkeypatch.setattr(simhash_dedup, "CHANCE_ROWS", 2**-20)
+    prints = sorted(set(clustered_prints(1, 900, 5).tolist()))
+    assert len(simhash_dedup.band_masks(len(prints), 2)) == 6
+    rows = table(spark, "fingerprint long", [(p,) for p in prints])
+    links = tuples(simhash_dedup.spanning_links(rows, radius=2, tile_rows=100))
+    assert smallest_reachable(prints, links) == smallest_reachable(prints, close_pairs(prints, 2))
+
+
 @pytest.mark.parametrize("radius", [0, 1, 2, 3, 4, 7, 63])
 def test_bit_sliced_counters_agree_with_counting_bits(radius):
     prints, chance = clustered_prints(radius, 200, min(radius, 5) + 1), np.random.default_rng(radius)
