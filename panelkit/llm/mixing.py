@@ -75,16 +75,19 @@ def mix_sources(
     rows and rows with null ids count as separate documents, long ones are never cut, and an empty table
     gives an empty one. Hashes decide all order, so the result does not depend on partitioning.
     """
-    draw = F.xxhash64("doc_id", F.when(F.isnull("doc_id"), F.struct("*").cast("string")), F.lit(seed))
     # As a struct, a null source matches itself in joins.
-    rows = wrap(docs, source=F.struct("source"), tokens=as_column(tokens).cast("long"), draw=draw)
+    rows = wrap(docs, source=F.struct("source"), tokens=as_column(tokens).cast("long"))
+    content = F.xxhash64(F.col("row").cast("string"))
+    # Drawing by size too spreads documents that share an id over the blocks.
+    draw = F.xxhash64("row.doc_id", "tokens", F.when(F.isnull("row.doc_id"), content), F.lit(seed))
+    rows = rows.withColumn("draw", draw)
     sizes = store(rows.drop("row")).where("tokens > 0")
     plan = store_keys(_plan_sources(sizes, target))
     block = F.pmod("draw", F.least(F.ceil(F.col("source_tokens") / block_tokens), F.lit(MAX_BLOCKS)))
     sizes, rows = (
         lookup_join(table, plan, ["source"], "inner").withColumn("block", block) for table in (sizes, rows)
     )
-    placed = rows.withColumn("offset", _tokens_before(["source", "block"], ["draw", "tokens"]))
+    placed = rows.withColumn("offset", _tokens_before(["source", "block"], ["draw", content]))
     reads = placed.join(_schedule(sizes, seed).hint("merge"), ["source", "block"])
     start = F.col("block_start") + F.col("offset")
     reads = reads.where((F.col("tokens") > 0) & (2 * start + F.col("tokens") <= 2 * F.col("budget")))

@@ -7,7 +7,7 @@ import numpy as np
 import pytest
 
 from panelkit.llm.mixing import MixTarget, choose_exponent, mix_sources, word_count
-from tests.builders import tuples
+from tests.builders import table, tuples
 from tests.llm.corpus import ODD_TEXTS, assert_extras_survive, documents
 
 SIZES, ONE_EACH = np.array([100, 900]), np.array([1, 1])
@@ -59,6 +59,18 @@ def test_each_source_spends_its_budget_evenly_and_in_any_layout(spark):
     assert tuples(again, *shown) == sorted(tuple(row[name] for name in shown) for row in found)
 
 
+def test_documents_that_share_an_id_spread_over_blocks_and_are_read_alike_in_any_order(spark, stored_steps):
+    rows = [(1, f"text {n}", "web", 1 + n % 50) for n in range(400)]
+
+    def read(rows):
+        docs = table(spark, "doc_id long, text string, source string, size int", rows)
+        mixed = mix_sources(docs, "size", MixTarget(budget_share=0.5), block_tokens=100)
+        return tuples(mixed, "text", "progress")
+
+    assert read(rows) == read(rows[::-1])
+    assert stored_steps[0][1].select("draw").distinct().count() == 50
+
+
 def test_odd_rows_are_each_read_unless_they_have_no_tokens(spark):
     docs = documents(spark, [(*row, None) for row in ODD_TEXTS], "doc_id long, text string, source string")
     found = mix_sources(docs, word_count(), MixTarget(budget_share=2)).collect()
