@@ -1,8 +1,8 @@
 """Removing lines that repeat, exactly or nearly, anywhere in a corpus. Only Spark expressions run here.
 
 1. Lines are normalised to lower-case words and reduced to distinct ones, each with its first place.
-2. Each gets a 189-bit SimHash of its distinct words, which is dealt into pigeonhole blocks.
-3. Lines that agree on a whole block share a bucket, and are linked if their edit similarity is high.
+2. Each gets its rarest word pairs as signatures, so many that any two similar lines share one.
+3. Lines with the same signature share a bucket, and are linked if their edit similarity is high.
 4. Of each connected group, the first occurrence stays.
 """
 
@@ -10,15 +10,15 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from panelkit.llm.components import connected_components, with_roots
-from panelkit.llm.edit_distance import where_similar
-from panelkit.llm.line_prints import bit_distance, block_hashes, fingerprint_lines
+from panelkit.llm.edit_distance import allowed_edits, where_similar
+from panelkit.llm.line_prints import fingerprint_lines, may_be_similar, signatures, word_levels
 from panelkit.llm.rows import digest, distinct_documents, document_key, unwrap
 from panelkit.llm.steps import choose_join, store, store_keys
-from panelkit.operators.execution import evaluate_once
+from panelkit.operators.execution import evaluate_once, spread
 from panelkit.operators.joins import lookup_join
 
 _WORD_CHARACTERS = r"\p{L}\p{M}\p{N}"
@@ -26,33 +26,36 @@ _WORD_CHARACTERS = r"\p{L}\p{M}\p{N}"
 _UNTIDY_GAP = f"[^{_WORD_CHARACTERS}](?:[^{_WORD_CHARACTERS}]+|(?<! ))"
 
 _FIRST_PROBES, _PROBE_GROWTH = 8, 16
+# These two shape the work and never the result: the largest bucket that is paired up at once, and about
+# how many lines are read to tell which words and buckets are common.
+_SMALL_BUCKET, _SAMPLED_LINES = 128, 30_000
 
 
-def dedup_lines(
-    docs: DataFrame, min_similarity: float = 0.8, blocks: int = 6, max_distance: int = 48
-) -> DataFrame:
+def dedup_lines(docs: DataFrame, min_similarity: float = 0.8) -> DataFrame:
     """Rewrite ``text`` without repeated lines, and add ``n_lines`` and ``n_removed``.
 
-    Two lines are linked if they have the same words, ignoring case and punctuation, or if their
-    fingerprints agree on one of ``blocks`` blocks, differ in at most ``max_distance`` bits, and
-    1 - (words to insert, delete or replace) / (words of the longer) is at least ``min_similarity``.
-    Fingerprints fewer than ``blocks`` bits apart always share a block, and those of lines with one word
-    replaced nearly always; for other edits it is a matter of chance. Unrelated lines seldom meet while
-    189 / ``blocks`` exceeds log2(distinct lines) by a few bits: take 4 blocks beyond a billion lines.
+    Two lines are linked exactly if, ignoring case and punctuation, 1 - (words to insert, delete or
+    replace) / (words of the longer) is at least ``min_similarity``. The lower that is, the more
+    unrelated lines meet, and below 0.5 all of them do.
 
     The occurrence with the smallest ``doc_id`` (null last) and line number stays, as it was written.
     Lines end at ``\\n``; those without a letter or digit always stay. A null text stays null and has no
     lines, a text that loses every line becomes empty, and lines of any length are read whole. Rows that
     repeat both id and text give one row, and an empty table gives an empty one.
     """
-    if not (0 <= min_similarity <= 1 and 1 <= blocks <= 63):
-        raise ValueError("The similarity must be from 0 to 1, and there must be 1 to 63 blocks")
+    if not 0 <= min_similarity <= 1:
+        raise ValueError("The similarity must be from 0 to 1")
     texts = docs.select(document_key().alias("document"), "text")
-    lines = store(_fingerprinted(_distinct_lines(texts), blocks, min_similarity))
-    members = _bucket_members(lines, blocks)
-    groups = _link(members.drop("place"), store(_words_at(texts, members)), min_similarity, max_distance)
-    winners = with_roots(members, "node", groups).groupBy("root").agg(F.min("place").alias("place"))
-    return _rebuild(docs, _staying_numbers(lines, members, winners))
+    node = F.monotonically_increasing_id().alias("node")
+    lines = store(fingerprint_lines(_distinct_lines(texts)).select("place", "line", "fingerprint", node))
+    members = _bucket_members(lines, min_similarity).join(lines.select("node", "fingerprint"), "node")
+    pairs = store_keys(_all_pairs(members.where("NOT crowded"), min_similarity))
+    groups = connected_components(_similar(pairs, lines, min_similarity))
+    groups = _link_crowds(store_keys(members.where("crowded").drop("crowded")), lines, groups, min_similarity)
+    grouped = groups.union(groups.select("root", "root").distinct())
+    contested = store_keys(lines.select("node", "place").join(grouped, "node"))
+    winners = contested.groupBy("root").agg(F.min("place").alias("place"))
+    return _rebuild(docs, _staying_numbers(lines, contested, winners))
 
 
 def _normalized(line: Column) -> Column:
@@ -73,51 +76,68 @@ def _distinct_lines(texts: DataFrame) -> DataFrame:
     )
 
 
-def _fingerprinted(lines: DataFrame, blocks: int, min_similarity: float) -> DataFrame:
-    """Each distinct line's ``place`` and ``fingerprint``, and a number for it, ``node``."""
-    flat = lines.select("high", "low", "place.document.*", "place.number", "line").drop("unnamed")
-    place = F.struct(document_key("doc_id", "text_hash").alias("document"), "number").alias("place")
-    node = F.monotonically_increasing_id().alias("node")
-    return fingerprint_lines(flat, blocks, min_similarity).select(place, "fingerprint", node)
-
-
-def _bucket_members(lines: DataFrame, blocks: int) -> DataFrame:
-    """A row for each line and each ``bucket`` that it shares with another line."""
-    entries = lines.withColumn("bucket", F.explode(block_hashes(F.col("fingerprint"), blocks)))
-    shared = store_keys(entries.groupBy("bucket").count().where("count > 1").select("bucket"))
-    return store_keys(lookup_join(entries, shared, ["bucket"], "inner"))
+def _bucket_members(lines: DataFrame, min_similarity: float) -> DataFrame:
+    """A row for each line's ``node`` and each ``bucket`` that it shares, and whether that is ``crowded``.
 
-
-def _words_at(texts: DataFrame, members: DataFrame) -> DataFrame:
-    """Fetch the ``words`` of just the lines that have a candidate."""
-    positions = F.collect_set(F.struct("place.number", "node")).alias("at")
-    wanted = members.groupBy("place.document").agg(positions)
-    found = lookup_join(texts, store(wanted), ["document"], "inner")
-    picked = F.expr("inline_outer(transform(at, one -> struct(one.node AS node, lines[one.number] AS line)))")
-    lines = evaluate_once(found, lines=F.split("text", "\n")).select(picked).dropDuplicates(["node"])
-    return lines.select("node", _normalized(F.col("line")).alias("words"))
-
-
-def _link(members: DataFrame, words: DataFrame, min_similarity: float, max_distance: int) -> DataFrame:
-    """The components that checking all pairs in every bucket would give, without forming those pairs.
+    Only lines near enough in length to be similar count as sharing one.
+    A bucket that is crowded even in a sample needs no counting, so its rows are not gathered in one task.
+    """
+    sample = lines.where(F.xxhash64("node") % (1 + lines.count() // _SAMPLED_LINES) == 0)
+    levels = store(word_levels(sample))
+    sizes = signatures(sample, levels, min_similarity).groupBy("bucket").count()
+    hot = store_keys(sizes.where(F.col("count") > _SMALL_BUCKET))
+    entries = lookup_join(signatures(lines, levels, min_similarity), hot, ["bucket"], "left")
+    entries = entries.withColumn("apart", F.when(F.isnotnull("count"), F.col("node"))).drop("count")
+
+    size, by_size = F.col("size"), Window.partitionBy("bucket", "apart").orderBy("size")
+    neighbours = (F.lag(size).over(by_size), size), (size, F.lead(size).over(by_size))
+    below, above = (long - short <= allowed_edits(long, min_similarity) for short, long in neighbours)
+    count = F.count("*").over(by_size.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing))
+    known = F.isnotnull("apart")
+    marks = {"shared": known | below | above, "crowded": known | (count > _SMALL_BUCKET)}
+    return store(entries.withColumns(marks).where("shared").select("node", "bucket", "crowded"))
+
+
+def _all_pairs(members: DataFrame, min_similarity: float) -> DataFrame:
+    """Every ``node`` and ``other`` that share a small bucket and that their fingerprints do not rule out."""
+    mates = F.collect_list(F.struct("node", "fingerprint")).alias("mates")
+    buckets = members.repartition("bucket").groupBy("bucket").agg(mates)
+    pairs = buckets.withColumn("a", F.explode("mates")).select("a", F.explode("mates").alias("b"))
+    close = may_be_similar(F.col("a.fingerprint"), F.col("b.fingerprint"), min_similarity)
+    pairs = pairs.where((F.col("a.node") > F.col("b.node")) & close)
+    return pairs.selectExpr("a.node AS node", "b.node AS other").distinct()
+
+
+def _similar(pairs: DataFrame, lines: DataFrame, min_similarity: float) -> DataFrame:
+    """The pairs whose lines are similar. Only the words of those that are in a pair are shuffled."""
+    wanted = store_keys(pairs.select(F.explode(F.array("node", "other")).alias("node")).distinct())
+    words = store(lookup_join(lines.select("node", "line"), wanted, ["node"], "inner"))
+    pairs, join = spread(pairs), choose_join(words)
+    for end in ("node", "other"):
+        pairs = join(pairs, words.toDF(end, f"{end}_line"), [end], "left")
+    pairs = evaluate_once(pairs, left=F.split("node_line", " "), right=F.split("other_line", " "))
+    # Each word that the other line lacks takes an edit. This parts long lines, whose fingerprints are full.
+    allowed = allowed_edits(F.greatest(F.size("left"), F.size("right")), min_similarity)
+    pairs = pairs.where(F.size(F.array_except("left", "right")) <= allowed)
+    return where_similar(pairs, F.col("left"), F.col("right"), min_similarity).select("node", "other")
+
+
+def _link_crowds(members: DataFrame, lines: DataFrame, groups: DataFrame, min_similarity: float) -> DataFrame:
+    """Extend ``groups`` as checking all pairs in every bucket would, without forming those pairs.
 
     In each pass a few probes per bucket are checked against its members in other groups, and then leave
     it. A bucket is done once its members are in one group, which for a crowd of near copies takes a pass
     or two. The number of probes grows from pass to pass, so that every bucket gets done.
     """
-    members = members.withColumn("root", F.col("node"))
-    groups = members.select("node", "root").limit(0)
-    quota, join = _FIRST_PROBES, choose_join(words)
+    members, quota = with_roots(members, "node", groups), _FIRST_PROBES
     while not (unsettled := store_keys(_unsettled_buckets(members))).isEmpty():
-        drawn = F.pmod(F.xxhash64("bucket", "node", F.lit(quota)), F.col("outsiders")) < quota
+        # A line draws alike in all its buckets, so a crowd that shares many is probed by the same few lines.
+        drawn = F.abs(F.xxhash64("node", F.lit(quota)) / 2.0**63) * F.col("outsiders") < quota
         is_probe = ((F.col("root") != F.col("largest")) & drawn).alias("is_probe")
         remaining = lookup_join(members, unsettled, ["bucket"], "inner")
         members = store_keys(remaining.select(*members.columns, is_probe))
-        pairs = store_keys(_candidates(members, max_distance))
-        for end in ("node", "other"):
-            pairs = join(pairs, words.toDF(end, f"{end}_words"), [end], "left")
-        links = where_similar(pairs, F.split("node_words", " "), F.split("other_words", " "), min_similarity)
-        groups = connected_components(links.select("node", "other").union(groups))
+        if not (pairs := store_keys(_candidates(members, min_similarity))).isEmpty():
+            groups = connected_components(_similar(pairs, lines, min_similarity).union(groups))
         members = with_roots(members.where(~F.col("is_probe")).drop("is_probe", "root"), "node", groups)
         quota *= _PROBE_GROWTH
     return groups
@@ -131,11 +151,12 @@ def _unsettled_buckets(members: DataFrame) -> DataFrame:
     return sizes.groupBy("bucket").agg(largest, outsiders).where("outsiders > 0")
 
 
-def _candidates(members: DataFrame, max_distance: int) -> DataFrame:
+def _candidates(members: DataFrame, min_similarity: float) -> DataFrame:
     probe = F.struct("node", "root", "fingerprint").alias("probe")
-    distance = bit_distance(F.col("fingerprint"), F.col("probe.fingerprint"))
-    pairs = lookup_join(members, members.where("is_probe").select("bucket", probe), ["bucket"], "inner")
-    pairs = pairs.where((F.col("root") != F.col("probe.root")) & (distance <= max_distance))
+    close = may_be_similar(F.col("fingerprint"), F.col("probe.fingerprint"), min_similarity)
+    probes = members.where("is_probe").select("bucket", probe)
+    pairs = lookup_join(spread(members), probes, ["bucket"], "inner")
+    pairs = pairs.where((F.col("root") != F.col("probe.root")) & close)
     ends = F.greatest("node", "probe.node").alias("node"), F.least("node", "probe.node").alias("other")
     return pairs.select(*ends).distinct()
 

@@ -1,12 +1,12 @@
-"""SimHash fingerprints of lines, and their pigeonhole blocks, from Spark expressions alone.
+"""Signatures and fingerprints of lines that never part two similar ones, from Spark expressions alone.
 
-A line's features are its distinct words in order of appearance. A fingerprint has three parts of 63 bits,
-and bit i of each belongs to block i mod ``blocks``.
+A line of n words has n + 1 pairs of neighbours, counting its two ends, and an edit breaks two at most.
+Put the pairs of all lines in one order. The first pair that two similar lines share has only broken pairs
+before it, so by the pigeonhole principle it is among the first 2 * edits + 1 of both: their signatures.
+Any order finds all similar lines. Putting rare words first keeps unrelated ones apart.
 
-In a short line, one other word flips so many bits that hardly any block would survive. Each block
-therefore gives no vote to one stretch of the features, the first block to the first stretch and so on.
-Replacing words within a stretch then leaves that block exactly as it was. A stretch is never longer than
-the edits that are allowed, so lines that merely share a template are not thrown together.
+A fingerprint has a bit set for each word. An edit sets one bit and clears one at most, so two fingerprints
+give a lower bound on the edits between their lines.
 """
 
 from __future__ import annotations
@@ -17,115 +17,68 @@ from pyspark.sql import functions as F
 from panelkit.llm.edit_distance import allowed_edits
 from panelkit.operators.execution import evaluate_once
 
-_PARTS, _PART_BITS = range(3), 63
+_PARTS = range(4)
+_SLOTS = 1 << 17
+# A signature holds the sum of two words' levels above the bits of their hash, and stays positive.
+_MAX_LEVEL, _HASH_BITS = 63, 56
 
-# One 64-bit sum counts the votes for three bits, in lanes of 21 bits.
-_LANES, _LANE_BITS = range(3), 21
-_LANE_ONES = sum(1 << lane * _LANE_BITS for lane in _LANES)
-_MAX_VOTES = 1 << _LANE_BITS - 1
-_OCTAL_ONES = int("1" * (_PART_BITS // 3), 8)
 
+def fingerprint_lines(lines: DataFrame) -> DataFrame:
+    """Add the ``fingerprint`` of each ``line`` of space-separated words: their number and 256 bits."""
 
-def fingerprint_lines(lines: DataFrame, blocks: int, min_similarity: float) -> DataFrame:
-    """Replace each ``line`` of space-separated words by its ``fingerprint``.
+    def bits(part: int) -> Column:
+        with_word = f"if(bit >> 6 = {part}, bits | shiftleft(1L, bit), bits)"
+        return F.expr(f"aggregate(word_bits, 0L, (bits, bit) -> {with_word}) AS part{part}")
 
-    The other columns must be numbers that identify the line. If the rows are partitioned by some of
-    them, nothing is shuffled.
-    """
-    keys = lines.drop("line").columns
-    size = F.col("size")
-    stretch = F.least(F.ceil(size / blocks).cast("int"), allowed_edits(size, min_similarity))
-    features = lines.select(*keys, _features().alias("features")).withColumn("size", F.size("features"))
-    tallies = _tally_in_sevens(features.withColumn("stretch", stretch), blocks)
-    counted = tallies.groupBy(*keys, "size").agg(*map(_votes, _PARTS))
-    counted = _with_head_starts(_in_new_method(counted).withColumn("stretch", stretch), blocks)
-    for part in _PARTS:
-        counted = _in_new_method(counted).withColumn(f"part{part}", _majority(part, blocks))
-    return counted.select(*keys, F.array(*[f"part{part}" for part in _PARTS]).alias("fingerprint"))
+    word_bits = F.transform(F.split("line", " "), lambda word: F.hash(word).bitwiseAND(64 * len(_PARTS) - 1))
+    fingerprint = F.struct(F.size("word_bits").alias("size"), *map(bits, _PARTS))
+    return evaluate_once(lines, word_bits=word_bits).withColumn("fingerprint", fingerprint).drop("word_bits")
 
 
-def block_hashes(fingerprint: Column, blocks: int) -> Column:
-    """An array with a hash of each block's number and bits."""
+def may_be_similar(left: Column, right: Column, min_similarity: float) -> Column:
+    """False only if two fingerprints prove that their lines are too many edits apart."""
+    longer = F.greatest(left["size"], right["size"])
 
-    def of_block(block: int) -> Column:
-        bits = [fingerprint[part].bitwiseAND(_block_bits(block, blocks)) for part in _PARTS]
-        return F.xxhash64(F.lit(block), *bits)
+    def within_reach(a: Column, b: Column) -> Column:
+        lost = sum(F.bit_count(a[f"part{n}"].bitwiseAND(F.bitwise_not(b[f"part{n}"]))) for n in _PARTS)
+        return lost + longer - a["size"] <= allowed_edits(longer, min_similarity)
 
-    return F.array(*map(of_block, range(blocks)))
+    return within_reach(left, right) & within_reach(right, left)
 
 
-def bit_distance(left: Column, right: Column) -> Column:
-    """The number of bits in which two fingerprints differ."""
-    return sum(F.bit_count(left[part].bitwiseXOR(right[part])) for part in _PARTS)
+def word_levels(lines: DataFrame) -> DataFrame:
+    """One row of fixed size, with the logarithm of how often the words that hash to each slot occur."""
+    seen = lines.select(F.explode(_word_hashes()).alias("word")).select(F.pmod("word", F.lit(_SLOTS)))
+    counts = lines.sparkSession.range(_SLOTS).union(seen).groupBy("id").count()
+    level = F.least(F.floor(2 * F.log2("count")), F.lit(_MAX_LEVEL)).cast("byte").alias("level")
+    return counts.agg(F.sort_array(F.collect_list(F.struct("id", level)))["level"].alias("levels"))
 
 
-def _block_bits(block: int, blocks: int) -> int:
-    return sum(1 << bit for bit in range(block, _PART_BITS, blocks))
+def signatures(lines: DataFrame, levels: DataFrame, min_similarity: float) -> DataFrame:
+    """Each line's ``node`` and ``size`` with each of its signatures, ``bucket``. Similar lines share one."""
+    if min_similarity < 0.5:
+        # So many edits can break every pair, and any two lines have to meet.
+        return lines.select("node", "fingerprint.size", F.lit(0).cast("long").alias("bucket"))
 
+    def ranked(word: Column) -> Column:
+        level = F.get("levels", word.bitwiseAND(_SLOTS - 1).cast("int")).cast("long")
+        return F.shiftleft(level, _HASH_BITS).bitwiseOR(F.shiftrightunsigned(word, 64 - _HASH_BITS))
 
-def _in_new_method(rows: DataFrame) -> DataFrame:
-    """A generator starts a new method of generated code. The JVM never compiles one over 8,000 bytes."""
-    return evaluate_once(rows, size=F.col("size"))
+    def pair(first: Column, at: Column) -> Column:
+        second = F.get("words", at + 1)
+        level = first.bitwiseAND(-1 << _HASH_BITS) + second.bitwiseAND(-1 << _HASH_BITS)
+        return level.bitwiseOR(F.shiftrightunsigned(F.xxhash64(first, second), 64 - _HASH_BITS))
 
+    size = F.col("fingerprint.size")
+    editable = lines.where(allowed_edits(size + 1, min_similarity) > 0).withColumn("levels", levels.scalar())
+    words = editable.select("node", size, F.transform(_word_hashes(), ranked).alias("words"))
+    words = evaluate_once(words, words=F.col("words"))
+    pairs = F.sort_array(F.transform(F.slice("words", 1, F.col("size") + 1), pair))
+    # A longer partner allows more edits, but each word it has more is an insertion and breaks only one pair.
+    rarest = F.slice(pairs, 1, allowed_edits(2 * F.col("size"), min_similarity) + 1)
+    return words.select("node", "size", F.explode_outer(F.array_distinct(rarest)).alias("bucket"))
 
-def _features() -> Column:
-    """A line with room for more words than a lane can count has them hashed into as many as it can."""
-    hashes = F.transform(F.split("line", " "), lambda word: F.xxhash64(word))
-    folded = F.transform(hashes, lambda value: value.bitwiseAND(_MAX_VOTES - 1))
-    return F.array_distinct(F.when(F.octet_length("line") > 2 * _MAX_VOTES, folded).otherwise(hashes))
 
-
-def _tally_in_sevens(lines: DataFrame, blocks: int) -> DataFrame:
-    """A row per seven features, so that the aggregation gets far fewer rows to add up.
-
-    For each part, the octal digits of its tally k count the votes for bits k, k + 3, k + 6 and so on.
-    """
-
-    def may_vote(at: int) -> str:
-        position = f"(first + {at})"
-        return f"""CASE WHEN {position} >= size THEN 0 WHEN {position} >= stretch * {blocks} THEN -1
-            ELSE ~shiftleft({_block_bits(0, blocks)}L, {position} DIV stretch) END AS may_vote{at}"""
-
-    def vote(part: int, at: int) -> str:
-        return f"xxhash64(feature{at}, {part}) & may_vote{at} AS vote{part}_{at}"
-
-    def tally(part: int, k: int) -> str:
-        digits = [f"(vote{part}_{at} >> {k} & {_OCTAL_ONES})" for at in seven]
-        return f"{' + '.join(digits)} AS tally{part}_{k}"
-
-    seven = range(7)
-    rows = lines.withColumn("first", F.expr("explode_outer(sequence(0, size - 1, 7))"))
-    rows = rows.selectExpr("*", *map(may_vote, seven))
-    rows = rows.selectExpr("*", *[f"get(features, first + {at}) AS feature{at}" for at in seven])
-    rows = _in_new_method(rows).selectExpr("*", *[vote(part, at) for part in _PARTS for at in seven])
-    return rows.selectExpr("*", *[tally(part, k) for part in _PARTS for k in range(3)])
-
-
-def _votes(part: int) -> Column:
-    """Aggregate: sums whose lanes count the votes for bits 0, 21 and 42; for 1, 22 and 43; and so on."""
-    sums = [f"sum(tally{part}_{at % 3} >> {at - at % 3} & {7 * _LANE_ONES})" for at in range(_LANE_BITS)]
-    return F.array(*map(F.expr, sums)).alias(f"votes{part}")
-
-
-def _with_head_starts(lines: DataFrame, blocks: int) -> DataFrame:
-    """What to add to a sum so that a lane's top bit is set exactly if over half of its voters were for it."""
-
-    def of_block(block: int) -> str:
-        voters = f"size - greatest(0, least(stretch, size - {block} * stretch))"
-        return f"{_MAX_VOTES - 1}L - shiftright({voters}, 1) AS start{block}"
-
-    def of_sum(at: int) -> str:
-        lanes = [f"(start{bit % blocks} << {bit - at})" for bit in range(at, _PART_BITS, _LANE_BITS)]
-        return f"{' | '.join(lanes)} AS head{at}"
-
-    starts = lines.selectExpr("*", *map(of_block, range(blocks)))
-    return starts.selectExpr("*", *map(of_sum, range(min(blocks, _LANE_BITS))))
-
-
-def _majority(part: int, blocks: int) -> Column:
-    """Move the top bit of every lane to the position of the bit that the lane counted."""
-    bits = [
-        f"((votes{part}[{at}] + head{at % blocks}) >> {_LANE_BITS - 1 - at} & {_LANE_ONES << at})"
-        for at in range(_LANE_BITS)
-    ]
-    return F.expr(" | ".join(bits))
+def _word_hashes() -> Column:
+    """An empty word stands for each end of the line."""
+    return F.transform(F.split(F.concat(F.lit(" "), "line", F.lit(" ")), " "), lambda word: F.xxhash64(word))

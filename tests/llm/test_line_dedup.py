@@ -1,12 +1,10 @@
 """Fuzzy line dedup against a version that compares all pairs in plain Python."""
 
-import math
 import random
-from itertools import chain, combinations
-from operator import eq, ne
+from itertools import combinations
 
+import pytest
 import regex
-import xxhash
 from pyspark.sql import functions as F
 
 from panelkit.llm.edit_distance import where_similar
@@ -25,42 +23,24 @@ def edit_distance(left, right):
     return row[-1]
 
 
-def is_similar(left, right):
-    allowed = max(len(left), len(right)) // 5
+def is_similar(left, right, percent=80):
+    allowed = max(len(left), len(right)) * (100 - percent) // 100
+    if len(set(left) - set(right)) > allowed:
+        return False
     few_replaced = len(left) == len(right) and sum(a != b for a, b in zip(left, right)) <= allowed
     return few_replaced or edit_distance(left, right) <= allowed
 
 
-def simhash(line):
-    """The fingerprint as six lists of bits."""
-    features = [xxhash.xxh64_digest(word.encode(), 42)[::-1] for word in dict.fromkeys(line)]
-    seeds = [xxhash.xxh64_intdigest(feature, 42) for feature in features]
-    parts = [[xxhash.xxh64_intdigest(n.to_bytes(4, "little"), seed) for seed in seeds] for n in range(3)]
-    stretch = min(math.ceil(len(features) / 6), len(features) // 5)
-
-    def block(at):
-        voters = [hashes[: at * stretch] + hashes[(at + 1) * stretch :] for hashes in parts]
-        bits = range(at, 63, 6)
-        return [2 * sum(h >> bit & 1 for h in hashes) > len(hashes) for hashes in voters for bit in bits]
-
-    return [block(at) for at in range(6)]
-
-
-def brute_force(rows):
+def brute_force(rows, percent=80):
     def normalized(line):
         return tuple(regex.findall(r"[\p{L}\p{M}\p{N}]+", line.lower()))
 
-    def linked(a, b):
-        if not any(map(eq, prints[a], prints[b])):
-            return False
-        return sum(map(ne, chain(*prints[a]), chain(*prints[b]))) <= 48 and is_similar(a, b)
-
     firsts = {}
     for doc_id, text in sorted(rows):
         for number, line in enumerate(text.split("\n")):
             firsts.setdefault(normalized(line), (doc_id, number))
-    prints = {line: simhash(line) for line in firsts if line}
-    links = [(firsts[a], firsts[b]) for a, b in combinations(prints, 2) if linked(a, b)]
+    pairs = combinations(filter(None, firsts), 2)
+    links = [(firsts[a], firsts[b]) for a, b in pairs if is_similar(a, b, percent)]
     staying = set(smallest_reachable(firsts.values(), links).values())
 
     def rebuilt(doc_id, lines):
@@ -100,6 +80,26 @@ def test_the_result_equals_checking_all_pairs_and_a_crowd_is_not_paired_up(spark
     assert not regex.search("Python|Arrow|Pandas|Cartesian|NestedLoop", capsys.readouterr().out)
 
 
+@pytest.mark.parametrize("percent", [80, 50, 30])
+def test_every_similar_line_is_found_up_to_the_last_allowed_edit(spark, percent):
+    chance = random.Random(3)
+    rows = []
+    for n in range(240):
+        line = words(n, 1 + n // 4)
+        line = chance.choices(line[:4], k=len(line)) if n % 3 == 0 else line
+        edits = min(len(line), (len(line) + 1) * (100 - percent) // 100 + (n % 7 == 0))
+        copy = list(line)
+        for step in reversed(range(edits)):
+            at = (2 * step + 1) * len(line) // (2 * edits)
+            kinds = [[f"new{n}x{at}"], [f"new{n}x{at}", line[at]], []]
+            copy[at : at + 1] = [*kinds, chance.choice(kinds)][n % 4]
+        rows += [(2 * n, " ".join(line)), (2 * n + 1, " ".join(copy))]
+
+    found = tuples(dedup_lines(documents(spark, rows), percent / 100), "doc_id", "text")
+    assert found == brute_force(rows, percent)
+    assert 120 < sum(not text for _, text in found) < 240
+
+
 def test_first_occurrences_stay_as_written_when_nothing_can_be_broadcast(spark, nothing_fits):
     notice = "All rights reserved by the owners of this site,"
     rows = [
@@ -132,7 +132,7 @@ def test_odd_rows_are_left_alone_and_a_huge_line_is_compared_whole(spark):
 def test_the_generated_fingerprint_code_is_short_enough_to_be_compiled(spark, capsys):
     session = spark.newSession()
     session.conf.set("spark.sql.adaptive.enabled", "false")
-    fingerprint_lines(session.range(9).selectExpr("id", "string(id) AS line"), 6, 0.8).explain("codegen")
+    fingerprint_lines(session.range(9).selectExpr("id", "string(id) AS line")).explain("codegen")
     assert max(map(int, regex.findall(r"maxMethodCodeSize:(\d+)", capsys.readouterr().out))) < 8000
 
 
