@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 import corpus_pipeline
 from panelkit.llm import queries
+from panelkit.llm.steps import store
 from tests.builders import table, tuples
 from tests.llm.corpus import ODD_TEXTS, documents, prose
 
@@ -98,6 +99,21 @@ def test_every_stage_of_the_pipeline_takes_effect(spark, tmp_path, monkeypatch):
     assert tuples(pieces, "doc_id") == tuples(results[3], "doc_id")
 
 
+def test_a_copy_with_scattered_edits_in_every_line_is_gone_before_mixing(spark, tmp_path):
+    # The edited copies are made up for the test.
+    def edited(line):
+        old = line.split()
+        return " ".join([*old[:5], "new", *old[5:20], "other", *old[21:35], *old[36:50], "too", *old[50:]])
+
+    originals = [[prose(10 * n + at, 60) for at in range(4)] for n in range(5)]
+    copies = [[lines[0], *map(edited, lines)] for lines in originals]
+    rows = [(n, "\n".join(lines), "en", "web", 0) for n, lines in enumerate(originals + copies)]
+    docs = table(spark, DOCUMENTS, rows)
+    for stage in (corpus_pipeline.remove_repeated_lines, corpus_pipeline.remove_near_duplicates):
+        docs = store(stage(spark, docs, str(tmp_path)))
+    assert tuples(docs, "doc_id", "text") == [row[:2] for row in rows[:5]]
+
+
 @pytest.mark.parametrize("name, stage", corpus_pipeline.STAGES)
 def test_a_stage_takes_null_rows_and_leaves_columns_with_its_own_names_alone(spark, tmp_path, name, stage):
     clashing = """row document rank score lang_pred guess lines numbers kept n_lines n_removed fingerprint
