@@ -18,7 +18,8 @@ from panelkit.llm.simhash_dedup import drop_near_duplicates
 from panelkit.sources.scratch import new_folder, temporary_tables
 
 # Reading a document twice would undo the deduplication, so the mix is evened out by thinning alone.
-MIX = MixTarget(entropy=0.95, max_epochs=1, budget_share=0.8)
+# The share is a floor: without one, a single tiny source could shrink the whole corpus to match it.
+MIX = MixTarget(entropy=0.95, max_epochs=1, budget_share=0.8, grow_budget=True)
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -41,7 +42,7 @@ def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def balance_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Draw four fifths of the tokens, mostly at the cost of the largest sources. Wordless texts go."""
+    """Thin the larger sources only as far as the mix needs, by a fifth of all at most. Wordless texts go."""
     rows = wrap(docs, doc_id="doc_id", source="source")
     return unwrap(mix_sources(rows, word_count("row.text"), MIX))
 

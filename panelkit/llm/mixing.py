@@ -33,13 +33,15 @@ class MixTarget:
 
     The budget is ``budget_tokens``, or else ``budget_share`` of all tokens. The mix is flattened until
     its entropy is ``entropy`` times that of equal weights, but never so far that a source is read more
-    than ``max_epochs`` times.
+    than ``max_epochs`` times. With ``grow_budget`` that budget is only the least to draw, and grows to
+    the most that the chosen weights allow within ``max_epochs``.
     """
 
     entropy: float = 0.95
     max_epochs: float = 4.0
     budget_share: float = 1.0
     budget_tokens: int | None = None
+    grow_budget: bool = False
 
     def __post_init__(self) -> None:
         if not 0 <= self.entropy <= 1 or min(self.max_epochs, self.budget_share, self.budget_tokens or 0) < 0:
@@ -127,8 +129,12 @@ def _plan_sources(rows: DataFrame, target: MixTarget) -> DataFrame:
     histogram = totals.groupBy("source_tokens").count().toArrow().sort_by("source_tokens")
     sizes, sources = (column.to_numpy() for column in histogram.columns)
     exponent = choose_exponent(sizes, sources, target)
-    weight = F.try_divide(F.pow("source_tokens", exponent), F.lit(float(sizes**exponent @ sources)))
-    wanted = F.round(weight * target.budget(int(sizes @ sources)))
+    scale = float(sizes**exponent @ sources)
+    weight = F.try_divide(F.pow("source_tokens", exponent), F.lit(scale))
+    drawn = target.budget(int(sizes @ sources))
+    if target.grow_budget and len(sizes):
+        drawn = target.max_epochs * scale * float((sizes / sizes**exponent).min())
+    wanted = F.round(weight * drawn)
     budget = F.least(wanted, F.col("source_tokens") * float(target.max_epochs)).cast("long")
     return totals.withColumns({"weight": weight, "budget": budget})
 

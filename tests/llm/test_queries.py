@@ -134,3 +134,12 @@ def test_a_stage_takes_null_rows_and_leaves_columns_with_its_own_names_alone(spa
 def test_the_pipeline_passes_an_empty_table_through(spark, tmp_path):
     table(spark, DOCUMENTS, []).write.parquet(f"{tmp_path}/documents.parquet")
     assert corpus_pipeline.run(spark, str(tmp_path)).collect() == []
+
+
+# Two sources reach the entropy of 0.95 at the weights 0.369 and 0.631.
+@pytest.mark.parametrize("sizes, kept", [((50, 50), (50, 50)), ((35, 65), (35, 60)), ((1, 99), (1, 79))])
+def test_mixing_drops_only_what_the_balance_of_sources_needs(spark, tmp_path, sizes, kept):
+    sources = ["books"] * sizes[0] + ["web"] * sizes[1]
+    docs = table(spark, DOCUMENTS, [(n, prose(n, 20), "en", source, 0) for n, source in enumerate(sources)])
+    mixed = [row.source for row in corpus_pipeline.balance_sources(spark, docs, str(tmp_path)).collect()]
+    assert (mixed.count("books"), mixed.count("web")) == kept
