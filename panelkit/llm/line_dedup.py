@@ -15,20 +15,22 @@ from pyspark.sql import functions as F
 
 from panelkit.llm.components import connected_components, with_roots
 from panelkit.llm.edit_distance import allowed_edits, where_similar
-from panelkit.llm.line_prints import fingerprint_lines, may_be_similar, signatures, word_levels
+from panelkit.llm.line_prints import fingerprint_lines, may_be_similar, signatures, with_common_pairs, word_levels
 from panelkit.llm.rows import digest, distinct_documents, document_key, unwrap
 from panelkit.llm.steps import choose_join, store, store_keys
 from panelkit.operators.execution import evaluate_once, spread
 from panelkit.operators.joins import lookup_join
+from panelkit.session import overridden
 
 _WORD_CHARACTERS = r"\p{L}\p{M}\p{N}"
 # Anything between words except a single space, which is most gaps and needs no replacing.
 _UNTIDY_GAP = f"[^{_WORD_CHARACTERS}](?:[^{_WORD_CHARACTERS}]+|(?<! ))"
 
 _FIRST_PROBES, _PROBE_GROWTH = 8, 16
-# These two shape the work and never the result: the largest bucket that is paired up at once, and about
-# how many lines are read to tell which words and buckets are common.
-_SMALL_BUCKET, _SAMPLED_LINES = 128, 30_000
+# These shape the work and never the result: the largest bucket that is paired up at once, about how many
+# lines are read to tell which words are common, and of how many lines at least one is read to tell that of
+# pairs. The last is a share, so that the buckets which go unnoticed do not grow with the corpus.
+_SMALL_BUCKET, _SAMPLED_LINES, _PAIR_STRIDE = 128, 30_000, 16
 
 
 def dedup_lines(docs: DataFrame, min_similarity: float = 0.8) -> DataFrame:
@@ -47,11 +49,9 @@ def dedup_lines(docs: DataFrame, min_similarity: float = 0.8) -> DataFrame:
         raise ValueError("The similarity must be from 0 to 1")
     texts = docs.select(document_key().alias("document"), "text")
     node = F.monotonically_increasing_id().alias("node")
-    lines = store(fingerprint_lines(_distinct_lines(texts)).select("place", "line", "fingerprint", node))
-    members = _bucket_members(lines, min_similarity).join(lines.select("node", "fingerprint"), "node")
-    pairs = store_keys(_all_pairs(members.where("NOT crowded"), min_similarity))
-    groups = connected_components(_similar(pairs, lines, min_similarity))
-    groups = _link_crowds(store_keys(members.where("crowded").drop("crowded")), lines, groups, min_similarity)
+    with overridden(docs.sparkSession, {"spark.sql.parquet.compression.codec": "zstd"}):
+        lines = store(_distinct_lines(texts).select("place", "line", node))
+    groups = _similar_groups(lines, min_similarity)
     grouped = groups.union(groups.select("root", "root").distinct())
     contested = store_keys(lines.select("node", "place").join(grouped, "node"))
     winners = contested.groupBy("root").agg(F.min("place").alias("place"))
@@ -76,17 +76,51 @@ def _distinct_lines(texts: DataFrame) -> DataFrame:
     )
 
 
+def _similar_groups(lines: DataFrame, min_similarity: float) -> DataFrame:
+    """The connected groups of similar lines. Only those that share a bucket are read again."""
+    members = _bucket_members(lines, min_similarity)
+    sharing = store_keys(members.select("node").distinct())
+    lines = store(fingerprint_lines(lookup_join(lines.select("node", "line"), sharing, ["node"], "inner")))
+    members = members.join(lines.select("node", "fingerprint").hint("merge"), "node")
+    pairs = store_keys(_all_pairs(_with_previous(members.where("NOT crowded")), min_similarity))
+    groups = connected_components(_spanning_links(pairs, lines, min_similarity))
+    return _link_crowds(store_keys(_with_previous(members.where("crowded"))), lines, groups, min_similarity)
+
+
+def _with_previous(members: DataFrame) -> DataFrame:
+    """Add the ``previous`` bucket of the same line, by which a pair sees that it has met before."""
+    previous = F.lag("bucket").over(Window.partitionBy("node").orderBy("bucket"))
+    return members.select("node", "bucket", "fingerprint", previous.alias("previous"))
+
+
+def _met_before(left: str, right: str) -> Column:
+    return (F.col(left) == F.col(right)).eqNullSafe(True)
+
+
+def _sample(lines: DataFrame, stride: int) -> DataFrame:
+    return lines.where(F.xxhash64("node") % stride == 0)
+
+
+def _pair_order(lines: DataFrame, stride: int, min_similarity: float) -> DataFrame:
+    """How rare words are, from every ``stride``-th line, and which pairs recur despite rare words."""
+    sample, pair_stride = store(_sample(lines, stride).select("line")), min(stride, _PAIR_STRIDE)
+    levels = store(word_levels(sample))
+    words = sample.agg(F.sum(F.size(F.split("line", " ")))).first()[0] or 1
+    sizes = signatures(_sample(lines, pair_stride), levels, min_similarity).groupBy("bucket").count()
+    return store(with_common_pairs(levels, sizes, words, words * stride // pair_stride))
+
+
 def _bucket_members(lines: DataFrame, min_similarity: float) -> DataFrame:
     """A row for each line's ``node`` and each ``bucket`` that it shares, and whether that is ``crowded``.
 
     Only lines near enough in length to be similar count as sharing one.
     A bucket that is crowded even in a sample needs no counting, so its rows are not gathered in one task.
     """
-    sample = lines.where(F.xxhash64("node") % (1 + lines.count() // _SAMPLED_LINES) == 0)
-    levels = store(word_levels(sample))
-    sizes = signatures(sample, levels, min_similarity).groupBy("bucket").count()
+    stride = 1 + lines.count() // _SAMPLED_LINES
+    order = _pair_order(lines, stride, min_similarity)
+    sizes = signatures(_sample(lines, stride), order, min_similarity).groupBy("bucket").count()
     hot = store_keys(sizes.where(F.col("count") > _SMALL_BUCKET))
-    entries = lookup_join(signatures(lines, levels, min_similarity), hot, ["bucket"], "left")
+    entries = lookup_join(signatures(lines, order, min_similarity), hot, ["bucket"], "left")
     entries = entries.withColumn("apart", F.when(F.isnotnull("count"), F.col("node"))).drop("count")
 
     size, by_size = F.col("size"), Window.partitionBy("bucket", "apart").orderBy("size")
@@ -100,14 +134,30 @@ def _bucket_members(lines: DataFrame, min_similarity: float) -> DataFrame:
 
 def _all_pairs(members: DataFrame, min_similarity: float) -> DataFrame:
     """Every ``node`` and ``other`` that share a small bucket and that their fingerprints do not rule out."""
-    mates = F.collect_list(F.struct("node", "fingerprint")).alias("mates")
+    mates = F.collect_list(F.struct("node", "previous", "fingerprint")).alias("mates")
     buckets = members.repartition("bucket").groupBy("bucket").agg(mates)
     pairs = buckets.withColumn("a", F.explode("mates")).select("a", F.explode("mates").alias("b"))
     close = may_be_similar(F.col("a.fingerprint"), F.col("b.fingerprint"), min_similarity)
-    pairs = pairs.where((F.col("a.node") > F.col("b.node")) & close)
+    pairs = pairs.where((F.col("a.node") > F.col("b.node")) & ~_met_before("a.previous", "b.previous") & close)
     return pairs.selectExpr("a.node AS node", "b.node AS other").distinct()
 
 
+def _spanning_links(pairs: DataFrame, lines: DataFrame, min_similarity: float) -> DataFrame:
+    """Enough of the similar pairs to connect what all of them would.
+
+    Each line is first checked against its lowest partner. Two that match the same one need no check.
+    """
+    lowest = store_keys(pairs.groupBy("node").agg(F.min("other").alias("other")))
+    links = store_keys(_similar(lowest, lines, min_similarity))
+    join = choose_join(links)
+    for end in ("node", "other"):
+        pairs = join(pairs, links.toDF(end, f"{end}_match"), [end], "left")
+    match = F.col("node_match")
+    linked = ((match == F.col("other")) | (match == F.col("other_match"))).eqNullSafe(True)
+    remaining = store_keys(pairs.where(~linked).select("node", "other"))
+    return links if remaining.isEmpty() else links.union(_similar(remaining, lines, min_similarity))
+
+
 def _similar(pairs: DataFrame, lines: DataFrame, min_similarity: float) -> DataFrame:
     """The pairs whose lines are similar. Only the words of those that are in a pair are shuffled."""
     wanted = store_keys(pairs.select(F.explode(F.array("node", "other")).alias("node")).distinct())
@@ -152,11 +202,12 @@ def _unsettled_buckets(members: DataFrame) -> DataFrame:
 
 
 def _candidates(members: DataFrame, min_similarity: float) -> DataFrame:
-    probe = F.struct("node", "root", "fingerprint").alias("probe")
+    probe = F.struct("node", "root", "previous", "fingerprint").alias("probe")
     close = may_be_similar(F.col("fingerprint"), F.col("probe.fingerprint"), min_similarity)
     probes = members.where("is_probe").select("bucket", probe)
     pairs = lookup_join(spread(members), probes, ["bucket"], "inner")
-    pairs = pairs.where((F.col("root") != F.col("probe.root")) & close)
+    apart = F.col("root") != F.col("probe.root")
+    pairs = pairs.where(apart & ~_met_before("previous", "probe.previous") & close)
     ends = F.greatest("node", "probe.node").alias("node"), F.least("node", "probe.node").alias("other")
     return pairs.select(*ends).distinct()
 

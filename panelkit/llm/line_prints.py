@@ -3,10 +3,12 @@
 A line of n words has n + 1 pairs of neighbours, counting its two ends, and an edit breaks two at most.
 Put the pairs of all lines in one order. The first pair that two similar lines share has only broken pairs
 before it, so by the pigeonhole principle it is among the first 2 * edits + 1 of both: their signatures.
-Any order finds all similar lines. Putting rare words first keeps unrelated ones apart.
+Any order finds all similar lines. Putting rare pairs first keeps unrelated ones apart. A pair is taken to
+be as rare as its words, unless a sample shows it to be commoner, as those of a stock phrase are.
 
-A fingerprint has a bit set for each word. An edit sets one bit and clears one at most, so two fingerprints
-give a lower bound on the edits between their lines.
+In a fingerprint each word, even a repeated one, takes the first free bit from the one that it hashes to.
+The outcome does not depend on their order, and an edit sets one bit and clears one at most. Two fingerprints
+thus give a lower bound on the edits between their lines.
 """
 
 from __future__ import annotations
@@ -17,33 +19,44 @@ from pyspark.sql import functions as F
 from panelkit.llm.edit_distance import allowed_edits
 from panelkit.operators.execution import evaluate_once
 
-_PARTS = range(4)
+# The two bits that a part leaves unused take the carry of an addition.
+_PARTS, _PART_BITS = range(8), 62
 _SLOTS = 1 << 17
-# A signature holds the sum of two words' levels above the bits of their hash, and stays positive.
-_MAX_LEVEL, _HASH_BITS = 63, 56
+# A word holds its level above the bits of its hash. Weighted nearly alike, two words add up to a number
+# that orders pairs by their levels, and whose low bits are a hash of the pair.
+_MAX_LEVEL, _HASH_BITS, _WEIGHTS = 63, 48, (31, 33)
+_HASH_MASK = 2**_HASH_BITS - 1
+# The table of common pairs holds each one's hash above this many bits of its level.
+_LEVEL_BITS = 14
 
 
 def fingerprint_lines(lines: DataFrame) -> DataFrame:
-    """Add the ``fingerprint`` of each ``line`` of space-separated words: their number and 256 bits."""
+    """Add the ``fingerprint`` of each ``line`` of space-separated words.
+
+    It holds their number, how many of them found no free bit, and 496 bits.
+    """
 
     def bits(part: int) -> Column:
-        with_word = f"if(bit >> 6 = {part}, bits | shiftleft(1L, bit), bits)"
-        return F.expr(f"aggregate(word_bits, 0L, (bits, bit) -> {with_word}) AS part{part}")
+        # The carry runs on to the first free bit.
+        taken = f"(bits | (bits + shiftleft(1L, bit >> 3))) & {2**_PART_BITS - 1}L"
+        return F.expr(f"aggregate(word_bits, 0L, (bits, bit) -> if((bit & 7) = {part}, {taken}, bits))")
 
-    word_bits = F.transform(F.split("line", " "), lambda word: F.hash(word).bitwiseAND(64 * len(_PARTS) - 1))
-    fingerprint = F.struct(F.size("word_bits").alias("size"), *map(bits, _PARTS))
-    return evaluate_once(lines, word_bits=word_bits).withColumn("fingerprint", fingerprint).drop("word_bits")
+    word_bits = F.transform(F.split("line", " "), lambda word: F.pmod(F.hash(word), _PART_BITS * len(_PARTS)))
+    parts = {f"part{part}": bits(part) for part in _PARTS}
+    size = F.size("word_bits")
+    unplaced = size - sum(map(F.bit_count, parts))
+    fingerprint = F.struct(size.alias("size"), unplaced.alias("unplaced"), *parts)
+    rows = evaluate_once(evaluate_once(lines, word_bits=word_bits), **parts)
+    return rows.withColumn("fingerprint", fingerprint).drop("word_bits", *parts)
 
 
 def may_be_similar(left: Column, right: Column, min_similarity: float) -> Column:
     """False only if two fingerprints prove that their lines are too many edits apart."""
     longer = F.greatest(left["size"], right["size"])
-
-    def within_reach(a: Column, b: Column) -> Column:
-        lost = sum(F.bit_count(a[f"part{n}"].bitwiseAND(F.bitwise_not(b[f"part{n}"]))) for n in _PARTS)
-        return lost + longer - a["size"] <= allowed_edits(longer, min_similarity)
-
-    return within_reach(left, right) & within_reach(right, left)
+    needed = longer - allowed_edits(longer, min_similarity)
+    common = sum(F.bit_count(left[f"part{n}"].bitwiseAND(right[f"part{n}"])) for n in _PARTS)
+    shorter, unplaced = (F.least(left[name], right[name]) for name in ("size", "unplaced"))
+    return (shorter >= needed) & (common + unplaced >= needed)
 
 
 def word_levels(lines: DataFrame) -> DataFrame:
@@ -54,29 +67,62 @@ def word_levels(lines: DataFrame) -> DataFrame:
     return counts.agg(F.sort_array(F.collect_list(F.struct("id", level)))["level"].alias("levels"))
 
 
-def signatures(lines: DataFrame, levels: DataFrame, min_similarity: float) -> DataFrame:
-    """Each line's ``node`` and ``size`` with each of its signatures, ``bucket``. Similar lines share one."""
+def with_common_pairs(levels: DataFrame, sizes: DataFrame, word_sample: int, pair_sample: int) -> DataFrame:
+    """Add ``common``, of fixed size: per slot, the commonest recurring pair with its observed level.
+
+    ``sizes`` has the ``count`` of each ``bucket`` in ``pair_sample`` words, and ``levels`` come from
+    ``word_sample`` words.
+    """
+    # The level that two independent words would each have if they met this often.
+    level = F.log2(F.col("count") * (word_sample**2 / pair_sample) + 1)
+    pair_hash = F.col("bucket").bitwiseAND(_HASH_MASK)
+    entry = F.shiftleft(pair_hash, _LEVEL_BITS).bitwiseOR(F.floor(level * sum(_WEIGHTS)))
+    seen = sizes.where("count > 1").select(pair_hash.bitwiseAND(_SLOTS - 1), "count", entry)
+    empty = sizes.sparkSession.range(_SLOTS).selectExpr("id", "0L AS count", "0L AS entry")
+    slots = empty.union(seen).groupBy("id").agg(F.max_by("entry", "count").alias("entry"))
+    common = F.sort_array(F.collect_list(F.struct("id", "entry")))["entry"].alias("common")
+    return slots.agg(common).withColumn("levels", levels.scalar())
+
+
+def signatures(lines: DataFrame, order: DataFrame, min_similarity: float) -> DataFrame:
+    """Each line's ``node`` and ``size`` with each of its signatures, ``bucket``. Similar lines share one.
+
+    The ``order`` comes from :func:`word_levels` or :func:`with_common_pairs`.
+    """
     if min_similarity < 0.5:
         # So many edits can break every pair, and any two lines have to meet.
-        return lines.select("node", "fingerprint.size", F.lit(0).cast("long").alias("bucket"))
+        return lines.selectExpr("node", "size(split(line, ' ')) AS size", "0L AS bucket")
+
+    def entry(table: str, key: Column) -> Column:
+        return F.get(table, key.bitwiseAND(_SLOTS - 1).cast("int"))
 
     def ranked(word: Column) -> Column:
-        level = F.get("levels", word.bitwiseAND(_SLOTS - 1).cast("int")).cast("long")
+        level = entry("levels", word).cast("long")
         return F.shiftleft(level, _HASH_BITS).bitwiseOR(F.shiftrightunsigned(word, 64 - _HASH_BITS))
 
     def pair(first: Column, at: Column) -> Column:
-        second = F.get("words", at + 1)
-        level = first.bitwiseAND(-1 << _HASH_BITS) + second.bitwiseAND(-1 << _HASH_BITS)
-        return level.bitwiseOR(F.shiftrightunsigned(F.xxhash64(first, second), 64 - _HASH_BITS))
-
-    size = F.col("fingerprint.size")
-    editable = lines.where(allowed_edits(size + 1, min_similarity) > 0).withColumn("levels", levels.scalar())
-    words = editable.select("node", size, F.transform(_word_hashes(), ranked).alias("words"))
-    words = evaluate_once(words, words=F.col("words"))
-    pairs = F.sort_array(F.transform(F.slice("words", 1, F.col("size") + 1), pair))
+        return first * _WEIGHTS[0] + F.get("words", at + 1) * _WEIGHTS[1]
+
+    def corrected(place: Column) -> Column:
+        # Spark copies a table into every row if it is named twice, so arithmetic stands in for a condition:
+        # the pair's own entry leaves just its level, and any other leaves so much that the level is 0.
+        pair_hash = place.bitwiseAND(_HASH_MASK)
+        rest = entry("common", place).bitwiseXOR(F.shiftleft(pair_hash, _LEVEL_BITS))
+        level = F.least(rest, F.lit(2**_LEVEL_BITS)).bitwiseAND(2**_LEVEL_BITS - 1)
+        return F.greatest(place, F.shiftleft(level, _HASH_BITS).bitwiseOR(pair_hash))
+
+    size = F.size("words") - 2
+    words = lines.withColumn("levels", order.select("levels").scalar())
+    words = words.select("node", F.transform(_word_hashes(), ranked).alias("words"))
+    editable = evaluate_once(words, words=F.col("words")).where(allowed_edits(size + 1, min_similarity) > 0)
+    pairs = F.transform(F.slice("words", 1, size + 1), pair)
+    if "common" in order.columns:
+        editable = editable.withColumn("common", order.select("common").scalar())
+        pairs = F.transform(pairs, corrected)
     # A longer partner allows more edits, but each word it has more is an insertion and breaks only one pair.
-    rarest = F.slice(pairs, 1, allowed_edits(2 * F.col("size"), min_similarity) + 1)
-    return words.select("node", "size", F.explode_outer(F.array_distinct(rarest)).alias("bucket"))
+    rarest = F.slice(F.sort_array(pairs), 1, allowed_edits(2 * size, min_similarity) + 1)
+    rows = editable.select("node", size.alias("size"), F.array_distinct(rarest).alias("rarest"))
+    return rows.select("node", "size", F.explode_outer("rarest").alias("bucket"))
 
 
 def _word_hashes() -> Column:

@@ -7,9 +7,10 @@ import pytest
 import regex
 from pyspark.sql import functions as F
 
+from panelkit.llm import line_dedup
 from panelkit.llm.edit_distance import where_similar
 from panelkit.llm.line_dedup import dedup_lines
-from panelkit.llm.line_prints import fingerprint_lines
+from panelkit.llm.line_prints import fingerprint_lines, may_be_similar
 from tests.builders import table, tuples
 from tests.llm.corpus import ODD_TEXTS, assert_extras_survive, documents, smallest_reachable, words
 
@@ -149,3 +150,35 @@ def test_edit_similarity_equals_dynamic_programming(spark):
     found = [n for (n,) in tuples(where_similar(pairs, F.col("b"), F.col("a"), 0.8), "n")]
     assert found == [n for n, a, b in rows if 5 * edit_distance(a, b) <= max(len(a), len(b))]
     assert found[-1] == 400 and len(found) < 380
+
+
+def test_a_stock_phrase_pairs_up_no_lines_and_near_copies_take_a_check_each(spark, stored_steps, monkeypatch):
+    chance, vocabulary = random.Random(4), [f"word{n}" for n in range(300)]
+    phrases = [[f"rare{n}x{at}" for at in range(5)] for n in range(20)]
+    unrelated = [chance.choices(vocabulary, k=40) + phrase for phrase in phrases * 30]
+    copies = [[*words(6, 30), f"item{n}"] for n in range(50)]
+    rows = [(n, " ".join(line)) for n, line in enumerate(unrelated + copies)]
+    checks, similar = [], line_dedup._similar
+
+    def counted(pairs, *rest):
+        checks.append(pairs.count())
+        return similar(pairs, *rest)
+
+    monkeypatch.setattr(line_dedup, "_similar", counted)
+    found = tuples(dedup_lines(documents(spark, rows)), "doc_id", "text")
+    assert found == [(n, text if n <= 600 else "") for n, text in rows]
+
+    members = next(stored for _, stored in stored_steps if stored.columns == ["node", "bucket", "crowded"])
+    assert members.groupBy("bucket").count().where("count BETWEEN 20 AND 30").isEmpty()
+    assert sum(checks) == 49
+
+
+def test_fingerprints_count_repeated_words_and_never_part_similar_lines(spark):
+    chance = random.Random(5)
+    lefts = [chance.choices(words(n, 1 + n % 40), k=5 + 9 * n) for n in range(100)]
+    rows = [(n, " ".join(left), edited(chance, left, len(left) // 5)) for n, left in enumerate(lefts)]
+    rows.append((100, " ".join(["ha"] * 10 + ["ho"] * 30), " ".join(["ha"] * 10 + ["hi"] * 30)))
+    pairs = fingerprint_lines(table(spark, "n int, line string, other string", rows))
+    pairs = fingerprint_lines(pairs.selectExpr("n", "fingerprint AS first", "other AS line"))
+    close = pairs.where(may_be_similar(F.col("first"), F.col("fingerprint"), 0.8))
+    assert tuples(close, "n") == [(n,) for n in range(100)]
