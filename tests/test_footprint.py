@@ -1,11 +1,23 @@
 """How much disk and memory the jobs take for what they store."""
 
 import gzip
+from datetime import date, timedelta
 from pathlib import Path
 
+import pytest
+
+from panelkit.plans.rebuild import Rebuild
 from panelkit.sources.csv_files import read_typed_csv
 from panelkit.sources.warehouse import Warehouse
-from tests.builders import tuples
+from panelkit.sources.workspace import Workspace
+from tests.builders import OLD, index_row, price_row, rate_row, tuples
+
+
+@pytest.fixture
+def daily_dir(tables_of):
+    days = [rate_row("K", str(date(2014, 1, 1) + timedelta(n)), str(n % 2)) for n in range(1000)]
+    index, prices = index_row("1", "00", OLD, ["100"]), price_row("01", "01", OLD, ["50"])
+    return tables_of(hpi_wide=[index], cpi_wide=[prices], rate_feed=days)
 
 
 def compressed_lines(folder) -> list[str]:
@@ -23,3 +35,10 @@ def test_a_csv_copy_is_compressed_and_reads_back(spark, tmp_path):
     path = warehouse.complete_path("facts", "csv")
     assert len(compressed_lines(path)) == 2000
     assert tuples(read_typed_csv(spark, path, "id bigint, label string")) == tuples(rows)
+
+
+def test_a_rebuild_lands_compressed_csv(spark, daily_dir, tmp_path):
+    workspace = Workspace(spark, str(tmp_path))
+    Rebuild(workspace, daily_dir, 1).run(stop_after="landing")
+    assert len(compressed_lines(tmp_path / "raw/policy_rate/csv")) == 1000
+    assert workspace.raw.read_history("policy_rate").where("obs_value = '1'").count() == 500
