@@ -9,6 +9,7 @@ from functools import partial, reduce
 from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from panelkit.concurrency import run_together
 from panelkit.operators.execution import is_clustered
@@ -19,6 +20,8 @@ from panelkit.sources.csv_files import GZIP_OPTIONS, csv_reader, read_header, te
 # The file formats of a snapshot, most preferred first.
 FORMATS = ("parquet", "csv")
 
+_OPEN_CSV_FILES = 128
+
 
 class MissingSnapshotError(FileNotFoundError):
     """The landing area has no files for what was asked."""
@@ -47,15 +50,16 @@ class LandingArea:
 
     def land(self, dataset: str, rows: DataFrame, formats: Sequence[str] = FORMATS) -> None:
         """Store the rows under their tags, replacing those tags and leaving all others alone."""
+        if is_clustered(rows, TAG):
+            run_together(self.spark, *[partial(self._write, dataset, rows, name) for name in formats])
+            return
         # Rebalancing gives a small snapshot one file and still splits a large one over many tasks.
-        by_tag = rows if is_clustered(rows, TAG) else rows.hint("rebalance", TAG)
-
-        def write(file_format: str) -> None:
-            options = GZIP_OPTIONS if file_format == "csv" else {}
-            writer = by_tag.write.options(**options, partitionOverwriteMode="dynamic")
-            writer.save(self._folder(dataset, file_format), file_format, "overwrite", TAG)
-
-        run_together(self.spark, *[partial(write, file_format) for file_format in formats])
+        by_tag = rows.hint("rebalance", TAG)
+        if set(formats) != set(FORMATS):
+            run_together(self.spark, *[partial(self._write, dataset, by_tag, name) for name in formats])
+            return
+        self._write(dataset, by_tag, "parquet")
+        self._copy_to_csv(dataset, rows)
 
     def snapshots(self, dataset: str = "*", file_format: str = "*") -> list[Snapshot]:
         """What has been landed, from folder names alone."""
@@ -96,6 +100,23 @@ class LandingArea:
     def _folder(self, dataset: str, file_format: str) -> str:
         return f"{self.root}/{dataset}/{file_format}"
 
+    def _write(self, dataset: str, rows: DataFrame, file_format: str) -> None:
+        options = GZIP_OPTIONS if file_format == "csv" else {}
+        writer = rows.write.options(**options, partitionOverwriteMode="dynamic")
+        writer.save(self._folder(dataset, file_format), file_format, "overwrite", TAG)
+
+    def _copy_to_csv(self, dataset: str, rows: DataFrame) -> None:
+        """Write the rows from their landed Parquet files, which are by tag already and need no shuffle."""
+        tag = F.coalesce(F.col(TAG).cast("string"), F.lit(""))
+        if not (tags := [name for (name,) in rows.select(tag).distinct().collect()]):
+            return
+        # With a file open for each tag, a task need not sort its rows. Other writes should not get that.
+        session = self.spark.newSession()
+        session.conf.set("spark.sql.maxConcurrentOutputFileWriters", _OPEN_CSV_FILES)
+        session.conf.set("spark.sql.caseSensitive", rows.sparkSession.conf.get("spark.sql.caseSensitive"))
+        landed = session.read.schema(rows.schema).parquet(self._folder(dataset, "parquet"))
+        self._write(dataset, landed.where(tag.isin(tags)), "csv")
+
     def _read(self, dataset: str, snapshots: Sequence[Snapshot]) -> DataFrame:
         parquet, csv = ([s.path for s in snapshots if s.file_format == wanted] for wanted in FORMATS)
         headers = run_together(self.spark, *[partial(read_header, self.spark, path) for path in csv])

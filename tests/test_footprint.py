@@ -5,12 +5,14 @@ from datetime import date, timedelta
 from pathlib import Path
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from panelkit.plans.rebuild import Rebuild
 from panelkit.sources.csv_files import read_typed_csv
+from panelkit.sources.landing import FORMATS, LandingArea
 from panelkit.sources.warehouse import Warehouse
 from panelkit.sources.workspace import Workspace
-from tests.builders import OLD, index_row, price_row, rate_row, tuples
+from tests.builders import LATE, OLD, index_row, price_row, rate_row, table, tuples
 
 
 @pytest.fixture
@@ -42,3 +44,19 @@ def test_a_rebuild_lands_compressed_csv(spark, daily_dir, tmp_path):
     Rebuild(workspace, daily_dir, 1).run(stop_after="landing")
     assert len(compressed_lines(tmp_path / "raw/policy_rate/csv")) == 1000
     assert workspace.raw.read_history("policy_rate").where("obs_value = '1'").count() == 500
+
+
+def test_landing_in_both_formats_shuffles_the_rows_once(spark, tmp_path, monkeypatch, capsys):
+    save = DataFrameWriter.save
+
+    def explained(writer, *arguments):
+        writer._df.explain()
+        save(writer, *arguments)
+
+    monkeypatch.setattr(DataFrameWriter, "save", explained)
+    area = LandingArea(spark, str(tmp_path))
+    rows = table(spark, "code string, snapshot_tag string", [("01", OLD), ("", LATE), (" 3", OLD)])
+    area.land("hpi", rows.coalesce(1))
+    assert capsys.readouterr().out.count("Exchange") == 1
+    for file_format in FORMATS:
+        assert tuples(area.read_history("hpi", file_format)) == tuples(rows)
