@@ -7,6 +7,7 @@ from pathlib import Path
 import pytest
 from pyspark.sql import DataFrameWriter
 
+from panelkit.plans import archive
 from panelkit.plans.rebuild import Rebuild
 from panelkit.sources.csv_files import read_typed_csv
 from panelkit.sources.landing import FORMATS, LandingArea
@@ -60,3 +61,9 @@ def test_landing_in_both_formats_shuffles_the_rows_once(spark, tmp_path, monkeyp
     assert capsys.readouterr().out.count("Exchange") == 1
     for file_format in FORMATS:
         assert tuples(area.read_history("hpi", file_format)) == tuples(rows)
+
+
+def test_an_archive_stays_compressed_when_a_tag_lands_again(spark, daily_dir, tmp_path):
+    inventory = archive.land_raw_snapshots(spark, daily_dir, str(tmp_path)).where("dataset = 'policy_rate'")
+    assert tuples(inventory, "file_format", "row_count") == [("csv", 1000), ("parquet", 1000)]
+    assert len(compressed_lines(tmp_path / "raw/policy_rate/csv")) == 1000
