@@ -67,3 +67,11 @@ def test_an_archive_stays_compressed_when_a_tag_lands_again(spark, daily_dir, tm
     inventory = archive.land_raw_snapshots(spark, daily_dir, str(tmp_path)).where("dataset = 'policy_rate'")
     assert tuples(inventory, "file_format", "row_count") == [("csv", 1000), ("parquet", 1000)]
     assert len(compressed_lines(tmp_path / "raw/policy_rate/csv")) == 1000
+
+
+def test_the_latest_snapshot_is_read_from_compressed_csv(spark, daily_dir, tmp_path):
+    area = LandingArea(spark, str(tmp_path))
+    area.land("policy_rate", spark.read.parquet(f"{daily_dir}/rate_feed.parquet"), ["csv"])
+    assert len(compressed_lines(tmp_path)) == 1000
+    totals = archive.snapshot_totals(area, ["policy_rate"])
+    assert tuples(totals) == [("policy_rate", OLD, "csv", 1000, 1000, 500)]
