@@ -7,7 +7,7 @@ from pathlib import Path
 import pytest
 from pyspark.sql import DataFrameWriter
 
-from panelkit.plans import archive
+from panelkit.plans import archive, transform
 from panelkit.plans.rebuild import Rebuild
 from panelkit.sources.csv_files import read_typed_csv
 from panelkit.sources.landing import FORMATS, LandingArea
@@ -75,3 +75,9 @@ def test_the_latest_snapshot_is_read_from_compressed_csv(spark, daily_dir, tmp_p
     assert len(compressed_lines(tmp_path)) == 1000
     totals = archive.snapshot_totals(area, ["policy_rate"])
     assert tuples(totals) == [("policy_rate", OLD, "csv", 1000, 1000, 500)]
+
+
+def test_both_rate_tables_have_compressed_csv_copies(spark, daily_dir, tmp_path):
+    transform.transform_policy_rate(spark, daily_dir, str(tmp_path))
+    assert len(compressed_lines(tmp_path / "processed/fact_policy_rate.csv")) == 1000
+    assert len(compressed_lines(tmp_path / "processed/fact_policy_rate_changes.csv")) == 999
