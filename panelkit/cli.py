@@ -70,7 +70,8 @@ def _mart(workspace: Workspace, options: argparse.Namespace) -> None:
         report.answer_all(table, workspace.reports).show(truncate=False)
     for path in options.sql:
         workspace.spark.sql(path.read_text(encoding="utf-8")).show(truncate=False)
-    mart.export(workspace, table, not options.no_parquet, options.export_dir, options.export_name)
+    target = options.export_dir, options.export_name
+    mart.export(workspace, table, not options.no_parquet, *target, plain=options.plain_csv)
 
 
 def _rebuild(workspace: Workspace, options: argparse.Namespace) -> None:
@@ -130,6 +131,7 @@ def build_parser() -> argparse.ArgumentParser:
     publishing.add_argument("--report", action="store_true", help="answer the analyst questions")
     publishing.add_argument("--sql", type=Path, nargs="+", default=[], help="files of one statement each")
     publishing.add_argument("--no-parquet", action="store_true", help="export only CSV")
+    publishing.add_argument("--plain-csv", action="store_true", help="never gzip the export, however long")
     publishing.add_argument("--export-dir", help="by default the workspace's exports folder")
     publishing.add_argument("--export-name", default=mart.MART, help="gives <name>.csv and <name>.parquet")
 

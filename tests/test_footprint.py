@@ -9,6 +9,7 @@ from pyspark.sql import DataFrameWriter
 
 from panelkit.plans import archive, transform
 from panelkit.plans.rebuild import Rebuild
+from panelkit.sources import exports
 from panelkit.sources.csv_files import read_typed_csv
 from panelkit.sources.landing import FORMATS, LandingArea
 from panelkit.sources.warehouse import Warehouse
@@ -81,3 +82,15 @@ def test_both_rate_tables_have_compressed_csv_copies(spark, daily_dir, tmp_path)
     transform.transform_policy_rate(spark, daily_dir, str(tmp_path))
     assert len(compressed_lines(tmp_path / "processed/fact_policy_rate.csv")) == 1000
     assert len(compressed_lines(tmp_path / "processed/fact_policy_rate_changes.csv")) == 999
+
+
+def test_an_export_too_long_for_a_sheet_is_compressed_and_in_order(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(exports, "SHEET_ROWS", 1000)
+    warehouse, label = Warehouse(spark, str(tmp_path)), "annual value repeated"
+    rows = spark.range(999, -1, -1).selectExpr("id", f"'{label}' AS label")
+    export = exports.export_sorted(rows, warehouse, "mart", ["id"])
+    assert compressed_lines(tmp_path / "mart.csv") == [f"{n},{label}" for n in range(1000)]
+    assert tuples(export.numbered(), "row_position", "id") == [(n + 1, n) for n in range(1000)]
+
+    exports.export_sorted(rows, warehouse, "mart", ["id"], plain=True)
+    assert {path.suffix for path in tmp_path.glob("mart.csv/part-*")} == {".csv"}
