@@ -8,6 +8,9 @@ from contextlib import contextmanager
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from panelkit.session import overridden
+
+ROWS_PER_TASK = 500_000
 _FILES_PER_SPLIT = 3
 
 
@@ -42,6 +45,23 @@ def is_clustered(scan: DataFrame, *columns: str) -> bool:
     return splits >= _cores(scan) and pieces.count() <= _FILES_PER_SPLIT * splits
 
 
+@contextmanager
+def bounded_tasks(scan: DataFrame) -> Iterator[None]:
+    """Within the block, read and shuffle in so many tasks that each gets about ``ROWS_PER_TASK`` of a scan.
+
+    Spark sizes tasks by compressed bytes, which for narrow, repetitive rows means many millions of them.
+    """
+    tasks = 1 + scan.count() // ROWS_PER_TASK
+    least = str(max(tasks, _cores(scan)))
+    settings = {
+        "spark.sql.files.minPartitionNum": least,
+        "spark.sql.adaptive.coalescePartitions.minPartitionNum": least,
+        "spark.sql.shuffle.partitions": str(max(tasks, shuffle_partitions(scan))),
+    }
+    with overridden(scan.sparkSession, settings):
+        yield
+
+
 @contextmanager
 def cached(df: DataFrame) -> Iterator[DataFrame]:
     """Keep ``df`` for several actions. Its lineage stays, so a lost partition is recomputed."""

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from panelkit.functions.parsing import composite_key, to_day, to_integer, to_number
 from panelkit.functions.periods import quarter_number
-from panelkit.operators.execution import evaluate_once
+from panelkit.operators.execution import bounded_tasks, evaluate_once
 from panelkit.operators.joins import attach_by_quarter, attach_value_in_force
 from panelkit.operators.presence import distinct_days
 from panelkit.operators.resample import by_quarter
@@ -248,5 +248,7 @@ def rate_spreads(spark: SparkSession, data_dir: str, series_id: str | None = Non
 
 def rate_version_history(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Store every version of each daily rate with the tags it held for, for point-in-time lookups."""
-    history = version_history(keyed(read_rate_facts(spark, data_dir)), SERIES_DAY, "rate")
-    return Workspace(spark, output_dir).tables.write("rate_version_history", history)
+    facts = read_rate_facts(spark, data_dir)
+    with bounded_tasks(facts):
+        history = version_history(keyed(facts), SERIES_DAY, "rate")
+        return Workspace(spark, output_dir).tables.write("rate_version_history", history)

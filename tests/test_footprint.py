@@ -7,8 +7,10 @@ from pathlib import Path
 import pytest
 from pyspark.sql import DataFrameWriter
 
-from panelkit.plans import archive, transform
+from panelkit.operators import execution
+from panelkit.plans import archive, rates, transform
 from panelkit.plans.rebuild import Rebuild
+from panelkit.session import overridden
 from panelkit.sources import exports
 from panelkit.sources.csv_files import read_typed_csv
 from panelkit.sources.landing import FORMATS, LandingArea
@@ -94,3 +96,11 @@ def test_an_export_too_long_for_a_sheet_is_compressed_and_in_order(spark, tmp_pa
 
     exports.export_sorted(rows, warehouse, "mart", ["id"], plain=True)
     assert {path.suffix for path in tmp_path.glob("mart.csv/part-*")} == {".csv"}
+
+
+def test_the_version_history_takes_more_tasks_for_more_rows(spark, daily_dir, monkeypatch):
+    monkeypatch.setattr(execution, "ROWS_PER_TASK", 50)
+    with overridden(spark, {"spark.sql.adaptive.coalescePartitions.minPartitionSize": "1"}):
+        history = rates.rate_version_history(spark, daily_dir)
+    per_task = [rows for (rows,) in tuples(history.groupBy("_metadata.file_name").count(), "count")]
+    assert sum(per_task) == 1000 and max(per_task) <= 125
