@@ -17,7 +17,7 @@ from panelkit.functions.columns import constant
 from panelkit.functions.periods import quarter_label
 from panelkit.operators.joins import broadcast_if_small
 from panelkit.operators.reshape import CELLS, PeriodColumn, text_array
-from panelkit.operators.snapshots import FIRST_TAG, TAG, current_cells, current_values, merge_current
+from panelkit.operators.snapshots import FIRST_TAG, TAG, current, current_cells, current_values, merge_current
 from panelkit.plans import house_prices, rates
 from panelkit.plans.house_prices import SEGMENT
 from panelkit.plans.rates import SERIES, SERIES_DAY
@@ -110,6 +110,14 @@ class RateStore:
             self.table.upsert(number, merge_current(incoming, known, SERIES_DAY, "rate"))
         return number
 
+    def observations(self, scope: Scope) -> DataFrame:
+        """The current rates in ``scope``, partitioned by series so that work per series needs no shuffle.
+
+        Replaced rows lose to their successors just as older facts do.
+        """
+        versions = self.table.versions(scope).repartition(*SERIES)
+        return versions.groupBy(*SERIES_DAY).agg(current("rate").alias("rate"))
+
 
 def day_spans(rows: DataFrame) -> DataFrame:
     """Each series' ``first_day`` and ``last_day``: a summary far smaller than its list of days."""

@@ -102,7 +102,7 @@ class RateChangeTracker(StreamJob):
         with broadcast_if_small(reach) as spans:
             needed = spans.selectExpr("series_id", "day_before AS first_day", "day_after AS last_day")
             affected = spans.selectExpr("series_id", "first_day", "day_after AS last_day")
-            events = rates.rate_changes(stored.read(within_spans(needed, "date")))
+            events = rates.rate_changes(self._rates.observations(within_spans(needed, "date")))
             self.events.replace(number, events, within_spans(affected, "change_date"))
 
 

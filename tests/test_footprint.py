@@ -1,6 +1,7 @@
 """How much disk and memory the jobs take for what they store."""
 
 import gzip
+import re
 from datetime import date, timedelta
 from pathlib import Path
 
@@ -16,6 +17,7 @@ from panelkit.sources.csv_files import read_typed_csv
 from panelkit.sources.landing import FORMATS, LandingArea
 from panelkit.sources.warehouse import Warehouse
 from panelkit.sources.workspace import Workspace
+from panelkit.streaming.rates import RateChangeTracker
 from tests.builders import LATE, OLD, index_row, price_row, rate_row, table, tuples
 
 
@@ -104,3 +106,26 @@ def test_the_version_history_takes_more_tasks_for_more_rows(spark, daily_dir, mo
         history = rates.rate_version_history(spark, daily_dir)
     per_task = [rows for (rows,) in tuples(history.groupBy("_metadata.file_name").count(), "count")]
     assert sum(per_task) == 1000 and max(per_task) <= 125
+
+
+def corrected_rates_plan(spark, job, target, method, monkeypatch, capsys) -> str:
+    """Apply three days and then a correction, and give the plan of the rows that reach ``target``."""
+    schema = "series_id string, date date, rate double, snapshot_tag string"
+    days = date(2020, 1, 1), date(2020, 4, 1), date(2020, 7, 1)
+    job.apply(table(spark, schema, [("K", day, 1.0, OLD) for day in days]), 0)
+    store = getattr(target, method)
+
+    def explained(number, rows, *scope):
+        rows.explain()
+        store(number, rows, *scope)
+
+    monkeypatch.setattr(target, method, explained)
+    job.apply(table(spark, schema, [("K", day, 2.0, LATE) for day in days[::2]]), 1)
+    return capsys.readouterr().out
+
+
+def test_events_are_redone_without_a_shuffle_by_day(spark, tmp_path, monkeypatch, capsys):
+    job = RateChangeTracker(spark, str(tmp_path))
+    plan = corrected_rates_plan(spark, job, job.events, "replace", monkeypatch, capsys)
+    assert not re.search(r"hashpartitioning\(series_id#\d+, date", plan)
+    assert tuples(job.events.read(), "delta_rate") == [(-1,), (1,)]
