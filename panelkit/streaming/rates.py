@@ -11,12 +11,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
+from panelkit.functions.periods import quarter_label
+from panelkit.operators.execution import cached
 from panelkit.operators.joins import broadcast_if_small
 from panelkit.operators.snapshots import TAG
 from panelkit.plans import rates
 from panelkit.plans.merge import RateStore, day_spans, within_spans
 from panelkit.plans.rates import FEED_SCHEMA, IS_KEYED, LEVEL_SCHEMA, SERIES, SERIES_DAY
-from panelkit.sources.commits import KeyedTable, Scope, among
+from panelkit.sources.commits import KeyedTable, Scope
 from panelkit.sources.tables import literal_table, read_dataset
 from panelkit.sources.workspace import Workspace
 from panelkit.streaming.inbox import StreamJob, backfill
@@ -122,13 +124,14 @@ class QuarterlyRateTracker(StreamJob):
     def apply(self, facts: DataFrame, number: int) -> None:
         """Merge a batch, then summarize again the quarters in which it changed a day."""
         self._rates.merge(facts, number)
-        stored = self._rates.table
-        quarter = F.trunc("date", "quarter").alias("start")
-        with broadcast_if_small(stored.changes([number]).select("series_id", quarter).distinct()) as changed:
-            recent = F.col("date") >= changed.agg(F.min("start")).scalar()
-            in_quarters = among(changed).narrow
-            scope = Scope(changed, lambda rows: in_quarters(rows.where(recent).select("*", quarter)))
-            self.quarters.upsert(number, rates.quarterly_levels(stored.read(scope)))
+        start = F.trunc("date", "quarter").alias("date")
+        with cached(self._rates.table.changes([number]).select(*SERIES, start).distinct()) as starts:
+            whole_quarters = day_spans(starts).withColumn("last_day", F.last_day(F.add_months("last_day", 2)))
+            changed = starts.select(*SERIES, quarter_label("date").alias("quarter"))
+            # Days are picked by their series' span, so that only summaries meet the long list of quarters.
+            with broadcast_if_small(whole_quarters) as spans:
+                levels = rates.quarterly_levels(self._rates.observations(within_spans(spans, "date")))
+                self.quarters.upsert(number, levels.join(changed.hint("merge"), changed.columns))
 
 
 def _backfill_feed(job: StreamJob, spark: SparkSession, data_dir: str) -> None:

@@ -17,7 +17,7 @@ from panelkit.sources.csv_files import read_typed_csv
 from panelkit.sources.landing import FORMATS, LandingArea
 from panelkit.sources.warehouse import Warehouse
 from panelkit.sources.workspace import Workspace
-from panelkit.streaming.rates import RateChangeTracker
+from panelkit.streaming.rates import QuarterlyRateTracker, RateChangeTracker
 from tests.builders import LATE, OLD, index_row, price_row, rate_row, table, tuples
 
 
@@ -129,3 +129,11 @@ def test_events_are_redone_without_a_shuffle_by_day(spark, tmp_path, monkeypatch
     plan = corrected_rates_plan(spark, job, job.events, "replace", monkeypatch, capsys)
     assert not re.search(r"hashpartitioning\(series_id#\d+, date", plan)
     assert tuples(job.events.read(), "delta_rate") == [(-1,), (1,)]
+
+
+def test_only_changed_quarters_are_stored_without_a_shuffle_by_day(spark, tmp_path, monkeypatch, capsys):
+    job = QuarterlyRateTracker(spark, str(tmp_path))
+    plan = corrected_rates_plan(spark, job, job.quarters, "upsert", monkeypatch, capsys)
+    assert "WindowGroupLimit" not in plan
+    assert plan.count("REPARTITION_BY_COL") == 1
+    assert tuples(job.quarters.changes([1]), "quarter", "policy_rate_end") == [("2020Q1", 2), ("2020Q3", 2)]
