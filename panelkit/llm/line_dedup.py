@@ -186,7 +186,7 @@ def _link_crowds(members: DataFrame, lines: DataFrame, groups: DataFrame, min_si
         is_probe = ((F.col("root") != F.col("largest")) & drawn).alias("is_probe")
         remaining = lookup_join(members, unsettled, ["bucket"], "inner")
         members = store_keys(remaining.select(*members.columns, is_probe))
-        if not (pairs := store_keys(_candidates(members, min_similarity))).isEmpty():
+        if not (pairs := store_keys(_candidates(members, min_similarity).distinct())).isEmpty():
             groups = connected_components(_similar(pairs, lines, min_similarity).union(groups))
         members = with_roots(members.where(~F.col("is_probe")).drop("is_probe", "root"), "node", groups)
         quota *= _PROBE_GROWTH
@@ -202,14 +202,16 @@ def _unsettled_buckets(members: DataFrame) -> DataFrame:
 
 
 def _candidates(members: DataFrame, min_similarity: float) -> DataFrame:
+    """Each probe with the members of other groups that it may resemble. Two probes meet one way only."""
     probe = F.struct("node", "root", "previous", "fingerprint").alias("probe")
     close = may_be_similar(F.col("fingerprint"), F.col("probe.fingerprint"), min_similarity)
     probes = members.where("is_probe").select("bucket", probe)
     pairs = lookup_join(spread(members), probes, ["bucket"], "inner")
-    apart = F.col("root") != F.col("probe.root")
+    one_way = ~F.col("is_probe") | (F.col("node") > F.col("probe.node"))
+    apart = one_way & (F.col("root") != F.col("probe.root"))
     pairs = pairs.where(apart & ~_met_before("previous", "probe.previous") & close)
     ends = F.greatest("node", "probe.node").alias("node"), F.least("node", "probe.node").alias("other")
-    return pairs.select(*ends).distinct()
+    return pairs.select(*ends)
 
 
 def _staying_numbers(lines: DataFrame, contested: DataFrame, winners: DataFrame) -> DataFrame:

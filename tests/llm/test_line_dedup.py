@@ -182,3 +182,11 @@ def test_fingerprints_count_repeated_words_and_never_part_similar_lines(spark):
     pairs = fingerprint_lines(pairs.selectExpr("n", "fingerprint AS first", "other AS line"))
     close = pairs.where(may_be_similar(F.col("first"), F.col("fingerprint"), 0.8))
     assert tuples(close, "n") == [(n,) for n in range(100)]
+
+
+def test_lines_that_share_a_passage_meet_once_for_all_its_buckets(spark):
+    rows = [(n, " ".join([*words(7, 30), f"item{n}"])) for n in range(20)]
+    lines = fingerprint_lines(table(spark, "node long, line string", rows))
+    members = line_dedup._with_previous(lines.selectExpr("*", "explode(sequence(1, 10)) AS bucket"))
+    probes = members.selectExpr("*", "node AS root", "true AS is_probe")
+    assert tuples(line_dedup._candidates(probes, 0.8), "other", "node") == list(combinations(range(20), 2))
