@@ -109,7 +109,8 @@ def signatures(lines: DataFrame, order: DataFrame, min_similarity: float) -> Dat
         pair_hash = place.bitwiseAND(_HASH_MASK)
         rest = entry("common", place).bitwiseXOR(F.shiftleft(pair_hash, _LEVEL_BITS))
         level = F.least(rest, F.lit(2**_LEVEL_BITS)).bitwiseAND(2**_LEVEL_BITS - 1)
-        return F.greatest(place, F.shiftleft(level, _HASH_BITS).bitwiseOR(pair_hash))
+        # No place is below 0. With it the type rules out null, and Spark sorts the places without boxing.
+        return F.greatest(place, F.shiftleft(level, _HASH_BITS).bitwiseOR(pair_hash), F.lit(0))
 
     size = F.size("words") - 2
     words = lines.withColumn("levels", order.select("levels").scalar())

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from panelkit.llm import line_dedup
 from panelkit.llm.edit_distance import where_similar
 from panelkit.llm.line_dedup import dedup_lines
-from panelkit.llm.line_prints import fingerprint_lines, may_be_similar
+from panelkit.llm.line_prints import fingerprint_lines, may_be_similar, signatures
 from tests.builders import table, tuples
 from tests.llm.corpus import ODD_TEXTS, assert_extras_survive, documents, smallest_reachable, words
 
@@ -190,3 +190,16 @@ def test_lines_that_share_a_passage_meet_once_for_all_its_buckets(spark):
     members = line_dedup._with_previous(lines.selectExpr("*", "explode(sequence(1, 10)) AS bucket"))
     probes = members.selectExpr("*", "node AS root", "true AS is_probe")
     assert tuples(line_dedup._candidates(probes, 0.8), "other", "node") == list(combinations(range(20), 2))
+
+
+def test_word_pairs_are_sorted_as_plain_numbers(spark, monkeypatch):
+    lines = table(spark, "node long, line string", [(n, " ".join(words(n, 20))) for n in range(3)])
+    order, select, types = line_dedup._pair_order(lines, 1, 0.8), type(lines).select, []
+
+    def recorded(rows, *columns):
+        types.extend(field.dataType for field in rows.schema if field.name == "rarest")
+        return select(rows, *columns)
+
+    monkeypatch.setattr(type(lines), "select", recorded)
+    assert tuples(signatures(lines, order, 0.8).groupBy("node").count()) == [(0, 9), (1, 9), (2, 9)]
+    assert [sorted_pairs.containsNull for sorted_pairs in types] == [False]
