@@ -17,8 +17,8 @@ from panelkit.operators import reshape
 from panelkit.operators.joins import lookup_join
 from panelkit.operators.ordering import with_previous
 from panelkit.operators.reshape import CELLS, QUARTERLY, PeriodColumn
-from panelkit.operators.snapshots import TAG, cells_by_snapshot, current_cells, newest_rows
-from panelkit.operators.windows import with_growth
+from panelkit.operators.snapshots import TAG, cells_by_snapshot, current_cells
+from panelkit.operators.windows import along, whole, with_growth
 from panelkit.sources.scratch import materialize
 from panelkit.sources.tables import read_dataset
 
@@ -85,7 +85,9 @@ def plain_levels(extract: DataFrame) -> DataFrame:
 def pivot_levels(figures: DataFrame, names: Mapping[str, str] = INDEX_COLUMNS) -> DataFrame:
     """:func:`index_levels`, with the ``snapshot_tag``, from long figures that have a segment."""
     by_snapshot = reshape.pivot_series(figures, [*SEGMENT_QUARTER, TAG], names)
-    return newest_rows(by_snapshot, SEGMENT).where(HAS_INDEX)
+    # Ordered by quarter, this window shares its sort with the growth windows that follow.
+    newest = F.col(TAG).eqNullSafe(F.max(TAG).over(whole(along(SEGMENT, "quarter"))))
+    return by_snapshot.withColumn("_newest", newest).where("_newest").drop("_newest").where(HAS_INDEX)
 
 
 def levels_from_facts(facts: DataFrame) -> DataFrame:

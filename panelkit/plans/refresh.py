@@ -18,7 +18,7 @@ from panelkit.plans.house_prices import SEGMENT, SEGMENT_QUARTER
 from panelkit.plans.merge import ExtractStore, RateStore
 from panelkit.plans.panel import DEFLATOR_SCHEMA, MART_SCHEMA, build_mart, build_panel
 from panelkit.plans.rates import CONTEXT_SCHEMA, SERIES
-from panelkit.sources.commits import COMMIT, CommitTable, KeyedTable, among
+from panelkit.sources.commits import COMMIT, CommitTable, KeyedTable, Scope, among, outside
 from panelkit.sources.tables import literal_table, read_dataset
 from panelkit.sources.workspace import Workspace
 
@@ -120,7 +120,7 @@ class IncrementalMart:
             merged = self._index.table.changes(range(before.hpi, now.hpi))
             with broadcast_if_small(merged.select(*SEGMENT)) as segments:
                 rebuilt = self._build(self._index.table.read(among(segments)), now)
-                others = self._reached(repriced, rerated, now).join(segments, SEGMENT, "left_anti")
+                others = self._reached(repriced, rerated, now, outside(segments))
                 self.table.replace(number, rebuilt, among(segments), others)
         return number
 
@@ -132,21 +132,27 @@ class IncrementalMart:
         return paired.withColumn("index_change", change).drop("before")
 
     def _build(self, histories: DataFrame, now: _Progress) -> DataFrame:
+        return self._rate_context.attach(self._measures(histories, now), now.rates)
+
+    def _measures(self, histories: DataFrame, now: _Progress) -> DataFrame:
+        """The mart without its rate columns, which no window needs to carry."""
         levels = house_prices.pivot_levels(self._index.cells(histories)).drop(TAG)
-        aligned = self._rate_context.attach(self._deflator.attach(levels, now.cpi), now.rates)
-        return build_mart(build_panel(aligned))
+        return build_mart(build_panel(self._deflator.attach(levels, now.cpi)))
 
-    def _reached(self, repriced: list[str], rerated: list[str], now: _Progress) -> DataFrame:
-        """The rows, as they are now, that depend on the deflator or on the rates of those quarters."""
+    def _reached(
+        self, repriced: list[str], rerated: list[str], now: _Progress, scope: Scope | None = None
+    ) -> DataFrame:
+        """The rows in ``scope``, as they are now, that depend on the deflator or rates of those quarters."""
         has_new_rates = F.col("quarter").isin(rerated)
         if not repriced:
-            return self._rate_context.attach(self.table.read().where(has_new_rates), now.rates)
+            return self._rate_context.attach(self.table.read(scope).where(has_new_rates), now.rates)
         in_order = along(SEGMENT, "quarter")
         source_changed = F.when(F.col("quarter").isin(repriced), True).when(F.isnotnull("cpi_index"), False)
-        rows = self._build(self._index.table.read(), now)
+        rows = self._measures(self._index.table.read(scope), now)
         rows = rows.withColumn("_level_changed", F.last(source_changed, True).over(so_far(in_order)))
         rows = rows.withColumn("_base_changed", F.lag("_level_changed", _ROWS_PER_YEAR).over(in_order))
-        return rows.where(has_new_rates | F.col("_level_changed") | F.col("_base_changed"))
+        reached = rows.where(has_new_rates | F.col("_level_changed") | F.col("_base_changed"))
+        return self._rate_context.attach(reached, now.rates)
 
     def _update_deflator(self, cpi: DataFrame | None, applied: int) -> list[str]:
         if _has_rows(cpi):
@@ -163,8 +169,12 @@ class IncrementalMart:
         if (merged := stored.commits.next_number()) == applied:
             return []
         # Replaced rows lose to their successors just as older facts do, so they need no resolving.
-        with broadcast_if_small(stored.changes(range(applied, merged)).select(*SERIES).distinct()) as changed:
-            self._days.upsert(merged, distinct_days(stored.versions(among(changed)), SERIES, "date"))
+        if applied == 0:
+            self._days.upsert(merged, distinct_days(stored.versions(), SERIES, "date"))
+        else:
+            series = stored.changes(range(applied, merged)).select(*SERIES).distinct()
+            with broadcast_if_small(series) as changed:
+                self._days.upsert(merged, distinct_days(stored.versions(among(changed)), SERIES, "date"))
         benchmark = rates.longest_series(self._days.read())
         its_id = literal_table(self._spark, [{"series_id": benchmark.series_id}], "series_id string")
         summary = rates.rate_context(stored.versions(among(F.broadcast(its_id))), benchmark)

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from panelkit.operators.execution import shuffle_partitions
+from panelkit.session import overridden
 from panelkit.sources import files
 from panelkit.sources.tables import literal_table
 
@@ -30,6 +31,8 @@ _COMMIT_OPTIONS = {
     "mapreduce.fileoutputcommitter.marksuccessfuljobs": "true",
     "partitionOverwriteMode": "static",
 }
+# Lets a join leave rows where they are if they are partitioned by some of its keys.
+_JOIN_IN_PLACE = {"spark.sql.requireAllClusterKeysForCoPartition": "false"}
 
 
 @dataclass(frozen=True)
@@ -45,6 +48,11 @@ def among(keys: DataFrame) -> Scope:
     return Scope(keys, lambda rows: rows.join(keys, keys.columns, "left_semi"))
 
 
+def outside(keys: DataFrame) -> Scope:
+    """The scope of the rows that :func:`among` leaves out, which may lie in any bucket."""
+    return Scope(keys.select(), lambda rows: rows.join(keys, keys.columns, "left_anti"))
+
+
 class CommitTable:
     """An append-only table."""
 
@@ -135,14 +143,19 @@ class KeyedTable:
     ) -> None:
         """Make the part of the table in ``scope`` equal to ``rows``, storing only the difference.
 
-        ``others`` lie outside the scope, and are upserted in the same commit.
+        ``others`` lie outside the scope, and are upserted in the same commit. Rows that are partitioned by
+        ``bucket_by`` are compared where they are.
         """
         payload = F.struct(*[name for name in self.columns if name not in self.keys])
         new = rows.select(*self.keys, payload.alias("_new"))
         old = self.read(scope).select(*self.keys, payload.alias("_old"))
-        different = new.join(old, self.keys, "full").where("NOT _new <=> _old")
+        keys = sorted(self.keys, key=lambda name: name not in self._bucket_by)
+        different = new.join(old, keys, "full").where("NOT _new <=> _old")
         changes = different.select(*self.keys, "_new.*", F.isnull("_new").alias(_DELETED))
-        self._commit(number, changes if others is None else changes.unionByName(self._as_upserts(others)))
+        if others is not None:
+            changes = changes.unionByName(self._as_upserts(others))
+        with overridden(rows.sparkSession, _JOIN_IN_PLACE):
+            self._commit(number, changes)
 
     def superseded_folders(self) -> list[str]:
         """The folders that only reads of earlier states still need, for a retention policy to expire.
@@ -200,8 +213,9 @@ class KeyedTable:
         return scope.narrow(rows) if scope else rows
 
     def _newest(self, rows: DataFrame) -> DataFrame:
-        newest_first = Window.partitionBy(*self.keys).orderBy(F.desc(COMMIT))
-        return rows.withColumn("_age", F.row_number().over(newest_first)).where("_age = 1").drop("_age")
+        # A filter on the row number would also sort before the shuffle, though no commit has a key twice.
+        successor = F.lead(COMMIT).over(Window.partitionBy(*self.keys).orderBy(COMMIT))
+        return rows.withColumn("_successor", successor).where("_successor IS NULL").drop("_successor")
 
     def _upserted(self, rows: DataFrame) -> DataFrame:
         return rows.where(f"NOT {_DELETED}").select(*self.columns)

@@ -136,6 +136,25 @@ def test_new_rates_and_prices_rewrite_only_the_rows_that_they_reach(spark, table
     assert quarters == {"2014Q1", "2015Q1", "2015Q2", "2018Q3"}
 
 
+def test_new_figures_with_a_new_deflator_build_each_segment_once(spark, tables_of, tmp_path, monkeypatch):
+    mart = IncrementalMart(spark, str(tmp_path))
+    index = [index_row(region, "00", OLD, [100, 101]) for region in ("kept", "revised")]
+    prices = [price_row("g", "90", OLD, [50]), price_row("g", "90", LATE, [52])]
+    data_dir = tables_of(hpi_wide=[*index, index_row("revised", "00", LATE, [105])], cpi_wide=prices)
+    raw = [read_dataset(spark, data_dir, dataset) for dataset in DATASETS]
+    mart.refresh(*[rows.where(rows.snapshot_tag == OLD) for rows in raw])
+    built, cells = [], mart._index.cells
+
+    def recorded(histories):
+        built.extend(tuples(histories, "region_code"))
+        return cells(histories)
+
+    monkeypatch.setattr(mart._index, "cells", recorded)
+    mart.refresh(*[rows.where(rows.snapshot_tag == LATE) for rows in raw])
+    assert sorted(built) == [("kept",), ("revised",)]
+    assert_same_rows(mart.table.read(), run_sql(data_dir, MART))
+
+
 def test_refreshing_again_in_the_same_workspace_reports_the_same_changes(spark, tables_of, tmp_path):
     snapshots = [index_row("0", "00", OLD, [1, 2]), index_row("0", "00", NEWEST, [1, 3, 4])]
     data_dir = tables_of(hpi_wide=snapshots)
