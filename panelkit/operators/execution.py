@@ -38,11 +38,14 @@ def spread(scan: DataFrame) -> DataFrame:
 def is_clustered(scan: DataFrame, *columns: str) -> bool:
     """Whether a scan can be written into folders by ``columns`` as it is, without a shuffle.
 
-    That needs a split for every core, and few values in each split, as every value opens a file.
+    That needs a split for every core. As every value in a split opens a file, it also needs few files
+    beyond the one per value that a shuffle would leave as well.
     """
-    splits = _splits(scan)
+    if (splits := _splits(scan)) < _cores(scan):
+        return False
     pieces = scan.select(F.spark_partition_id(), *columns).distinct()
-    return splits >= _cores(scan) and pieces.count() <= _FILES_PER_SPLIT * splits
+    values = pieces.groupBy(*columns).agg((F.count("*") - 1).alias("_further"))
+    return (values.agg(F.sum("_further")).first()[0] or 0) <= _FILES_PER_SPLIT * splits
 
 
 @contextmanager

@@ -32,7 +32,12 @@ def _numbers_and_text(dataset: str, rows: DataFrame) -> DataFrame:
     values = [column.name for column in period_columns(rows, naming)] if naming else ["obs_value"]
     others = sorted(set(rows.columns) - {TAG, *values})
     packed = evaluate_once(rows, cells=text_array(rows, [*values, *others]))
-    numbers = F.array_compact(F.transform(F.slice("cells", 1, len(values)), to_number))
+    if naming:
+        numbers = F.array_compact(F.transform(F.slice("cells", 1, len(values)), to_number))
+    else:
+        # A single value needs no lambda, which would keep Spark from compiling the work on each row.
+        packed = evaluate_once(packed.select(TAG, "cells"), number=to_number(F.get("cells", 0)))
+        numbers = F.when(F.isnotnull("number"), F.array("number")).otherwise(F.array())
     length = F.char_length(F.array_join("cells", ""))
     return packed.select(TAG, numbers.alias("numbers"), length.alias("length"))
 

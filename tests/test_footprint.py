@@ -137,3 +137,20 @@ def test_only_changed_quarters_are_stored_without_a_shuffle_by_day(spark, tmp_pa
     assert "WindowGroupLimit" not in plan
     assert plan.count("REPARTITION_BY_COL") == 1
     assert tuples(job.quarters.changes([1]), "quarter", "policy_rate_end") == [("2020Q1", 2), ("2020Q3", 2)]
+
+
+def test_many_snapshots_that_lie_together_land_without_a_shuffle(spark, tmp_path, monkeypatch, capsys):
+    save = DataFrameWriter.save
+
+    def explained(writer, *arguments):
+        writer._df.explain()
+        save(writer, *arguments)
+
+    monkeypatch.setattr(DataFrameWriter, "save", explained)
+    area, tag = LandingArea(spark, str(tmp_path)), "concat(20240101 + id div 5, '_0900') AS snapshot_tag"
+    rows = spark.range(60, numPartitions=2).selectExpr("string(id) AS code", tag)
+    area.land("hpi", rows)
+    assert "Exchange" not in capsys.readouterr().out
+    assert len(list(tmp_path.rglob("part-*"))) == 12 * len(FORMATS)
+    for file_format in FORMATS:
+        assert tuples(area.read_history("hpi", file_format)) == tuples(rows)
