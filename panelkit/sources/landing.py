@@ -14,13 +14,16 @@ from pyspark.sql import functions as F
 from panelkit.concurrency import run_together
 from panelkit.operators.execution import is_clustered
 from panelkit.operators.snapshots import TAG
+from panelkit.session import overridden
 from panelkit.sources import files
 from panelkit.sources.csv_files import GZIP_OPTIONS, csv_reader, read_header, text_schema
 
 # The file formats of a snapshot, most preferred first.
 FORMATS = ("parquet", "csv")
 
-_OPEN_CSV_FILES = 128
+# With a file open for each tag, a task need not sort its rows. An open Parquet file takes far more memory.
+_OPEN_FILES_SETTING = "spark.sql.maxConcurrentOutputFileWriters"
+_OPEN_FILES, _OPEN_CSV_FILES = 32, 128
 
 
 class MissingSnapshotError(FileNotFoundError):
@@ -50,15 +53,14 @@ class LandingArea:
 
     def land(self, dataset: str, rows: DataFrame, formats: Sequence[str] = FORMATS) -> None:
         """Store the rows under their tags, replacing those tags and leaving all others alone."""
-        if is_clustered(rows, TAG):
-            run_together(self.spark, *[partial(self._write, dataset, rows, name) for name in formats])
-            return
+        clustered = is_clustered(rows, TAG)
         # Rebalancing gives a small snapshot one file and still splits a large one over many tasks.
-        by_tag = rows.hint("rebalance", TAG)
-        if set(formats) != set(FORMATS):
-            run_together(self.spark, *[partial(self._write, dataset, by_tag, name) for name in formats])
-            return
-        self._write(dataset, by_tag, "parquet")
+        by_tag = rows if clustered else rows.hint("rebalance", TAG)
+        with overridden(rows.sparkSession, {_OPEN_FILES_SETTING: str(_OPEN_FILES)}):
+            if clustered or set(formats) != set(FORMATS):
+                run_together(self.spark, *[partial(self._write, dataset, by_tag, name) for name in formats])
+                return
+            self._write(dataset, by_tag, "parquet")
         self._copy_to_csv(dataset, rows)
 
     def snapshots(self, dataset: str = "*", file_format: str = "*") -> list[Snapshot]:
@@ -110,9 +112,9 @@ class LandingArea:
         tag = F.coalesce(F.col(TAG).cast("string"), F.lit(""))
         if not (tags := [name for (name,) in rows.select(tag).distinct().collect()]):
             return
-        # With a file open for each tag, a task need not sort its rows. Other writes should not get that.
+        # Other writes should not get this many open files.
         session = self.spark.newSession()
-        session.conf.set("spark.sql.maxConcurrentOutputFileWriters", _OPEN_CSV_FILES)
+        session.conf.set(_OPEN_FILES_SETTING, _OPEN_CSV_FILES)
         session.conf.set("spark.sql.caseSensitive", rows.sparkSession.conf.get("spark.sql.caseSensitive"))
         landed = session.read.schema(rows.schema).parquet(self._folder(dataset, "parquet"))
         self._write(dataset, landed.where(tag.isin(tags)), "csv")

@@ -154,3 +154,22 @@ def test_many_snapshots_that_lie_together_land_without_a_shuffle(spark, tmp_path
     assert len(list(tmp_path.rglob("part-*"))) == 12 * len(FORMATS)
     for file_format in FORMATS:
         assert tuples(area.read_history("hpi", file_format)) == tuples(rows)
+
+
+def test_landing_does_not_sort_the_rows_by_tag(spark, tmp_path, monkeypatch):
+    save, plans = DataFrameWriter.save, []
+    layout = f"USING csv PARTITIONED BY (snapshot_tag) LOCATION '{tmp_path}/planned'"
+    spark.sql(f"CREATE TABLE planned_landing (code string, snapshot_tag string) {layout}")
+
+    def explained(writer, *arguments):
+        insert = "EXPLAIN INSERT INTO planned_landing SELECT * FROM {rows}"
+        plans.append(writer._df.sparkSession.sql(insert, rows=writer._df).first()[0])
+        save(writer, *arguments)
+
+    monkeypatch.setattr(DataFrameWriter, "save", explained)
+    area = LandingArea(spark, f"{tmp_path}/raw")
+    rows = table(spark, "code string, snapshot_tag string", [("01", OLD), ("02", LATE), ("03", OLD)])
+    area.land("hpi", rows, ["csv"])
+    assert [("WriteFiles" in plan, "Sort" in plan) for plan in plans] == [(True, False)]
+    assert tuples(area.read(area.resolve("hpi"))) == [("02", LATE)]
+    assert spark.conf.get("spark.sql.maxConcurrentOutputFileWriters") == "0"
