@@ -173,3 +173,13 @@ def test_landing_does_not_sort_the_rows_by_tag(spark, tmp_path, monkeypatch):
     assert [("WriteFiles" in plan, "Sort" in plan) for plan in plans] == [(True, False)]
     assert tuples(area.read(area.resolve("hpi"))) == [("02", LATE)]
     assert spark.conf.get("spark.sql.maxConcurrentOutputFileWriters") == "0"
+
+
+def test_the_rate_stage_takes_more_tasks_for_more_rows(spark, tables_of, tmp_path, monkeypatch):
+    monkeypatch.setattr(execution, "ROWS_PER_TASK", 50)
+    feed = [rate_row(f"K{n}", f"2014-01-0{day}", str(day)) for n in range(200) for day in range(1, 6)]
+    with overridden(spark, {"spark.sql.adaptive.coalescePartitions.minPartitionSize": "1"}):
+        transform.transform_policy_rate(spark, tables_of(rate_feed=feed), str(tmp_path))
+    events = Workspace(spark, str(tmp_path)).tables.read(transform.RATE_EVENTS.name)
+    per_task = [rows for (rows,) in tuples(events.groupBy("_metadata.file_name").count(), "count")]
+    assert sum(per_task) == 800 and max(per_task) <= 150
