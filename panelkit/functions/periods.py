@@ -29,7 +29,9 @@ def normalize_quarter(code: ColumnOrName) -> Column:
 def period_start(code: ColumnOrName) -> Column:
     """The first day of a year (``1992``) or of a quarter (``1992K1``, ``1992Q1``)."""
     year = F.substring(code, 1, 4).try_cast("int")
-    quarter = F.coalesce(F.substring(code, 6, 1).try_cast("int"), F.lit(1))
+    # A cast that fails costs an exception, so the empty quarter of a year must not get that far.
+    digit = F.nullif(F.substring(code, 6, 1), F.lit(""))
+    quarter = F.coalesce(digit.try_cast("int"), F.lit(1))
     return F.when(quarter.between(1, 4), F.make_date(year, quarter * 3 - 2, F.lit(1)))
 
 

@@ -126,3 +126,10 @@ def test_correlation_and_line_are_null_where_undefined(spark):
         "flat y": pytest.approx((None, 0.0, 0.1)),
         "single": (None, None, None),
     }
+
+
+def test_the_start_of_a_year_is_found_without_a_failing_cast(spark, monkeypatch):
+    codes = spark.sql("VALUES ('1992'), ('1992K3'), ('1993Q4') AS codes(code)")
+    monkeypatch.setattr(type(codes.code), "try_cast", type(codes.code).cast)
+    starts = codes.select(periods.period_start("code").cast("string")).collect()
+    assert [start for (start,) in starts] == ["1992-01-01", "1992-07-01", "1993-10-01"]
