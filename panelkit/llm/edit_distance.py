@@ -10,6 +10,8 @@ from panelkit.operators.execution import evaluate_once
 
 # The supplementary planes hold 2^20 consecutive code points without surrogates.
 _FIRST_SYMBOL, _SYMBOLS = 0x10000, 0x100000
+# The longest run of inserted or deleted words that a walk steps over. It shapes the work, never the result.
+_LOOKAHEAD = 4
 
 
 def allowed_edits(words: Column, min_similarity: float) -> Column:
@@ -21,21 +23,50 @@ def allowed_edits(words: Column, min_similarity: float) -> Column:
 def where_similar(pairs: DataFrame, left: Column, right: Column, min_similarity: float) -> DataFrame:
     """The rows where 1 - (word edits between the lists) / (length of the longer) reaches ``min_similarity``.
 
-    The distance takes quadratic time. Lists that are close enough word for word are therefore settled
-    without it. From the others the ends that both share are cut off, and each remaining word is spelled
-    as one character.
+    The distance takes quadratic time. Lists that one walk along both shows to be close enough are therefore
+    settled without it. From the others the ends that both share are cut off, and each remaining word is
+    spelled as one character.
     """
     rows = evaluate_once(wrap(pairs, a=left, b=right), a=F.col("a"), b=F.col("b"))
     allowed = allowed_edits(F.greatest(F.size("a"), F.size("b")), min_similarity)
     mismatches = F.size(F.array_remove(_agreements(), True))
-    rows = evaluate_once(rows, allowed=allowed, settled=mismatches <= allowed)
+    settled = (mismatches <= allowed) | (_walked_edits() <= allowed)
+    rows = evaluate_once(rows, allowed=allowed, settled=settled)
     rows = rows.withColumns({side: F.expr(f"if(settled, array(), {side})") for side in "ab"})
-    rows = _cut_start_and_reverse(_cut_start_and_reverse(rows))
+    rows = _with_vocabulary(_cut_start_and_reverse(_cut_start_and_reverse(rows)))
     distance = F.call_function("levenshtein", _spelled("a"), _spelled("b"), F.col("allowed"))
     too_short_to_fail = F.greatest(F.size("a"), F.size("b")) <= F.col("allowed")
     return unwrap(rows.where(too_short_to_fail | (distance >= 0)))
 
 
+def _walked_edits() -> Column:
+    """The edits of one way from ``a`` to ``b``, found in linear time. The distance is never greater.
+
+    Each word of ``a`` is matched, replaced or deleted in turn. Where the lists differ, the walk takes the
+    shortest gap after which two words agree again.
+    """
+
+    def step(advance: int, edits: int) -> str:
+        return f"named_struct('at', walk.at + {advance}, 'edits', walk.edits + {edits})"
+
+    def agree(in_a: int, in_b: int) -> str:
+        return " AND ".join(f"get(a, i + {in_a + n}) = get(b, walk.at + {in_b + n})" for n in range(2))
+
+    cases = [("get(a, i) = get(b, walk.at)", step(1, 0))]
+    for gap in range(1, _LOOKAHEAD + 1):
+        replaced, inserted, deleted = agree(gap, gap), agree(0, gap), agree(gap, 0)
+        cases += [(replaced, step(1, 1)), (inserted, step(gap + 1, gap)), (deleted, step(0, 1))]
+    choice = " ".join(f"WHEN {condition} THEN {move}" for condition, move in cases)
+    return F.expr(
+        f"""aggregate(
+            slice(sequence(0, size(a)), 1, array_size(a)),
+            named_struct('at', 0, 'edits', 0),
+            (walk, i) -> CASE {choice} ELSE {step(1, 1)} END,
+            walk -> walk.edits + greatest(size(b) - walk.at, 0)
+        )"""
+    )
+
+
 def _agreements() -> Column:
     return F.zip_with("a", "b", lambda a, b: a.eqNullSafe(b))
 
@@ -46,10 +77,27 @@ def _cut_start_and_reverse(rows: DataFrame) -> DataFrame:
     return evaluate_once(rows, **{side: F.reverse(F.slice(side, "start", F.size(side))) for side in "ab"})
 
 
+def _with_vocabulary(rows: DataFrame) -> DataFrame:
+    """Add the distinct words of ``a``, dealt by hash into lists that are short enough to search."""
+    lists = (1 + F.sqrt(F.array_size("a")) / 4).cast("int")
+    rows = evaluate_once(rows, vocabulary=F.array_distinct("a"), lists=lists)
+
+    def dealt(number: Column) -> Column:
+        return F.filter("vocabulary", lambda word: _list_of(word) == number)
+
+    return evaluate_once(rows, vocabulary=F.transform(F.sequence(F.lit(0), F.col("lists") - 1), dealt))
+
+
+def _list_of(word: Column) -> Column:
+    return F.pmod(F.hash(word), "lists")
+
+
 def _spelled(side: str) -> Column:
-    """One character per word: its first position in ``a``. Words that ``a`` lacks match nothing alike."""
+    """One character per word: its place in the vocabulary. Words that ``a`` lacks match nothing in it."""
 
     def code(word: Column) -> Column:
-        return F.lpad(F.hex(F.array_position("a", word) % _SYMBOLS + _FIRST_SYMBOL), 8, "0")
+        number = _list_of(word)
+        place = F.array_position(F.get("vocabulary", number), word) * F.col("lists") + number
+        return F.lpad(F.hex(place % _SYMBOLS + _FIRST_SYMBOL), 8, "0")
 
     return F.decode(F.unhex(F.array_join(F.transform(side, code), "")), "UTF-32")

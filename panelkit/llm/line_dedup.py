@@ -121,15 +121,20 @@ def _bucket_members(lines: DataFrame, min_similarity: float) -> DataFrame:
     sizes = signatures(_sample(lines, stride), order, min_similarity).groupBy("bucket").count()
     hot = store_keys(sizes.where(F.col("count") > _SMALL_BUCKET))
     entries = lookup_join(signatures(lines, order, min_similarity), hot, ["bucket"], "left")
-    entries = entries.withColumn("apart", F.when(F.isnotnull("count"), F.col("node"))).drop("count")
+    known = F.isnotnull("count")
+    key = F.when(known, F.xxhash64("node", "bucket")).otherwise(F.col("bucket")).alias("key")
+    entries = entries.select("node", "size", key, F.when(known, F.col("bucket")).alias("hot"))
 
-    size, by_size = F.col("size"), Window.partitionBy("bucket", "apart").orderBy("size")
+    # Most lines are alone in their bucket. Sorting by one plain number drops them at the least cost.
+    known, by_key = F.isnotnull("hot"), Window.partitionBy("key")
+    entries = entries.withColumn("count", F.count("*").over(by_key)).where(known | (F.col("count") > 1))
+
+    size, by_size = F.col("size"), by_key.orderBy("size")
     neighbours = (F.lag(size).over(by_size), size), (size, F.lead(size).over(by_size))
     below, above = (long - short <= allowed_edits(long, min_similarity) for short, long in neighbours)
-    count = F.count("*").over(by_size.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing))
-    known = F.isnotnull("apart")
-    marks = {"shared": known | below | above, "crowded": known | (count > _SMALL_BUCKET)}
-    return store(entries.withColumns(marks).where("shared").select("node", "bucket", "crowded"))
+    marks = {"shared": known | below | above, "crowded": known | (F.col("count") > _SMALL_BUCKET)}
+    bucket = F.coalesce("hot", "key").alias("bucket")
+    return store(entries.withColumns(marks).where("shared").select("node", bucket, "crowded"))
 
 
 def _all_pairs(members: DataFrame, min_similarity: float) -> DataFrame:

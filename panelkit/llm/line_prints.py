@@ -26,8 +26,6 @@ _SLOTS = 1 << 17
 # that orders pairs by their levels, and whose low bits are a hash of the pair.
 _MAX_LEVEL, _HASH_BITS, _WEIGHTS = 63, 48, (31, 33)
 _HASH_MASK = 2**_HASH_BITS - 1
-# The table of common pairs holds each one's hash above this many bits of its level.
-_LEVEL_BITS = 14
 
 
 def fingerprint_lines(lines: DataFrame) -> DataFrame:
@@ -61,14 +59,14 @@ def may_be_similar(left: Column, right: Column, min_similarity: float) -> Column
 
 def word_levels(lines: DataFrame) -> DataFrame:
     """One row of fixed size, with the logarithm of how often the words that hash to each slot occur."""
-    seen = lines.select(F.explode(_word_hashes()).alias("word")).select(F.pmod("word", F.lit(_SLOTS)))
+    seen = lines.select(F.explode(_words()).alias("word")).select(_slot(F.xxhash64("word")))
     counts = lines.sparkSession.range(_SLOTS).union(seen).groupBy("id").count()
-    level = F.least(F.floor(2 * F.log2("count")), F.lit(_MAX_LEVEL)).cast("byte").alias("level")
+    level = F.shiftleft(F.least(F.floor(2 * F.log2("count")), F.lit(_MAX_LEVEL)), _HASH_BITS).alias("level")
     return counts.agg(F.sort_array(F.collect_list(F.struct("id", level)))["level"].alias("levels"))
 
 
 def with_common_pairs(levels: DataFrame, sizes: DataFrame, word_sample: int, pair_sample: int) -> DataFrame:
-    """Add ``common``, of fixed size: per slot, the commonest recurring pair with its observed level.
+    """Add two lists of fixed size: per slot, the most ``common`` pair and its place by ``observed`` level.
 
     ``sizes`` has the ``count`` of each ``bucket`` in ``pair_sample`` words, and ``levels`` come from
     ``word_sample`` words.
@@ -76,12 +74,13 @@ def with_common_pairs(levels: DataFrame, sizes: DataFrame, word_sample: int, pai
     # The level that two independent words would each have if they met this often.
     level = F.log2(F.col("count") * (word_sample**2 / pair_sample) + 1)
     pair_hash = F.col("bucket").bitwiseAND(_HASH_MASK)
-    entry = F.shiftleft(pair_hash, _LEVEL_BITS).bitwiseOR(F.floor(level * sum(_WEIGHTS)))
-    seen = sizes.where("count > 1").select(pair_hash.bitwiseAND(_SLOTS - 1), "count", entry)
-    empty = sizes.sparkSession.range(_SLOTS).selectExpr("id", "0L AS count", "0L AS entry")
-    slots = empty.union(seen).groupBy("id").agg(F.max_by("entry", "count").alias("entry"))
-    common = F.sort_array(F.collect_list(F.struct("id", "entry")))["entry"].alias("common")
-    return slots.agg(common).withColumn("levels", levels.scalar())
+    place = F.shiftleft(F.floor(level * sum(_WEIGHTS)), _HASH_BITS).bitwiseOR(pair_hash)
+    entry = F.struct("count", F.col("bucket").alias("common"), F.greatest("bucket", place).alias("observed"))
+    seen = sizes.where("count > 1").groupBy(_slot(F.col("bucket")).cast("long").alias("id"))
+    seen = seen.agg(F.max(entry).alias("entry")).select("id", "entry.common", "entry.observed")
+    slots = sizes.sparkSession.range(_SLOTS).join(F.broadcast(seen), "id", "left").fillna(0)
+    table = slots.agg(F.sort_array(F.collect_list(F.struct("id", "common", "observed"))).alias("slots"))
+    return table.select("slots.common", "slots.observed").withColumn("levels", levels.scalar())
 
 
 def signatures(lines: DataFrame, order: DataFrame, min_similarity: float) -> DataFrame:
@@ -93,39 +92,43 @@ def signatures(lines: DataFrame, order: DataFrame, min_similarity: float) -> Dat
         # So many edits can break every pair, and any two lines have to meet.
         return lines.selectExpr("node", "size(split(line, ' ')) AS size", "0L AS bucket")
 
-    def entry(table: str, key: Column) -> Column:
-        return F.get(table, key.bitwiseAND(_SLOTS - 1).cast("int"))
-
+    # Spark interprets these three for every word, so each operation in them counts.
     def ranked(word: Column) -> Column:
-        level = entry("levels", word).cast("long")
-        return F.shiftleft(level, _HASH_BITS).bitwiseOR(F.shiftrightunsigned(word, 64 - _HASH_BITS))
+        word_hash = F.xxhash64(word)
+        return F.get("levels", _slot(word_hash)).bitwiseOR(F.shiftrightunsigned(word_hash, 64 - _HASH_BITS))
 
-    def pair(first: Column, at: Column) -> Column:
-        return first * _WEIGHTS[0] + F.get("words", at + 1) * _WEIGHTS[1]
+    def pair(first: Column, second: Column) -> Column:
+        return first * _WEIGHTS[0] + second * _WEIGHTS[1]
 
     def corrected(place: Column) -> Column:
-        # Spark copies a table into every row if it is named twice, so arithmetic stands in for a condition:
-        # the pair's own entry leaves just its level, and any other leaves so much that the level is 0.
-        pair_hash = place.bitwiseAND(_HASH_MASK)
-        rest = entry("common", place).bitwiseXOR(F.shiftleft(pair_hash, _LEVEL_BITS))
-        level = F.least(rest, F.lit(2**_LEVEL_BITS)).bitwiseAND(2**_LEVEL_BITS - 1)
-        # No place is below 0. With it the type rules out null, and Spark sorts the places without boxing.
-        return F.greatest(place, F.shiftleft(level, _HASH_BITS).bitwiseOR(pair_hash), F.lit(0))
+        # Each table is named only once, or Spark would copy it into every row.
+        slot = _slot(place)
+        is_common = F.get("common", slot) == place
+        return F.call_function("if", is_common, _unboxed(F.get("observed", slot)), _unboxed(place))
 
     size = F.size("words") - 2
     words = lines.withColumn("levels", order.select("levels").scalar())
-    words = words.select("node", F.transform(_word_hashes(), ranked).alias("words"))
+    words = words.select("node", F.transform(_words(), ranked).alias("words"))
     editable = evaluate_once(words, words=F.col("words")).where(allowed_edits(size + 1, min_similarity) > 0)
-    pairs = F.transform(F.slice("words", 1, size + 1), pair)
+    pairs = F.zip_with(F.slice("words", 1, size + 1), F.slice("words", 2, size + 1), pair)
     if "common" in order.columns:
-        editable = editable.withColumn("common", order.select("common").scalar())
-        pairs = F.transform(pairs, corrected)
+        tables = {name: order.select(name).scalar() for name in ("common", "observed")}
+        editable, pairs = editable.withColumns(tables), F.transform(pairs, corrected)
     # A longer partner allows more edits, but each word it has more is an insertion and breaks only one pair.
     rarest = F.slice(F.sort_array(pairs), 1, allowed_edits(2 * size, min_similarity) + 1)
     rows = editable.select("node", size.alias("size"), F.array_distinct(rarest).alias("rarest"))
     return rows.select("node", "size", F.explode_outer("rarest").alias("bucket"))
 
 
-def _word_hashes() -> Column:
+def _words() -> Column:
     """An empty word stands for each end of the line."""
-    return F.transform(F.split(F.concat(F.lit(" "), "line", F.lit(" ")), " "), lambda word: F.xxhash64(word))
+    return F.split(F.concat(F.lit(" "), "line", F.lit(" ")), " ")
+
+
+def _slot(key: Column) -> Column:
+    return key.bitwiseAND(_SLOTS - 1).cast("int")
+
+
+def _unboxed(number: Column) -> Column:
+    """The same number with a type that rules out null, so that Spark sorts lists of them without boxing."""
+    return F.coalesce(number, F.lit(0))

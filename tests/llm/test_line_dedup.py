@@ -203,3 +203,21 @@ def test_word_pairs_are_sorted_as_plain_numbers(spark, monkeypatch):
     monkeypatch.setattr(type(lines), "select", recorded)
     assert tuples(signatures(lines, order, 0.8).groupBy("node").count()) == [(0, 9), (1, 9), (2, 9)]
     assert [sorted_pairs.containsNull for sorted_pairs in types] == [False]
+
+
+def test_scattered_insertions_and_deletions_need_no_quadratic_distance(spark, monkeypatch):
+    # The edited copies are made up for the test.
+    chance, lefts = random.Random(6), [words(n, 400 + n) for n in range(20)]
+    rows = [(n, left, edited(chance, left, 10).split()) for n, left in enumerate(lefts)]
+    pairs = table(spark, "n int, a array<string>, b array<string>", rows)
+    refused = F.raise_error("the quadratic distance was needed").cast("string")
+    monkeypatch.setattr("panelkit.llm.edit_distance._spelled", lambda side: refused)
+    assert tuples(where_similar(pairs, F.col("a"), F.col("b"), 0.8), "n") == [(n,) for n in range(20)]
+
+
+def test_a_moved_passage_is_judged_by_its_exact_distance(spark):
+    line = words(8, 300)
+    rows = [(n, line, line[n:] + line[:n]) for n in range(25, 36)]
+    pairs = table(spark, "n int, a array<string>, b array<string>", rows)
+    found = [n for (n,) in tuples(where_similar(pairs, F.col("a"), F.col("b"), 0.8), "n")]
+    assert found == [n for n, a, b in rows if edit_distance(a, b) <= 60] == list(range(25, 31))
