@@ -15,18 +15,26 @@ from pyspark.sql import functions as F
 
 from panelkit.llm.components import connected_components, with_roots
 from panelkit.llm.edit_distance import allowed_edits, where_similar
-from panelkit.llm.line_prints import fingerprint_lines, may_be_similar, signatures, with_common_pairs, word_levels
+from panelkit.llm.line_prints import (
+    fingerprint_lines,
+    may_be_similar,
+    signatures,
+    sketch_lines,
+    with_common_pairs,
+    word_levels,
+)
 from panelkit.llm.rows import digest, distinct_documents, document_key, unwrap
 from panelkit.llm.steps import choose_join, store, store_keys
 from panelkit.operators.execution import evaluate_once, spread
 from panelkit.operators.joins import lookup_join
-from panelkit.session import overridden
 
 _WORD_CHARACTERS = r"\p{L}\p{M}\p{N}"
-# Anything between words except a single space, which is most gaps and needs no replacing.
-_UNTIDY_GAP = f"[^{_WORD_CHARACTERS}](?:[^{_WORD_CHARACTERS}]+|(?<! ))"
+# Java skips a run of characters that are listed one by one faster than it tests Unicode classes.
+_PLAIN_RUN = f"[ {''.join(filter(str.isalnum, map(chr, range(256))))}]*"
+_WORDS_THEN_GAP = f"({_PLAIN_RUN}(?:[{_WORD_CHARACTERS}]+{_PLAIN_RUN})*+)[^{_WORD_CHARACTERS}]*"
 
 _FIRST_PROBES, _PROBE_GROWTH = 8, 16
+_COUNTED_WORDS = 16
 # These shape the work and never the result: the largest bucket that is paired up at once, about how many
 # lines are read to tell which words are common, and of how many lines at least one is read to tell that of
 # pairs. The last is a share, so that the buckets which go unnoticed do not grow with the corpus.
@@ -49,8 +57,7 @@ def dedup_lines(docs: DataFrame, min_similarity: float = 0.8) -> DataFrame:
         raise ValueError("The similarity must be from 0 to 1")
     texts = docs.select(document_key().alias("document"), "text")
     node = F.monotonically_increasing_id().alias("node")
-    with overridden(docs.sparkSession, {"spark.sql.parquet.compression.codec": "zstd"}):
-        lines = store(_distinct_lines(texts).select("place", "line", node))
+    lines = store(_distinct_lines(texts).select("place", "line", node))
     groups = _similar_groups(lines, min_similarity)
     grouped = groups.union(groups.select("root", "root").distinct())
     contested = store_keys(lines.select("node", "place").join(grouped, "node"))
@@ -58,8 +65,11 @@ def dedup_lines(docs: DataFrame, min_similarity: float = 0.8) -> DataFrame:
     return _rebuild(docs, _staying_numbers(lines, contested, winners))
 
 
-def _normalized(line: Column) -> Column:
-    return F.trim(F.regexp_replace(F.lower(line), _UNTIDY_GAP, " "))
+def _normalized(lines: DataFrame) -> DataFrame:
+    """Turn each ``line`` into its lower-case words with single spaces between them."""
+    lines = evaluate_once(lines, line=F.trim(F.regexp_replace(F.lower("line"), _WORDS_THEN_GAP, "$1 ")))
+    single_spaced = F.expr("if(contains(line, '  '), regexp_replace(line, '  +', ' '), line)")
+    return evaluate_once(lines, line=single_spaced)
 
 
 def _has_word(line: Column) -> Column:
@@ -69,7 +79,7 @@ def _has_word(line: Column) -> Column:
 def _distinct_lines(texts: DataFrame) -> DataFrame:
     """Each normalised ``line`` with its first ``place``. Frequent lines collapse before the shuffle."""
     lines = texts.select("document", F.posexplode(F.split("text", "\n")).alias("number", "line"))
-    lines = evaluate_once(lines, line=_normalized(F.col("line"))).where("line != ''")
+    lines = _normalized(lines).where("line != ''")
     key = digest("line")
     return lines.groupBy(key["high"].alias("high"), key["low"].alias("low")).agg(
         F.min(F.struct("document", "number")).alias("place"), F.first("line").alias("line")
@@ -77,14 +87,24 @@ def _distinct_lines(texts: DataFrame) -> DataFrame:
 
 
 def _similar_groups(lines: DataFrame, min_similarity: float) -> DataFrame:
-    """The connected groups of similar lines. Only those that share a bucket are read again."""
-    members = _bucket_members(lines, min_similarity)
-    sharing = store_keys(members.select("node").distinct())
-    lines = store(fingerprint_lines(lookup_join(lines.select("node", "line"), sharing, ["node"], "inner")))
-    members = members.join(lines.select("node", "fingerprint").hint("merge"), "node")
-    pairs = store_keys(_all_pairs(_with_previous(members.where("NOT crowded")), min_similarity))
+    """The connected groups of similar lines. Only those in a pair or a crowd are stored again."""
+    members, lines = _bucket_members(lines, min_similarity), lines.select("node", "line")
+    few, crowds = members.where("NOT crowded"), members.where("crowded")
+    few = _with_previous(few.join(sketch_lines(lines).hint("merge"), "node"))
+    pairs = store_keys(_all_pairs(few, min_similarity))
+    lines = store(_lines_of(_ends(pairs).union(crowds.select("node")), lines))
     groups = connected_components(_spanning_links(pairs, lines, min_similarity))
-    return _link_crowds(store_keys(_with_previous(members.where("crowded"))), lines, groups, min_similarity)
+    # Lines in crowds meet so many others that the finer fingerprint pays.
+    crowds = _with_previous(crowds.join(fingerprint_lines(_lines_of(crowds, lines)).hint("merge"), "node"))
+    return _link_crowds(store_keys(crowds), lines, groups, min_similarity)
+
+
+def _lines_of(nodes: DataFrame, lines: DataFrame) -> DataFrame:
+    return lookup_join(lines, store_keys(nodes.select("node").distinct()), ["node"], "inner")
+
+
+def _ends(pairs: DataFrame) -> DataFrame:
+    return pairs.select(F.explode(F.array("node", "other")).alias("node"))
 
 
 def _with_previous(members: DataFrame) -> DataFrame:
@@ -150,7 +170,7 @@ def _all_pairs(members: DataFrame, min_similarity: float) -> DataFrame:
 def _spanning_links(pairs: DataFrame, lines: DataFrame, min_similarity: float) -> DataFrame:
     """Enough of the similar pairs to connect what all of them would.
 
-    Each line is first checked against its lowest partner. Two that match the same one need no check.
+    Each line is first checked, once, against its lowest partner. Two that match the same one need no check.
     """
     lowest = store_keys(pairs.groupBy("node").agg(F.min("other").alias("other")))
     links = store_keys(_similar(lowest, lines, min_similarity))
@@ -159,21 +179,25 @@ def _spanning_links(pairs: DataFrame, lines: DataFrame, min_similarity: float) -
         pairs = join(pairs, links.toDF(end, f"{end}_match"), [end], "left")
     match = F.col("node_match")
     linked = ((match == F.col("other")) | (match == F.col("other_match"))).eqNullSafe(True)
-    remaining = store_keys(pairs.where(~linked).select("node", "other"))
+    unlinked = pairs.where(~linked).select("node", "other")
+    remaining = store_keys(unlinked.join(lowest.hint("merge"), ["node", "other"], "anti"))
     return links if remaining.isEmpty() else links.union(_similar(remaining, lines, min_similarity))
 
 
 def _similar(pairs: DataFrame, lines: DataFrame, min_similarity: float) -> DataFrame:
     """The pairs whose lines are similar. Only the words of those that are in a pair are shuffled."""
-    wanted = store_keys(pairs.select(F.explode(F.array("node", "other")).alias("node")).distinct())
-    words = store(lookup_join(lines.select("node", "line"), wanted, ["node"], "inner"))
+    words = store(_lines_of(_ends(pairs), lines))
     pairs, join = spread(pairs), choose_join(words)
     for end in ("node", "other"):
         pairs = join(pairs, words.toDF(end, f"{end}_line"), [end], "left")
     pairs = evaluate_once(pairs, left=F.split("node_line", " "), right=F.split("other_line", " "))
-    # Each word that the other line lacks takes an edit. This parts long lines, whose fingerprints are full.
+    # Each word that the other line lacks takes an edit wherever it occurs. This parts long and repetitive
+    # lines, which fingerprints cannot. Counting the repeats of only the first few keeps the time linear.
+    pairs = evaluate_once(pairs, lacking=F.array_except("left", "right"))
+    pairs = evaluate_once(pairs, counted=F.slice("lacking", 1, _COUNTED_WORDS))
+    repeats = F.size(F.filter("left", lambda word: F.array_contains("counted", word))) - F.size("counted")
     allowed = allowed_edits(F.greatest(F.size("left"), F.size("right")), min_similarity)
-    pairs = pairs.where(F.size(F.array_except("left", "right")) <= allowed)
+    pairs = pairs.where(F.size("lacking") + repeats <= allowed)
     return where_similar(pairs, F.col("left"), F.col("right"), min_similarity).select("node", "other")
 
 
@@ -221,11 +245,10 @@ def _candidates(members: DataFrame, min_similarity: float) -> DataFrame:
 
 def _staying_numbers(lines: DataFrame, contested: DataFrame, winners: DataFrame) -> DataFrame:
     """Per document, the ``numbers`` of its places in ``lines`` that were not contested, or won."""
-    kinds = enumerate([lines, contested, winners])
-    marks = [rows.select("place.*", F.lit(kind).alias("kind")) for kind, rows in kinds]
-    every, rivals, won = (F.collect_list(F.when(F.col("kind") == kind, F.col("number"))) for kind in range(3))
-    numbers = F.concat(F.array_except(every, rivals), won).alias("numbers")
-    return reduce(DataFrame.union, marks).groupBy("document").agg(numbers)
+    places = reduce(DataFrame.union, [rows.select("place.*") for rows in (lines, contested, winners)])
+    # Only a place that lost is listed exactly twice.
+    listed = places.repartition("document").groupBy("document", "number").count()
+    return listed.where("count != 2").groupBy("document").agg(F.collect_list("number").alias("numbers"))
 
 
 def _rebuild(docs: DataFrame, staying: DataFrame) -> DataFrame:

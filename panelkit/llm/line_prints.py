@@ -41,11 +41,25 @@ def fingerprint_lines(lines: DataFrame) -> DataFrame:
 
     word_bits = F.transform(F.split("line", " "), lambda word: F.pmod(F.hash(word), _PART_BITS * len(_PARTS)))
     parts = {f"part{part}": bits(part) for part in _PARTS}
-    size = F.size("word_bits")
-    unplaced = size - sum(map(F.bit_count, parts))
-    fingerprint = F.struct(size.alias("size"), unplaced.alias("unplaced"), *parts)
     rows = evaluate_once(evaluate_once(lines, word_bits=word_bits), **parts)
-    return rows.withColumn("fingerprint", fingerprint).drop("word_bits", *parts)
+    return rows.withColumn("fingerprint", _fingerprint(F.size("word_bits"))).drop("word_bits", *parts)
+
+
+def sketch_lines(lines: DataFrame) -> DataFrame:
+    """Each line's ``node`` with a rougher ``fingerprint``, where a word whose own bit is taken finds none.
+
+    That takes only aggregates, which Spark compiles, in place of lambdas, which it interprets.
+    """
+    bit = F.hash("word").bitwiseAND(64 * len(_PARTS) - 1).alias("bit")
+    bits = lines.select("node", F.explode_outer(F.split("line", " ")).alias("word")).select("node", bit)
+    parts = [F.expr(f"bit_or(if((bit & 7) = {n}, shiftleft(1L, bit >> 3), 0L)) AS part{n}") for n in _PARTS]
+    rows = bits.groupBy("node").agg(F.count("*").cast("int").alias("size"), *parts)
+    return rows.select("node", _fingerprint(F.col("size")).alias("fingerprint"))
+
+
+def _fingerprint(size: Column) -> Column:
+    parts = [f"part{part}" for part in _PARTS]
+    return F.struct(size.alias("size"), (size - sum(map(F.bit_count, parts))).alias("unplaced"), *parts)
 
 
 def may_be_similar(left: Column, right: Column, min_similarity: float) -> Column:

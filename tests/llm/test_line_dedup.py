@@ -7,7 +7,7 @@ import pytest
 import regex
 from pyspark.sql import functions as F
 
-from panelkit.llm import line_dedup
+from panelkit.llm import line_dedup, line_prints
 from panelkit.llm.edit_distance import where_similar
 from panelkit.llm.line_dedup import dedup_lines
 from panelkit.llm.line_prints import fingerprint_lines, may_be_similar, signatures
@@ -221,3 +221,58 @@ def test_a_moved_passage_is_judged_by_its_exact_distance(spark):
     pairs = table(spark, "n int, a array<string>, b array<string>", rows)
     found = [n for (n,) in tuples(where_similar(pairs, F.col("a"), F.col("b"), 0.8), "n")]
     assert found == [n for n, a, b in rows if edit_distance(a, b) <= 60] == list(range(25, 31))
+
+
+def test_lines_that_only_share_a_passage_get_no_costly_fingerprint(spark, monkeypatch):
+    rows = [(n, " ".join(words(n // 2, 28) + words(100 + n, 12))) for n in range(60)]
+    fingerprinted = []
+
+    def counted(lines):
+        fingerprinted.append(lines.count())
+        return fingerprint_lines(lines)
+
+    monkeypatch.setattr(line_dedup, "fingerprint_lines", counted)
+    assert tuples(dedup_lines(documents(spark, rows)), "doc_id", "text") == rows
+    assert sum(fingerprinted) == 0
+
+
+def test_sketches_part_unrelated_lines_and_never_similar_ones(spark):
+    chance = random.Random(7)
+    lefts = [chance.choices(words(n, 1 + n * n % 700), k=5 + 9 * n) for n in range(100)]
+    rows = [(n, " ".join(left), edited(chance, left, len(left) // 5)) for n, left in enumerate(lefts)]
+    rows += [(n, " ".join(words(n, n)), " ".join(words(1000 + n, n))) for n in range(100, 300, 20)]
+    pairs = table(spark, "node long, line string, other string", rows)
+    first = line_prints.sketch_lines(pairs).toDF("node", "first")
+    second = line_prints.sketch_lines(pairs.selectExpr("node", "other AS line"))
+    close = first.join(second, "node").where(may_be_similar(F.col("first"), F.col("fingerprint"), 0.8))
+    assert tuples(close, "node") == [(n,) for n in range(100)]
+
+
+def test_a_dissimilar_pair_is_checked_only_once(spark, monkeypatch):
+    line, checks, similar = words(9, 20), [], line_dedup._similar
+    lines = table(spark, "node long, line string", [(0, " ".join(line)), (1, " ".join(reversed(line)))])
+
+    def counted(pairs, *rest):
+        checks.append(pairs.count())
+        return similar(pairs, *rest)
+
+    monkeypatch.setattr(line_dedup, "_similar", counted)
+    assert line_dedup._spanning_links(table(spark, "node long, other long", [(1, 0)]), lines, 0.8).isEmpty()
+    assert sum(checks) == 1
+
+
+def test_repeats_of_a_lacking_word_rule_a_pair_out_before_the_edit_distance(spark, monkeypatch):
+    rows = [(n, " ".join(["ha"] * (500 - n) + ["ho"] * n)) for n in (0, 100, 101)]
+    lines = table(spark, "node long, line string", rows)
+    pairs = table(spark, "node long, other long", [(100, 0), (101, 0)])
+    monkeypatch.setattr(line_dedup, "where_similar", lambda pairs, *rest: pairs)
+    assert tuples(line_dedup._similar(pairs, lines, 0.8)) == [(100, 0)]
+
+
+def test_words_of_any_script_are_kept_and_any_gap_becomes_one_space(spark):
+    # The garbled lines are made up for the test.
+    chance, characters = random.Random(8), [*map(chr, range(0x180)), *"Жя漢٣\u0301𐐨😀\u2003", *" .," * 60]
+    texts = ["".join(chance.choices(characters, k=n % 40)) for n in range(1000)] + ["жa б " * 50_000]
+    found = line_dedup._normalized(table(spark, "n int, line string", list(enumerate(texts))))
+    expected = [" ".join(regex.findall(r"[\p{L}\p{M}\p{N}]+", text.lower())) for text in texts]
+    assert tuples(found, "n", "line") == list(enumerate(expected))
